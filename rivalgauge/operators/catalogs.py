@@ -136,17 +136,15 @@ def _supersedes(stored: Column) -> Column:
     )
 
 
-def catalog_of_files(files: DataFrame, period: str, salt: str) -> DataFrame:
+def catalog_of_files(files: DataFrame, period: str, salt: str, *tie_breakers: str) -> DataFrame:
     """The current catalog of published CSV files, given by workspace, project, name and path.
 
     If several files share a dataset key, the greatest name wins, which is the latest stamp.
     """
-    name = F.col("file_name")
-    keyed = files.select(
-        *PROJECT_KEY, without_stamp(file_caption(name)).alias("dataset_key"), name, "file_path"
-    )
+    name, order = F.col("file_name"), ["file_name", *tie_breakers]
+    key = without_stamp(file_caption(name)).alias("dataset_key")
     fresh_ids = surrogate_ids(name, *map(F.col, PROJECT_KEY), salt=salt)
-    return latest(keyed, DATASET_KEY, ["file_name", "file_path"]).select(
+    return latest(files.select(*PROJECT_KEY, key, *order, "file_path"), DATASET_KEY, order).select(
         *DATASET_KEY,
         F.lit(period).alias("period"),
         file_caption(name).alias("caption"),

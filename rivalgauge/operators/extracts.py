@@ -96,11 +96,6 @@ def file_records(files: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def table_records(table: DataFrame) -> DataFrame:
-    """The rows of a table of text columns as records."""
-    return table.select(F.lit(table.columns).alias("header"), F.array("*").alias("fields"))
-
-
 def cells(records: DataFrame) -> DataFrame:
     """One row per record and header column. Its `value` is null if the field is empty or absent."""
     index = F.col("_index")

@@ -64,7 +64,7 @@ def monthly_snapshot(
     file_path = F.concat(F.lit(f"{table.relative_to(output)}#"), F.col("file_id").cast("string"))
     files = csv_only(read_table(spark, inputs, "csv_files")).drop("dataset")
     published = table.write_table(files.withColumn("file_path", file_path))
-    catalog = catalog_of_files(published, calendar.period, salt)
+    catalog = catalog_of_files(published, calendar.period, salt, "file_id")
     return table_in(output, "current_catalog").write_table(catalog)
 
 

@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from rivalgauge.operators.extracts import (
     csv_only,
     date_verdicts,
     file_records,
-    table_records,
     typed_rows,
     with_extract_types,
     without_nan,
@@ -23,7 +21,6 @@ from rivalgauge.operators.extracts import (
 from rivalgauge.operators.filters import having
 from rivalgauge.plans.layout import columns_table, extract_table
 from rivalgauge.session import checkpoint, concurrently
-from rivalgauge.sources.csv_datasets import read_csv
 from rivalgauge.sources.folders import Folder, Location, output_folder, scratch_folder
 from rivalgauge.sources.tables import Inputs, local_table, read_table, read_whole_table
 
@@ -92,17 +89,12 @@ def convert_files(files: DataFrame, date_rules: DataFrame, folder: Folder) -> Da
 
 
 def convert_datasets(
-    datasets: Mapping[Dataset, Folder], date_rules: DataFrame, folder: Folder
+    records: Mapping[Dataset, DataFrame], date_rules: DataFrame, folder: Folder
 ) -> DataFrame:
-    """Write the extracts of exported CSV datasets, and describe their columns."""
-
-    def read(dataset: Dataset) -> DataFrame:
-        names = dict(zip(DATASET, map(F.lit, dataset)))
-        return table_records(read_csv(datasets[dataset])).withColumns(names)
-
-    records = dict(zip(datasets, concurrently(folder.spark, read, datasets)))
-    nothing = local_table(folder.spark, [], _RECORDS)
-    together = reduce(lambda left, right: left.unionByName(right), records.values(), nothing)
+    """Write the extracts of datasets that are given as records, and describe their columns."""
+    together = local_table(folder.spark, [], _RECORDS)
+    for dataset, rows in records.items():
+        together = together.unionByName(rows.withColumns(dict(zip(DATASET, map(F.lit, dataset)))))
     return _convert(together, records.get, date_rules, folder)
 
 

@@ -9,6 +9,6 @@ FROM traffic_data
 """
 
 TYPED_EXTRACT_EXPORT = f"""
-SELECT * REPLACE (nullif(bounce_rate, 'nan'::DOUBLE) AS bounce_rate)
+SELECT * REPLACE (if(isnan(bounce_rate), NULL, bounce_rate) AS bounce_rate)
 FROM ({TRAFFIC_IN_EXTRACT_TYPES})
 """

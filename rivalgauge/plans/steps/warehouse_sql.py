@@ -20,7 +20,7 @@ FROM traffic_data WHERE company IS NOT NULL AND month IS NOT NULL GROUP BY ALL
 NORMALIZE_TYPES = TRAFFIC_IN_EXTRACT_TYPES
 
 NAN_TO_NULL = """
-SELECT * REPLACE (nullif(bounce_rate, 'nan'::DOUBLE) AS bounce_rate) FROM traffic_data
+SELECT * REPLACE (if(isnan(bounce_rate), NULL, bounce_rate) AS bounce_rate) FROM traffic_data
 """
 
 PROJECT_COLUMNS = """

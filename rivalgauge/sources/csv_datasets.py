@@ -1,6 +1,7 @@
 """CSV datasets: folders of UTF-8 parts, each with a header, that read back unchanged."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -45,12 +46,13 @@ def write_csv(rows: DataFrame, target: Folder) -> int:
     return written.get["rows"]
 
 
-def read_csv(source: Folder, schema: T.StructType | None = None) -> DataFrame:
-    """Read a dataset with the given types, or else as text under the names in its header."""
+def read_csv(source: Folder, schema: T.StructType | str) -> DataFrame:
+    """Read a dataset with the given names and types. A value that does not fit fails the job."""
     return source.spark.read.options(**_DIALECT).csv(
         source.last_complete().pattern,
         schema=schema,
         multiLine=True,
+        charToEscapeQuoteEscaping='"',
         nanValue=NAN,
         positiveInf=INFINITY,
         negativeInf=NEGATIVE_INFINITY,
@@ -58,6 +60,12 @@ def read_csv(source: Folder, schema: T.StructType | None = None) -> DataFrame:
     )
 
 
+def read_records(source: Folder, header: Sequence[str]) -> DataFrame:
+    """Read a dataset as text, with each row's `header` and `fields` as arrays."""
+    fields = read_csv(source, ", ".join(f"c{number} string" for number in range(len(header))))
+    return fields.select(F.lit(list(header)).alias("header"), F.array("*").alias("fields"))
+
+
 def _as_fields(rows: DataFrame) -> DataFrame:
     """Spell out what the CSV writer cannot. Goes by position, as SQL may repeat a name."""
     numbered = rows.toDF(*(f"c{number}" for number in range(len(rows.columns))))

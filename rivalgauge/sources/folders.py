@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import uuid
@@ -19,6 +20,9 @@ Location = str | os.PathLike
 STAGING = "_staging"
 REPLACED = "_replaced"
 
+# File systems refuse names beyond about 255 bytes, so a longer one ends in a hash instead.
+_LONGEST_NAME = 200
+
 
 class Folder:
     """A path in a Spark session. `folder / name` is a child, whatever the name holds."""
@@ -138,6 +142,9 @@ class Folder:
 def _plain_name(name: str) -> str:
     """Percent-encode what would make a name leave its folder, hide, or act as a pattern."""
     encoded = quote(name, safe=" ,()&'+@") or "%"
+    if len(encoded) > _LONGEST_NAME:
+        digest = hashlib.sha256(name.encode()).hexdigest()
+        encoded = f"{encoded[: _LONGEST_NAME - len(digest)]}%{digest}"
     return re.sub("^[._]", lambda hidden: f"%{ord(hidden[0]):02X}", encoded)
 
 
