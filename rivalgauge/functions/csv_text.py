@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from rivalgauge.functions.arrays import let
 
+# How CSV datasets spell the floating-point values that have no digits.
+NAN, INFINITY, NEGATIVE_INFINITY = "nan", "inf", "-inf"
+
 # A field is an optional quoted part (group 1), which runs to the end of the text if it is never
 # closed, and then plain text (group 2) up to the next comma or line ending.
 _FIELD = r'(?:"((?:[^"]++|"")*+)"?)?+((?:[^,\r\n]++|\r(?!\n))*+)'

@@ -7,9 +7,12 @@ Arrow batches. They know nothing of workbooks: what to select and change is deci
 
 from __future__ import annotations
 
+import json
 import re
 import sys
 from collections.abc import Mapping
+from itertools import chain
+from operator import itemgetter
 from typing import Any
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -20,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,7 +57,7 @@ def select_xml(xml: Column, **fields: str | Elements) -> Column:
     def select_elements(texts: pa.Array) -> pa.Array:
         return pa.array([_select(text.as_py(), fields) for text in texts], arrow_type)
 
-    return select_elements(xml)
+    return select_elements(xml.cast("binary"))
 
 
 def _struct_type(fields: Mapping[str, str | Elements]) -> StructType:
@@ -67,9 +70,9 @@ def _struct_type(fields: Mapping[str, str | Elements]) -> StructType:
     return struct
 
 
-def _select(text: str | None, fields: Mapping[str, str | Elements]) -> tuple | None:
+def _select(data: bytes | None, fields: Mapping[str, str | Elements]) -> tuple | None:
     try:
-        root = ElementTree.fromstring(text or "")
+        root = ElementTree.fromstring(data or b"", ElementTree.XMLParser(encoding="utf-8"))
     except ElementTree.ParseError:
         return None
     numbers = {element: number for number, element in enumerate(root.iter())}
@@ -94,80 +97,85 @@ def _read(element: ElementTree.Element, field: str | Elements, numbers: Mapping)
 
 def remove_element(node: Column) -> Column:
     """An edit that removes an element with everything inside it."""
-    return _edit("remove", node)
+    return _edit(node, "remove")
 
 
 def set_attribute(node: Column, name: str, value: Column) -> Column:
     """An edit that gives an element's attribute a value, adding the attribute if need be."""
-    return _edit("set", node, name, {name: value})
+    return _edit(node, "set", name, value)
 
 
-def append_child(node: Column, tag: str, **attributes: Column) -> Column:
+def append_child(node: Column, tag: str, **attributes: Column | str) -> Column:
     """An edit that adds an empty last child to an element that is written with an end tag."""
-    return _edit("append", node, tag, attributes)
+    return _edit(node, "append", tag, *chain.from_iterable(attributes.items()))
 
 
-def _edit(
-    action: str, node: Column, name: str = "", attributes: Mapping[str, Column] | None = None
-) -> Column:
-    entries = [part for key, value in (attributes or {}).items() for part in (F.lit(key), value)]
-    return F.struct(
-        F.lit(action).alias("action"),
-        node.alias("node"),
-        F.lit(name).alias("name"),
-        F.create_map(*entries).cast("map<string,string>").alias("attributes"),
-    )
+def _edit(node: Column, *words: Column | str) -> Column:
+    return F.array(node.cast("string"), *map(F.lit, words))
 
 
 def edit_xml(xml: Column, edits: Column) -> Column:
     """Apply an array of edits to well-formed text. Everything else stays as it was written."""
 
-    @F.arrow_udf(StringType())
-    def apply_edits(texts: pa.Array, changes: pa.Array) -> pa.Array:
-        pairs = zip(texts, changes.to_pylist())
-        return pa.array([_apply(text.as_py(), each) if each else None for text, each in pairs], "str")
+    @F.arrow_udf(BinaryType())
+    def apply_edits(texts: pa.Array, scripts: pa.Array) -> pa.Array:
+        edited = [
+            _apply(text.as_py(), json.loads(script.as_py())) if text.is_valid else None
+            for text, script in zip(texts, scripts)
+        ]
+        return pa.array(edited, pa.binary())
 
-    return F.coalesce(apply_edits(F.when(F.array_size(edits) > 0, xml), edits), xml)
+    to_edit = F.when(F.array_size(edits) > 0, xml.cast("binary"))
+    return F.coalesce(apply_edits(to_edit, F.to_json(edits)).cast("string"), xml)
 
 
-def _apply(text: str, edits: list[dict]) -> str:
-    if "<!ENTITY" in text:
+def _apply(data: bytes, edits: list[list[str]]) -> bytes:
+    if b"<!ENTITY" in data:
         # An element that comes from an entity has no place in the text until it is written out.
-        text = ElementTree.canonicalize(text, with_comments=True)
-    data = text.encode()
-    tags = _tag_offsets(data)
-    patches = [_patch(data, *tags[edit["node"]], edit) for edit in edits]
+        data = ElementTree.canonicalize(data.decode(), with_comments=True).encode()
+    starts, ends = _tag_offsets(data)
+    patches = [_patch(data, starts[int(node)], ends, *words) for node, *words in edits]
     pieces, done = [], 0
-    for start, stop, replacement in sorted(patches, key=lambda patch: patch[0]):
+    for start, stop, replacement in sorted(patches, key=itemgetter(0)):
         pieces += [data[done:start], replacement.encode()]
         done = stop
-    return b"".join([*pieces, data[done:]]).decode()
+    return b"".join([*pieces, data[done:]])
 
 
-def _tag_offsets(data: bytes) -> list[list[int]]:
-    """Where each element's start tag and end tag begin, in document order."""
+def _tag_offsets(data: bytes) -> tuple[list[int], dict[int, int]]:
+    """Where the start tags begin, in document order, and where each one's end tag does."""
     parser = expat.ParserCreate("utf-8")
-    offsets, unclosed = [], []
+    starts, ends, unclosed = [], {}, []
 
-    def opened(tag: str, attributes: dict) -> None:
-        offsets.append([parser.CurrentByteIndex])
-        unclosed.append(offsets[-1])
+    def opened(tag: str, attributes: list) -> None:
+        starts.append(parser.CurrentByteIndex)
+        unclosed.append(starts[-1])
 
-    parser.StartElementHandler = opened
-    parser.EndElementHandler = lambda tag: unclosed.pop().append(parser.CurrentByteIndex)
+    def closed(tag: str) -> None:
+        ends[unclosed.pop()] = parser.CurrentByteIndex
+
+    parser.ordered_attributes = True
+    parser.StartElementHandler, parser.EndElementHandler = opened, closed
     parser.Parse(data, True)
-    return offsets
+    return starts, ends
 
 
-def _patch(data: bytes, start: int, end: int, edit: dict) -> tuple[int, int, str]:
+def _patch(
+    data: bytes, start: int, ends: Mapping[int, int], action: str, *words: str
+) -> tuple[int, int, str]:
     """The bytes that one edit replaces, as start and stop, and the text that replaces them."""
-    written = "".join(f" {name}={quoteattr(value)}" for name, value in edit["attributes"])
-    if edit["action"] == "append":
-        return end, end, f"<{edit['name']}{written}/>"
+    if action == "append":
+        attributes = "".join(map(_attribute, words[1::2], words[2::2]))
+        return ends[start], ends[start], f"<{words[0]}{attributes}/>"
     tag = _START_TAG.match(data, start)
-    if edit["action"] == "remove":
-        return start, tag.end() if tag[1] else data.index(b">", end) + 1, ""
+    if action == "remove":
+        is_self_closing = bool(tag[1])
+        return start, tag.end() if is_self_closing else data.index(b">", ends[start]) + 1, ""
     for attribute in _ATTRIBUTE.finditer(data, start, tag.end()):
-        if attribute[1] == edit["name"].encode():
-            return *attribute.span(), written
-    return tag.start(1), tag.start(1), written
+        if attribute[1] == words[0].encode():
+            return *attribute.span(), _attribute(*words)
+    return tag.start(1), tag.start(1), _attribute(*words)
+
+
+def _attribute(name: str, value: str) -> str:
+    return f" {name}={quoteattr(value)}"

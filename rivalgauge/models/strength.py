@@ -1,9 +1,10 @@
 """Each company's download strength, net of the size of the markets it is in."""
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rivalgauge.functions.arrays import total_of
 from rivalgauge.operators.groups import group_totals, join_summary, with_rank
@@ -28,50 +29,45 @@ def competitor_strength(
     pairs = group_totals(figures, ["company", "country"], "downloads", "downloads")
     pairs = checkpoint(pairs.where(F.col("downloads") > 0))
     countries = with_rank(pairs.select("country").distinct(), [], ["country"], "country_no")
-    market = F.struct("country_no", F.log("downloads").alias("level"))
+    markets = F.sort_array(F.collect_list(F.struct("country_no", F.log("downloads").alias("level"))))
     companies = checkpoint(
         join_summary(pairs, countries, ["country"])
         .groupBy("company")
         .agg(
             F.count("*").alias("countries"),
             F.sum("downloads").alias("downloads"),
-            F.sort_array(F.collect_list(market)).alias("markets"),
+            F.transform(markets["country_no"], lambda number: number - 1).alias("places"),
+            markets["level"].alias("levels"),
         )
     )
-    effects = F.lit(_country_effects(companies, countries.count())).cast("array<double>")
-    residuals = F.transform(
-        "markets", lambda each: each["level"] - F.element_at(effects, each["country_no"])
+    width = max(countries.count(), 1)
+    model = LinearRegression(fitIntercept=False, tol=1e-12, maxIter=1000).fit(_equations(companies, width))
+    membership = _sparse_vector(width, F.col("places"), F.transform("places", lambda _: F.lit(1.0)))
+    residuals = total_of(F.col("levels"), "double") - F.col("prediction")
+    return model.transform(companies.withColumn("features", membership)).select(
+        "company", "countries", "downloads", F.exp(residuals / (F.col("countries") + 1)).alias("strength")
     )
-    strength = F.exp(total_of(residuals, "double") / (F.col("countries") + 1))
-    return companies.select("company", "countries", "downloads", strength.alias("strength"))
 
 
-def _country_effects(companies: DataFrame, country_count: int) -> list[float]:
-    """Fit the country effects by ordinary regression, with the company effects taken out.
+def _equations(companies: DataFrame, width: int) -> DataFrame:
+    """An ordinary regression for the country effects, with the company effects taken out.
 
     Taking the fraction 1 - 1 / sqrt(n + 1) of a company's mean off its n rows, on both sides of
     the equation, removes its penalised effect exactly (Fuller and Battese, 1973).
     """
-    if country_count == 0:
-        return []
     taken_off = (1 - 1 / F.sqrt(F.col("countries") + 1)) / F.col("countries")
-    numbers = F.sequence(F.lit(1), F.lit(country_count))
+    weights = F.transform("places", lambda _, at: (at == F.col("own")).cast("double") - taken_off)
+    equations = companies.select("*", F.posexplode("levels").alias("own", "level")).select(
+        _sparse_vector(width, F.col("places"), weights).alias("features"),
+        (F.col("level") - taken_off * total_of(F.col("levels"), "double")).alias("label"),
+    )
+    # The solver drops a constant feature. The equation 0 = 0 makes all vary, and changes nothing.
+    nothing = _sparse_vector(width, F.array(), F.array()), F.lit(0.0)
+    return equations.union(companies.sparkSession.range(1, numPartitions=1).select(*nothing))
 
-    def feature(number: Column) -> Column:
-        is_this = (number == F.col("country_no")).cast("double")
-        return is_this - F.col("taken_off") * F.array_contains("present", number).cast("double")
 
-    rows = companies.select(
-        taken_off.alias("taken_off"),
-        F.col("markets.country_no").alias("present"),
-        total_of(F.col("markets.level"), "double").alias("levels"),
-        "markets",
-    ).select("*", F.inline("markets"))
-    equations = rows.select(
-        F.transform(numbers, feature).alias("features"),
-        (F.col("level") - F.col("taken_off") * F.col("levels")).alias("label"),
-    )
-    # The solver drops a constant feature. The equation 0 = 0 makes them vary, and changes nothing.
-    zeros = companies.sparkSession.range(1).select(F.array_repeat(F.lit(0.0), country_count), F.lit(0.0))
-    training = equations.union(zeros).withColumn("features", array_to_vector("features"))
-    return LinearRegression(fitIntercept=False, tol=1e-12).fit(training).coefficients.toArray().tolist()
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib sparse vector. Reading it from JSON is the way to make one without a Python UDF."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items()))
+    return F.from_json(F.to_json(F.array(vector)), ArrayType(VectorUDT()))[0]

@@ -4,14 +4,15 @@ CSV input is handled as records: rows with an array `header` and an array `field
 files with different headers share one DataFrame, and all datasets are profiled in one pass.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivalgauge.functions.arrays import once
-from rivalgauge.functions.csv_text import csv_fields, csv_records
+from rivalgauge.functions.columns import map_by_type
+from rivalgauge.functions.csv_text import INFINITY, NAN, NEGATIVE_INFINITY, csv_fields, csv_records
 from rivalgauge.functions.dates import csv_date, utc_date
 from rivalgauge.functions.measures import nan_to_null
 from rivalgauge.functions.names import CSV_ENDING, empty_to_null, file_caption
@@ -22,22 +23,13 @@ DATASET_COLUMN = (*DATASET, "column_name")
 RULE_KEY = ("project", "column_name")
 
 _INTEGER = r"^[+-]?[0-9]+\z"
-_DECIMAL = r"^(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|-?inf|nan)\z"
-_BOOLEAN = r"^(?i:true|false)\z"
+_DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_TRUTH = r"^(?i:true|false)\z"
 
-# Whether a field fits each type, in the order in which a column's type is inferred.
-_FITS: dict[str, Callable[[Column], Column]] = {
-    "bigint": lambda text: text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull(),
-    "double": lambda text: text.rlike(_DECIMAL),
-    "boolean": lambda text: text.rlike(_BOOLEAN),
-}
-
-
-def _by_position(rows: DataFrame, convert: Callable[[Column, T.DataType], Column]) -> DataFrame:
-    """Convert every column by its type. Names may hold anything, so they play no part."""
-    numbered = rows.toDF(*(f"c{number}" for number in range(len(rows.columns))))
-    converted = [convert(F.col(field.name), field.dataType) for field in numbered.schema]
-    return numbered.select(converted).toDF(*rows.columns)
+# One bit for each type that a field may fit. A column gets the first of the inferred types that
+# all its fields fit; it only becomes a date by a rule.
+_BIGINT, _DOUBLE, _BOOLEAN, _DATE = 1, 2, 4, 8
+_INFERRED_TYPES = {"bigint": _BIGINT, "double": _DOUBLE, "boolean": _BOOLEAN}
 
 
 def with_extract_types(rows: DataFrame) -> DataFrame:
@@ -58,7 +50,7 @@ def with_extract_types(rows: DataFrame) -> DataFrame:
             case _:
                 return value.cast("string")
 
-    return _by_position(rows, convert)
+    return map_by_type(rows, convert)
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
@@ -67,7 +59,7 @@ def without_nan(rows: DataFrame) -> DataFrame:
     def convert(value: Column, data_type: T.DataType) -> Column:
         return nan_to_null(value) if isinstance(data_type, T.DoubleType | T.FloatType) else value
 
-    return _by_position(rows, convert)
+    return map_by_type(rows, convert)
 
 
 def csv_only(files: DataFrame) -> DataFrame:
@@ -145,20 +137,42 @@ def date_verdicts(files: DataFrame, date_rules: DataFrame) -> DataFrame:
     )
 
 
+def _fitting_types(text: Column) -> Column:
+    """The bits of the types that a field fits. Cheap tests come first, so few fields meet a regex."""
+    size, is_date = F.octet_length(text), csv_date(text).isNotNull()
+    as_integer = (
+        F.when((size == len("yyyyMMdd")) & is_date, _BIGINT | _DOUBLE | _DATE)
+        .when(text.try_cast("bigint").isNotNull(), _BIGINT | _DOUBLE)
+        .otherwise(_DOUBLE)
+    )
+    as_word = F.when(size.between(len("true"), len("false")) & text.rlike(_TRUTH), _BOOLEAN)
+    sorts_after_digits = text >= ":"
+    return (
+        F.when(text.isin(NAN, INFINITY, NEGATIVE_INFINITY), _DOUBLE)
+        .when(sorts_after_digits, as_word.otherwise(0))
+        .when((F.substring(text, 5, 1) == "-") & is_date, _DATE)
+        .when(text.rlike(_INTEGER), as_integer)
+        .when(text.rlike(_DECIMAL), _DOUBLE)
+        .when(text.isNotNull(), 0)
+    )
+
+
 def column_profiles(records: DataFrame) -> DataFrame:
     """Per dataset and column: its place, its counts, and the first type that fits all values."""
-    value = F.col("value")
     starts_record = (F.col("column_no") == 1) & F.col("fields").isNotNull()
-    fitting = [F.when(F.bool_and(F.when(value.isNotNull(), fits(value))), name) for name, fits in _FITS.items()]
+    fitting = [
+        F.when(F.bit_and("fits").bitwiseAND(bit) != 0, name) for name, bit in _INFERRED_TYPES.items()
+    ]
     return (
         named_cells(records)
+        .withColumn("fits", _fitting_types(F.col("value")))
         .groupBy(*DATASET_COLUMN)
         .agg(
             F.min("column_no").alias("column_no"),
             F.count_if(starts_record).alias("row_count"),
-            F.count(value).alias("values"),
-            F.count_if(value == "nan").alias("nans"),
-            (F.count(value) - F.count(csv_date(value))).alias("bad_dates"),
+            F.count("value").alias("values"),
+            F.count_if(F.col("value") == NAN).alias("nans"),
+            F.count_if(F.col("fits").bitwiseAND(_DATE) == 0).alias("bad_dates"),
             F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
         )
         .withColumn("row_count", F.sum("row_count").over(Window.partitionBy(*DATASET)))

@@ -43,7 +43,13 @@ from rivalgauge.plans.layout import error_table, snapshot_folder
 from rivalgauge.session import checkpoint
 from rivalgauge.settings import IDENTIFIER_SALT, RUN_DATE
 from rivalgauge.sources.folders import Folder, Location, output_folder
-from rivalgauge.sources.tables import Inputs, read_catalogs, read_table, read_table_or_empty, table_in
+from rivalgauge.sources.tables import (
+    Inputs,
+    read_catalogs,
+    read_table,
+    read_table_or_empty,
+    table_in,
+)
 
 
 def monthly_snapshot(

@@ -34,7 +34,14 @@ from rivalgauge.plans.layout import error_table, workbook_table
 from rivalgauge.session import checkpoint
 from rivalgauge.sources.folders import Location, output_folder
 from rivalgauge.sources.manifest import expected_keys
-from rivalgauge.sources.tables import Inputs, read_catalogs, read_table, read_table_or_empty, table_in
+from rivalgauge.sources.tables import (
+    Inputs,
+    read_catalogs,
+    read_table,
+    read_table_or_empty,
+    read_workbooks,
+    table_in,
+)
 
 WORKBOOK_NAME = ("doc_id", "workspace_id", "label", "file_name")
 
@@ -74,7 +81,7 @@ def shred_xml(spark: SparkSession, inputs: Inputs, output_dir: Location | None =
 
     Malformed workbooks go to an error table.
     """
-    parsed = outlined(read_table(spark, inputs, "workbooks"), ALL_ELEMENTS)
+    parsed = outlined(read_workbooks(spark, inputs), ALL_ELEMENTS)
     shredded = checkpoint(
         parsed.select(*WORKBOOK_NAME, element_list(F.col("outline")).alias("elements"))
     )
@@ -85,7 +92,7 @@ def shred_xml(spark: SparkSession, inputs: Inputs, output_dir: Location | None =
 
 def match_expected_datasets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The data sources in each workbook that are the manifest's datasets for its month."""
-    filed = having(with_filing(read_table(spark, inputs, "workbooks")), "project", "stamp")
+    filed = having(with_filing(read_workbooks(spark, inputs)), "project", "stamp")
     sources = outlined(filed, SOURCES).select(
         "doc_id", "workspace_id", "project", "stamp", F.inline(captioned_sources(F.col("outline")))
     )
@@ -101,7 +108,7 @@ def resolve_source_ids(spark: SparkSession, inputs: Inputs) -> DataFrame:
     A source that lacks them, as the references inside worksheets do, borrows them from the rest
     of its workbook.
     """
-    parsed = outlined(read_table(spark, inputs, "workbooks"), SOURCE_DETAILS)
+    parsed = outlined(read_workbooks(spark, inputs), SOURCE_DETAILS)
     return parsed.select("doc_id", F.inline(identified_sources(F.col("outline"))))
 
 
@@ -114,7 +121,7 @@ def template_catalog_refresh(
     last. Workbooks that are malformed or not filed under a project and month go to an error table.
     """
     output = output_folder(spark, output_dir)
-    parsed = outlined(with_filing(read_table(spark, inputs, "workbooks")), SOURCE_DETAILS)
+    parsed = outlined(with_filing(read_workbooks(spark, inputs)), SOURCE_DETAILS)
     scanned = checkpoint(
         parsed.withColumn("sources", identified_sources(F.col("outline"))).drop("xml", "outline")
     )

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivalgauge.functions.columns import map_by_type
+from rivalgauge.functions.csv_text import INFINITY, NAN, NEGATIVE_INFINITY
 from rivalgauge.sources.folders import Folder
 
 # A part with quoted line breaks cannot be split between tasks, so parts are kept small.
 ROWS_PER_PART = 1_000_000
 
-NAN, INFINITY, NEGATIVE_INFINITY = "nan", "inf", "-inf"
-
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -67,12 +67,11 @@ def read_records(source: Folder, header: Sequence[str]) -> DataFrame:
 
 
 def _as_fields(rows: DataFrame) -> DataFrame:
-    """Spell out what the CSV writer cannot. Goes by position, as SQL may repeat a name."""
-    numbered = rows.toDF(*(f"c{number}" for number in range(len(rows.columns))))
-    fields = [_field(F.col(field.name), field.dataType) for field in numbered.schema]
-    if len(fields) == 1:
-        fields = [F.coalesce(fields[0].cast("string"), F.lit(""))]
-    return numbered.select(fields).toDF(*rows.columns)
+    """Spell out what the CSV writer cannot write, or would write as a blank line."""
+    fields = map_by_type(rows, _field)
+    if len(rows.columns) > 1:
+        return fields
+    return map_by_type(fields, lambda value, _: F.coalesce(value.cast("string"), F.lit("")))
 
 
 def _field(value: Column, data_type: T.DataType) -> Column:
