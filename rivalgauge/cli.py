@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 from rivalgauge.jobs import all_jobs
 from rivalgauge.periods import MonthRange
+from rivalgauge.plans.files import import_files
+from rivalgauge.plans.service import fetch_over_http
 from rivalgauge.session import local_session
 from rivalgauge.sources.folders import Folder
 
@@ -22,14 +24,17 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser whose commands, options and help come from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="rivalgauge", description="Run a reporting job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    jobs = all_jobs() | {job.__name__: job for job in (fetch_over_http, import_files)}
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("inputs", help="the folder that holds the tables as <name>.parquet")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name)
+            else:
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--save", metavar="PATH", help="store the result as a Parquet table")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
         command.add_argument("--local", metavar="CORES", type=int, help="run on this machine")

@@ -1,0 +1,54 @@
+"""Packing and unpacking ZIP archives that are held in a column."""
+
+import json
+import sys
+import zlib
+from io import BytesIO
+from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile, ZipInfo
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Tasks carry this module's code with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_MEMBERS = pa.list_(pa.struct([("name", pa.string()), ("content", pa.binary())]))
+
+
+def zipped(members: Column) -> Column:
+    """An archive of an array of `(name, content)` texts. Equal members give equal bytes."""
+
+    @F.arrow_udf("binary")
+    def pack(listings: pa.Array) -> pa.Array:
+        return pa.array([_pack(json.loads(listing.as_py())) for listing in listings], pa.binary())
+
+    return pack(F.to_json(members))
+
+
+def unzipped(archive: Column, ending: str) -> Column:
+    """The `(name, content)` of the members whose names have `ending`; null if it is damaged."""
+
+    @F.arrow_udf("array<struct<name: string, content: binary>>")
+    def unpack(archives: pa.Array) -> pa.Array:
+        return pa.array([_unpack(data.as_py(), ending) for data in archives], _MEMBERS)
+
+    return unpack(archive)
+
+
+def _pack(members: list[dict]) -> bytes:
+    packed = BytesIO()
+    with ZipFile(packed, "w") as archive:
+        for member in members:
+            archive.writestr(ZipInfo(member["name"]), member["content"], ZIP_DEFLATED)
+    return packed.getvalue()
+
+
+def _unpack(data: bytes, ending: str) -> list[tuple[str, bytes]] | None:
+    try:
+        with ZipFile(BytesIO(data)) as archive:
+            names = [name for name in archive.namelist() if name.endswith(ending)]
+            return [(name, archive.read(name)) for name in names]
+    except (BadZipFile, EOFError, RuntimeError, ValueError, zlib.error):
+        return None

@@ -35,47 +35,41 @@ def traffic_forecast(
         .where(F.col("visits") > 0)
         .withColumn("time", month_number("month") - month_number(F.lit(last_known)))
     )
-    forecasts = _forecast(figures.where(F.col("month") <= last_known), len(ahead), min_figures)
-    actuals = figures.where(F.col("month") > last_known).select("company", "time", "visits")
-    return forecasts.join(actuals, ["company", "time"], "left").select(
-        "company",
-        shift_month(F.lit(last_known), F.col("time")).alias("month"),
-        "last_known",
-        F.col("visits").alias("actual"),
-        "forecast",
-    )
+    month = shift_month(F.lit(last_known), F.col("time")).alias("month")
+    forecasts = _forecast(figures, len(ahead)).where(F.col("known_figures") >= min_figures)
+    return forecasts.select("company", month, "last_known", "actual", "forecast")
 
 
-def _forecast(history: DataFrame, horizon: int, min_figures: int) -> DataFrame:
-    """Extend each series, whose `time` runs up to 0, by `horizon` months.
+def _forecast(figures: DataFrame, horizon: int) -> DataFrame:
+    """Extend each series by `horizon` months from `time` 0, learning from nothing after that.
 
     Log visits are taken apart into a trend (from the changes on the year before), an effect for
     each month of the year, and the last year's level. All three are medians, so a spike does not
     move them.
     """
-    time, level = F.col("time"), F.col("level")
+    time, level, is_ahead = F.col("time"), F.col("level"), F.col("months_ahead") > 0
     company = Window.partitionBy("company")
     year_before = company.orderBy("time").rangeBetween(-YEAR, -YEAR)
+    same_time = company.orderBy("time").rangeBetween(0, 0)
     same_month = Window.partitionBy("company", F.pmod(time, YEAR))
-    # The last known month brings the months ahead with it, as rows without a figure.
-    with_future = F.explode(F.sequence(time, F.when(time == 0, horizon).otherwise(time)))
+    # The last known month brings a row for each month ahead with it.
+    months_ahead = F.explode(F.sequence(F.lit(0), F.when(time == 0, horizon).otherwise(0)))
     detrended = level - F.col("trend") * time
     season = F.coalesce(F.median(detrended).over(same_month), F.median(detrended).over(company))
     recent_shift = F.median(F.when(time > -YEAR, detrended - F.col("season"))).over(company)
     fitted = F.col("trend") * time + F.col("season") + recent_shift
-    lowest, highest = F.min(level).over(company) - LOG_MARGIN, F.max(level).over(company) + LOG_MARGIN
+    lowest = F.min(level).over(company) - LOG_MARGIN
+    highest = F.max(level).over(company) + LOG_MARGIN
     return (
-        history.withColumn("time", with_future)
+        figures.withColumn("months_ahead", months_ahead)
+        .withColumn("time", time + F.col("months_ahead"))
         .withColumn("level", F.when(time <= 0, F.log("visits")))
+        .withColumn("actual", F.max(F.when(~is_ahead, F.col("visits"))).over(same_time))
         .withColumn("yearly_change", level - F.max(level).over(year_before))
         .withColumn("trend", or_zero(F.median("yearly_change").over(company)) / YEAR)
         .withColumn("season", season)
-        .withColumns(
-            {
-                "forecast": F.exp(F.greatest(lowest, F.least(highest, fitted))),
-                "figures": F.count(level).over(company),
-            }
-        )
-        .where((time > 0) & (F.col("figures") >= min_figures))
-        .select("company", "time", F.col("visits").alias("last_known"), "forecast")
+        .withColumn("forecast", F.exp(F.greatest(lowest, F.least(highest, fitted))))
+        .withColumn("known_figures", F.count(level).over(company))
+        .where(is_ahead)
+        .withColumnRenamed("visits", "last_known")
     )

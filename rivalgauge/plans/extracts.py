@@ -21,6 +21,7 @@ from rivalgauge.operators.extracts import (
 from rivalgauge.operators.filters import having
 from rivalgauge.plans.layout import columns_table, extract_table
 from rivalgauge.session import checkpoint, concurrently
+from rivalgauge.sources.csv_datasets import read_records
 from rivalgauge.sources.folders import Folder, Location, output_folder, scratch_folder
 from rivalgauge.sources.tables import Inputs, local_table, read_table, read_whole_table
 
@@ -89,10 +90,16 @@ def convert_files(files: DataFrame, date_rules: DataFrame, folder: Folder) -> Da
 
 
 def convert_datasets(
-    records: Mapping[Dataset, DataFrame], date_rules: DataFrame, folder: Folder
+    datasets: Mapping[Dataset, tuple[Folder, list[str]]], date_rules: DataFrame, folder: Folder
 ) -> DataFrame:
-    """Write the extracts of datasets that are given as records, and describe their columns."""
-    together = local_table(folder.spark, [], _RECORDS)
+    """Write the extracts of exported datasets, given with their headers, and describe them."""
+    records = {dataset: read_records(*source) for dataset, source in datasets.items()}
+    # A row of just the header keeps a dataset without records from being overlooked.
+    headers = [
+        {"project": project, "dataset": name, "header": header}
+        for (project, name), (_, header) in datasets.items()
+    ]
+    together = local_table(folder.spark, headers, _RECORDS)
     for dataset, rows in records.items():
         together = together.unionByName(rows.withColumns(dict(zip(DATASET, map(F.lit, dataset)))))
     return _convert(together, records.get, date_rules, folder)

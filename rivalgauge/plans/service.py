@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from rivalgauge.settings import RUN_DATE
 from rivalgauge.sources.csv_datasets import write_csv
 from rivalgauge.sources.folders import Folder, Location, output_folder, scratch_folder
 from rivalgauge.sources.tables import Inputs, read_table, read_table_or_empty, table_in
-from rivalgauge.sources.traffic_service import REQUEST, Service, fetch
+from rivalgauge.sources.traffic_service import REQUEST, Service, fetch, http_service
 from rivalgauge.sources.upserts import UpsertTable, quarantine
 
 REPORT_PROJECT = "key_brands"
@@ -45,22 +46,29 @@ def fetch_traffic(
     output_dir: Location | None = None,
     run_date: date = RUN_DATE,
     connections: int | None = None,
+    only_rejected: bool = False,
     secrets: Sequence[str] = (),
 ) -> DataFrame:
     """Ask `service` for the recent months of every tracked domain, on both endpoints.
 
     A domain is asked for once, however many companies list it. Answers and errors are added
     unparsed, with `secrets` blanked out, to the table `api_responses` in the output folder. The
-    result shows them under each company.
+    result shows them under each company. `only_rejected` asks just for what that table has no
+    sound latest answer to.
     """
-    output = output_folder(spark, output_dir)
-    start, end = RunCalendar(run_date).recent_months.formatted("%Y-%m")
-    wanted = (
-        listed_domains(read_table(spark, inputs, "company_domains"))
-        .withColumn("endpoint", F.explode(F.lit(list(ENDPOINTS))))
-        .withColumns({"start_month": F.lit(start), "end_month": F.lit(end)})
-    )
+    output, months = output_folder(spark, output_dir), RunCalendar(run_date).recent_months
+    company_domains = read_table(spark, inputs, "company_domains")
     earlier = read_table_or_empty(spark, output.path, "api_responses")
+    if only_rejected:
+        answers = tracked_answers(company_domains, earlier, months, ENDPOINTS)
+        rejected = missing_answers(answers, ENDPOINTS).where("rejected")
+        wanted = checkpoint(rejected.select("company", "domain", "endpoint"))
+    else:
+        endpoint = F.explode(F.lit(list(ENDPOINTS)))
+        wanted = listed_domains(company_domains).withColumn("endpoint", endpoint)
+    start, end = months.formatted("%Y-%m")
+    wanted = wanted.withColumns({"start_month": F.lit(start), "end_month": F.lit(end)})
+
     first_id = earlier.select(or_zero(F.max("response_id")) + 1).first()[0]
     connections = connections or spark.sparkContext.defaultParallelism
     responses = fetch(wanted.select(*REQUEST).distinct(), service, connections, first_id, secrets)
@@ -69,6 +77,28 @@ def fetch_traffic(
     return wanted.join(stored, list(REQUEST)).select("company", *REQUEST, "body", "error")
 
 
+def fetch_over_http(
+    spark: SparkSession,
+    inputs: Inputs,
+    visits_url: str,
+    audience_url: str,
+    key_file: Location,
+    output_dir: Location | None = None,
+    run_date: date = RUN_DATE,
+    connections: int | None = None,
+    only_rejected: bool = False,
+) -> DataFrame:
+    """Fetch every tracked domain's traffic from two URL templates, with the key in `key_file`.
+
+    A template may name `{domain}`, `{start_month}`, `{end_month}` and `{access_key}`.
+    """
+    key = Path(key_file).read_text().strip()
+    service = http_service({VISITS: visits_url, AUDIENCE: audience_url}, key)
+    return fetch_traffic(
+        spark, inputs, service, output_dir, run_date, connections, only_rejected, secrets=[key]
+    )
+
+
 @dataclass(frozen=True)
 class ServiceReport:
     """A report that is built from the latest answers for the tracked domains."""
