@@ -39,7 +39,7 @@ def last_per_key(items: Column, key: str) -> Column:
     """Of the structs that share a value in field `key`, keep the last. Sorted by that field."""
 
     def keep_last(bound: Column) -> Column:
-        places = F.transform(bound, lambda item, at: F.struct(item[key].alias("key"), at.alias("at")))
+        places = F.transform(bound[key], lambda own, at: F.struct(own.alias("key"), at.alias("at")))
         return F.transform(let(F.sort_array(places), _run_ends), lambda place: bound[place["at"]])
 
     return let(items, keep_last)

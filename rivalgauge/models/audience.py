@@ -12,9 +12,9 @@ from rivalgauge.operators.filters import having
 from rivalgauge.operators.payloads import (
     AUDIENCE,
     ENDPOINTS,
-    RESPONSE_ORDER,
     VISITS,
     dated_figures,
+    latest_of,
     sound_responses,
 )
 from rivalgauge.periods import RunCalendar
@@ -38,8 +38,7 @@ def audience_estimate(spark: SparkSession, inputs: Inputs, run_date: date = RUN_
     all domains share, since larger sites have more repeat visits, plus each domain's own offset.
     """
     figures = dated_figures(sound_responses(read_table(spark, inputs, "api_responses")))
-    version = F.struct(*RESPONSE_ORDER, "value")
-    newest = {name: F.max(F.when(F.col("endpoint") == name, version))["value"] for name in ENDPOINTS}
+    newest = {name: latest_of(name, "value")["value"] for name in ENDPOINTS}
     dates = figures.groupBy("domain", "entry_date").agg(
         *(F.when(value > 0, value).alias(name) for name, value in newest.items())
     )
@@ -50,7 +49,8 @@ def audience_estimate(spark: SparkSession, inputs: Inputs, run_date: date = RUN_
     training = dates.where(~is_recent & (F.abs(reach) < math.inf))
     slope = or_zero(F.regr_slope(reach, size))
     intercept = or_zero(F.avg(reach) - slope * F.avg(size))
-    slope, intercept = training.select(F.round(slope, FIT_DECIMALS), F.round(intercept, FIT_DECIMALS)).first()
+    fit = training.select(F.round(slope, FIT_DECIMALS), F.round(intercept, FIT_DECIMALS))
+    slope, intercept = fit.first()
     common = intercept + slope * size
     trust = F.count("*") / (F.count("*") + PRIOR_DATES)
     offsets = training.groupBy("domain").agg((F.median(reach - common) * trust).alias("offset"))

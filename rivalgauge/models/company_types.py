@@ -47,7 +47,7 @@ def company_type_prediction(spark: SparkSession, inputs: Inputs, min_rows: int =
         .agg(
             F.count("*").alias("rows"),
             commonest.cast("int").alias("label"),
-            *(F.round(F.avg(value), FEATURE_DECIMALS).alias(name) for name, value in signals.items()),
+            *(F.round(F.avg(signals[name]), FEATURE_DECIMALS).alias(name) for name in signals),
         )
         .where(F.col("rows") >= min_rows)
         .withColumn("role", role)
@@ -61,7 +61,7 @@ def company_type_prediction(spark: SparkSession, inputs: Inputs, min_rows: int =
 
 
 def _classify(rows: DataFrame, features: list[str], is_training: Column) -> DataFrame:
-    """Add a `prediction` of `label`. A missing feature counts as its mean over the training rows."""
+    """Add a `prediction` of `label`. A missing feature counts as its mean in the training rows."""
     lowest, highest, *means = (
         rows.where(is_training)
         .select(F.min("label"), F.max("label"), *(or_zero(F.avg(name)) for name in features))

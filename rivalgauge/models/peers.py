@@ -82,7 +82,11 @@ def _group_means(profiles: DataFrame, group: Column, before: Column) -> tuple[di
     rows = (
         profiles.withColumn("group", group)
         .groupBy("group")
-        .agg(mean.alias("mean"), F.count("*").alias("size"), F.count_if(F.col("group") != before).alias("moved"))
+        .agg(
+            mean.alias("mean"),
+            F.count("*").alias("size"),
+            F.count_if(F.col("group") != before).alias("moved"),
+        )
         .collect()
     )
     means = {row.group: [round(share, MEAN_DECIMALS) for share in row.mean] for row in rows}

@@ -29,7 +29,8 @@ def competitor_strength(
     pairs = group_totals(figures, ["company", "country"], "downloads", "downloads")
     pairs = checkpoint(pairs.where(F.col("downloads") > 0))
     countries = with_rank(pairs.select("country").distinct(), [], ["country"], "country_no")
-    markets = F.sort_array(F.collect_list(F.struct("country_no", F.log("downloads").alias("level"))))
+    market = F.struct("country_no", F.log("downloads").alias("level"))
+    markets = F.sort_array(F.collect_list(market))
     companies = checkpoint(
         join_summary(pairs, countries, ["country"])
         .groupBy("company")
@@ -41,11 +42,13 @@ def competitor_strength(
         )
     )
     width = max(countries.count(), 1)
-    model = LinearRegression(fitIntercept=False, tol=1e-12, maxIter=1000).fit(_equations(companies, width))
+    solver = LinearRegression(fitIntercept=False, tol=1e-12, maxIter=1000)
+    model = solver.fit(_equations(companies, width))
     membership = _sparse_vector(width, F.col("places"), F.transform("places", lambda _: F.lit(1.0)))
     residuals = total_of(F.col("levels"), "double") - F.col("prediction")
+    strength = F.exp(residuals / (F.col("countries") + 1))
     return model.transform(companies.withColumn("features", membership)).select(
-        "company", "countries", "downloads", F.exp(residuals / (F.col("countries") + 1)).alias("strength")
+        "company", "countries", "downloads", strength.alias("strength")
     )
 
 

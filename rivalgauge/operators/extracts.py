@@ -138,7 +138,7 @@ def date_verdicts(files: DataFrame, date_rules: DataFrame) -> DataFrame:
 
 
 def _fitting_types(text: Column) -> Column:
-    """The bits of the types that a field fits. Cheap tests come first, so few fields meet a regex."""
+    """The bits of the types that a field fits. Cheap tests come first and spare most regexes."""
     size, is_date = F.octet_length(text), csv_date(text).isNotNull()
     as_integer = (
         F.when((size == len("yyyyMMdd")) & is_date, _BIGINT | _DOUBLE | _DATE)
@@ -160,9 +160,8 @@ def _fitting_types(text: Column) -> Column:
 def column_profiles(records: DataFrame) -> DataFrame:
     """Per dataset and column: its place, its counts, and the first type that fits all values."""
     starts_record = (F.col("column_no") == 1) & F.col("fields").isNotNull()
-    fitting = [
-        F.when(F.bit_and("fits").bitwiseAND(bit) != 0, name) for name, bit in _INFERRED_TYPES.items()
-    ]
+    all_fit = F.bit_and("fits")
+    fitting = [F.when(all_fit.bitwiseAND(bit) != 0, name) for name, bit in _INFERRED_TYPES.items()]
     return (
         named_cells(records)
         .withColumn("fits", _fitting_types(F.col("value")))
@@ -216,7 +215,7 @@ def typed_rows(records: DataFrame, types: dict[str, str]) -> DataFrame:
 
 
 def storable_names(names: list[str]) -> list[str]:
-    """Column names that Spark can tell apart: one that is empty, or taken in any case, grows a `_`."""
+    """Column names that Spark can tell apart: one that is empty or taken in any case gets a `_`."""
     taken, stored = {""}, []
     for name in names:
         while name.lower() in taken:

@@ -1,4 +1,4 @@
-"""The traffic service's answers: parsing them, judging them and crediting them to companies."""
+"""The traffic service's answers: parsing them, checking them and crediting them to companies."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -100,6 +100,11 @@ def newest_figures(figures: DataFrame) -> DataFrame:
     return latest(figures, FIGURE_KEY, RESPONSE_ORDER)
 
 
+def latest_of(endpoint: str, column: str) -> Column:
+    """An aggregate: the time, the id and `column` of the latest response from `endpoint`."""
+    return F.max(F.when(F.col("endpoint") == endpoint, F.struct(*RESPONSE_ORDER, column)))
+
+
 def asked_for(responses: DataFrame, months: MonthRange) -> DataFrame:
     """The responses to requests for exactly `months`."""
     start, end = months.formatted("%Y-%m")
@@ -121,19 +126,18 @@ def tracked_answers(
     contributes nothing, if any, and in that case the raw `body`. Only the latest response is
     parsed, and only once however many companies list the domain.
     """
-    response = F.struct(*RESPONSE_ORDER, "body")
     answers = (
         asked_for(responses, months)
         .where(F.col("endpoint").isin(list(endpoints)))
         .groupBy("domain")
-        .agg(*(F.max(F.when(F.col("endpoint") == name, response)).alias(name) for name in endpoints))
-        .select("domain", *(_judged(F.col(name), name).alias(name) for name in endpoints))
+        .agg(*(latest_of(name, "body").alias(name) for name in endpoints))
+        .select("domain", *(_answer(F.col(name), name).alias(name) for name in endpoints))
     )
     return join_summary(listed_domains(company_domains), answers, ["domain"], "left")
 
 
-def _judged(response: Column, endpoint: str) -> Column:
-    def judge(entries: Column) -> Column:
+def _answer(response: Column, endpoint: str) -> Column:
+    def assess(entries: Column) -> Column:
         reason = (
             F.when(response["body"].isNull(), "fetch_failed")
             .when(entries.isNull(), "bad_json")
@@ -147,7 +151,7 @@ def _judged(response: Column, endpoint: str) -> Column:
             F.when(reason.isNotNull(), response["body"]).alias("body"),
         )
 
-    return F.when(response.isNotNull(), let(body_entries(response["body"], endpoint), judge))
+    return F.when(response.isNotNull(), let(body_entries(response["body"], endpoint), assess))
 
 
 def missing_answers(answers: DataFrame, endpoints: Sequence[str]) -> DataFrame:

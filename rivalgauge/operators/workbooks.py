@@ -126,7 +126,7 @@ def identified_sources(outline: Column) -> Column:
         outline["connections"], lambda connection: connection["name"].contains(TEXT_CONNECTION)
     )
     records = F.transform(
-        F.filter(outline["records"], lambda record: (record["parent"] != "") & (record["id"] != "")),
+        F.filter(outline["records"], lambda each: (each["parent"] != "") & (each["id"] != "")),
         lambda record: record.withField("parent", without_csv(record["parent"])),
     )
 
@@ -158,7 +158,7 @@ def connection_name(source: Column, connections: Column) -> Column:
 def object_id(source: Column, records: Column) -> Column:
     """The id of the record that best fits the source's caption.
 
-    A record fits if its parent name contains the caption or the other way round. An exact name
+    A record fits if its parent name contains the caption or is contained in it. An exact name
     is preferred, so that `downloads` does not get the id of `downloads_ranking`; then a record
     inside the source; then the earliest.
     """

@@ -74,7 +74,9 @@ def monthly_snapshot(
     return table_in(output, "current_catalog").write_table(catalog)
 
 
-def report_calendar(spark: SparkSession, inputs: Inputs, project: str = "market_share") -> DataFrame:
+def report_calendar(
+    spark: SparkSession, inputs: Inputs, project: str = "market_share"
+) -> DataFrame:
     """Each workspace's report month and windows, from the latest stamp among a project's files."""
     stamped = F.when(F.col("project") == project, leading_stamp_month(F.col("file_name")))
     report_month = shift_month("run_month", -1)
@@ -117,7 +119,8 @@ def catalog_presence(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def catalog_diff(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The datasets that are missing from the current catalog, or extra in it."""
-    return one_sided(presence(*read_catalogs(spark, inputs))).select(*DATASET_KEY, "side", "caption")
+    keys = presence(*read_catalogs(spark, inputs))
+    return one_sided(keys).select(*DATASET_KEY, "side", "caption")
 
 
 def catalog_match_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -131,7 +134,7 @@ def reconcile_actions(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def catalog_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each workbook file's changed identifiers in order; `first_seen` is false for repeated pairs."""
+    """Each workbook file's changed identifiers in order; `first_seen` is false for repeats."""
     numbered = change_sets(changed_identifiers(*read_catalogs(spark, inputs)))
     first_seen = (F.col("ord") == F.col("first_ord")).alias("first_seen")
     return join_summary(numbered, first_pairs(numbered), [*FILE_KEY, *PAIR]).select(

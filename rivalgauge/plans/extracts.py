@@ -40,7 +40,7 @@ def csv_scan(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def coerce_dates(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """For each column that a date rule chooses: whether it converts as a whole, or what blocks it."""
+    """For each column that a date rule chooses: whether all of it converts, or what blocks it."""
     date_rules = read_table(spark, inputs, "date_rules")
     files = csv_only(read_table(spark, inputs, "csv_files"))
     return date_verdicts(files, date_rules)
@@ -52,7 +52,7 @@ def typed_extract_export(
     output_dir: Location | None = None,
     table: str = "traffic_data",
 ) -> DataFrame:
-    """Write a warehouse table to `extracts/warehouse/<table>` in extract types, and read it back."""
+    """Write a table to `extracts/warehouse/<table>` in the extract types, and read it back."""
     extract = without_nan(with_extract_types(read_whole_table(spark, inputs, table)))
     return extract_table(output_folder(spark, output_dir), "warehouse", table).write_table(extract)
 

@@ -76,7 +76,7 @@ def workbook_packages(
 
 
 def _data_files(workbooks: DataFrame, csv_files: DataFrame) -> DataFrame:
-    """Per well-formed workbook, the files that its own connections name, and how many are lacking."""
+    """Per well-formed workbook, the files that its connections name, and how many are lacking."""
 
     def wanted(connection: Column) -> Column:
         path = F.concat_ws("/", empty_to_null(connection["folder"]), connection["file"])
@@ -85,8 +85,10 @@ def _data_files(workbooks: DataFrame, csv_files: DataFrame) -> DataFrame:
 
     path = F.col("path")
     wishes = F.array_distinct(F.array_compact(F.transform("outline.connections", wanted)))
-    named = having(outlined(workbooks, _CONNECTIONS), "outline").select(
-        "doc_id", "workspace_id", label_project(F.col("label")).alias("project"), F.inline_outer(wishes)
+    named = (
+        having(outlined(workbooks, _CONNECTIONS), "outline")
+        .withColumn("project", label_project(F.col("label")))
+        .select("doc_id", "workspace_id", "project", F.inline_outer(wishes))
     )
     can_pack = F.col("content").isNotNull() & ~path.rlike(_LEADS_OUTSIDE)
     members = F.collect_list(F.when(can_pack, _member(path, F.col("content"))))

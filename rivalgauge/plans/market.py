@@ -207,7 +207,8 @@ def competitor_scorecard(
     def with_change(rows: DataFrame, measure: str, change: str) -> DataFrame:
         before, now = F.col("sums")[0], F.col("sums")[1]
         sums = period_sums(rows, ["company"], measure, single_months(two_months))
-        return sums.select("company", now.alias(measure), relative_change(now, before).alias(change))
+        growth = relative_change(now, before)
+        return sums.select("company", now.alias(measure), growth.alias(change))
 
     downloads = dated_downloads(read_table(spark, inputs, "app_downloads"), two_months)
     visits = in_months(read_table(spark, inputs, "traffic_data"), two_months)

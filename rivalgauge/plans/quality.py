@@ -70,7 +70,7 @@ def _monthly_visits(traffic: DataFrame) -> DataFrame:
 
 
 def traffic_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The runs of missing months in each domain's series per country, across which growth misleads."""
+    """The runs of missing months per domain and country, across which growth would mislead."""
     series = Window.partitionBy(*SERIES).orderBy("month")
     month_before = F.lag("month").over(series)
     return (
@@ -102,9 +102,8 @@ def traffic_anomalies(
     """
     visits, baseline = F.col("visits"), F.col("baseline")
     complete = F.col("month") < RunCalendar(run_date).recent_months.stop
-    before = (
-        Window.partitionBy(*SERIES).orderBy(month_number("month")).rangeBetween(-baseline_months, -1)
-    )
+    series = Window.partitionBy(*SERIES).orderBy(month_number("month"))
+    before = series.rangeBetween(-baseline_months, -1)
     kind = F.when(visits > baseline * factor, "spike").when(visits * factor < baseline, "drop")
     return (
         _monthly_visits(read_table(spark, inputs, "traffic_data").where(complete))

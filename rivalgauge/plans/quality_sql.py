@@ -84,7 +84,8 @@ api AS (
     FROM entries JOIN latest_sound USING (response_id) GROUP BY ALL
 ),
 warehouse AS (
-    SELECT domain, date_trunc('month', month)::DATE AS month, sum(visits)::BIGINT AS warehouse_visits
+    SELECT domain, date_trunc('month', month)::DATE AS month,
+           sum(visits)::BIGINT AS warehouse_visits
     FROM traffic_data WHERE domain IS NOT NULL AND visits IS NOT NULL GROUP BY ALL
 )
 SELECT domain, month, api_visits, warehouse_visits,

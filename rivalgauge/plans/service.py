@@ -242,14 +242,15 @@ def api_rejects(
         .groupBy("domain", "endpoint")
         .agg(F.count_distinct("response_id").alias("attempts"))
     )
-    missing = missing_answers(answers, ENDPOINTS)
     rejects = (
-        join_summary(missing, attempts, ["domain", "endpoint"], "left")
+        missing_answers(answers, ENDPOINTS)
+        .transform(join_summary, attempts, ["domain", "endpoint"], "left")
         .withColumn("attempts", or_zero("attempts"))
-        .select("company", "domain", "endpoint", "reason", "rejected", "attempts", "response_id", "body")
     )
     target = error_table(output_folder(spark, output_dir), f"{calendar.stamp}_missing_domains")
-    return target.write_table(rejects).drop("body")
+    return target.write_table(rejects).select(
+        "company", "domain", "endpoint", "reason", "rejected", "attempts", "response_id"
+    )
 
 
 def flatten_payloads(
@@ -286,7 +287,8 @@ def traffic_history_merge(
     """
     output, pull = output_folder(spark, output_dir), F.col("pull")
     responses = read_table(spark, inputs, "api_responses")
-    pulled = responses.withColumn("pull", F.date_format(utc_date(F.col("fetched_at")), MONTH_FORMAT))
+    fetched_on = utc_date(F.col("fetched_at"))
+    pulled = responses.withColumn("pull", F.date_format(fetched_on, MONTH_FORMAT))
     if pulls is not None:
         pulled = pulled.where(pull.isin(list(pulls)))
     parsed = with_entries(pulled).withColumn("body", F.when(~F.col("sound"), F.col("body")))
@@ -296,7 +298,8 @@ def traffic_history_merge(
         broken = staged.where(~F.col("sound")).select(responses.columns)
         quarantine(error_table(output, "broken_responses"), broken.schema).upsert(broken)
         sound = staged.where("sound")
-        history = UpsertTable(output / "traffic_history", dated_figures(sound).schema, newest_figures)
+        schema = dated_figures(sound).schema
+        history = UpsertTable(output / "traffic_history", schema, newest_figures)
         for month in pulls or sorted(row.pull for row in staged.select(pull).distinct().collect()):
             figures = dated_figures(sound.where(pull == month))
             history.upsert(figures.withColumn("value", or_zero("value")))

@@ -29,7 +29,7 @@ fields AS (
            if(endpoint = 'visits', entry, {_DEDUP_DATA}) AS holder, {_FIGURE} AS figure,
            json_type(entry) IN ('OBJECT', 'NULL') AND json_type(holder) IN ('OBJECT', 'NULL')
                AND json_type(figure) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL') AS in_shape,
-           if(regexp_full_match(day, '[0-9]{{4}}-[0-9][0-9]?-[0-9][0-9]?'), TRY_CAST(day AS DATE), NULL)
+           TRY_CAST(regexp_extract(day, '^[0-9]{{4}}-[0-9][0-9]?-[0-9][0-9]?$') AS DATE)
                AS entry_date,
            TRY_CAST(figure AS DOUBLE) AS value
     FROM elements

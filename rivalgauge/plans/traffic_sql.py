@@ -94,7 +94,9 @@ QUALIFY rank <= 3 AND change <> 0
 
 COMPANY_GROUPS = f"""
 WITH RECURSIVE {LISTED_DOMAINS},
-links AS (SELECT DISTINCT a.company AS here, b.company AS there FROM listed a JOIN listed b USING (domain)),
+links AS (
+    SELECT DISTINCT a.company AS here, b.company AS there FROM listed a JOIN listed b USING (domain)
+),
 reached(company, other) AS (
     SELECT company, company FROM company_domains
     UNION
@@ -103,7 +105,8 @@ reached(company, other) AS (
 members AS (SELECT company, min(other) AS group_name FROM reached GROUP BY ALL),
 listers AS (SELECT domain, count(*) AS listers FROM listed GROUP BY ALL),
 sizes AS (
-    SELECT group_name, count(DISTINCT company) AS group_size, count(DISTINCT domain) AS group_domains,
+    SELECT group_name, count(DISTINCT company) AS group_size,
+           count(DISTINCT domain) AS group_domains,
            count(DISTINCT domain) FILTER (listers > 1) AS shared_domains
     FROM members LEFT JOIN listed USING (company) LEFT JOIN listers USING (domain)
     GROUP BY ALL

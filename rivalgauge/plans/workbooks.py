@@ -148,7 +148,8 @@ def missing_dataset_impact(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """
     template, current = read_catalogs(spark, inputs)
     missing = template.join(current, list(DATASET_KEY), "left_anti")
-    named = join_workbooks(missing.select(*FILE_KEY).distinct(), read_table(spark, inputs, "workbooks"))
+    workbooks = read_table(spark, inputs, "workbooks")
+    named = join_workbooks(missing.select(*FILE_KEY).distinct(), workbooks)
     uses = worksheet_sources(F.col("outline")).alias("uses")
     parsed = checkpoint(having(outlined(named, WORKSHEETS), "outline").select(*FILE_KEY, uses))
     files = parsed.groupBy(*FILE_KEY).agg(F.count("*").alias("workbook_count"))

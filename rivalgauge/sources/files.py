@@ -137,4 +137,4 @@ def _workspace_files(root: Folder, glob: str, pattern: str, *names: str) -> Data
 
 def _text(content: Column) -> Column:
     """UTF-8 bytes as text, without the byte order mark that desktop programs put in front."""
-    return F.regexp_replace(F.make_valid_utf8(content.cast("string")), "^﻿", "")
+    return F.regexp_replace(F.make_valid_utf8(content.cast("string")), "^\ufeff", "")

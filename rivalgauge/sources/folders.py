@@ -51,6 +51,11 @@ class Folder:
         system, path = self._hadoop()
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether this path is a single file."""
+        system, path = self._hadoop()
+        return system.exists(path) and system.getFileStatus(path).isFile()
+
     def names(self) -> list[str]:
         """The names of the children, sorted, without those that Spark takes for hidden."""
         system, path = self._hadoop()

@@ -118,13 +118,15 @@ def read_stream(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder = Folder(spark, inputs)
-    table, file_name = table_in(folder, name), f"{name}{TABLE_ENDING}"
+    table = table_in(folder, name)
     # The file source takes a folder or a glob, so a table that is one file is named by a glob.
-    path = f"{folder.pattern}/{{{file_name}}}" if table.names() == [file_name] else table.pattern
+    path = f"{folder.pattern}/{{{name}{TABLE_ENDING}}}" if table.is_file() else table.pattern
     return reader.parquet(path).select(schema.names)
 
 
-def local_table(spark: SparkSession, rows: Sequence[Mapping], schema: StructType | str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Sequence[Mapping], schema: StructType | str
+) -> DataFrame:
     """A few rows of a run's own bookkeeping as a DataFrame."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)

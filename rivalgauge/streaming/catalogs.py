@@ -40,7 +40,7 @@ def stream_catalog_mirror(
 
 
 def _flattened(copies: DataFrame) -> DataFrame:
-    """The entries of readable copies. An empty copy leaves a row without a key, to outrank older ones."""
+    """The entries of readable copies. An empty one leaves a keyless row, to outrank older ones."""
     projects = copies.where("readable").select(*_COPY, F.inline_outer("projects"))
     return projects.select(*_COPY, "project", F.inline_outer("datasets"))
 

@@ -80,8 +80,9 @@ def stream_market_share(
 
     Shares are worked out on reading, so that one correction rewrites one row and not a market.
     """
-    downloads = of_types(read_stream(spark, inputs, "app_downloads", files_per_batch), company_types)
-    running = monthly_sums(download_figures(downloads), ["country", "company"], "downloads")
+    downloads = read_stream(spark, inputs, "app_downloads", files_per_batch)
+    figures = download_figures(of_types(downloads, company_types))
+    running = monthly_sums(figures, ["country", "company"], "downloads")
     keys = ["country", "month", "company"]
     totals = keep_aggregate(running, keys, output_folder(spark, output_dir) / "market_totals")
     return with_total(totals, ["country", "month"], "downloads", "total").select(

@@ -207,8 +207,9 @@ def _csv_file(draw, number):
 
 def _identifiers(draw, stamp, key):
     caption = f"{stamp}_{key}"
+    odd_captions = [f"{caption}.csv", f"{caption} 01", f"202508_{key}", key, None]
     return (
-        draw.choice([caption] * 5 + [f"{caption}.csv", f"{caption} 01", f"202508_{key}", key, None]),
+        draw.choice([caption] * 5 + odd_captions),
         draw.choice([f"federated.{stamp}{key}"] * 4 + ["federated.shared", "", None]),
         draw.choice([f"textscan.{stamp}"] * 4 + ["aa", "a", "", None]),
         draw.choice([f"[{caption}.csv_AB]"] * 4 + ["", None]),
@@ -227,8 +228,9 @@ def _catalog(draw, stamp, last_fields):
 def _catalog_copy(draw, number):
     def dataset(key):
         steady = random.Random(draw.choice([1, 1, 1, number]))
-        values = (*_identifiers(steady, steady.choice(["202509", "202510"]), key), draw.choice(FILES))
-        fields = zip(("caption", "federated_name", "textscan_name", "object_id", "twb_file"), values)
+        identifiers = _identifiers(steady, steady.choice(["202509", "202510"]), key)
+        names = "caption", "federated_name", "textscan_name", "object_id", "twb_file"
+        fields = zip(names, (*identifiers, draw.choice(FILES)))
         return {name: value for name, value in fields if value is not None or draw.random() < 0.5}
 
     catalog = {
@@ -256,7 +258,8 @@ def _some(draw, make, most):
 
 def _source(draw, nested=True):
     def caption():
-        return _identifiers(draw, draw.choice(["202509"] * 3 + ["202510"]), draw.choice(KEYS))[0] or ""
+        stamp = draw.choice(["202509"] * 3 + ["202510"])
+        return _identifiers(draw, stamp, draw.choice(KEYS))[0] or ""
 
     def connection():
         name = draw.choice(["textscan.202509", "textscan.b&c", "excel.1", "aaa"])
@@ -264,11 +267,11 @@ def _source(draw, nested=True):
 
     def record():
         parent = draw.choice([f"[{caption()}.csv]", caption(), "sales", ".csv"])
-        children = [
-            _element(draw, "parent-name", {}, parent),
-            _element(draw, "object-id", {}, escape(draw.choice([f"{parent[:-1]}_AB]", " <1> ", ""]))),
-        ]
-        return _element(draw, "metadata-record", {}, *draw.choices(children), *children[1:], children[0])
+        name = _element(draw, "parent-name", {}, parent)
+        text = escape(draw.choice([f"{parent[:-1]}_AB]", " <1> ", ""]))
+        object_id = _element(draw, "object-id", {}, text)
+        [repeated] = draw.choices([name, object_id])
+        return _element(draw, "metadata-record", {}, repeated, object_id, name)
 
     inside = _some(draw, connection, 2) + _some(draw, record, 3) if nested else []
     inner = [_source(draw)] if nested and draw.random() < 0.15 else []
@@ -279,9 +282,10 @@ def _source(draw, nested=True):
 
 def _filter(draw):
     def member():
+        levels = ["[none:month:nk]"] * 3 + ["<'\"\t:month:&>", "[:Month:]", "[brand]"]
         attributes = {
             "function": draw.choice(["member"] * 6 + ["level-members"]),
-            "level": draw.choice(["[none:month:nk]"] * 3 + ["<'\"\t:month:&>", "[:Month:]", "[brand]"]),
+            "level": draw.choice(levels),
             "member": draw.choice(['"2025-01"', '"2025-09"', "#2025-01-01#", "#", "", "a/>b"]),
         }
         return _element(draw, "groupfilter", attributes, draw.choice([""] * 5 + ["<note>x</note>"]))
@@ -289,8 +293,10 @@ def _filter(draw):
     def union():
         return _element(draw, "groupfilter", {"function": "union"}, *_some(draw, member, 6))
 
-    children = [draw.choice([member, union, lambda: "<preset/>"])() for _ in range(draw.randrange(4))]
-    return _element(draw, "filter", {"class": draw.choice(["categorical"] * 5 + ["range"])}, *children)
+    makers = [member, union, lambda: "<preset/>"]
+    children = [draw.choice(makers)() for _ in range(draw.randrange(4))]
+    kind = draw.choice(["categorical"] * 5 + ["range"])
+    return _element(draw, "filter", {"class": kind}, *children)
 
 
 def _style_rule(draw):
@@ -328,9 +334,14 @@ def _workbook(draw, number):
         _element(draw, "dashboards", {}, sheet("dashboard"), "<![CDATA[<filter/>]]>"),
     )
     xml = draw.choice([xml] * 30 + [None, "", xml[:-9], xml + "<x/>", xml.replace("é", "&nope;")])
-    tag = draw.choice([f"[{name}] " for name in PROJECTS[:2] * 5 + PROJECTS] + ["[ecommerce]", "[", ""])
-    title = draw.choice(["Market Share of BRANDS", "eCommerce brands", "\t Market share", "E-commerce]"])
-    month = draw.choice(["2025-08"] * 8 + ["2025-09", "2024-12", "2024-25, 2025-08", "12025-081", ""])
-    parent = draw.choice([None, 999, number, max(number - 1, 0), max(number - 1, 0), draw.randrange(150)])
+    label, previous = _label(draw), max(number - 1, 0)
+    parent = draw.choice([None, 999, number, previous, previous, draw.randrange(150)])
     workspace = draw.choice([0, 1, 2, 3, 4, 5, 7])
-    return number, workspace, f"{tag}{title}, {month}", draw.choice(FILES), at(number % 3), parent, xml
+    return number, workspace, label, draw.choice(FILES), at(number % 3), parent, xml
+
+
+def _label(draw):
+    tags = [f"[{name}] " for name in PROJECTS[:2] * 5 + PROJECTS] + ["[ecommerce]", "[", ""]
+    titles = ["Market Share of BRANDS", "eCommerce brands", "\t Market share", "E-commerce]"]
+    months = ["2025-08"] * 8 + ["2025-09", "2024-12", "2024-25, 2025-08", "12025-081", ""]
+    return f"{draw.choice(tags)}{draw.choice(titles)}, {draw.choice(months)}"

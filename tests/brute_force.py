@@ -61,7 +61,8 @@ def typed_column(values, is_ruled):
     """A column's type and its typed values."""
 
     def whole(text):
-        return int(text) if re.fullmatch(r"[+-]?\d+", text) and -(2**63) <= int(text) < 2**63 else None
+        fits = re.fullmatch(r"[+-]?\d+", text) and -(2**63) <= int(text) < 2**63
+        return int(text) if fits else None
 
     def decimal(text):
         is_number = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text)
@@ -102,7 +103,8 @@ def shredded(root):
         }.get(element.tag)
         if element.tag == "groupfilter" and get("function") == "member":
             row = "member", get("level"), get("member")
-        if element.tag == "encoding" and (parent.tag, parent.get("element")) == ("style-rule", "axis"):
+        in_axis_rule = parent.tag == "style-rule" and parent.get("element") == "axis"
+        if element.tag == "encoding" and in_axis_rule:
             row = "axis", get("major-units"), get("major-origin")
         if row:
             rows.append((len(rows) + 1, row[0], source_pos, row[1] or None, row[2] or None))
@@ -168,8 +170,8 @@ def refreshed_template(workbooks, manifest, template):
     for book, project, dataset_key, (_, *identifiers) in found:
         key, stamp = (book["workspace_id"], project, dataset_key), identifiers[0][:6]
         old = stored.get(key, {})
-        old_stamp = re.match(r"(\d{6})_", old.get("caption") or "")
-        if not old_stamp or stamp > old_stamp[1] or (stamp == old_stamp[1] and not old["object_id"]):
+        old_stamp = "".join(re.findall(r"^(\d{6})_", old.get("caption") or ""))
+        if stamp > old_stamp or (stamp == old_stamp and not old["object_id"]):
             columns = ("workspace_id", "project", "dataset_key", *IDENTIFIERS, "twb_file", "action")
             action = "replaced" if old else "inserted"
             merged[key] = dict(zip(columns, (*key, *identifiers, book["file_name"], action)))
@@ -177,8 +179,11 @@ def refreshed_template(workbooks, manifest, template):
 
 
 def belongs(book, entry):
-    same_file = (book["workspace_id"], book["file_name"]) == (entry["workspace_id"], entry["twb_file"])
-    return same_file and book["label"].startswith(f"[{entry['project']}]")
+    return (
+        book["workspace_id"] == entry["workspace_id"]
+        and book["file_name"] == entry["twb_file"]
+        and book["label"].startswith(f"[{entry['project']}]")
+    )
 
 
 def rules_for(book, template, current):
@@ -214,8 +219,8 @@ def roll_filters(root):
         model = months[0].get("member", "")
         for month in RECENT_MONTHS[-len(months) :]:
             text = f"#{month}-01#" if model[:1] == model[-1:] == "#" else f'"{month}"'
-            level = months[0].get("level")
-            ElementTree.SubElement(holder, "groupfilter", function="member", level=level, member=text)
+            attributes = {"function": "member", "level": months[0].get("level"), "member": text}
+            ElementTree.SubElement(holder, "groupfilter", attributes)
         for member in months:
             holder.text = (holder.text or "") + (member.tail or "")
             holder.remove(member)

@@ -13,12 +13,13 @@ IDS = ("federated_name", "textscan_name", "object_id")
 
 def test_snapshot_publishes_every_file_and_catalogs_the_latest_of_each_key(spark, inputs, output):
     files = [file for file in input_rows(inputs, "csv_files") if file["file_name"].endswith(".csv")]
-    winners = {
-        (file["workspace_id"], file["project"], re.sub(r"^\d{6}_", "", file["file_name"][:-4])): file
-        for file in sorted(files, key=lambda file: (file["file_name"], file["file_id"]))
-    }
+    winners = {}
+    for file in sorted(files, key=lambda file: (file["file_name"], file["file_id"])):
+        dataset_key = re.sub(r"^\d{6}_", "", file["file_name"][:-4])
+        winners[file["workspace_id"], file["project"], dataset_key] = file
     catalog = catalogs.monthly_snapshot(spark, inputs, output).collect()
-    published = {row["file_path"]: row["content"] for row in stored(output / "snapshots/2025-10/csv")}
+    snapshot = stored(output / "snapshots" / "2025-10" / "csv")
+    published = {row["file_path"]: row["content"] for row in snapshot}
     assert len(published) == len(files)
     assert sorted(entry[:3] for entry in catalog) == sorted(winners)
     for entry in catalog:
@@ -46,13 +47,15 @@ def test_a_rerun_replaces_only_its_own_month(spark, tables, output):
         inputs = tables(csv_files=[(1, 1, "p", "a.csv", content)])
         catalogs.monthly_snapshot(spark, inputs, output, date(2025, month, 15))
     for period, content in [("2025-09", "september"), ("2025-10", "october")]:
-        assert [row["content"] for row in stored(output / "snapshots" / period / "csv")] == [content]
+        [file] = stored(output / "snapshots" / period / "csv")
+        assert file["content"] == content
 
 
 def test_a_one_sided_project_gives_one_action(spark, tables):
+    common = [(1, "p", "a"), (2, "p", "a")]
     inputs = tables(
-        template_catalog=[(1, "p", "a"), (1, "p", "b"), (1, "q", "x"), (1, "q", "z"), (2, "p", "a")],
-        current_catalog=[(1, "p", "a"), (1, "p", "c"), (1, "r", "y"), (2, "p", "a")],
+        template_catalog=[*common, (1, "p", "b"), (1, "q", "x"), (1, "q", "z")],
+        current_catalog=[*common, (1, "p", "c"), (1, "r", "y")],
     )
     actions = [
         (1, "q", None, "add_project"),
@@ -85,8 +88,9 @@ def test_upsert_goes_by_stamp_then_suffix_then_completeness(spark, tables, outpu
     bodies = [json.dumps({"p": {"a": {"caption": case[2]}}}) for case in cases]
     bodies += ['{"p": {"a": {}}}', '{"p": {"a": {']
     copies = [(n, n, at(), body) for n, body in enumerate(bodies)]
-    merged = catalogs.catalog_upsert(spark, tables(template_catalog=template, catalog_files=copies), output)
-    assert [row[-1] for row in sorted(rows_of(merged))] == [case[3] for case in cases] + ["inserted"]
+    inputs = tables(template_catalog=template, catalog_files=copies)
+    merged = sorted(rows_of(catalogs.catalog_upsert(spark, inputs, output)))
+    assert [row[-1] for row in merged] == [case[3] for case in cases] + ["inserted"]
     assert rows_of(stored(output / "errors" / "unreadable_copies")) == copies[-1:]
 
 

@@ -40,7 +40,7 @@ def split(spark, texts):
 @given(st.lists(st.lists(st.sampled_from([*'a ,,"""\\#é\n', "\r\n"])).map("".join), min_size=40))
 def test_any_text_splits_as_the_standard_csv_reader_splits_it(spark, texts):
     expected = [brute_force.csv_records(text) for text in texts]
-    assert split(spark, texts) == [(records, records[0] if records else None) for records in expected]
+    assert split(spark, texts) == [(records, next(iter(records), None)) for records in expected]
 
 
 def test_long_fields_and_wide_records_are_read_whole(spark):
@@ -56,7 +56,8 @@ def test_a_carriage_return_alone_ends_no_record(spark):
 def test_csv_scan_gives_every_cell(spark, inputs):
     expected = []
     for file in input_rows(inputs, "csv_files"):
-        records = brute_force.csv_records(file["content"]) if file["file_name"].endswith(".csv") else []
+        is_csv = file["file_name"].endswith(".csv")
+        records = brute_force.csv_records(file["content"]) if is_csv else []
         for record_no, record in enumerate(records[1:], 1):
             for column_no, name in enumerate(records[0], 1):
                 value = "".join(record[column_no - 1 : column_no]) or None
@@ -92,7 +93,8 @@ def test_extracts_hold_every_record_in_the_described_types(spark, inputs, column
         assert_same_rows(written, zip(*(expected[name] for name in names)))
     messages = [row for row in stored(output / "extract_columns") if row["message"]]
     assert len(messages) == sum(column[-1] for column in columns)
-    assert all(row["message"].startswith("converted") == (row["column_type"] == "date") for row in messages)
+    for row in messages:
+        assert row["message"].startswith("converted") == (row["column_type"] == "date")
 
 
 def test_a_rerun_replaces_an_extract(spark, tables, output):

@@ -2,6 +2,7 @@
 
 import json
 from io import BytesIO
+from operator import itemgetter
 from zipfile import ZipFile
 
 import pytest
@@ -35,12 +36,13 @@ def members(data):
 
 @pytest.fixture
 def source(tmp_path):
-    manifest = {"folders": [{"folder": "market_share", "queries": [{"filename_pattern": "yyyymm_sales"}]}]}
+    entries = [{"filename_pattern": "yyyymm_sales"}]
+    manifest = {"folders": [{"folder": "market_share", "queries": entries}]}
     litter = {"__MACOSX/._a.twb": "x", "._a.twb": "x", "Data/old.csv": "x"}
     contents = {
         "manifest.json": json.dumps(manifest, indent=2),
         "date_rules.json": '{"day": {"market_share": ["sales"], "other": []}}',
-        "7/csv/market_share/202510_sales.csv": f"﻿{SALES}",
+        "7/csv/market_share/202510_sales.csv": f"\ufeff{SALES}",
         "7/catalogs/saved.json": "{}",
         f"7/workbooks/{LABEL}.twbx": archive(**{"a.twb": WORKBOOK}, **litter),
         # Made-up damage: this is no archive.
@@ -66,7 +68,7 @@ def test_files_are_imported_refreshed_and_handed_back_as_packages(spark, source,
         "catalog_files": 1,
     }
     books = input_rows(inputs, "workbooks")
-    assert {(book["workspace_id"], book["label"], book["file_name"], book["xml"]) for book in books} == {
+    assert set(map(itemgetter("workspace_id", "label", "file_name", "xml"), books)) == {
         (7, LABEL, "a.twb", WORKBOOK),
         (7, "Damaged", "", None),
         (8, LABEL, "b.twb", WORKBOOK),
@@ -92,8 +94,8 @@ def test_packages_hold_their_workbook_and_the_files_it_names(spark, sample, outp
             if brute_force.belongs(book, file | {"twb_file": book["file_name"]})
         }
         named = {
-            f"{connection.get('directory')}/{connection.get('filename')}": connection.get("filename")
-            for connection in root.iterfind(".//connection[@class='textscan']")
+            f"{each.get('directory')}/{each.get('filename')}": each.get("filename")
+            for each in root.iterfind(".//connection[@class='textscan']")
         }
         found = {path: own[name] for path, name in named.items() if name in own}
         packed = {book["file_name"]: book["xml"]} | found
@@ -108,12 +110,12 @@ def test_packages_hold_their_workbook_and_the_files_it_names(spark, sample, outp
 
 def test_no_name_leads_out_of_a_package_or_its_folder(spark, tables, output):
     folders = ["../up", "/root", "C:", "a\\..\\..", "in..side"]
-    xml = "".join(f"<connection class='textscan' directory='{name}' filename='a.csv'/>" for name in folders)
+    xml = "".join(map("<connection class='textscan' directory='{}' filename='a'/>".format, folders))
     inputs = tables(
         workbooks=[(1, 2, "[p] ../../x", "../a.twb", at(), None, f"<workbook>{xml}</workbook>")],
-        csv_files=[(1, 2, "p", "a.csv", "")],
+        csv_files=[(1, 2, "p", "a", "")],
     )
     result = workbook_packages(spark, inputs, output, as_files=True)
     assert rows_of(result) == [(1, 2, "_._.._x.twbx", 1, 4)]
     packed = members((output / "packages" / "2" / "1" / "_._.._x.twbx").read_bytes())
-    assert list(packed) == ["_._a.twb", "in..side/a.csv"]
+    assert list(packed) == ["_._a.twb", "in..side/a"]

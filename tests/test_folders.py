@@ -47,7 +47,8 @@ def test_a_stop_while_changing_over_leaves_the_previous_table_readable(spark, ou
 
 
 def test_different_names_give_different_children_inside_the_folder(spark, output):
-    names = ["..", ".", "", "%", "a/b", "a%2Fb", "_a", "%5Fa", "a:b", "[x]*", "é", "x" * 400, "x" * 401]
+    names = ["..", ".", "", "%", "a/b", "a%2Fb", "_a", "%5Fa", "a:b", "[x]*", "é"]
+    names += ["x" * 400, "x" * 401]
     for name in names:
         (Folder(spark, output) / name).write_note(name)
     assert len(Folder(spark, output).names()) == len(names)

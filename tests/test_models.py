@@ -125,7 +125,8 @@ def test_the_audience_estimate_beats_one_overall_ratio(spark, inputs):
     earlier = [row for row in dates if row[1] < date(2025, 9, 1) and row[3]]
     ratio = sum(row[3] for row in earlier) / sum(row[2] for row in earlier)
     rows = rows_of(audience_estimate(spark, inputs))
-    assert_same_rows([row[:-1] for row in rows], [row for row in dates if row[1] >= date(2025, 9, 1)])
+    recent = [row for row in dates if row[1] >= date(2025, 9, 1)]
+    assert_same_rows([row[:-1] for row in rows], recent)
     _, _, visits, actual, estimate = zip(*rows)
     assert all(0 < value < math.inf for value in estimate)
     if len(rows) >= 100:
@@ -137,7 +138,7 @@ def test_later_audiences_change_no_estimate(spark, sample):
     moved = F.replace("body", F.lit('"2025-09-'), F.lit('"2031-09-'))
     body = F.when(F.col("endpoint") == "audience", moved).otherwise(F.col("body"))
     changed = {"api_responses": read_table(spark, sample, "api_responses").withColumn("body", body)}
-    blind, informed = (audience_estimate(spark, given).drop("actual") for given in (changed, sample))
+    blind, informed = (audience_estimate(spark, each).drop("actual") for each in (changed, sample))
     assert sorted(rows_of(blind)) == sorted(rows_of(informed))
 
 
@@ -148,7 +149,7 @@ def test_company_types_are_learnt_from_the_training_companies(spark, inputs):
     expected = []
     for company, count in votes.items():
         if company is not None and count.total() >= 12:
-            known = max((name for name in COMPANY_TYPES if count[name]), key=count.get, default=None)
+            known = max(filter(count.get, COMPANY_TYPES), key=count.get, default=None)
             role = "train" if zlib.crc32(company.encode()) % 5 else "test"
             expected.append((company, known, role if known else "unlabelled"))
     rows = rows_of(company_type_prediction(spark, inputs))
@@ -163,15 +164,17 @@ def test_company_types_are_learnt_from_the_training_companies(spark, inputs):
 
 def test_held_out_types_change_no_prediction(spark, sample):
     hidden = F.when(F.crc32("company") % 5 != 0, F.col("company_type"))
-    changed = {"traffic_data": read_table(spark, sample, "traffic_data").withColumn("company_type", hidden)}
-    blind, informed = (company_type_prediction(spark, given) for given in (changed, sample))
-    assert_same_rows(blind.select("company", "predicted_type"), informed.select("company", "predicted_type"))
+    changed = read_table(spark, sample, "traffic_data").withColumn("company_type", hidden)
+    blind = company_type_prediction(spark, {"traffic_data": changed})
+    informed = company_type_prediction(spark, sample)
+    assert_same_rows(blind.drop("known_type", "role"), informed.drop("known_type", "role"))
 
 
 @pytest.mark.parametrize("types", [[None], ["Hotel"], ["Hotel", "Retail"]])
 def test_a_type_is_suggested_even_with_nothing_to_learn_from(spark, tables, types):
     rows = [(None, kind, f"{kind} {number}") for kind in types for number in range(3)] * 12
-    predicted = {row[-1] for row in rows_of(company_type_prediction(spark, tables(traffic_data=rows)))}
+    result = company_type_prediction(spark, tables(traffic_data=rows))
+    predicted = {row.predicted_type for row in result.collect()}
     assert predicted and predicted <= set(COMPANY_TYPES if types == [None] else types)
 
 

@@ -24,14 +24,16 @@ def keyed(catalog):
 
 
 def catalogs_match(workspace, template, current):
-    ours, theirs = ({key for key in keys if key[0] == workspace} for keys in (keyed(template), current))
+    ours = {key for key in keyed(template) if key[0] == workspace}
+    theirs = {key for key in current if key[0] == workspace}
     return ours == theirs if ours or theirs else None
 
 
 def assert_refreshed(rows, inputs, output):
     """Check refreshed workbooks against the brute-force chain, given the published identifiers."""
     books = {book["doc_id"]: book for book in input_rows(inputs, "workbooks")}
-    template, current = refreshed_template(inputs), keyed(stored(output / "current_catalog.parquet"))
+    template = refreshed_template(inputs)
+    current = keyed(stored(output / "current_catalog.parquet"))
     assert sorted(row["doc_id"] for row in rows) == sorted(books)
     for row in rows:
         book = books[row["doc_id"]]
@@ -99,7 +101,9 @@ def test_the_whole_month_refreshes_workbooks_from_the_exported_files(spark, inpu
     template, current = assert_refreshed(stored(output / "workbooks" / "refreshed"), inputs, output)
     books, snapshot = input_rows(inputs, "workbooks"), output / "snapshots" / "2025-10"
     workspaces, known = {book["workspace_id"] for book in books}, keyed(template)
-    applied = [{rule[0][1:] for rule in brute_force.rules_for(book, template, current)} for book in books]
+    applied = [
+        {key[1:] for key, *_ in brute_force.rules_for(book, template, current)} for book in books
+    ]
     expected = []
     for path in snapshot.glob("csv/*/*.csv"):
         key, size = (path.parent.name, path.stem.removeprefix("202510_")), len(csv_rows(path)[1])

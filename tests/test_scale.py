@@ -52,7 +52,8 @@ def largest_task_share(rows):
 
 def test_a_hot_group_is_ranked_exactly_by_many_tasks(spark, skewed):
     order, group = [F.desc("figure"), "id"], Window.partitionBy("key")
-    expected = skewed.select("*", F.sum("figure").over(group), F.row_number().over(group.orderBy(order)))
+    total, rank = F.sum("figure").over(group), F.row_number().over(group.orderBy(order))
+    expected = skewed.select("*", total, rank)
     with session_settings(spark, AS_IF_LARGE):
         ranked = with_rank(skewed, ["key"], order, total_of="figure")
         assert largest_task_share(ranked) < 0.3

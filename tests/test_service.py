@@ -33,10 +33,11 @@ def response(response_id, domain, endpoint, body):
 
 @pytest.fixture
 def answers(tables):
+    repeating = visits(("2025-07-01", 100), ("2025-7-1", 120), ("2025-09-01", 330))
     return tables(
         company_domains=[("A", ["a", "broken", "never asked"])],
         api_responses=[
-            response(1, "a", "visits", visits(("2025-07-01", 100), ("2025-7-1", 120), ("2025-09-01", 330))),
+            response(1, "a", "visits", repeating),
             response(2, "a", "audience", audience(("2025-07-01", 10.0), ("2025-08-01", 15.9))),
             response(3, "broken", "visits", visits(("2025-07-01", 1000))),
             response(4, "broken", "visits", visits(("2025-07-01", 1000), ("2025-02-30", 1))),
@@ -47,7 +48,10 @@ def answers(tables):
 
 def test_company_traffic_sums_repeated_dates_and_lists_rejected_domains(spark, answers, output):
     report = service.company_traffic_report(spark, answers, output)
-    assert_same_rows(report, [("2025-07", "A", 220.0, 220.0, 0.0), ("2025-09", "A", 330.0, 330.0, 0.5)])
+    assert sorted(rows_of(report)) == [
+        ("2025-07", "A", 220, 220, 0),
+        ("2025-09", "A", 330, 330, 0.5),
+    ]
     assert csv_rows(output / "key_brands" / "202510_company_traffic.csv") == (
         ["Month", "Company", "Total Visit", "Unique Visit", GROWTH],
         [["2025-07", "A", "220.0", "220.0", "0.0"], ["2025-09", "A", "330.0", "330.0", "0.5"]],
@@ -59,7 +63,10 @@ def test_company_traffic_sums_repeated_dates_and_lists_rejected_domains(spark, a
 
 def test_audience_takes_the_last_visits_of_the_same_date(spark, answers, output):
     report = service.audience_visits_report(spark, answers, output)
-    assert_same_rows(report, [("2025-07", "A", 10.0, 120.0, 0.0), ("2025-08", "A", 15.9, 0.0, 0.59)])
+    assert sorted(rows_of(report)) == [
+        ("2025-07", "A", 10, 120, 0),
+        ("2025-08", "A", 15.9, 0, pytest.approx(0.59)),
+    ]
     header, _ = csv_rows(output / "key_brands" / "202510_audience_and_visits.csv")
     assert header == ["Month", "Company", "Deduplicated Audience", "Total Visits", GROWTH]
 
@@ -80,7 +87,8 @@ def test_a_month_without_answers_gives_an_empty_report_with_its_header(spark, an
 
 def test_the_error_table_keeps_raw_bodies(spark, answers, output):
     service.api_rejects(spark, answers, output)
-    errors = {row["response_id"]: row for row in stored(output / "errors" / "202510_missing_domains")}
+    rows = stored(output / "errors" / "202510_missing_domains")
+    errors = {row["response_id"]: row for row in rows}
     assert "2025-02-30" in errors[4]["body"] and errors[4]["attempts"] == 2
     assert errors[5]["body"] == "{}" and not errors[5]["rejected"]
 
@@ -125,7 +133,8 @@ def test_each_request_is_sent_once_and_failures_are_kept_without_the_key(
 
 def test_reports_run_on_the_latest_fetched_answers(spark, tables, tmp_path):
     folder, body = tables(company_domains=[("A", ["a"])]), tmp_path / "a-2025-09.json"
-    from_files = http_service({"visits": f"file://{tmp_path}/{{domain}}-{{end_month}}.json"}, ACCESS_KEY)
+    url = f"file://{tmp_path}/{{domain}}-{{end_month}}.json"
+    from_files = http_service({"visits": url}, ACCESS_KEY)
     for figure in (5, 7):
         body.write_text(visits(("2025-08-01", figure)))
         service.fetch_traffic(spark, folder, from_files, folder, connections=2)
@@ -142,10 +151,13 @@ def test_only_a_busy_or_silent_service_is_asked_again(monkeypatch, statuses, fin
     def refuse(request, timeout):
         urls.append(request.full_url)
         status = statuses[len(urls) - 1]
-        raise HTTPError(request.full_url, status, "", {}, BytesIO(b"no")) if status else TimeoutError()
+        if status is None:
+            raise TimeoutError
+        raise HTTPError(request.full_url, status, "", {}, BytesIO(b"no"))
 
     monkeypatch.setattr(traffic_service, "urlopen", refuse)
     template = "https://traffic.example/{domain}?key={access_key}&from={start_month}"
     call = http_service({"visits": template}, ACCESS_KEY, pause_seconds=0)
     assert call("a/b", "visits", "2025-07", "2025-09") == (final, "no")
-    assert urls == ["https://traffic.example/a%2Fb?key=made%20up%2Fkey&from=2025-07"] * len(statuses)
+    assert set(urls) == {"https://traffic.example/a%2Fb?key=made%20up%2Fkey&from=2025-07"}
+    assert len(urls) == len(statuses)

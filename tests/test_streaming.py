@@ -34,7 +34,7 @@ def forget_last_commit(output):
 
 
 @pytest.mark.parametrize(("job", "table"), STREAMS)
-def test_order_batches_and_a_replayed_batch_change_nothing(spark, odd_rows, tables, output, job, table):
+def test_order_batches_and_a_replay_change_nothing(spark, odd_rows, tables, output, job, table):
     inputs = tables(company_domains=input_rows(odd_rows, "company_domains"))
     rows = input_rows(odd_rows, table)
     random.Random(1).shuffle(rows)
@@ -64,8 +64,10 @@ def test_an_emptied_catalog_stays_empty_when_an_older_copy_arrives(spark, tables
 
 def test_broken_answers_are_quarantined_and_the_session_is_left_as_it_was(spark, tables, output):
     bodies = ['{"visits": [{"date": "2025-07-09", "visits": 2}]}', '{"visits": [{"date": "soon"}]}']
-    answers = [(n, "a", "visits", "2025-07", "2025-09", at(n), 200, body) for n, body in enumerate(bodies)]
-    inputs, settings = tables(api_responses=answers, company_domains=[("A", ["a"])]), spark.conf.getAll
+    request = "a", "visits", "2025-07", "2025-09"
+    answers = [(number, *request, at(number), 200, body) for number, body in enumerate(bodies)]
+    inputs = tables(api_responses=answers, company_domains=[("A", ["a"])])
+    settings = spark.conf.getAll
     result = responses.stream_company_traffic(spark, inputs, output)
     assert rows_of(result.select("company", "visits")) == [("A", 2)]
     assert [row["body"] for row in stored(output / "company_traffic" / "quarantine")] == bodies[1:]

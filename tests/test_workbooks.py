@@ -41,7 +41,9 @@ def books(inputs):
 
 def test_shredding_lists_elements_in_document_order(spark, inputs, books, output):
     readable = brute_force.parsed(books)
-    expected = [(book["doc_id"], *row) for book, root in readable for row in brute_force.shredded(root)]
+    expected = [
+        (book["doc_id"], *row) for book, root in readable for row in brute_force.shredded(root)
+    ]
     assert_same_rows(workbooks.shred_xml(spark, inputs, output), expected)
     malformed = stored(output / "errors" / "malformed_workbooks")
     assert ids(malformed + [book for book, _ in readable]) == ids(books)
@@ -54,12 +56,14 @@ def test_sources_resolve_to_their_connections_and_object_ids(spark, inputs, book
         for source in brute_force.resolved_sources(root)
     ]
     assert_same_rows(workbooks.resolve_source_ids(spark, inputs), expected)
-    assert_same_rows(dashboards.resolve_connection(spark, inputs), [(*r[:3], r[4]) for r in expected])
-    assert_same_rows(dashboards.resolve_object_id(spark, inputs), [(*r[:3], r[5]) for r in expected])
+    connections, object_ids = ([(*row[:3], row[field]) for row in expected] for field in (4, 5))
+    assert_same_rows(dashboards.resolve_connection(spark, inputs), connections)
+    assert_same_rows(dashboards.resolve_object_id(spark, inputs), object_ids)
 
 
 def test_a_key_does_not_take_the_object_id_of_a_longer_key(spark, tables):
-    record = "<metadata-record><parent-name>{}</parent-name><object-id>{}</object-id></metadata-record>"
+    children = "<parent-name>{}</parent-name><object-id>{}</object-id>"
+    record = f"<metadata-record>{children}</metadata-record>"
     longer, exact = record.format("[x_rank.csv]", "wrong"), record.format("[x.csv]", "right")
     xml = f"<workbook><datasource caption='x'>{longer}</datasource>{exact}</workbook>"
     result = workbooks.resolve_source_ids(spark, tables(workbooks=[workbook(1, xml)]))
@@ -77,7 +81,8 @@ def test_expected_datasets_are_matched_by_stamp_and_key(spark, inputs, books):
 
 
 def test_template_catalog_takes_in_what_workbooks_use(spark, inputs, books, output):
-    manifest, template = input_rows(inputs, "export_manifest"), input_rows(inputs, "template_catalog")
+    manifest = input_rows(inputs, "export_manifest")
+    template = input_rows(inputs, "template_catalog")
     expected = brute_force.refreshed_template(books, manifest, template)
     assert {entry["action"] for entry in expected} == {"inserted", "replaced", "kept"}
     assert_same_rows(workbooks.template_catalog_refresh(spark, inputs, output), expected)
@@ -108,7 +113,8 @@ def test_missing_datasets_name_their_worksheets(spark, inputs, books):
                 sheet.get("name")
                 for root in roots
                 for sheet in root.findall("worksheets/worksheet")
-                if entry["federated_name"] in {s.get("name") for s in sheet.iter("datasource")} - {None}
+                if entry["federated_name"]
+                in [source.get("name") for source in sheet.findall(".//datasource[@name]")]
             ]
             listed = "|".join(sorted(set(filter(None, names))))
             expected.append((*brute_force.key_of(entry), len(roots), len(names), listed))
@@ -127,7 +133,9 @@ def test_month_filters_get_the_latest_months(spark, inputs, books):
 
 def test_month_axes_get_the_new_origin(spark, inputs, books):
     readable = brute_force.parsed(books)
-    expected = [(book["doc_id"], *row) for book, root in readable for row in brute_force.roll_axes(root)]
+    expected = [
+        (book["doc_id"], *row) for book, root in readable for row in brute_force.roll_axes(root)
+    ]
     assert_same_rows(workbook_edits.update_axis_origin(spark, inputs), expected)
 
 
@@ -148,13 +156,15 @@ def test_month_roll_crosses_the_year_end_and_leaves_all_other_text_as_written(sp
     new = '<groupfilter function="member" level=":month:" member="#{}-01#"/>'
     members = new.format("2025-12") + new.format("2026-01")
     expected = SHEET.format(members, ' major-origin="#2024-01-01 00:00:00#"')
-    inputs = tables(workbooks=[workbook(1, SHEET.format(old, " major-origin=''")), workbook(2, expected)])
+    stale = SHEET.format(old, " major-origin=''")
+    inputs = tables(workbooks=[workbook(1, stale), workbook(2, expected)])
     rolled = workbook_edits.workbook_month_roll(spark, inputs, run_date=date(2026, 2, 28))
-    assert sorted(rows_of(rolled)) == [(1, "updated", 1, 1, expected), (2, "updated", 0, 1, expected)]
+    assert_same_rows(rolled, [(1, "updated", 1, 1, expected), (2, "updated", 0, 1, expected)])
 
 
 def test_month_roll_reaches_members_that_come_from_an_entity(spark, tables):
-    entity = "<!DOCTYPE workbook [<!ENTITY m \"<groupfilter function='member' level=':month:'/>\">]>"
+    member = "<groupfilter function='member' level=':month:'/>"
+    entity = f'<!DOCTYPE workbook [<!ENTITY m "{member}">]>'
     xml = SHEET.format("&m;&m;", "").replace("<!-- kept -->", entity)
     inputs = tables(workbooks=[workbook(1, xml)])
     [(_, _, axes, filters, after)] = rows_of(workbook_edits.workbook_month_roll(spark, inputs))
@@ -162,7 +172,9 @@ def test_month_roll_reaches_members_that_come_from_an_entity(spark, tables):
 
 
 def test_update_counts_show_every_project_of_every_workspace(spark, inputs, books):
-    counts = {(book["workspace_id"], name): Counter() for book in books for name in brute_force.PROJECTS}
+    counts = {
+        (book["workspace_id"], name): Counter() for book in books for name in brute_force.PROJECTS
+    }
     for book in filter(brute_force.rolled_project, books):
         count = counts[book["workspace_id"], brute_force.rolled_project(book)]
         root = brute_force.parse(book["xml"])
@@ -206,19 +218,22 @@ def test_only_longest_first_reaches_an_object_id_around_a_caption(
     longest_first = min(rows_of(workbook_edits.workbook_repoint(spark, inputs, output)))
     assert longest_first == (1, 2, 2, "202509_a [202509_a.csv_BB]")
     assert ids(stored(output / "workbooks" / "repointed")) == [1]
-    assert rows_of(stored(output / "errors" / "absent_workbooks")) == [(1, "key_brands", "gone.twb")]
+    absent = stored(output / "errors" / "absent_workbooks")
+    assert rows_of(absent) == [(1, "key_brands", "gone.twb")]
 
 
 def test_repointing_can_be_limited_to_projects(spark, caption_inside_object_id):
-    result = workbook_edits.workbook_repoint(spark, caption_inside_object_id, projects=["key_brands"])
+    inputs = caption_inside_object_id
+    result = workbook_edits.workbook_repoint(spark, inputs, projects=["key_brands"])
     assert min(rows_of(result)) == (1, 0, 0, "202508_a [202508_a.csv_AA]")
 
 
-_TEXT = st.text("aab.$\\é😀", max_size=3)
+_LITERALS = st.text("aab.$\\é😀", max_size=3)
+_CASES = st.tuples(st.text("aab.$\\é😀"), st.lists(st.tuples(_LITERALS, _LITERALS)))
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.text("aab.$\\é😀"), st.lists(st.tuples(_TEXT, _TEXT))), min_size=20))
+@given(st.lists(_CASES, min_size=20))
 def test_replacing_in_order_is_chained_literal_replacement(spark, cases):
     expected = []
     for text, pairs in cases:
