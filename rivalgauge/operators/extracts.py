@@ -6,11 +6,11 @@ files with different headers share one DataFrame, and all datasets are profiled
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivalgauge.functions.arrays import once
+from rivalgauge.functions.arrays import let, once
 from rivalgauge.functions.columns import map_by_type
 from rivalgauge.functions.csv_text import INFINITY, NAN, NEGATIVE_INFINITY, csv_fields, csv_records
 from rivalgauge.functions.dates import csv_date, utc_date
@@ -68,16 +68,24 @@ def csv_only(files: DataFrame) -> DataFrame:
     return files.where(name.endswith(CSV_ENDING)).withColumn("dataset", file_caption(name))
 
 
-def file_records(files: DataFrame, *keep: str) -> DataFrame:
+def file_records(files: DataFrame, *keep: str, repeated_names: bool = False) -> DataFrame:
     """One row per data record of each file's `content`: `record_no`, `header` and `fields`.
 
-    A file with only a header gives one row with null `fields`, so that its columns are known.
+    A name that the header repeats is null from its second place on, unless `repeated_names`. A
+    file with only a header gives one row with null `fields`, so that its columns are known.
     """
+
+    def first_of_each(names: Column) -> Column:
+        return F.transform(
+            names, lambda name, at: F.when(F.array_position(names, name) == at + 1, name)
+        )
+
     lines = F.col("lines")
+    header = csv_fields(F.get(lines, 0))
     return (
         files.select(*keep, once(csv_records(F.col("content"))).alias("lines"))
         .where(F.size(lines) > 0)
-        .withColumn("header", csv_fields(F.get(lines, 0)))
+        .withColumn("header", header if repeated_names else let(header, first_of_each))
         .select(*keep, "header", F.posexplode_outer(F.slice(lines, 2, F.size(lines))))
         .select(
             *keep,
@@ -98,12 +106,6 @@ def cells(records: DataFrame) -> DataFrame:
     )
 
 
-def named_cells(records: DataFrame) -> DataFrame:
-    """The cells of those columns that are the first of their name in their header."""
-    first_place = F.array_position("header", F.col("column_name"))
-    return cells(records).where(F.col("column_no") == first_place)
-
-
 def join_date_rules(
     rows: DataFrame, date_rules: DataFrame, keys: Sequence[str], how: str = "left_semi"
 ) -> DataFrame:
@@ -120,7 +122,7 @@ def date_verdicts(files: DataFrame, date_rules: DataFrame) -> DataFrame:
     Files that no rule can apply to are not parsed.
     """
     records = file_records(join_date_rules(files, date_rules, ["project"]), *DATASET)
-    ruled = join_date_rules(named_cells(records), date_rules, RULE_KEY)
+    ruled = join_date_rules(cells(records), date_rules, RULE_KEY)
     bad = F.when(F.col("day").isNull(), F.col("value"))
     converted = F.count(bad) == 0
     return (
@@ -163,7 +165,7 @@ def column_profiles(records: DataFrame) -> DataFrame:
     all_fit = F.bit_and("fits")
     fitting = [F.when(all_fit.bitwiseAND(bit) != 0, name) for name, bit in _INFERRED_TYPES.items()]
     return (
-        named_cells(records)
+        having(cells(records), "column_name")
         .withColumn("fits", _fitting_types(F.col("value")))
         .groupBy(*DATASET_COLUMN)
         .agg(
@@ -202,16 +204,19 @@ def column_types(profiles: DataFrame, date_rules: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(records: DataFrame, types: dict[str, str]) -> DataFrame:
-    """One dataset's records as a table with the given column names and types."""
+def typed_rows(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
+    """One dataset's records as a table with the `columns` that `column_types` gave for it."""
 
-    def typed(name: str, column_type: str) -> Column:
-        place = F.array_position("header", name).cast("int")
-        text = empty_to_null(F.get("fields", place - 1))
-        return csv_date(text) if column_type == "date" else text.cast(column_type)
+    def typed(column: Row) -> Column:
+        name, usual_place = column.column_name, column.column_no - 1
+        searched = F.array_position("header", name).cast("int") - 1
+        place = F.when(F.get("header", usual_place) == name, usual_place).otherwise(searched)
+        text = empty_to_null(F.get("fields", place))
+        return csv_date(text) if column.column_type == "date" else text.cast(column.column_type)
 
-    table = having(records, "fields").select(*(typed(*column) for column in types.items()))
-    return without_nan(table.toDF(*storable_names(list(types))))
+    ordered = sorted(columns, key=lambda column: (column.column_no, column.column_name))
+    table = having(records, "fields").select(*map(typed, ordered))
+    return without_nan(table.toDF(*storable_names([column.column_name for column in ordered])))
 
 
 def storable_names(names: list[str]) -> list[str]:

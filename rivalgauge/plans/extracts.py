@@ -33,7 +33,8 @@ _RECORDS = "project string, dataset string, header array<string>, fields array<s
 
 def csv_scan(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """All CSV files as one table of cells, whatever their headers. No value is trimmed or typed."""
-    records = file_records(csv_only(read_table(spark, inputs, "csv_files")), "file_id")
+    files = csv_only(read_table(spark, inputs, "csv_files"))
+    records = file_records(files, "file_id", repeated_names=True)
     return cells(having(records, "record_no")).select(
         "file_id", "record_no", "column_no", "column_name", "value"
     )
@@ -113,9 +114,9 @@ def _convert(
 ) -> DataFrame:
     """Profile all datasets in one pass, then write each. Only their schemas are collected."""
     columns = checkpoint(column_types(column_profiles(records), date_rules))
-    schemas = defaultdict(dict)
-    for column in sorted(columns.collect(), key=lambda each: (each.column_no, each.column_name)):
-        schemas[column.project, column.dataset][column.column_name] = column.column_type
+    schemas = defaultdict(list)
+    for column in columns.collect():
+        schemas[column.project, column.dataset].append(column)
 
     def write(dataset: Dataset) -> None:
         rows = typed_rows(records_of(dataset), schemas[dataset])

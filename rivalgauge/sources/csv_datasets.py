@@ -61,9 +61,10 @@ def read_csv(source: Folder, schema: T.StructType | str) -> DataFrame:
 
 
 def read_records(source: Folder, header: Sequence[str]) -> DataFrame:
-    """Read a dataset as text, with each row's `header` and `fields` as arrays."""
-    fields = read_csv(source, ", ".join(f"c{number} string" for number in range(len(header))))
-    return fields.select(F.lit(list(header)).alias("header"), F.array("*").alias("fields"))
+    """Read a dataset as text: arrays of `header`, with repeated names null, and of `fields`."""
+    names = [name if header.index(name) == place else None for place, name in enumerate(header)]
+    fields = read_csv(source, ", ".join(f"c{place} string" for place in range(len(header))))
+    return fields.select(F.lit(names).alias("header"), F.array("*").alias("fields"))
 
 
 def _as_fields(rows: DataFrame) -> DataFrame:

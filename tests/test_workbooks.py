@@ -228,8 +228,8 @@ def test_repointing_can_be_limited_to_projects(spark, caption_inside_object_id):
     assert min(rows_of(result)) == (1, 0, 0, "202508_a [202508_a.csv_AA]")
 
 
-_LITERALS = st.text("aab.$\\é😀", max_size=3)
-_CASES = st.tuples(st.text("aab.$\\é😀"), st.lists(st.tuples(_LITERALS, _LITERALS)))
+_LITERALS = st.text("aab.$\\EQé😀", max_size=3)
+_CASES = st.tuples(st.text("aab.$\\EQé😀"), st.lists(st.tuples(_LITERALS, _LITERALS)))
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
