@@ -109,7 +109,7 @@ def upsert(stored: DataFrame, candidates: DataFrame, order: Sequence[str]) -> Da
     accepted, the last in `order` is taken.
     """
     before = stored.select(*DATASET_KEY, F.struct(*TEMPLATE_FIELDS).alias("stored"))
-    compared = candidates.join(before, list(DATASET_KEY), "left")
+    compared = join_summary(candidates, before, DATASET_KEY, "left")
     accepted = compared.where(_supersedes(F.col("stored")))
     winners = latest(accepted.select(*DATASET_KEY, *order, *TEMPLATE_FIELDS), DATASET_KEY, order)
     after = winners.select(*DATASET_KEY, F.struct(*TEMPLATE_FIELDS).alias("winner"))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivalgauge.operators.groups import join_summary
 from rivalgauge.periods import MonthRange
 
 
@@ -53,5 +54,5 @@ def of_tracked_companies(rows: DataFrame, tracked: DataFrame) -> DataFrame:
 
     The list grows with the data, so Spark decides from its size whether to broadcast it.
     """
-    names = tracked.select(F.col("company").alias("_tracked"))
-    return rows.join(names, F.col("company") == F.col("_tracked"), "left_semi")
+    names = having(tracked, "company").select("company").distinct()
+    return join_summary(rows, names, ["company"], "left_semi")

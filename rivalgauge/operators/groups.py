@@ -94,3 +94,8 @@ def top_rows(
     """
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("rank", place).where(F.col("rank") <= count)
+
+
+def sorted_by(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort all rows. Ties go by the task they came from, so a long run of them can be split."""
+    return rows.withColumn("_task", F.spark_partition_id()).orderBy(*order, "_task").drop("_task")

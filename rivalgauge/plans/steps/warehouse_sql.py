@@ -36,10 +36,7 @@ SELECT table_suffix, unnest(['1', '2', '3', '4', '5']) AS rating,
 FROM app_ratings GROUP BY table_suffix
 """
 
-SORT_BY_KEYS = f"""{APP_RATINGS_REPORT}
-ORDER BY date NULLS FIRST, brand NULLS FIRST, rating, store NULLS FIRST, app_id NULLS FIRST,
-         country_code NULLS FIRST
-"""
+SORT_BY_KEYS = f"{APP_RATINGS_REPORT} ORDER BY date NULLS FIRST, brand NULLS FIRST, rating"
 
 REFORMAT_DATE = """
 SELECT date, count(*) AS row_count, strftime(date, '%Y-%m') AS month,

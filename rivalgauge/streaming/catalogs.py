@@ -40,8 +40,10 @@ def stream_catalog_mirror(
 
 
 def _flattened(copies: DataFrame) -> DataFrame:
-    """The entries of readable copies. An empty one leaves a keyless row, to outrank older ones."""
-    projects = copies.where("readable").select(*_COPY, F.inline_outer("projects"))
+    """The newest copies' entries. An empty copy leaves a keyless row, to outrank older ones."""
+    readable = copies.where("readable").select(*_COPY, "projects")
+    newest = latest(readable, ["workspace_id"], COPY_ORDER)
+    projects = newest.select(*_COPY, F.inline_outer("projects"))
     return projects.select(*_COPY, "project", F.inline_outer("datasets"))
 
 

@@ -1,5 +1,9 @@
 """Streams over the traffic service's answers."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +84,7 @@ def stream_response_pairs(
         return (
             responses.where((F.col("http_status") == HTTP_OK) & (F.col("endpoint") == endpoint))
             .select(*request, *RESPONSE_ORDER)
-            .dropDuplicates(["response_id"])
+            .transform(_once_each)
             .withColumn("slot", slots)
             .withColumnsRenamed({"response_id": f"{endpoint}_id", "fetched_at": f"{endpoint}_at"})
         )
@@ -110,7 +114,7 @@ def stream_fetch_health(
     hourly = (
         read_stream(spark, inputs, "api_responses", files_per_batch)
         .select(*RESPONSE_ORDER, "endpoint", "http_status", F.isnull("body").alias("unanswered"))
-        .dropDuplicates(["response_id"])
+        .transform(_once_each)
         .groupBy(F.window("fetched_at", "1 hour")["start"].alias("hour_start"), "endpoint")
         .agg(
             F.count("*").alias("calls"),
@@ -122,3 +126,17 @@ def stream_fetch_health(
     )
     folder = output_folder(spark, output_dir) / "fetch_health"
     return keep_aggregate(hourly, ["hour_start", "endpoint"], folder)
+
+
+def _once_each(responses: DataFrame) -> DataFrame:
+    """A stream without the copies of responses that it has seen before.
+
+    On a stream `dropDuplicates` sends every copy to one task, so they are thinned out first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch["response_id"], return_index=True)
+            yield batch.take(first_places)
+
+    return responses.mapInArrow(thin, responses.schema).dropDuplicates(["response_id"])

@@ -79,10 +79,13 @@ def test_inputs_may_be_dataframes(spark, odd_rows):
     assert_matches_sql(report, odd_rows, sql_of(market.market_share_report))
 
 
-@pytest.mark.parametrize(("job", "key_columns"), [(sort_by_measure, 3), (sort_by_keys, 6)])
-def test_sorted_results_come_in_their_order(spark, odd_rows, job, key_columns):
-    ours, theirs = rows_of(job(spark, odd_rows)), rows_of(run_duckdb(odd_rows, sql_of(job)))
-    assert [row[:key_columns] for row in ours] == [row[:key_columns] for row in theirs]
+@pytest.mark.parametrize(
+    ("job", "keys"),
+    [(sort_by_measure, ["tt", "company", "country"]), (sort_by_keys, ["date", "brand", "rating"])],
+)
+def test_sorted_results_come_in_their_order(spark, odd_rows, job, keys):
+    ours, theirs = job(spark, odd_rows).toArrow(), run_duckdb(odd_rows, sql_of(job))
+    assert rows_of(ours.select(keys)) == rows_of(theirs.select(keys))
 
 
 def test_growth_skips_missing_months_and_is_infinite_after_zero(spark, tables):

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rivalgauge.jobs import all_jobs
-from rivalgauge.operators.groups import with_rank, with_total
+from rivalgauge.operators.groups import sorted_by, with_rank, with_total
 from rivalgauge.sources.tables import SCHEMAS
 from tests.support import assert_matches_sql, assert_same_rows, session_settings, sql_of
 
@@ -65,6 +65,11 @@ def test_a_hot_group_meets_its_total_in_many_tasks(spark, skewed):
         assert largest_task_share(with_total(skewed, ["key"], "figure", "total")) < 0.15
 
 
+def test_a_long_run_of_ties_is_sorted_by_many_tasks(spark, skewed):
+    with session_settings(spark, AS_IF_LARGE):
+        assert largest_task_share(sorted_by(skewed.drop("id"), "key")) < 0.2
+
+
 @pytest.mark.parametrize(
     ("name", "pushed", "unread"),
     [
