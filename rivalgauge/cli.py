@@ -18,6 +18,7 @@ from rivalgauge.session import local_session
 from rivalgauge.sources.folders import Folder
 
 _READERS = {date: date.fromisoformat, MonthRange: MonthRange.parse}
+_HELP = {"inputs": "the folder that holds each input table as <name>.parquet"}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -32,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.default is parameter.empty:
-                command.add_argument(parameter.name)
+                command.add_argument(parameter.name, help=_HELP.get(parameter.name))
             else:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--save", metavar="PATH", help="store the result as a Parquet table")

@@ -1,6 +1,6 @@
 """Applying an expression to all columns of a table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +12,14 @@ def map_by_type(rows: DataFrame, convert: Callable[[Column, DataType], Column])
     numbered = rows.toDF(*(f"c{number}" for number in range(len(rows.columns))))
     converted = [convert(F.col(field.name), field.dataType) for field in numbered.schema]
     return numbered.select(converted).toDF(*rows.columns)
+
+
+def storable_names(names: Sequence[str]) -> list[str]:
+    """Column names that Spark can tell apart: one that is empty or taken in any case gets a `_`."""
+    taken, stored = {""}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        stored.append(name)
+    return stored

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivalgauge.functions.arrays import let, once
-from rivalgauge.functions.columns import map_by_type
+from rivalgauge.functions.columns import map_by_type, storable_names
 from rivalgauge.functions.csv_text import INFINITY, NAN, NEGATIVE_INFINITY, csv_fields, csv_records
 from rivalgauge.functions.dates import csv_date, utc_date
 from rivalgauge.functions.measures import nan_to_null
@@ -217,14 +217,3 @@ def typed_rows(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
     ordered = sorted(columns, key=lambda column: (column.column_no, column.column_name))
     table = having(records, "fields").select(*map(typed, ordered))
     return without_nan(table.toDF(*storable_names([column.column_name for column in ordered])))
-
-
-def storable_names(names: list[str]) -> list[str]:
-    """Column names that Spark can tell apart: one that is empty or taken in any case gets a `_`."""
-    taken, stored = {""}, []
-    for name in names:
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        stored.append(name)
-    return stored

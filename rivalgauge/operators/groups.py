@@ -16,10 +16,12 @@ from rivalgauge.session import checkpoint
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the greatest row by the columns in `order`, with null below every value.
 
-    This is an aggregate, so each task passes on one row per key.
+    This is an aggregate, so each task passes on one row per key. Spark sorts for it, and a hash
+    in front of the keys settles most comparisons without reading the rows.
     """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    greatest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_row"))
+    by_key = rows.groupBy(F.xxhash64(*keys), *keys)
+    greatest = by_key.agg(F.max(F.struct(*order, *rest)).alias("_row"))
     return greatest.select(*keys, "_row.*").select(rows.columns)
 
 

@@ -58,8 +58,8 @@ def workbook_packages(
     refreshed = workbook_table(output, "refreshed").last_complete()
     workbooks = refreshed.read_table() if refreshed.exists() else read_workbooks(spark, inputs)
     data = _data_files(workbooks, read_table(spark, inputs, "csv_files"))
-    itself = _member(_plain(F.col("file_name")), F.col("xml"))
-    title = F.concat(_plain(label_title(F.col("label"))), F.lit(files.PACKAGE_ENDING))
+    itself = _member(files.plain_name(F.col("file_name")), F.col("xml"))
+    title = F.concat(files.plain_name(label_title(F.col("label"))), F.lit(files.PACKAGE_ENDING))
     packages = workbooks.join(data, "doc_id").select(
         "doc_id",
         "workspace_id",
@@ -70,8 +70,7 @@ def workbook_packages(
     )
     stored = workbook_table(output, "packages").write_table(packages)
     if as_files:
-        path = F.format_string("%d/%d/%s", "workspace_id", "doc_id", "package_name")
-        files.write_files(stored.withColumn("path", path), output / "packages")
+        files.write_document_files(stored, "package_name", "content", output / "packages")
     return stored.drop("content")
 
 
@@ -104,8 +103,3 @@ def _data_files(workbooks: DataFrame, csv_files: DataFrame) -> DataFrame:
 
 def _member(name: Column, content: Column) -> Column:
     return F.struct(name.alias("name"), content.alias("content"))
-
-
-def _plain(name: Column) -> Column:
-    """A name that is one path segment and not empty or hidden."""
-    return F.regexp_replace(name, r"[/\\:\p{Cntrl}]|^\.|^\z", "_")

@@ -50,6 +50,6 @@ def comparison_table(output: Folder) -> Folder:
     return output / "catalog_comparison"
 
 
-def progress_note(output: Folder, calendar: RunCalendar, run: str) -> Folder:
-    """`progress/<stamp>_<run>.txt`: the stages that a monthly run has finished."""
-    return output / "progress" / f"{calendar.stamp}_{run}.txt"
+def progress(output: Folder, calendar: RunCalendar, run: str) -> Folder:
+    """`progress/<stamp>_<run>`: what a run has finished."""
+    return output / "progress" / f"{calendar.stamp}_{run}"

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivalgauge.functions.columns import map_by_type
+from rivalgauge.functions.columns import map_by_type, storable_names
 from rivalgauge.functions.csv_text import INFINITY, NAN, NEGATIVE_INFINITY
 from rivalgauge.sources.folders import Folder
 
@@ -63,7 +63,8 @@ def read_csv(source: Folder, schema: T.StructType | str) -> DataFrame:
 def read_records(source: Folder, header: Sequence[str]) -> DataFrame:
     """Read a dataset as text: arrays of `header`, with repeated names null, and of `fields`."""
     names = [name if header.index(name) == place else None for place, name in enumerate(header)]
-    fields = read_csv(source, ", ".join(f"c{place} string" for place in range(len(header))))
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in storable_names(header)])
+    fields = read_csv(source, schema)
     return fields.select(F.lit(names).alias("header"), F.array("*").alias("fields"))
 
 

@@ -92,11 +92,24 @@ def read_workbook_files(root: Folder) -> DataFrame:
     )
 
 
-def write_files(files: DataFrame, root: Folder) -> None:
-    """Have the executors write each row's binary `content` to its `path` under `root`.
+def plain_name(name: Column | str) -> Column:
+    """A name made into one path segment that is neither empty nor hidden."""
+    return F.regexp_replace(name, r"[/\\:\p{Cntrl}]|^\.|^\z", "_")
 
-    The paths must be distinct and must not lead out of the folder. A task that runs twice writes
-    the same files again.
+
+def write_workbook_files(workbooks: DataFrame, root: Folder) -> None:
+    """Write each workbook's XML as a file in UTF-8, whatever encoding it once declared."""
+    declaration = r"""^(<\?xml\s[^>]*encoding\s*=\s*['"])[^'"]*"""
+    xml = F.regexp_replace("xml", declaration, "$1utf-8").cast("binary")
+    write_document_files(workbooks, "file_name", xml, root)
+
+
+def write_document_files(
+    documents: DataFrame, name: Column | str, content: Column | str, root: Folder
+) -> None:
+    """Have the executors write each row's `content` to `<workspace id>/<doc id>/<name>`.
+
+    A task that runs twice writes the same files again. PyArrow must know `root`'s file system.
     """
     address = root.path if urlsplit(root.path).scheme else os.path.abspath(root.path)
 
@@ -110,8 +123,9 @@ def write_files(files: DataFrame, root: Folder) -> None:
                     stream.write(content.as_buffer())
             yield batch.select(["path"])
 
-    written = files.select("path", "content").mapInArrow(write, "path string")
-    written.write.format("noop").mode("append").save()
+    place = F.format_string("%d/%d/%s", "workspace_id", "doc_id", plain_name(name))
+    files = documents.select(place, content).toDF("path", "content")
+    files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
 def _json_file(file: Folder, shape: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """The monthly runs from end to end, and stopping and resuming them."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from rivalgauge.plans import monthly, service
+from rivalgauge.plans import exports, monthly, service
 from rivalgauge.plans.stages import run_stages
 from rivalgauge.plans.steps.dashboards import catalog_refresh
 from rivalgauge.sources.folders import Folder
 from tests import brute_force
+from tests.awkward import entry
 from tests.support import assert_same_rows, csv_rows, input_rows, rows_of, stored
 
 
@@ -69,6 +71,42 @@ def test_collection_runs_the_traffic_reports_after_failed_exports(spark, odd_row
     assert {path: sorted(csv_rows(path)[1]) for path in output.glob("*/*.csv")} == datasets
 
 
+def test_a_stopped_collection_writes_only_what_is_left_or_was_redefined(
+    spark, tables, output, monkeypatch
+):
+    write_csv, written, stop_at = exports.write_csv, [], ["c"]
+
+    def write_or_stop(rows, target):
+        key = Path(target.path).stem.removeprefix("202510_")
+        if key in stop_at:
+            raise KeyboardInterrupt
+        written.append(key)
+        return write_csv(rows, target)
+
+    def collect(**sizes):
+        entries = [entry(key, f"yyyymm_{key}", f"FROM range({sizes[key]})") for key in sizes]
+        inputs = tables(export_manifest=[("p", "P", entries)])
+        written.clear()
+        return max(rows_of(monthly.monthly_collection_run(spark, inputs, output))), sorted(written)
+
+    monkeypatch.setattr(exports, "write_csv", write_or_stop)
+    with pytest.raises(KeyboardInterrupt):
+        collect(a=1, b=2, c=4)
+    assert not (output / "p" / "202510_c.csv").exists()
+    stop_at.clear()
+    summary = "p", "successful", 3, "a|b|c", 25
+    assert collect(a=1, b=20, c=4) == (summary, ["b", "c"])
+    assert collect(a=1, b=20, c=4) == (summary, ["a", "b", "c"])
+
+
+def test_a_table_that_is_no_manifest_stops_the_collection_before_it_writes(spark, tables, output):
+    inputs = tables(date_rules=[("day", "p", "sales")])
+    (inputs / "export_manifest.parquet").symlink_to(inputs / "date_rules.parquet")
+    with pytest.raises(ValueError, match="unreadable"):
+        monthly.monthly_collection_run(spark, inputs, output)
+    assert not output.exists()
+
+
 def test_an_unreadable_manifest_stops_the_collection_before_it_writes(spark, tables, output):
     inputs = tables(company_domains=[], api_responses=[])
     (inputs / "export_manifest.parquet").write_text("made-up damage")

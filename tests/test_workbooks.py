@@ -162,6 +162,13 @@ def test_month_roll_crosses_the_year_end_and_leaves_all_other_text_as_written(sp
     assert_same_rows(rolled, [(1, "updated", 1, 1, expected), (2, "updated", 0, 1, expected)])
 
 
+def test_rolled_workbooks_can_be_saved_as_utf8_files(spark, tables, output):
+    inputs = tables(workbooks=[workbook(5, SHEET.format("", "").replace("utf-8", "shift_jis"))])
+    workbook_edits.workbook_month_roll(spark, inputs, output, as_files=True)
+    expected = SHEET.format("", "").replace("/>", ' major-origin="#2023-09-01 00:00:00#"/>')
+    assert (output / "rolled_files" / "1" / "5" / "a.twb").read_bytes() == expected.encode()
+
+
 def test_month_roll_reaches_members_that_come_from_an_entity(spark, tables):
     member = "<groupfilter function='member' level=':month:'/>"
     entity = f'<!DOCTYPE workbook [<!ENTITY m "{member}">]>'
