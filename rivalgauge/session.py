@@ -1,6 +1,7 @@
 """Sessions, the cluster's shared folder, checkpoints and concurrent Spark actions."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
+_SETTINGS_LOCK = threading.RLock()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -67,14 +70,15 @@ def checkpoint_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame,
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the block only, those `settings` that the session's owner has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def concurrently(

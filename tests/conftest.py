@@ -35,7 +35,7 @@ def odd_rows(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **awkward.tables())
 
 
-@pytest.fixture(params=["sample", "odd_rows"])
+@pytest.fixture(scope="module", params=["sample", "odd_rows"])
 def inputs(request):
     """Each of the two folders of tables in turn."""
     return request.getfixturevalue(request.param)

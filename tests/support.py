@@ -4,6 +4,7 @@ import csv
 import importlib
 import importlib.util
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rivalgauge.jobs import all_jobs
 from rivalgauge.sources.tables import SCHEMAS
 
 
@@ -96,12 +98,26 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(result, folder, sql):
     """Compare a result's column names, types and rows with those of `sql`."""
-    actual, expected = result.toArrow(), run_duckdb(folder, sql)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_duckdb(folder, sql)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, expected)
     return actual.num_rows
 
 
+def started_jobs(request, spark, inputs):
+    """Run the jobs that a module's selected tests name side by side, and yield their futures."""
+    jobs = all_jobs()
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name):
+        return jobs[name](spark, inputs).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change session settings for the block."""

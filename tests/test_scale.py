@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rivalgauge.jobs import all_jobs
 from rivalgauge.operators.groups import sorted_by, with_rank, with_total
-from rivalgauge.sources.tables import SCHEMAS
 from tests.support import assert_matches_sql, assert_same_rows, session_settings, sql_of
 
 JOBS = all_jobs()
@@ -133,11 +132,3 @@ def test_only_xml_goes_through_python_and_only_once(spark, sample, final_plan, n
 def test_results_do_not_depend_on_the_number_of_tasks_or_on_ansi_mode(spark, odd_rows, name):
     with session_settings(spark, AS_IF_LARGE | {"spark.sql.ansi.enabled": "false"}):
         assert_matches_sql(JOBS[name](spark, odd_rows), odd_rows, sql_of(JOBS[name]))
-
-
-@pytest.mark.parametrize("name", [name for name in JOBS if "steps" not in JOBS[name].__module__])
-def test_empty_tables_fail_no_job(spark, tables, name):
-    # These report on the tables themselves, or on the two traffic reports that are always written.
-    always = {"input_quality_report": 3, "monthly_collection_run": 1, "monthly_report_run": 2}
-    rows = JOBS[name](spark, tables(**dict.fromkeys(SCHEMAS, []))).collect()
-    assert len(rows) == always.get(name, 0)

@@ -3,12 +3,16 @@
 import pytest
 
 from rivalgauge.jobs import all_jobs
-from tests.support import assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, sql_of, started_jobs
 
-STATED = {name: job for name, job in all_jobs().items() if sql_of(job)}
+STATEMENTS = {name: sql_of(job) for name, job in all_jobs().items() if sql_of(job)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(spark, inputs, name):
-    job = STATED[name]
-    assert assert_matches_sql(job(spark, inputs), inputs, sql_of(job)) > 0
+@pytest.fixture(scope="module")
+def results(request, spark, inputs):
+    yield from started_jobs(request, spark, inputs)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_returns_what_its_sql_states(inputs, results, name):
+    assert assert_matches_sql(results[name].result(), inputs, STATEMENTS[name]) > 0
