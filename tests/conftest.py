@@ -13,7 +13,9 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # The time zone is far from UTC, and not by whole hours, so that no job can lean on it.
+    # A task gets a second attempt, as on a cluster.
     settings = {
+        "spark.master": "local[*,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.shuffle.partitions": "4",

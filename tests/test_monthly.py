@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from rivalgauge.plans import exports, monthly, service
+from rivalgauge.plans import batch, monthly, service
 from rivalgauge.plans.stages import run_stages
 from rivalgauge.plans.steps.dashboards import catalog_refresh
 from rivalgauge.sources.folders import Folder
@@ -74,7 +74,7 @@ def test_collection_runs_the_traffic_reports_after_failed_exports(spark, odd_row
 def test_a_stopped_collection_writes_only_what_is_left_or_was_redefined(
     spark, tables, output, monkeypatch
 ):
-    write_csv, written, stop_at = exports.write_csv, [], ["c"]
+    write_csv, written, stop_at = batch.write_csv, [], ["c"]
 
     def write_or_stop(rows, target):
         key = Path(target.path).stem.removeprefix("202510_")
@@ -89,7 +89,7 @@ def test_a_stopped_collection_writes_only_what_is_left_or_was_redefined(
         written.clear()
         return max(rows_of(monthly.monthly_collection_run(spark, inputs, output))), sorted(written)
 
-    monkeypatch.setattr(exports, "write_csv", write_or_stop)
+    monkeypatch.setattr(batch, "write_csv", write_or_stop)
     with pytest.raises(KeyboardInterrupt):
         collect(a=1, b=2, c=4)
     assert not (output / "p" / "202510_c.csv").exists()

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rivalgauge.jobs import all_jobs
+from rivalgauge.operators import repointing
 from rivalgauge.operators.groups import sorted_by, with_rank, with_total
+from rivalgauge.sources.tables import read_catalogs, read_table
 from tests.support import assert_matches_sql, assert_same_rows, session_settings, sql_of
 
 JOBS = all_jobs()
@@ -132,3 +135,31 @@ def test_only_xml_goes_through_python_and_only_once(spark, sample, final_plan, n
 def test_results_do_not_depend_on_the_number_of_tasks_or_on_ansi_mode(spark, odd_rows, name):
     with session_settings(spark, AS_IF_LARGE | {"spark.sql.ansi.enabled": "false"}):
         assert_matches_sql(JOBS[name](spark, odd_rows), odd_rows, sql_of(JOBS[name]))
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("market_share_report", "app_downloads"),
+        ("table_extract", "traffic_data"),
+        ("workbook_lineage", "workbooks"),
+    ],
+)
+def test_results_survive_tasks_that_are_lost_after_doing_their_work(spark, odd_rows, name, table):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of the executor")
+
+    rows = read_table(spark, odd_rows, table)
+    flaky = {table: rows.mapInArrow(lose_first_attempt, rows.schema)}
+    assert_matches_sql(JOBS[name](spark, flaky), odd_rows, sql_of(JOBS[name]))
+
+
+@pytest.mark.parametrize("order", [repointing.change_order, repointing.longest_first])
+def test_more_pairs_than_one_pass_takes_are_all_applied_in_order(spark, odd_rows, order):
+    workbooks = read_table(spark, odd_rows, "workbooks")
+    rules = repointing.changed_identifiers(*read_catalogs(spark, odd_rows))
+    in_passes = repointing.replace_identifiers(workbooks, rules, order(), pairs_per_pass=2)
+    assert not in_passes.where("rules > 4").isEmpty()
+    assert_same_rows(in_passes, repointing.replace_identifiers(workbooks, rules, order()))
