@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rivalgauge.functions.arrays import total_of
 from rivalgauge.functions.dates import shift_month
+from rivalgauge.functions.measures import sum_or_zero
 from rivalgauge.operators.filters import having, in_months
 from rivalgauge.operators.series import period_sums, single_months
 from rivalgauge.periods import MonthRange, RunCalendar
@@ -20,6 +21,9 @@ YEAR = 12
 SETTLED_SHARE = 0.005
 MAX_PASSES = 100
 
+# The groups are loose if more than this share of the profiles' variance is left within them.
+LOOSE_SHARE = 0.75
+
 # Means are rounded, so that the order in which tasks add up their sums leaves no trace.
 MEAN_DECIMALS = 13
 SAME_PROFILE = 1e-24
@@ -48,23 +52,35 @@ def seasonal_peer_groups(
             F.transform("sums", lambda visits: visits / F.col("visits")).alias("profile"),
         )
     )
-    group, means = _k_means(profiles, (F.col("peak") * groups / YEAR).cast("int"), groups)
-    distances = F.array(*(_squared_distance(means.get(number)) for number in range(groups)))
-    return profiles.withColumn("group", group).select(
+    return _clustered(profiles, groups).select(
         "company",
         "visits",
         shift_month(F.lit(months.first), F.col("peak")).alias("peak_month"),
         (F.col("group") + 1).alias("peer_group"),
-        F.sqrt(F.get(distances, "group")).alias("distance"),
+        F.sqrt("squared_distance").alias("distance"),
     )
 
 
-def _k_means(profiles: DataFrame, group: Column, groups: int) -> tuple[Column, dict[int, Profile]]:
-    """Lloyd's method from a first `group`: the final group of each row, and each group's mean.
+def _clustered(profiles: DataFrame, groups: int) -> DataFrame:
+    """Cluster from fixed starts, not from random rows, so that partitioning plays no part.
 
-    Starting from the season of each company's peak, instead of from random rows, makes the
-    result independent of partitioning and keeps lone spikes from taking groups of their own.
+    The first start is the season of each company's peak. If that leaves the groups loose, as it
+    does when spikes outweigh the seasons, the most outlying profiles are tried as well.
     """
+
+    def scatter(clustered: DataFrame) -> float:
+        return clustered.select(sum_or_zero("squared_distance")).first()[0]
+
+    by_season = _k_means(profiles, (F.col("peak") * groups / YEAR).cast("int"), groups)
+    variance = sum(F.var_pop(F.col("profile")[month]) for month in range(YEAR))
+    is_loose = by_season.select(F.avg("squared_distance") > LOOSE_SHARE * variance).first()[0]
+    if not is_loose:
+        return by_season
+    return min(by_season, _k_means(profiles, F.lit(0), groups), key=scatter)
+
+
+def _k_means(profiles: DataFrame, group: Column, groups: int) -> DataFrame:
+    """Lloyd's method from a first `group`. Adds the last and the `squared_distance` to its mean."""
     means, _ = _group_means(profiles, group, group)
     for _ in range(MAX_PASSES if means else 0):
         centres = _with_empty_groups_restarted(profiles, means, groups)
@@ -73,7 +89,9 @@ def _k_means(profiles: DataFrame, group: Column, groups: int) -> tuple[Column, d
         if moved_share <= SETTLED_SHARE and len(centres) == len(means):
             break
         group, means = regrouped, next_means
-    return group, means
+    distances = F.array(*(_squared_distance(means.get(number)) for number in range(groups)))
+    grouped = profiles.withColumn("group", group)
+    return grouped.withColumn("squared_distance", F.get(distances, "group"))
 
 
 def _group_means(profiles: DataFrame, group: Column, before: Column) -> tuple[dict, float]:

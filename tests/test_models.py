@@ -214,6 +214,17 @@ def test_all_groups_are_used_when_every_company_peaks_in_one_month(spark, tables
     assert_sound_peer_groups(spark, tables(traffic_data=rows))
 
 
+def test_spikes_that_outweigh_the_seasons_get_groups_of_their_own(spark, tables):
+    seasons = [{3 * (number % 4): 130} for number in range(1600)]
+    spikes = [{month: 10**7} for month in (1, 4, 7)]
+    rows = [
+        (month, None, f"c{number}", None, None, peaks.get(place, 100))
+        for number, peaks in enumerate(seasons + spikes * 2)
+        for place, month in enumerate(YEAR)
+    ]
+    assert_sound_peer_groups(spark, tables(traffic_data=rows))
+
+
 def assert_close_app_counts(result, inputs):
     apps, sizes = {}, Counter()
     for row in input_rows(inputs, "app_ratings"):
