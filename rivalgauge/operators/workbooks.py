@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivalgauge.functions.arrays import first_where, let, once
+from rivalgauge.functions.arrays import first_where, last_per_key, let, once
 from rivalgauge.functions.names import (
     CSV_ENDING,
     empty_to_null,
@@ -23,16 +23,17 @@ from rivalgauge.operators.filters import having
 
 TEXT_CONNECTION = "textscan"
 
-SOURCES = {
-    "sources": Elements("//datasource", node=NODE, last=LAST_NODE, name="@name", caption="@caption")
-}
-SOURCE_DETAILS = {
-    **SOURCES,
+_SOURCE = {"name": "@name", "caption": "@caption"}
+_DETAILS = {
     "connections": Elements("//named-connection", node=NODE, name="@name", caption="@caption"),
     "records": Elements("//metadata-record", node=NODE, parent="parent-name", id="object-id"),
 }
+
+SOURCES = {"sources": Elements("//datasource", **_SOURCE)}
+SOURCE_DETAILS = {"sources": Elements("//datasource", **_SOURCE, **_DETAILS), **_DETAILS}
 ALL_ELEMENTS = {
-    **SOURCE_DETAILS,
+    "sources": Elements("//datasource", **_SOURCE, node=NODE, last=LAST_NODE),
+    **_DETAILS,
     "groups": Elements(
         "//groupfilter", node=NODE, function="@function", level="@level", member="@member"
     ),
@@ -122,19 +123,12 @@ def identified_sources(outline: Column) -> Column:
 
     Takes an outline of `SOURCE_DETAILS`.
     """
-    connections = F.filter(
-        outline["connections"], lambda connection: connection["name"].contains(TEXT_CONNECTION)
-    )
-    records = F.transform(
-        F.filter(outline["records"], lambda each: (each["parent"] != "") & (each["id"] != "")),
-        lambda record: record.withField("parent", without_csv(record["parent"])),
-    )
 
-    def identify(source: Column, known: Column) -> Column:
+    def identify(source: Column, fallbacks: Column) -> Column:
         found = {
             "federated_name": source["name"],
-            "textscan_name": connection_name(source, known["connections"]),
-            "object_id": object_id(source, known["records"]),
+            "textscan_name": _connection_name(source, fallbacks["connections"]),
+            "object_id": _object_id(source, fallbacks["records"]),
         }
         return F.struct(
             source["source_no"].alias("source_no"),
@@ -142,28 +136,39 @@ def identified_sources(outline: Column) -> Column:
             *(F.coalesce(value, F.lit("")).alias(name) for name, value in found.items()),
         )
 
-    return let(
-        F.struct(connections.alias("connections"), records.alias("records")),
-        lambda known: F.transform(captioned_sources(outline), lambda each: identify(each, known)),
+    # Of the records with one parent name, only the earliest can serve another source.
+    fallbacks = F.struct(
+        _text_connections(outline).alias("connections"),
+        last_per_key(F.reverse(_usable_records(outline)), "parent").alias("records"),
     )
+    sources = captioned_sources(outline)
+    return let(fallbacks, lambda known: F.transform(sources, lambda each: identify(each, known)))
+
+
+def _text_connections(holder: Column) -> Column:
+    return F.filter(holder["connections"], lambda each: each["name"].contains(TEXT_CONNECTION))
 
 
-def connection_name(source: Column, connections: Column) -> Column:
+def _usable_records(holder: Column) -> Column:
+    usable = F.filter(holder["records"], lambda each: (each["parent"] != "") & (each["id"] != ""))
+    return F.transform(usable, lambda each: each.withField("parent", without_csv(each["parent"])))
+
+
+def _connection_name(source: Column, connections: Column) -> Column:
     """The source's own first connection or else the workbook's first with the same caption."""
-    own = first_where(connections, lambda connection: _inside(connection, source))
     namesake = first_where(connections, lambda other: other["caption"] == source["caption"])
-    return F.coalesce(own, namesake)["name"]
+    return F.coalesce(F.get(_text_connections(source), 0), namesake)["name"]
 
 
-def object_id(source: Column, records: Column) -> Column:
-    """The id of the record that best fits the source's caption.
+def _object_id(source: Column, records: Column) -> Column:
+    """The id of the record, the source's own or one of `records`, that best fits its caption.
 
     A record fits if its parent name contains the caption or is contained in it. An exact name
     is preferred, so that `downloads` does not get the id of `downloads_ranking`; then a record
     inside the source; then the earliest.
     """
 
-    def best(caption: Column) -> Column:
+    def fitting(candidates: Column, caption: Column, elsewhere: bool) -> Column:
         def fits(record: Column) -> Column:
             return record["parent"].contains(caption) | caption.contains(record["parent"])
 
@@ -171,12 +176,16 @@ def object_id(source: Column, records: Column) -> Column:
             bare_name = F.replace(F.replace(record["parent"], F.lit("[")), F.lit("]"))
             return F.struct(
                 (bare_name != caption).alias("inexact"),
-                (~_inside(record, source)).alias("elsewhere"),
+                F.lit(elsewhere).alias("elsewhere"),
                 record["node"].alias("node"),
                 record["id"].alias("id"),
             )
 
-        return F.array_min(F.transform(F.filter(records, fits), drawbacks))["id"]
+        return F.transform(F.filter(candidates, fits), drawbacks)
+
+    def best(caption: Column) -> Column:
+        own = fitting(_usable_records(source), caption, elsewhere=False)
+        return F.array_min(F.concat(own, fitting(records, caption, elsewhere=True)))["id"]
 
     return let(without_csv(source["caption"]), best)
 
