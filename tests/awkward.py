@@ -61,7 +61,7 @@ def tables(seed=7):
         "api_responses": _with_repeats(draw, [_response(draw, number) for number in range(420)]),
         "export_manifest": MANIFEST,
         "date_rules": DATE_RULES,
-        "csv_files": [_csv_file(draw, number) for number in range(90)],
+        "csv_files": [_csv_file(draw, number) for number in range(90)] + [FILE_OF_BAD_DATES],
         "workbooks": [_workbook(draw, number) for number in range(150)],
         "template_catalog": _catalog(draw, "202509", lambda: [draw.choice([*FILES, None])]),
         "current_catalog": _catalog(draw, "202510", lambda: ["csv", None]),
@@ -89,6 +89,8 @@ MANIFEST = [
     ("ecommerce", "Shops", None),
 ]
 
+FILE_OF_BAD_DATES = (90, 0, "market_share", "undated.csv", "when\nsoon\n2025-01-31\n2025-02-30\n")
+
 DATE_RULES = [
     ("day", "market_share", "sales"),
     ("day", "market_share", "sales"),

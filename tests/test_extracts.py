@@ -97,6 +97,31 @@ def test_extracts_hold_every_record_in_the_described_types(spark, inputs, column
         assert row["message"].startswith("converted") == (row["column_type"] == "date")
 
 
+def test_borderline_fields_in_ruled_columns_get_the_right_type(spark, tables):
+    bad_days = ["2025-02-29", "2025-04-31", "2025-1-1", "2025-13", "0000-01-01", "2025-01-01 "]
+    bad_times = ["2025-01-01 24:00:00", "2025-01-01 00:00", "2025-01-01T00:00:00"]
+    no_numbers = [" 1", "1\n", "1d", "0x1F", "1_000", "١", ".", "-", "1e", "truee", "t", "NA"]
+    fields = {
+        "date": ["2024-02-29", "2025-01-01 23:59:59", "2025-12", "20240229"],
+        "bigint": ["20250229", "202501", "2025", "-9223372036854775808", "0" * 30 + "7"],
+        "double": ["-9223372036854775809", "123e-4", "1.", "-.5E+3", "-inf", "nan"],
+        "boolean": ["TRUE", "fAlSe"],
+        "string": bad_days + bad_times + no_numbers,
+    }
+    cases = [(text, column_type) for column_type, texts in fields.items() for text in texts]
+    expected = [(f"c{number}", column_type) for number, (_, column_type) in enumerate(cases)]
+    header = ",".join(name for name, _ in expected)
+    record = ",".join(f'"{text}"' for text, _ in cases)
+    inputs = tables(
+        csv_files=[(1, 1, "p", "d.csv", f"{header}\n{record}")],
+        date_rules=[(name, "p", "d") for name, _ in expected],
+    )
+    described = extracts.csv_to_typed_extracts(spark, inputs)
+    assert_same_rows(described.select("column_name", "column_type"), expected)
+    verdicts = extracts.coerce_dates(spark, inputs).select("column_name", "converted")
+    assert_same_rows(verdicts, [(name, column_type == "date") for name, column_type in expected])
+
+
 def test_a_rerun_replaces_an_extract(spark, tables, output):
     for content in ("a\n1\n2\n", "b\nx\n"):
         inputs = tables(csv_files=[(1, 1, "p", "d.csv", content)], date_rules=[])
