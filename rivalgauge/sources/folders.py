@@ -168,3 +168,15 @@ def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
         yield folder
     finally:
         folder._discard()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a table in the shared folder, removed when the application ends.
+
+    Like a checkpoint it outlives any executor, but Spark knows its size and can prune its columns.
+    """
+    folder = output_folder(rows.sparkSession, None)
+    rows.write.parquet(folder.path, compression="zstd")
+    system, path = folder._hadoop()
+    system.deleteOnExit(path)
+    return folder.read_table(rows.schema)
