@@ -1,7 +1,7 @@
 """Preparing training text for language models: extraction, filtering, deduplication and packing.
 
 The rest of the library does not depend on this subpackage. Its task code travels with the tasks,
-so executors need numpy, pandas, PyArrow, regex, xxhash and tokenizers, but no copy of it.
+so executors need numpy, pandas, PyArrow, regex, xxhash and tiktoken, but no copy of it.
 """
 
 import sys

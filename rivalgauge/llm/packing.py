@@ -15,70 +15,72 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from rivalgauge.llm.arrays import (
     as_binary,
-    chunks,
     from_binary,
     offsets_of,
     owners,
     ranges,
     weighed_chunks,
 )
+from rivalgauge.llm.byte_bpe import SPLIT_PATTERN
 from rivalgauge.llm.texts import map_texts, spaced_words, word_starts
 from rivalgauge.sources.folders import stored
 
 SEQUENCE_LENGTH = 1024
 FEATURES = 1024
 DIMENSIONS = 6
-TOKENIZING_BYTES = 40 << 20
 
 _KEY_BITS = 62
-_WORDS_PER_CALL = 256
-
-
-class _ByteLevelTokenizer:
-    """A byte-level BPE file of the `tokenizers` library, applied once to each different word."""
-
-    def __init__(self, path: str | os.PathLike) -> None:
-        self._definition = Path(path).read_text(encoding="utf-8")
-        parsed = json.loads(self._definition)
-        splitter = parsed["pre_tokenizer"] or {}
-        plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        adds_words = not all(token["special"] for token in parsed["added_tokens"])
-        if parsed["normalizer"] or adds_words or not plain.items() <= splitter.items():
-            raise ValueError(f"{path} is not a plain byte-level tokenizer")
-        vocabulary = parsed["model"]["vocab"]
-        self.size = max(vocabulary.values()) + 1
-        # Such a vocabulary spells each byte with one character.
+# The same matches, but a run of millions of blanks does not overflow the pattern engine's stack.
+_SPLIT_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{256})*\s{1,256}(?!\S)")
+
+
+def _ranks_of(tokenizer_path: str | os.PathLike) -> dict[bytes, int]:
+    """The vocabulary of a `tokenizers` file that does nothing but byte-level BPE in id order."""
+    parsed = json.loads(Path(tokenizer_path).read_bytes())
+    splitter, model = parsed["pre_tokenizer"] or {}, parsed["model"]
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    adds_words = not all(token["special"] for token in parsed["added_tokens"])
+    if parsed["normalizer"] or adds_words or not plain.items() <= splitter.items():
+        raise ValueError(f"{tokenizer_path} is not a plain byte-level tokenizer")
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    if merged != sorted(merged, key=model["vocab"].get):
+        raise ValueError(f"the ids of {tokenizer_path} do not follow its merges")
+    # Visible bytes are spelt as themselves, and the others as the characters from 256 on.
+    visible = [byte for byte in range(33, 256) if chr(byte).isprintable()]
+    others = enumerate((byte for byte in range(256) if byte not in visible), 256)
+    byte_of = dict(zip(visible, visible)) | dict(others)
+    tokens = [*map(chr, byte_of), *merged]
+    return {token.translate(byte_of).encode("latin-1"): model["vocab"][token] for token in tokens}
+
+
+class _WordTokenizer:
+    """Byte-level BPE, applied once to each different word of a slice of texts."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.size = max(ranks.values()) + 1
         self._token_bytes = np.zeros(self.size, np.int32)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._loaded: Tokenizer | None = None
+        self._token_bytes[list(ranks.values())] = [len(token) for token in ranks]
+        self._encoding = tiktoken.Encoding(
+            "byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
     def encode(self, texts: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets. Special tokens' names are ordinary text."""
-        if self._loaded is None:
-            self._loaded = Tokenizer.from_str(self._definition)
-            self._loaded.encode_special_tokens = True
-            self._loaded.no_truncation()
-            self._loaded.no_padding()
         words = spaced_words(texts)
         data, offsets = from_binary(words.different)
         # Calls cost more than words do, so words that the tokenizer will part again go together.
         joins = np.append(word_starts(data), False)[offsets]
         joins[:-1] &= np.diff(offsets) > 1
-        joins[::_WORDS_PER_CALL] = False
         runs = as_binary(data, offsets[~joins]).cast(pa.string()).to_pylist()
-        encodings = (
-            encoding
-            for part in chunks(len(runs), 64)
-            for encoding in self._loaded.encode_batch_fast(runs[part], add_special_tokens=False)
-        )
-        ids = np.concatenate([np.empty(0, dtype), *(np.array(e.ids, dtype) for e in encodings)])
-        return words.spelt_with(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        ids = np.concatenate([np.empty(0, dtype), *map(self._encoding.encode_to_numpy, runs)])
+        word_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return words.spelt_with(ids.astype(dtype), word_offsets)
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -178,7 +180,7 @@ def pack(
     Equal keys go by id, so a large group of copies spreads over many tasks. Every row is packed,
     also if it is repeated or its id is null. Other columns are ignored; no rows give no pieces.
     """
-    tokenizer = _ByteLevelTokenizer(tokenizer_path)
+    tokenizer = _WordTokenizer(_ranks_of(tokenizer_path))
     dtype = np.min_scalar_type(max(tokenizer.size, separator_id))
     random = np.random.default_rng(0)
     feature_of = random.integers(FEATURES, size=tokenizer.size)
@@ -198,7 +200,7 @@ def pack(
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     results = "curve_key bigint, doc_tokens bigint, tokens binary"
-    tokenized = map_texts(texts, tokenize, results, TOKENIZING_BYTES)
+    tokenized = map_texts(texts, tokenize, results)
     tokenized = stored(tokenized.withColumn("row", F.monotonically_increasing_id()))
     schema = f"""
         id {texts.dtypes[0][1]}, start bigint, length bigint, doc_tokens bigint,

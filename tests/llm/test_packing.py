@@ -33,6 +33,7 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
 
 def test_sequences_are_the_documents_end_to_end_in_curve_order(spark):
     texts = [*ODD_TEXTS, "x ", " y", "z  ", prose(30_000, 1), *["a copy"] * 300]
+    texts += ["\n" * blanks + "x" for blanks in (255, 256, 257, 258, 513, 1_100_000)]
     pieces = pack(documents(spark, texts), tokenizer_file(TOKENIZER_FILE), length=64)
     along_curve = sorted({(row.curve_key, row.doc_id) for row in pieces.collect()})
     stream = sum(library_ids(texts[doc] for _, doc in along_curve), [])
