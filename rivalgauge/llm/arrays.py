@@ -61,9 +61,9 @@ def merge_classes(labels: np.ndarray, members: np.ndarray) -> None:
         labels[np.isin(labels, found[found > least], kind="sort")] = least
 
 
-def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The runs as an Arrow list column."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
 def from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -30,12 +30,12 @@ from rivalgauge.llm.arrays import (
     offsets_of,
     place_in_run,
     run_starts,
+    weighed_chunks,
 )
-from rivalgauge.llm.texts import map_texts, spaced_words
+from rivalgauge.llm.texts import SLICE_BYTES, map_texts, spaced_words
 
 # Text is split into the matches of this pattern, and no merge crosses from one to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REPLAY_BYTES = 16 << 20
 
 _NONE = -1
 
@@ -130,7 +130,7 @@ def _replay(data: np.ndarray, offsets: np.ndarray, merges: _Merges) -> np.ndarra
     return token[:-1]
 
 
-def _encode_slice(texts: pa.Array, merges: _Merges) -> Sequence[pa.Array]:
+def _encode_slice(texts: pa.Array, merges: _Merges) -> pa.Array:
     words = spaced_words(texts)
     data, word_offsets = from_binary(words.different)
     split = regex.compile(SPLIT_PATTERN).findall
@@ -138,7 +138,20 @@ def _encode_slice(texts: pa.Array, merges: _Merges) -> Sequence[pa.Array]:
     lengths = np.fromiter((len(match.encode()) for word in different for match in split(word)), int)
     token = _replay(data, offsets_of(lengths), merges)
     starts = np.flatnonzero(token != _NONE)
-    return [as_lists(*words.spelt_with(token[starts], np.searchsorted(starts, word_offsets)))]
+    return as_lists(*words.spelt_with(token[starts], np.searchsorted(starts, word_offsets)))
+
+
+class _Decoder:
+    """The bytes of every token, by its id."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._ids, self._tokens = pa.array(list(ranks.values())), pa.array(list(ranks), pa.binary())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten()
+        spelt = self._tokens.take(pc.index_in(ids, self._ids.cast(ids.type)))
+        offsets = offsets_of(lists.value_lengths().fill_null(0))
+        return pc.if_else(lists.is_valid(), pc.binary_join(as_lists(spelt, offsets), b""), None)
 
 
 def encode(
@@ -146,7 +159,7 @@ def encode(
     ranks: dict[bytes, int],
     id_column: str = "doc_id",
     text_column: str = "text",
-    replay_bytes: int = REPLAY_BYTES,
+    replay_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Each row's id and the `token_ids` of its whole text, without special tokens.
 
@@ -158,7 +171,7 @@ def encode(
     merges = _Merges(ranks)
     return map_texts(
         docs.select(id_column, text_column),
-        lambda texts: _encode_slice(texts, merges),
+        lambda texts: [_encode_slice(texts, merges)],
         "token_ids array<int>",
         replay_bytes,
     )
@@ -166,23 +179,28 @@ def encode(
 
 def decode(token_ids: Column | str, ranks: dict[bytes, int]) -> Column:
     """The bytes that an array of ids stands for; null if it is null or holds an unknown id."""
-    known_ids, tokens = pa.array(list(ranks.values())), pa.array(list(ranks), pa.binary())
+    decoder = _Decoder(ranks)
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        spelt = tokens.take(pc.index_in(lists.values, known_ids.cast(lists.type.value_type)))
-        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, spelt), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
+        parts = weighed_chunks(lists.value_lengths().fill_null(0).to_numpy(), 1 << 20)
+        return pa.concat_arrays([decoder.decode(lists[part]) for part in parts])
 
     return decoded(token_ids)
 
 
-def id_bytes(token_ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the form that loaders map."""
+def encode_and_decode(
+    docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """`encode` and `decode` in one pass: each row's id, its `tokens` and their `decoded` bytes.
 
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
+    The tokens are little-endian unsigned 32-bit integers, the form that training loaders map.
+    """
+    merges, decoder = _Merges(ranks), _Decoder(ranks)
+
+    def both(texts: pa.Array) -> Sequence[pa.Array]:
+        lists = _encode_slice(texts, merges)
         ids, offsets = from_lists(lists)
-        return as_binary(ids.astype("<i4", copy=False), offsets)
+        return as_binary(ids.astype("<i4", copy=False), offsets), decoder.decode(lists)
 
-    return packed(token_ids)
+    return map_texts(docs.select(id_column, text_column), both, "tokens binary, decoded binary")

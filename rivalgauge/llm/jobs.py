@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivalgauge.llm.byte_bpe import decode, encode, id_bytes, read_ranks, tokenizer_file
+from rivalgauge.llm.byte_bpe import encode_and_decode, read_ranks, tokenizer_file
 from rivalgauge.llm.embedding_dedup import near_duplicate_vectors
 from rivalgauge.llm.html_text import extract_main_text
 from rivalgauge.llm.language_id import fit_identifier, identify_languages
@@ -55,11 +55,11 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and give digests by which both can be checked."""
     ranks = read_ranks(tokenizer_file(RANK_FILE, tokenizer_dir))
-    return encode(read_whole_table(spark, inputs, "documents"), ranks).select(
+    return encode_and_decode(read_whole_table(spark, inputs, "documents"), ranks).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(id_bytes("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(decode("token_ids", ranks), 256).alias("decoded_sha256"),
+        (F.length("tokens") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
