@@ -9,8 +9,8 @@ One 64-bit hash function orders all shingles, and a text's sketch is its `k` low
    one family of copies become a few groups. Only texts in a group are read a second time.
 4. A task takes a bounded block of a group. The union of two sketches estimates their similarity,
    the full sets verify it, and the task passes on a spanning forest, never pairs.
-5. A group of many blocks is dealt out twice, which connects a family of any size in linear time.
-   Whatever stays outside its largest component is then compared with all the rest of the group.
+5. A large group is dealt out twice into small blocks, which connects a family of any size in
+   linear time. What stays outside its largest component is then compared with all the rest.
 
 No link is false, and one at exactly the threshold is missed less than once in 100,000 times.
 """
@@ -43,6 +43,8 @@ BROADCAST_IDS = 4_000_000
 
 # How many standard errors an estimate may fall short of the threshold.
 _TOLERANCE = 4.6
+# The first blocks only have to overlap, so they are this many times smaller than full ones.
+_FIRST_BLOCK_DIVISOR = 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -112,9 +114,10 @@ def _full_sets(texts: DataFrame, how: Sketching) -> DataFrame:
     return map_texts(texts, shingle, "shingles binary")
 
 
-def _blocks(how: Sketching, among: Column) -> Column:
+def _blocks(how: Sketching, among: Column, divisor: int = 1) -> Column:
     """As an aggregate: the number of blocks that the rows `among` a group need."""
-    share = F.greatest(F.lit(1 / how.block_texts), F.col("n_shingles") / how.block_shingles)
+    texts = max(how.block_texts // divisor, 8)
+    share = F.greatest(F.lit(1 / texts), F.col("n_shingles") / how.block_shingles)
     return F.ceil(F.sum(F.when(among, F.least(share, F.lit(1.0))).otherwise(0))).cast("int")
 
 
@@ -135,9 +138,8 @@ def _groups(sketches: DataFrame, how: Sketching) -> DataFrame:
         .agg(by_rarity.alias("shared"))
         .select("id", "n_shingles", F.explode(leaders).alias("leader"))
     )
-    sizes = members.groupBy("leader").agg(
-        F.count("*").alias("texts"), _blocks(how, F.lit(True)).alias("blocks")
-    )
+    blocks = _blocks(how, F.lit(True), _FIRST_BLOCK_DIVISOR)
+    sizes = members.groupBy("leader").agg(F.count("*").alias("texts"), blocks.alias("blocks"))
     return join_summary(members, sizes.where(F.col("texts") > 1).drop("texts"), ["leader"])
 
 
