@@ -45,6 +45,7 @@ BROADCAST_IDS = 4_000_000
 _TOLERANCE = 4.6
 # The first blocks only have to overlap, so they are this many times smaller than full ones.
 _FIRST_BLOCK_DIVISOR = 16
+_SLICE_BYTES = 2 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,7 +104,7 @@ def _sketches(texts: DataFrame, how: Sketching) -> DataFrame:
         )
 
     results = "n_shingles bigint, fingerprint binary, needed int, sketch array<bigint>"
-    return map_texts(texts, sketch, results)
+    return map_texts(texts, sketch, results, _SLICE_BYTES)
 
 
 def _full_sets(texts: DataFrame, how: Sketching) -> DataFrame:
@@ -111,7 +112,7 @@ def _full_sets(texts: DataFrame, how: Sketching) -> DataFrame:
         sets = _shingle_sets(part, how.words)
         return [as_binary(np.concatenate(sets), offsets_of([len(shingles) for shingles in sets]))]
 
-    return map_texts(texts, shingle, "shingles binary")
+    return map_texts(texts, shingle, "shingles binary", _SLICE_BYTES)
 
 
 def _blocks(how: Sketching, among: Column, divisor: int = 1) -> Column:
