@@ -1,31 +1,85 @@
-"""Strict JSON parsing on top of `from_json`."""
+"""Strict JSON parsing on top of `from_json`, and writing JSON text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from rivalgauge.functions.arrays import let
+from rivalgauge.functions.arrays import last_per_key, let
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_MARK = "_"
 
 
 def strict_json(text: Column, shape: str) -> Column:
     """The value of a text that is exactly one JSON value of the DDL type `shape`, else null.
 
-    By itself `from_json` keeps the parts of a value that fit and ignores whatever follows it. So
-    the text is read as the first of two array items, in a record that reports any damage.
+    Of a key that an object gives twice only the last value has to fit. `from_json` also refuses a
+    text for a value that is overridden, so a refused one is read again without those. A map may
+    still list a key twice, with its last value last.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{shape}>, damaged string", _STRICT)
+    # Read as text, a JSON string looks like any other value, so each gets a mark in front.
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    resolved = let(_fitting(marked, "string"), lambda raw: _resolved(raw, DataType.fromDDL(shape)))
+    # A text that closes the bracket before it would give the same length twice.
+    one, two = (F.json_array_length(_enclosed("[", text, end)) for end in ("]", ",0]"))
+    is_one_value = (one == 1) & (two == 2)
+    return F.when(is_one_value, F.coalesce(_fitting(text, shape), _fitting(resolved, shape)))
 
-    def whole_value(record: Column) -> Column:
-        intact = record["damaged"].isNull() & (F.array_size(record["items"]) == 2)
-        return F.when(intact, F.get(record["items"], 0))
 
-    return let(parsed, whole_value)
+def _fitting(text: Column, shape: str) -> Column:
+    """The value if all of it fits `shape`, else null.
+
+    By itself `from_json` keeps the parts that fit, so it reads a record that reports damage.
+    """
+    wrapped = _enclosed('{"value":', text, "}")
+    parsed = F.from_json(wrapped, f"value {shape}, damaged string", _STRICT)
+    return let(parsed, lambda record: F.when(record["damaged"].isNull(), record["value"]))
+
+
+def _resolved(raw: Column, shape: DataType) -> Column:
+    """A marked value as plain JSON, with the last value of each key as deep as `shape` reaches."""
+    as_it_is = F.when(raw.startswith(_MARK), _unmarked(raw)).otherwise(F.ifnull(raw, F.lit("null")))
+    if isinstance(shape, ArrayType):
+        items = F.from_json(raw, "array<string>")
+        brackets, parts = "[]", F.transform(items, lambda item: _resolved(item, shape.elementType))
+    elif isinstance(shape, MapType):
+
+        def member(entry: Column) -> Column:
+            value = _resolved(entry["value"], shape.valueType)
+            return F.concat_ws(":", _unmarked(entry["key"]), value)
+
+        entries = F.map_entries(F.from_json(raw, "map<string, string>"))
+        brackets, parts = "{}", F.transform(last_per_key(entries, "key"), member)
+    elif isinstance(shape, StructType):
+
+        def members(record: Column) -> Column:
+            values = {own.name: _resolved(record[_MARK + own.name], own.dataType) for own in shape}
+            return F.array(*(F.concat(F.lit(f'"{name}":'), values[name]) for name in values))
+
+        fields = ", ".join(f"{_MARK}{name} string" for name in shape.names)
+        brackets, parts = "{}", let(F.from_json(raw, fields), members)
+    else:
+        return as_it_is
+    rebuilt = _enclosed(brackets[0], F.array_join(parts, ","), brackets[1])
+    return F.when(raw.startswith(brackets[0]), rebuilt).otherwise(as_it_is)
+
+
+def _unmarked(string: Column) -> Column:
+    return json_string(F.substr(string, F.lit(len(_MARK) + 1)))
+
+
+def _enclosed(opening: str, text: Column, closing: str) -> Column:
+    return F.concat(F.lit(opening), text, F.lit(closing))
+
+
+def json_string(text: Column | str) -> Column:
+    """A text as a JSON string with its quotes; a null one as JSON's `null`."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
 def is_text_or_null(value: Column) -> Column:
