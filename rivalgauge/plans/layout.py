@@ -12,7 +12,7 @@ def dataset_file_name(dataset_key: str, calendar: RunCalendar) -> str:
 
 def dataset_folder(output: Folder, project: str, dataset_key: str, calendar: RunCalendar) -> Folder:
     """`<project>/<stamp>_<key>.csv`: an exported CSV dataset."""
-    return output / project / dataset_file_name(dataset_key, calendar)
+    return output.verbatim(project, dataset_file_name(dataset_key, calendar))
 
 
 def ledger_table(output: Folder, calendar: RunCalendar) -> Folder:

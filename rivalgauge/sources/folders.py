@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 import uuid
@@ -20,8 +19,7 @@ Location = str | os.PathLike
 STAGING = "_staging"
 REPLACED = "_replaced"
 
-# File systems refuse names beyond about 255 bytes, so a longer one ends in a hash instead.
-_LONGEST_NAME = 200
+_LONGEST_NAME_BYTES = 255
 
 
 class Folder:
@@ -34,6 +32,15 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return self._inside(_plain_name(name))
 
+    def verbatim(self, *names: str) -> Folder:
+        """The path of exactly these names, for where others look. An illegal name is an error."""
+        for name in names:
+            if name in ("", ".", "..", STAGING, REPLACED) or re.search("[/:\0]", name):
+                raise ValueError(f"{name!r} cannot be the name of a file or folder")
+            if len(name.encode()) > _LONGEST_NAME_BYTES:
+                raise ValueError(f"{name!r} is longer than {_LONGEST_NAME_BYTES} bytes")
+        return self._inside("/".join(names))
+
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
@@ -42,6 +49,13 @@ class Folder:
         """The path as Spark's readers need it, since they take it for a glob."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
+    @property
+    def uri(self) -> str:
+        """The full address, for other libraries. A bare path lies on the default file system."""
+        system, path = self._hadoop()
+        uri = system.makeQualified(path).toUri()
+        return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
+
     def relative_to(self, root: Folder) -> str:
         """The path within `root`, which stays true if that folder is moved."""
         return self.path.removeprefix(f"{root.path}/")
@@ -145,12 +159,13 @@ class Folder:
 
 
 def _plain_name(name: str) -> str:
-    """Percent-encode what would make a name leave its folder, hide, or act as a pattern."""
+    """Percent-encode what would make a name leave its folder, hide, or act as a pattern.
+
+    A name that is too long for a file system goes on in subfolders, with a `%` on either side.
+    """
     encoded = quote(name, safe=" ,()&'+@") or "%"
-    if len(encoded) > _LONGEST_NAME:
-        digest = hashlib.sha256(name.encode()).hexdigest()
-        encoded = f"{encoded[: _LONGEST_NAME - len(digest)]}%{digest}"
-    return re.sub("^[._]", lambda hidden: f"%{ord(hidden[0]):02X}", encoded)
+    encoded = re.sub("^[._]", lambda hidden: f"%{ord(hidden[0]):02X}", encoded)
+    return "%/%".join(re.findall(".{1,200}", encoded))
 
 
 def output_folder(spark: SparkSession, output_dir: Location | None) -> Folder:

@@ -51,10 +51,20 @@ def test_different_names_give_different_children_inside_the_folder(spark, output
     names += ["x" * 400, "x" * 401]
     for name in names:
         (Folder(spark, output) / name).write_note(name)
-    assert len(Folder(spark, output).names()) == len(names)
+    assert sum(path.is_file() for path in output.rglob("[!._]*")) == len(names)
     assert [(Folder(spark, output) / name).read_note() for name in names] == names
 
 
+def test_a_bare_path_is_addressed_on_the_default_file_system(spark, tmp_path):
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.shared.link./reports", tmp_path.as_uri())
+    settings.set("fs.defaultFS", "viewfs://shared")
+    try:
+        assert Folder(spark, "/reports/São 1%").uri == "viewfs://shared/reports/S%C3%A3o%201%25"
+    finally:
+        settings.set("fs.defaultFS", "file:///")
+
+
 def test_default_and_scratch_folders_are_new_ones_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert output_folder(spark, None).path != output_folder(spark, None).path
