@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivalgauge.functions.measures import or_zero
+from rivalgauge.models.fitting import fit_to_convergence
 from rivalgauge.operators.filters import having
 from rivalgauge.session import checkpoint
 from rivalgauge.settings import COMPANY_TYPES
@@ -72,4 +73,4 @@ def _classify(rows: DataFrame, features: list[str], is_training: Column) -> Data
     filled = [F.coalesce(name, F.lit(mean)) for name, mean in zip(features, means)]
     vectors = rows.withColumn("features", array_to_vector(F.array(*filled)))
     learner = LogisticRegression(family="multinomial", regParam=PENALTY, tol=1e-4)
-    return learner.fit(vectors.where(is_training)).transform(vectors)
+    return fit_to_convergence(learner, vectors.where(is_training)).transform(vectors)

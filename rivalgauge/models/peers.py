@@ -19,7 +19,7 @@ YEAR = 12
 
 # The groups are settled once no more than this share of companies would change group.
 SETTLED_SHARE = 0.005
-MAX_PASSES = 100
+MAX_PASSES = 1000
 
 # The groups are loose if more than this share of the profiles' variance is left within them.
 LOOSE_SHARE = 0.75
@@ -82,7 +82,11 @@ def _clustered(profiles: DataFrame, groups: int) -> DataFrame:
 def _k_means(profiles: DataFrame, group: Column, groups: int) -> DataFrame:
     """Lloyd's method from a first `group`. Adds the last and the `squared_distance` to its mean."""
     means, _ = _group_means(profiles, group, group)
-    for _ in range(MAX_PASSES if means else 0):
+    passes = 0
+    while means:
+        passes += 1
+        if passes > MAX_PASSES:
+            raise RuntimeError(f"the peer groups have not settled in {MAX_PASSES} passes")
         centres = _with_empty_groups_restarted(profiles, means, groups)
         regrouped = _nearest(centres)["group"]
         next_means, moved_share = _group_means(profiles, regrouped, group)

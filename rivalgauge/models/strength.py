@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from rivalgauge.functions.arrays import total_of
+from rivalgauge.models.fitting import fit_to_convergence
 from rivalgauge.operators.groups import group_totals, join_summary, with_rank
 from rivalgauge.operators.market import download_figures
 from rivalgauge.periods import MonthRange
@@ -42,8 +43,8 @@ def competitor_strength(
         )
     )
     width = max(countries.count(), 1)
-    solver = LinearRegression(fitIntercept=False, tol=1e-12, maxIter=1000)
-    model = solver.fit(_equations(companies, width))
+    solver = LinearRegression(fitIntercept=False, solver="l-bfgs", tol=1e-15)
+    model = fit_to_convergence(solver, _equations(companies, width))
     membership = _sparse_vector(width, F.col("places"), F.transform("places", lambda _: F.lit(1.0)))
     residuals = total_of(F.col("levels"), "double") - F.col("prediction")
     strength = F.exp(residuals / (F.col("countries") + 1))
