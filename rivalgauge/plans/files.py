@@ -12,7 +12,7 @@ from rivalgauge.operators.workbooks import TEXT_CONNECTION, outlined
 from rivalgauge.plans.layout import workbook_table
 from rivalgauge.sources import files
 from rivalgauge.sources.folders import Folder, Location, output_folder
-from rivalgauge.sources.tables import Inputs, local_table, read_table, read_workbooks, table_in
+from rivalgauge.sources.tables import Inputs, local_table, read_table, table_in
 
 _CONNECTIONS = {
     "connections": Elements("//connection", kind="@class", folder="@directory", file="@filename")
@@ -56,7 +56,7 @@ def workbook_packages(
     """
     output = output_folder(spark, output_dir)
     refreshed = workbook_table(output, "refreshed").last_complete()
-    workbooks = refreshed.read_table() if refreshed.exists() else read_workbooks(spark, inputs)
+    workbooks = refreshed.read_table() if refreshed.exists() else read_table(spark, inputs, "workbooks")
     data = _data_files(workbooks, read_table(spark, inputs, "csv_files"))
     itself = _member(files.plain_name(F.col("file_name")), F.col("xml"))
     title = F.concat(files.plain_name(label_title(F.col("label"))), F.lit(files.PACKAGE_ENDING))

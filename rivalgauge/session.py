@@ -60,11 +60,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, figure: Column) -> tuple[DataFrame, int]:
+    """Checkpoint `rows`, working out the aggregate `figure` in the same pass."""
+    seen = Observation()
+    saved = checkpoint(rows.observe(seen, figure.alias("figure")))
+    return saved, seen.get["figure"]
+
+
 def checkpoint_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """Checkpoint `rows`, counting in the same pass those that meet `condition`."""
-    seen = Observation()
-    saved = checkpoint(rows.observe(seen, F.count_if(condition).alias("rows")))
-    return saved, seen.get["rows"]
+    return checkpoint_and_measure(rows, F.count_if(condition))
 
 
 @contextmanager

@@ -73,18 +73,6 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     return table_in(Folder(spark, inputs), name).read_table(schema).select(schema.names)
 
 
-def read_workbooks(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The workbooks, for a job that parses them.
-
-    XML compresses so well that a few splits may hold minutes of work. Only if half the cores
-    would stay idle are the rows dealt out anew; a large table is not shuffled.
-    """
-    workbooks, cores = read_table(spark, inputs, "workbooks"), spark.sparkContext.defaultParallelism
-    if isinstance(inputs, Mapping) or 2 * workbooks.rdd.getNumPartitions() > cores:
-        return workbooks
-    return workbooks.repartition(cores, "doc_id")
-
-
 def read_catalogs(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """The template catalog and the current catalog."""
     template = read_table(spark, inputs, "template_catalog")
