@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivalgauge.functions.dates import leading_month
-from rivalgauge.operators.filters import having
+from rivalgauge.operators.filters import having, of_company
 from rivalgauge.operators.groups import with_rank
 from rivalgauge.periods import MonthRange
 
@@ -38,3 +38,21 @@ def standings(totals: DataFrame, market: Sequence[str], measure: str) -> DataFra
     """Add to one row per market and company its `rank`, the market's `total` and its `share`."""
     ranked = with_rank(totals, market, best_first(measure), total_of=measure)
     return ranked.withColumn("share", F.try_divide(measure, "total"))
+
+
+def standing_of(company: str, totals: DataFrame, market: Sequence[str], measure: str) -> DataFrame:
+    """One company's row of the `standings` in each market, by counting the companies ahead."""
+    figure, own = F.col(measure), F.col("own")
+    focal = of_company(totals, company).select(*market, figure.alias("own"))
+    wins_tie = figure.eqNullSafe(own) & (F.col("company") < company)
+    is_ahead = (figure > own) | (figure.isNotNull() & own.isNull()) | wins_tie
+    return (
+        join_summary(totals, focal, market)
+        .groupBy(*market)
+        .agg(
+            F.lit(company).alias("company"),
+            F.first(own).alias(measure),
+            F.sum(figure).alias("total"),
+            (F.count_if(is_ahead) + 1).cast("int").alias("rank"),
+        )
+    )

@@ -123,17 +123,19 @@ def tracked_answers(
     """One row per company and listed domain, with the latest answer of each endpoint for `months`.
 
     An answer is a struct named after its endpoint: `response_id`, `entries`, the `reason` why it
-    contributes nothing, if any, and in that case the raw `body`. Only the latest response is
-    parsed, and only once however many companies list the domain.
+    contributes nothing, if any, and in that case the raw `body`. Only the latest response of a
+    listed domain is parsed, and only once however many companies list it.
     """
+    listed = listed_domains(company_domains)
     answers = (
         asked_for(responses, months)
         .where(F.col("endpoint").isin(list(endpoints)))
         .groupBy("domain")
         .agg(*(latest_of(name, "body").alias(name) for name in endpoints))
+        .join(listed, "domain", "left_semi")
         .select("domain", *(_answer(F.col(name), name).alias(name) for name in endpoints))
     )
-    return join_summary(listed_domains(company_domains), answers, ["domain"], "left")
+    return join_summary(listed, answers, ["domain"], "left")
 
 
 def _answer(response: Column, endpoint: str) -> Column:

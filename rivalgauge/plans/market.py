@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from rivalgauge.functions.dates import shift_month
 from rivalgauge.functions.measures import or_zero, relative_change, rounded_percent
-from rivalgauge.operators.filters import having, in_countries, in_months, of_company, of_types
+from rivalgauge.operators.filters import having, in_countries, in_months, of_types
 from rivalgauge.operators.groups import group_totals, join_summary, top_rows, with_rank
-from rivalgauge.operators.market import best_first, dated_downloads, download_figures, standings
+from rivalgauge.operators.market import (
+    best_first,
+    dated_downloads,
+    download_figures,
+    standing_of,
+    standings,
+)
 from rivalgauge.operators.ratings import mean_stars, month_end_snapshots, rating_count
 from rivalgauge.operators.series import monthly_sums, period_sums, single_months
 from rivalgauge.periods import MonthRange, RunCalendar, add_months
@@ -50,9 +56,12 @@ def market_share_report(
 ) -> DataFrame:
     """Each company's downloads, whole-percent share and rank in every country, or those given."""
     totals = company_totals(spark, inputs, company_types, months, countries)
-    return standings(totals, ["country"], "tt").select(
-        "country", "company", "tt", rounded_percent("tt", "total").alias("percentage"), "rank"
-    )
+    return _report_lines(standings(totals, ["country"], "tt"))
+
+
+def _report_lines(ranked: DataFrame) -> DataFrame:
+    percentage = rounded_percent("tt", "total").alias("percentage")
+    return ranked.select("country", "company", "tt", percentage, "rank")
 
 
 def focal_company_benchmark(
@@ -64,7 +73,8 @@ def focal_company_benchmark(
     months: MonthRange = BENCHMARK_MONTHS,
 ) -> DataFrame:
     """One company's line of the market share report in each of its chosen countries."""
-    return of_company(market_share_report(spark, inputs, company_types, months, countries), company)
+    totals = company_totals(spark, inputs, company_types, months, countries)
+    return _report_lines(standing_of(company, totals, ["country"], "tt"))
 
 
 def _monthly_downloads(downloads: DataFrame, company_types: Sequence[str]) -> DataFrame:
