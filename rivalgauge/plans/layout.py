@@ -50,6 +50,16 @@ def comparison_table(output: Folder) -> Folder:
     return output / "catalog_comparison"
 
 
+def actions_table(output: Folder) -> Folder:
+    """`catalog_actions`: what would make the current catalog match the template."""
+    return output / "catalog_actions"
+
+
+def inventory_table(output: Folder, name: str) -> Folder:
+    """`files/<name>`: every loose file and archive member that a job took in, with its bytes."""
+    return output / "files" / name
+
+
 def progress(output: Folder, calendar: RunCalendar, run: str) -> Folder:
     """`progress/<stamp>_<run>`: what a run has finished."""
     return output / "progress" / f"{calendar.stamp}_{run}"

@@ -1,22 +1,41 @@
 """The steps of a dashboard refresh."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivalgauge.functions import dates, names
 from rivalgauge.functions.csv_text import csv_header
-from rivalgauge.operators.catalogs import DATASET_KEY, PROJECT_KEY, workspace_matches
+from rivalgauge.operators.catalogs import (
+    DATASET_KEY,
+    PROJECT_KEY,
+    match_summary,
+    reconciliation,
+    workspace_matches,
+)
 from rivalgauge.operators.extracts import DATASET, RULE_KEY, csv_only, join_date_rules
 from rivalgauge.operators.filters import having
 from rivalgauge.operators.groups import join_summary
-from rivalgauge.operators.repointing import change_sets, changed_identifiers, first_pairs
+from rivalgauge.operators.repointing import (
+    change_sets,
+    changed_identifiers,
+    first_pairs,
+    longest_first,
+    replace_identifiers,
+)
 from rivalgauge.periods import HISTORY_MONTHS
 from rivalgauge.plans.catalogs import report_calendar
-from rivalgauge.plans.workbook_edits import repoint
-from rivalgauge.plans.workbooks import resolve_source_ids, template_catalog_refresh
+from rivalgauge.plans.layout import actions_table, comparison_table
+from rivalgauge.plans.workbook_edits import repoint, write_repointed
+from rivalgauge.plans.workbooks import (
+    merge_used_identifiers,
+    resolve_source_ids,
+    template_catalog_refresh,
+)
 from rivalgauge.settings import IDENTIFIER_SALT
 from rivalgauge.sources.folders import Location, output_folder
-from rivalgauge.sources.tables import Inputs, read_catalogs, read_table
+from rivalgauge.sources.tables import Inputs, read_catalogs, read_table, read_table_or_empty
 
 
 def stamp_dataset_name(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -83,17 +102,33 @@ def distinct_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def catalog_refresh(
-    spark: SparkSession, inputs: Inputs, output_dir: Location | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: Location | None = None,
+    projects: Sequence[str] | None = None,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Refresh the template catalog and repoint the workbooks at the datasets published last.
 
     For workbooks that were edited since a refresh: nothing is published and no month is rolled.
+    It writes the catalog, its comparison with the current one and the actions that would reconcile
+    them, and then the workbooks, of which only those of `projects` change, by default all. A
+    `dry_run` gives the same rows and writes nothing to the output folder.
     """
-    output = output_folder(spark, output_dir)
-    template = template_catalog_refresh(spark, inputs, output.path)
+    output, workbooks = output_folder(spark, output_dir), read_table(spark, inputs, "workbooks")
     current = read_table(spark, inputs, "current_catalog")
-    rules = changed_identifiers(template, current)
-    repointed = repoint(read_table(spark, inputs, "workbooks"), rules, output)
+    if dry_run:
+        stored = read_table_or_empty(spark, inputs, "template_catalog")
+        manifest = read_table(spark, inputs, "export_manifest")
+        template, _ = merge_used_identifiers(workbooks, manifest, stored)
+        rules = changed_identifiers(template, current, projects)
+        repointed = replace_identifiers(workbooks, rules, longest_first())
+    else:
+        template = template_catalog_refresh(spark, inputs, output.path)
+        comparison_table(output).write_table(match_summary(template, current))
+        actions_table(output).write_table(reconciliation(template, current))
+        rules = changed_identifiers(template, current, projects)
+        repointed = write_repointed(repoint(workbooks, rules, output), output)
     verdicts = workspace_matches(template, current).withColumnRenamed("all_match", "catalogs_match")
     return join_summary(repointed, verdicts, ["workspace_id"], "left").select(
         "doc_id", "workspace_id", "catalogs_match", "rules", "hits", "xml"

@@ -120,7 +120,20 @@ def template_catalog_refresh(
     last. Workbooks that are malformed or not filed under a project and month go to an error table.
     """
     output = output_folder(spark, output_dir)
-    parsed = outlined(with_filing(read_table(spark, inputs, "workbooks")), SOURCE_DETAILS)
+    merged, skipped = merge_used_identifiers(
+        read_table(spark, inputs, "workbooks"),
+        read_table(spark, inputs, "export_manifest"),
+        read_table_or_empty(spark, inputs, "template_catalog"),
+    )
+    error_table(output, "skipped_workbooks").write_table(skipped)
+    return table_in(output, "template_catalog").write_table(merged)
+
+
+def merge_used_identifiers(
+    workbooks: DataFrame, manifest: DataFrame, stored: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The `stored` catalog with the workbooks' identifiers merged in, and the workbooks skipped."""
+    parsed = outlined(with_filing(workbooks), SOURCE_DETAILS)
     scanned = checkpoint(
         parsed.withColumn("sources", identified_sources(F.col("outline"))).drop("xml", "outline")
     )
@@ -130,14 +143,10 @@ def template_catalog_refresh(
         .when(F.col("sources").isNull(), "malformed")
     )
     skipped = having(scanned.select(*WORKBOOK_NAME, reason.alias("reason")), "reason")
-    error_table(output, "skipped_workbooks").write_table(skipped)
 
     sources = scanned.withColumnRenamed("file_name", "twb_file").select("*", F.inline("sources"))
-    keys = expected_keys(read_table(spark, inputs, "export_manifest"))
-    stored = read_table_or_empty(spark, inputs, "template_catalog")
     order = ["stamp", "saved_at", "doc_id", "source_no"]
-    merged = upsert(stored, expected_sources(sources, keys), order)
-    return table_in(output, "template_catalog").write_table(merged)
+    return upsert(stored, expected_sources(sources, expected_keys(manifest)), order), skipped
 
 
 def missing_dataset_impact(spark: SparkSession, inputs: Inputs) -> DataFrame:
