@@ -14,7 +14,7 @@ from rivalgauge.jobs import all_jobs
 from rivalgauge.periods import MonthRange
 from rivalgauge.plans.files import import_files
 from rivalgauge.plans.service import fetch_over_http
-from rivalgauge.session import local_session
+from rivalgauge.session import CLEAN_CHECKPOINTS_SETTING, local_session
 from rivalgauge.sources.folders import Folder
 
 _READERS = {date: date.fromisoformat, MonthRange: MonthRange.parse}
@@ -59,7 +59,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, save, show, cores = (options.pop(name) for name in ("job", "save", "show", "local"))
     if cores is None:
-        spark = SparkSession.builder.appName(f"rivalgauge {job.__name__}").getOrCreate()
+        builder = SparkSession.builder.config(CLEAN_CHECKPOINTS_SETTING, "true")
+        spark = builder.appName(f"rivalgauge {job.__name__}").getOrCreate()
     else:
         spark = local_session(cores)
     result = job(spark, **options)

@@ -297,10 +297,20 @@ def traffic_history_merge(
         staged = (scratch / "responses").write_table(parsed, "pull")
         broken = staged.where(~F.col("sound")).select(responses.columns)
         quarantine(error_table(output, "broken_responses"), broken.schema).upsert(broken)
-        sound = staged.where("sound")
-        schema = dated_figures(sound).schema
-        history = UpsertTable(output / "traffic_history", schema, newest_figures)
+        sound, history = staged.where("sound"), _history(output)
         for month in pulls or sorted(row.pull for row in staged.select(pull).distinct().collect()):
             figures = dated_figures(sound.where(pull == month))
             history.upsert(figures.withColumn("value", or_zero("value")))
     return history.read()
+
+
+def read_traffic_history(spark: SparkSession, output_dir: Location) -> DataFrame:
+    """What `traffic_history_merge` has stored so far. Writes nothing."""
+    return _history(Folder(spark, output_dir)).read()
+
+
+def _history(output: Folder) -> UpsertTable:
+    schema = """
+        domain string, endpoint string, entry_date date, value double,
+        response_id bigint, fetched_at timestamp_ltz"""
+    return UpsertTable(output / "traffic_history", schema, newest_figures)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+CLEAN_CHECKPOINTS_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 CONCURRENT_ACTIONS = 8
 
 _SETTINGS_LOCK = threading.RLock()
@@ -34,7 +35,7 @@ def local_session(
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        CLEAN_CHECKPOINTS_SETTING: "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("rivalgauge")

@@ -1,6 +1,7 @@
 """A stored table that takes upserts on plain Parquet."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,14 @@ from rivalgauge.sources.tables import local_table
 _CHANGES, _WHOLE = "changes", "whole"
 
 
+class _NoRows(Exception):
+    """Calls off a part that would be empty."""
+
+
+def _first_live(parts: list[str]) -> int:
+    return max((index for index, part in enumerate(parts) if part.endswith(_WHOLE)), default=0)
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """Each upsert adds a part with its own rows only, and reading merges the parts.
@@ -34,7 +43,10 @@ class UpsertTable:
         kind = _WHOLE if len(parts) >= self.max_parts else _CHANGES
         if kind == _WHOLE:
             rows = rows.unionByName(self._scan(parts))
-        (self.folder / f"{number:09d}-{kind}").write_table(self.merge(rows))
+        with suppress(_NoRows), (self.folder / f"{number:09d}-{kind}").replacing() as path:
+            self.merge(rows).write.parquet(path)
+            if Folder(self.folder.spark, path).read_table(self.schema).isEmpty():
+                raise _NoRows
 
     def read(self) -> DataFrame:
         """The table as it stands."""
@@ -43,10 +55,14 @@ class UpsertTable:
             return local_table(self.folder.spark, [], self.schema)
         return self._scan(parts) if len(parts) == 1 else self.merge(self._scan(parts))
 
+    def superseded_parts(self) -> list[Folder]:
+        """The parts that reading no longer needs. Expire them once no reader is still running."""
+        parts = self.folder.names()
+        return [self.folder / part for part in parts[: _first_live(parts)]]
+
     def _live_parts(self) -> list[str]:
         parts = self.folder.names()
-        wholes = [index for index, part in enumerate(parts) if part.endswith(_WHOLE)]
-        return parts[max(wholes, default=0) :]
+        return parts[_first_live(parts) :]
 
     def _scan(self, parts: list[str]) -> DataFrame:
         paths = [(self.folder / part).pattern for part in parts]

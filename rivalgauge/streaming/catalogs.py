@@ -7,7 +7,7 @@ from rivalgauge.operators.catalog_copies import COPY_ORDER, parse_copies, unread
 from rivalgauge.operators.catalogs import DATASET_KEY, TEMPLATE_FIELDS
 from rivalgauge.operators.filters import having
 from rivalgauge.operators.groups import join_summary, latest
-from rivalgauge.sources.folders import Location, output_folder
+from rivalgauge.sources.folders import Folder, Location, output_folder
 from rivalgauge.sources.tables import SCHEMAS, Inputs, read_stream
 from rivalgauge.sources.upserts import UpsertTable, quarantine
 from rivalgauge.streaming.runner import each_batch
@@ -26,17 +26,29 @@ def stream_catalog_mirror(
     A newer copy replaces all its workspace's rows, which inserts, updates and deletes datasets.
     Unreadable copies are quarantined and change nothing.
     """
-    folder = output_folder(spark, output_dir) / "catalog_mirror"
+    output = output_folder(spark, output_dir)
+    folder = output / "catalog_mirror"
     copies = parse_copies(read_stream(spark, inputs, "catalog_files", files_per_batch))
     unreadable = quarantine(folder / "quarantine", SCHEMAS["catalog_files"])
-    mirror = UpsertTable(folder / "table", _flattened(copies).schema, _of_newest_copies)
     each_batch(
         copies,
         folder,
         lambda batch: unreadable.upsert(unreadable_copies(batch)),
-        lambda batch: mirror.upsert(_flattened(batch)),
+        lambda batch: _mirror(folder).upsert(_flattened(batch)),
     )
-    return having(mirror.read(), "dataset_key").select(*DATASET_KEY, "copy_id", *TEMPLATE_FIELDS)
+    return read_catalog_mirror(spark, output.path)
+
+
+def read_catalog_mirror(spark: SparkSession, output_dir: Location) -> DataFrame:
+    """What `stream_catalog_mirror` has stored so far. Starts no stream and writes nothing."""
+    entries = _mirror(Folder(spark, output_dir) / "catalog_mirror").read()
+    return having(entries, "dataset_key").select(*DATASET_KEY, "copy_id", *TEMPLATE_FIELDS)
+
+
+def _mirror(folder: Folder) -> UpsertTable:
+    texts = ", ".join(f"{name} string" for name in ("project", "dataset_key", *TEMPLATE_FIELDS))
+    schema = f"workspace_id bigint, saved_at timestamp_ltz, copy_id bigint, {texts}"
+    return UpsertTable(folder / "table", schema, _of_newest_copies)
 
 
 def _flattened(copies: DataFrame) -> DataFrame:

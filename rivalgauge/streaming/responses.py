@@ -19,15 +19,20 @@ from rivalgauge.operators.payloads import (
     with_entries,
 )
 from rivalgauge.operators.series import credit_to_companies, monthly_sums
-from rivalgauge.sources.folders import Location, output_folder
+from rivalgauge.sources.folders import Folder, Location, output_folder
 from rivalgauge.sources.tables import SCHEMAS, Inputs, read_stream, read_table
 from rivalgauge.sources.upserts import UpsertTable, quarantine
-from rivalgauge.streaming.runner import append_rows, each_batch, keep_aggregate
+from rivalgauge.streaming.runner import aggregate_table, append_rows, each_batch, keep_aggregate
 
 HTTP_OK, HTTP_FIRST_ERROR, HTTP_THROTTLED = 200, 400, 429
 
+_REQUEST = ("domain", "start_month", "end_month")
 _MONTHLY_FIGURES = """
     domain string, fetched_at timestamp_ltz, response_id bigint, month date, visits double"""
+_HEALTH = """
+    hour_start timestamp_ltz, endpoint string, calls bigint, unanswered bigint, throttled bigint,
+    http_errors bigint, failure_rate double"""
+_HEALTH_KEY = ("hour_start", "endpoint")
 
 
 def stream_company_traffic(
@@ -71,33 +76,53 @@ def stream_response_pairs(
     output_dir: Location | None = None,
     minutes_apart: int = 10,
     files_per_batch: int | None = None,
+    salts: int = 3,
 ) -> DataFrame:
     """Append to `response_pairs` each audience and visits answer to one request, once both are in.
 
-    They belong together if fetched at most `minutes_apart`. Time is cut into slots of that length
-    and is part of the join key, so even a domain that is called all day meets only its neighbours.
+    They belong together if fetched at most `minutes_apart`. Neither that nor `salts` may change
+    once the stream has saved progress.
     """
-    request, limit = ["domain", "start_month", "end_month"], minutes_apart * 60_000_000
     responses = having(read_stream(spark, inputs, "api_responses", files_per_batch), "body")
+    answered = responses.where(F.col("http_status") == HTTP_OK)
+    audience, visits = (
+        _once_each(answered.where(F.col("endpoint") == name).select(*_REQUEST, *RESPONSE_ORDER))
+        for name in (AUDIENCE, VISITS)
+    )
+    pairs = pair_answers(audience, visits, minutes_apart, salts)
+    return append_rows(pairs, output_folder(spark, output_dir) / "response_pairs")
+
 
-    def answers(endpoint: str, slots: Column) -> DataFrame:
+def pair_answers(
+    audience: DataFrame, visits: DataFrame, minutes_apart: int, salts: int
+) -> DataFrame:
+    """Each audience answer with each visits answer to its request within `minutes_apart`.
+
+    Time is cut into slots that are part of the join key, so even a domain that is called all day
+    meets only its neighbours. Each side takes one of `salts` values and is repeated for those of
+    the other, so a burst within one slot is shared by `salts` squared tasks.
+    """
+    limit, instant = minutes_apart * 60_000_000, F.unix_micros("fetched_at")
+
+    def slot(shift: int) -> Column:
+        return F.floor((instant + shift) / (2 * limit + 1))
+
+    def side(answers: DataFrame, name: str, other: str, slots: Column) -> DataFrame:
         return (
-            responses.where((F.col("http_status") == HTTP_OK) & (F.col("endpoint") == endpoint))
-            .select(*request, *RESPONSE_ORDER)
-            .transform(_once_each)
-            .withColumn("slot", slots)
-            .withColumnsRenamed({"response_id": f"{endpoint}_id", "fetched_at": f"{endpoint}_at"})
+            answers.withColumn("slot", slots)
+            .withColumn(f"{name}_salt", F.pmod(F.hash("response_id"), F.lit(salts)))
+            .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+            .withColumnsRenamed({"response_id": f"{name}_id", "fetched_at": f"{name}_at"})
         )
 
-    slot = F.floor(F.unix_micros("fetched_at") / limit)
     times = [F.col(f"{endpoint}_at") for endpoint in ENDPOINTS]
-    pairs = (
-        answers(AUDIENCE, F.explode(F.array(slot - 1, slot, slot + 1)))
-        .join(answers(VISITS, slot), [*request, "slot"])
+    key = [*_REQUEST, "slot", "audience_salt", "visits_salt"]
+    return (
+        side(audience, AUDIENCE, VISITS, F.explode(F.sequence(slot(-limit), slot(limit))))
+        .join(side(visits, VISITS, AUDIENCE, slot(0)), key)
         .where(F.abs(F.unix_micros(times[0]) - F.unix_micros(times[1])) <= limit)
-        .select("audience_id", "visits_id", *request, F.greatest(*times).alias("ready_at"))
+        .select("audience_id", "visits_id", *_REQUEST, F.greatest(*times).alias("ready_at"))
     )
-    return append_rows(pairs, output_folder(spark, output_dir) / "response_pairs")
 
 
 def stream_fetch_health(
@@ -124,8 +149,16 @@ def stream_fetch_health(
             F.avg((unanswered | (status >= HTTP_FIRST_ERROR)).cast("int")).alias("failure_rate"),
         )
     )
-    folder = output_folder(spark, output_dir) / "fetch_health"
-    return keep_aggregate(hourly, ["hour_start", "endpoint"], folder)
+    output = output_folder(spark, output_dir)
+    folder = output / "fetch_health"
+    keep_aggregate(hourly, aggregate_table(folder, _HEALTH, _HEALTH_KEY), folder)
+    return read_fetch_health(spark, output.path)
+
+
+def read_fetch_health(spark: SparkSession, output_dir: Location) -> DataFrame:
+    """What `stream_fetch_health` has stored so far. Starts no stream and writes nothing."""
+    folder = Folder(spark, output_dir) / "fetch_health"
+    return aggregate_table(folder, _HEALTH, _HEALTH_KEY).read().drop("batch_id")
 
 
 def _once_each(responses: DataFrame) -> DataFrame:

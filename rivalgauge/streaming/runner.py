@@ -54,14 +54,16 @@ def each_batch(stream: DataFrame, folder: Folder, *steps: Callable[[DataFrame],
     _catch_up(stream.writeStream.foreachBatch(process), folder)
 
 
-def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: Folder) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into a table, and give the whole table."""
+def aggregate_table(folder: Folder, schema: str, keys: Sequence[str]) -> UpsertTable:
+    """The table of a streaming aggregate, in which each key has the row of its last `batch_id`."""
+    newest = partial(latest, keys=keys, order=["batch_id"])
+    return UpsertTable(folder / "table", f"{schema}, batch_id bigint", newest)
 
-    def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-    newest = partial(latest, keys=keys, order=["batch_id"])
-    table = UpsertTable(folder / "table", stamped(aggregate, 0).schema, newest)
-    writer = aggregate.writeStream.outputMode("update")
-    _catch_up(writer.foreachBatch(lambda *batch: table.upsert(stamped(*batch))), folder)
-    return table.read().drop("batch_id")
+def keep_aggregate(aggregate: DataFrame, table: UpsertTable, folder: Folder) -> None:
+    """Upsert the changed rows of a streaming aggregate into an `aggregate_table`."""
+
+    def upsert(rows: DataFrame, batch_id: int) -> None:
+        table.upsert(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+    _catch_up(aggregate.writeStream.outputMode("update").foreachBatch(upsert), folder)

@@ -15,11 +15,17 @@ from rivalgauge.operators.ratings import LISTING, SNAPSHOT_ORDER, STAR_COLUMNS,
 from rivalgauge.operators.series import monthly_sums
 from rivalgauge.periods import RunCalendar
 from rivalgauge.settings import ONLINE_TRAVEL, RUN_DATE
-from rivalgauge.sources.folders import Location, output_folder
+from rivalgauge.sources.folders import Folder, Location, output_folder
 from rivalgauge.sources.shards import SUFFIX
 from rivalgauge.sources.tables import Inputs, read_stream
 from rivalgauge.sources.upserts import UpsertTable
-from rivalgauge.streaming.runner import append_rows, each_batch, keep_aggregate
+from rivalgauge.streaming.runner import aggregate_table, append_rows, each_batch, keep_aggregate
+
+_SNAPSHOTS = """
+    store string, app_id string, country_code string, date date, brand string,
+    one bigint, two bigint, three bigint, four bigint, five bigint, table_suffix string"""
+_TOTALS = "country string, month date, company string, downloads bigint"
+_TOTAL_KEY = ("country", "month", "company")
 
 
 def stream_ratings_export(
@@ -63,10 +69,18 @@ def stream_latest_ratings(
     ratings = having(read_stream(spark, inputs, "app_ratings", files_per_batch), "date", *LISTING)
     snapshots = ratings.select(*LISTING, "date", "brand", *STAR_COLUMNS, SUFFIX)
     folder = output_folder(spark, output_dir) / "latest_ratings"
+    each_batch(snapshots, folder, _latest_ratings(folder).upsert)
+    return _latest_ratings(folder).read()
+
+
+def read_latest_ratings(spark: SparkSession, output_dir: Location) -> DataFrame:
+    """What `stream_latest_ratings` has stored so far. Starts no stream and writes nothing."""
+    return _latest_ratings(Folder(spark, output_dir) / "latest_ratings").read()
+
+
+def _latest_ratings(folder: Folder) -> UpsertTable:
     newest = partial(latest, keys=LISTING, order=[*SNAPSHOT_ORDER, "brand"])
-    listings = UpsertTable(folder / "table", snapshots.schema, newest)
-    each_batch(snapshots, folder, listings.upsert)
-    return listings.read()
+    return UpsertTable(folder / "table", _SNAPSHOTS, newest)
 
 
 def stream_market_share(
@@ -83,8 +97,16 @@ def stream_market_share(
     downloads = read_stream(spark, inputs, "app_downloads", files_per_batch)
     figures = download_figures(of_types(downloads, company_types))
     running = monthly_sums(figures, ["country", "company"], "downloads")
-    keys = ["country", "month", "company"]
-    totals = keep_aggregate(running, keys, output_folder(spark, output_dir) / "market_totals")
+    output = output_folder(spark, output_dir)
+    folder = output / "market_totals"
+    keep_aggregate(running, aggregate_table(folder, _TOTALS, _TOTAL_KEY), folder)
+    return read_market_share(spark, output.path)
+
+
+def read_market_share(spark: SparkSession, output_dir: Location) -> DataFrame:
+    """The shares that `stream_market_share` has reached. Starts no stream and writes nothing."""
+    folder = Folder(spark, output_dir) / "market_totals"
+    totals = aggregate_table(folder, _TOTALS, _TOTAL_KEY).read()
     return with_total(totals, ["country", "month"], "downloads", "total").select(
-        *keys, "downloads", F.try_divide("downloads", "total").alias("share")
+        *_TOTAL_KEY, "downloads", F.try_divide("downloads", "total").alias("share")
     )
