@@ -12,20 +12,23 @@ from pyspark.sql import SparkSession
 
 from rivalgauge.jobs import all_jobs
 from rivalgauge.periods import MonthRange
-from rivalgauge.plans.files import import_files
-from rivalgauge.plans.service import fetch_over_http
+from rivalgauge.plans.fetching import fetch_over_http, traffic_fetch_run
 from rivalgauge.session import CLEAN_CHECKPOINTS_SETTING, local_session
 from rivalgauge.sources.folders import Folder
+from rivalgauge.sources.traffic_service import Service, service_from_file
 
-_READERS = {date: date.fromisoformat, MonthRange: MonthRange.parse}
-_HELP = {"inputs": "the folder that holds each input table as <name>.parquet"}
+_READERS = {date: date.fromisoformat, MonthRange: MonthRange.parse, Service: service_from_file}
+_HELP = {
+    "inputs": "the folder that holds each input table as <name>.parquet",
+    "service": 'a JSON file of the form {"urls": {endpoint: template}, "key_file": path}',
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose commands, options and help come from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="rivalgauge", description="Run a reporting job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    jobs = all_jobs() | {job.__name__: job for job in (fetch_over_http, import_files)}
+    jobs = all_jobs() | {job.__name__: job for job in (fetch_over_http, traffic_fetch_run)}
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
@@ -33,7 +36,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, help=_HELP.get(parameter.name))
+                reader = _READERS.get(parameter.annotation, str)
+                command.add_argument(parameter.name, type=reader, help=_HELP.get(parameter.name))
             else:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--save", metavar="PATH", help="store the result as a Parquet table")
@@ -46,7 +50,9 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
-    option = {"default": parameter.default, "help": "default: %(default)s"}
+    option = {
+        "default": parameter.default, "help": _HELP.get(parameter.name, "default: %(default)s")
+    }
     if kind is bool:
         return option | {"action": argparse.BooleanOptionalAction}
     if typing.get_origin(kind) is Sequence:

@@ -1,9 +1,11 @@
-"""The traffic service: fetching its answers, reporting on them and keeping their history."""
+"""Reporting on the traffic service's answers, and keeping their history.
+
+A report uses the answers to requests for exactly `months`: by default the three before the run.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,86 +21,24 @@ from rivalgauge.operators.payloads import (
     asked_for,
     audience_with_visits,
     dated_figures,
-    listed_domains,
     missing_answers,
     newest_figures,
     tracked_answers,
     with_entries,
 )
 from rivalgauge.operators.series import monthly_sums, with_growth
-from rivalgauge.periods import RunCalendar
+from rivalgauge.periods import MonthRange, RunCalendar
 from rivalgauge.plans.layout import dataset_folder, error_table
 from rivalgauge.session import checkpoint
 from rivalgauge.settings import RUN_DATE
 from rivalgauge.sources.csv_datasets import write_csv
 from rivalgauge.sources.folders import Folder, Location, output_folder, scratch_folder
-from rivalgauge.sources.tables import Inputs, read_table, read_table_or_empty, table_in
-from rivalgauge.sources.traffic_service import REQUEST, Service, fetch, http_service
+from rivalgauge.sources.tables import Inputs, read_table
 from rivalgauge.sources.upserts import UpsertTable, quarantine
 
 REPORT_PROJECT = "key_brands"
 
 
-def fetch_traffic(
-    spark: SparkSession,
-    inputs: Inputs,
-    service: Service,
-    output_dir: Location | None = None,
-    run_date: date = RUN_DATE,
-    connections: int | None = None,
-    only_rejected: bool = False,
-    secrets: Sequence[str] = (),
-) -> DataFrame:
-    """Ask `service` for the recent months of every tracked domain, on both endpoints.
-
-    A domain is asked for once, however many companies list it. Answers and errors are added
-    unparsed, with `secrets` blanked out, to the table `api_responses` in the output folder. The
-    result shows them under each company. `only_rejected` asks just for what that table has no
-    sound latest answer to.
-    """
-    output, months = output_folder(spark, output_dir), RunCalendar(run_date).recent_months
-    company_domains = read_table(spark, inputs, "company_domains")
-    earlier = read_table_or_empty(spark, output.path, "api_responses")
-    if only_rejected:
-        answers = tracked_answers(company_domains, earlier, months, ENDPOINTS)
-        rejected = missing_answers(answers, ENDPOINTS).where("rejected")
-        wanted = checkpoint(rejected.select("company", "domain", "endpoint"))
-    else:
-        endpoint = F.explode(F.lit(list(ENDPOINTS)))
-        wanted = listed_domains(company_domains).withColumn("endpoint", endpoint)
-    start, end = months.formatted("%Y-%m")
-    wanted = wanted.withColumns({"start_month": F.lit(start), "end_month": F.lit(end)})
-
-    first_id = earlier.select(or_zero(F.max("response_id")) + 1).first()[0]
-    connections = connections or spark.sparkContext.defaultParallelism
-    responses = fetch(wanted.select(*REQUEST).distinct(), service, connections, first_id, secrets)
-    responses.write.mode("append").parquet(table_in(output, "api_responses").path)
-    stored = read_table(spark, output.path, "api_responses").where(F.col("response_id") >= first_id)
-    return wanted.join(stored, list(REQUEST)).select("company", *REQUEST, "body", "error")
-
-
-def fetch_over_http(
-    spark: SparkSession,
-    inputs: Inputs,
-    visits_url: str,
-    audience_url: str,
-    key_file: Location,
-    output_dir: Location | None = None,
-    run_date: date = RUN_DATE,
-    connections: int | None = None,
-    only_rejected: bool = False,
-) -> DataFrame:
-    """Fetch every tracked domain's traffic from two URL templates, with the key in `key_file`.
-
-    A template may name `{domain}`, `{start_month}`, `{end_month}` and `{access_key}`.
-    """
-    key = Path(key_file).read_text().strip()
-    service = http_service({VISITS: visits_url, AUDIENCE: audience_url}, key)
-    return fetch_traffic(
-        spark, inputs, service, output_dir, run_date, connections, only_rejected, secrets=[key]
-    )
-
-
 @dataclass(frozen=True)
 class ServiceReport:
     """A report that is built from the latest answers for the tracked domains."""
@@ -109,28 +49,37 @@ class ServiceReport:
     headers: tuple[str, ...]
     order: tuple[str, ...] = ()
 
-    def rows(self, inputs: Inputs, output: Folder, calendar: RunCalendar) -> DataFrame:
+    def answers(self, spark: SparkSession, inputs: Inputs, months: MonthRange) -> DataFrame:
+        """The latest answers for `months`, parsed once."""
+        tables = (read_table(spark, inputs, name) for name in ("company_domains", "api_responses"))
+        return checkpoint(tracked_answers(*tables, months, self.endpoints))
+
+    def rows(self, answers: DataFrame, output: Folder, calendar: RunCalendar) -> DataFrame:
         """Write the rejected domains to the report's error table, and give the report."""
-        company_domains = read_table(output.spark, inputs, "company_domains")
-        responses = read_table(output.spark, inputs, "api_responses")
-        answers = checkpoint(
-            tracked_answers(company_domains, responses, calendar.recent_months, self.endpoints)
-        )
         rejected = missing_answers(answers, self.endpoints).where("rejected").drop("rejected")
         error_table(output, f"{calendar.stamp}_{self.dataset_key}").write_table(rejected)
-        return self.build(answers)
+        # Sorting reads its input twice, so the sums are made only once before that.
+        return checkpoint(self.build(answers)) if self.order else self.build(answers)
 
     def for_export(self, rows: DataFrame) -> DataFrame:
         """The report in its order and under the headers that the dashboards expect."""
         return (rows.orderBy(*self.order) if self.order else rows).toDF(*self.headers)
 
-    def run(self, inputs: Inputs, output: Folder, calendar: RunCalendar) -> DataFrame:
+    def write(self, answers: DataFrame, output: Folder, calendar: RunCalendar) -> DataFrame:
         """Write the error table and the CSV dataset, and give the report."""
-        rows = self.rows(inputs, output, calendar)
+        rows = self.rows(answers, output, calendar)
         target = dataset_folder(output, REPORT_PROJECT, self.dataset_key, calendar)
         write_csv(self.for_export(rows), target)
         return rows
 
+    def run(
+        self, inputs: Inputs, output: Folder, run_date: date, months: MonthRange | None
+    ) -> DataFrame:
+        """`write` the report for `months`, by default the three before the run date."""
+        calendar = RunCalendar(run_date)
+        answers = self.answers(output.spark, inputs, months or calendar.recent_months)
+        return self.write(answers, output, calendar)
+
 
 def _by_month(entries: DataFrame, *measures: str) -> DataFrame:
     """Sum dated entries per `yyyy-MM` and company, with the growth of the first measure."""
@@ -191,13 +140,14 @@ def company_traffic_report(
     inputs: Inputs,
     output_dir: Location | None = None,
     run_date: date = RUN_DATE,
+    months: MonthRange | None = None,
 ) -> DataFrame:
     """Export each company's visits in the recent months, summed over its domains, with growth.
 
     Only a domain's latest answer counts; if that is broken, the domain goes to the error table.
     `unique_visit` is a placeholder for the dashboards and repeats the total.
     """
-    return COMPANY_TRAFFIC.run(inputs, output_folder(spark, output_dir), RunCalendar(run_date))
+    return COMPANY_TRAFFIC.run(inputs, output_folder(spark, output_dir), run_date, months)
 
 
 def audience_visits_report(
@@ -205,12 +155,13 @@ def audience_visits_report(
     inputs: Inputs,
     output_dir: Location | None = None,
     run_date: date = RUN_DATE,
+    months: MonthRange | None = None,
 ) -> DataFrame:
     """Export each company's audience beside its visits on the same dates, with audience growth.
 
     A domain needs a sound latest answer from both endpoints, or it goes to the error table.
     """
-    return AUDIENCE_AND_VISITS.run(inputs, output_folder(spark, output_dir), RunCalendar(run_date))
+    return AUDIENCE_AND_VISITS.run(inputs, output_folder(spark, output_dir), run_date, months)
 
 
 def domain_audience_report(
@@ -218,9 +169,10 @@ def domain_audience_report(
     inputs: Inputs,
     output_dir: Location | None = None,
     run_date: date = RUN_DATE,
+    months: MonthRange | None = None,
 ) -> DataFrame:
     """Export every tracked domain's deduplicated audience per date, in whole people."""
-    return DOMAIN_AUDIENCE.run(inputs, output_folder(spark, output_dir), RunCalendar(run_date))
+    return DOMAIN_AUDIENCE.run(inputs, output_folder(spark, output_dir), run_date, months)
 
 
 def api_rejects(
@@ -228,17 +180,19 @@ def api_rejects(
     inputs: Inputs,
     output_dir: Location | None = None,
     run_date: date = RUN_DATE,
+    months: MonthRange | None = None,
 ) -> DataFrame:
     """Which tracked domains are missing from this month's reports, why, and after how many calls.
 
     The error table that it writes also keeps each raw body.
     """
     calendar = RunCalendar(run_date)
+    months = months or calendar.recent_months
     responses = read_table(spark, inputs, "api_responses")
     company_domains = read_table(spark, inputs, "company_domains")
-    answers = tracked_answers(company_domains, responses, calendar.recent_months, ENDPOINTS)
+    answers = tracked_answers(company_domains, responses, months, ENDPOINTS)
     attempts = (
-        asked_for(responses, calendar.recent_months)
+        asked_for(responses, months)
         .groupBy("domain", "endpoint")
         .agg(F.count_distinct("response_id").alias("attempts"))
     )

@@ -4,7 +4,9 @@ Every job takes its `inputs` either as a folder that holds each table as `<name>
 a mapping from table name to DataFrame, for tables that live in a catalog or another format.
 """
 
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections import ChainMap
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,11 @@ SCHEMAS = {
     "template_catalog": f"{_CATALOG_ENTRY}, twb_file string",
     "current_catalog": f"{_CATALOG_ENTRY}, file_type string, file_path string",
     "catalog_files": "copy_id bigint, workspace_id bigint, saved_at timestamp_ltz, body string",
+    "workbook_archives": """
+        archive_id bigint, workspace_id bigint, file_name string, saved_at timestamp_ltz,
+        content binary""",
+    "loose_files": """
+        file_id bigint, workspace_id bigint, path string, saved_at timestamp_ltz, content binary""",
 }
 
 
@@ -73,6 +80,35 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     return table_in(Folder(spark, inputs), name).read_table(schema).select(schema.names)
 
 
+def with_tables(spark: SparkSession, inputs: Inputs, **tables: DataFrame) -> Inputs:
+    """The inputs, with the given tables in place of their own. The others are read when needed."""
+    return ChainMap(tables, inputs if isinstance(inputs, Mapping) else _FolderTables(spark, inputs))
+
+
+class _FolderTables(Mapping):
+    def __init__(self, spark: SparkSession, folder: Location) -> None:
+        self._spark, self._folder, self._names = spark, folder, table_names(spark, folder)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        return read_whole_table(self._spark, self._folder, name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def location_of(spark: SparkSession, inputs: Inputs) -> str:
+    """A text that is the same for the same inputs: their folder, or a digest of their files."""
+    if not isinstance(inputs, Mapping):
+        return Folder(spark, inputs).uri
+    files = [(name, sorted(inputs[name].inputFiles())) for name in sorted(inputs)]
+    return hashlib.sha256(repr(files).encode()).hexdigest()
+
+
 def read_catalogs(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """The template catalog and the current catalog."""
     template = read_table(spark, inputs, "template_catalog")

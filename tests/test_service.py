@@ -7,7 +7,7 @@ from urllib.error import HTTPError
 
 import pytest
 
-from rivalgauge.plans import service
+from rivalgauge.plans import fetching, service
 from rivalgauge.plans.service_sql import TRAFFIC_HISTORY_MERGE
 from rivalgauge.sources import traffic_service
 from rivalgauge.sources.traffic_service import http_service
@@ -114,7 +114,7 @@ def test_each_request_is_sent_once_and_failures_are_kept_without_the_key(
         return 200, f"{endpoint} for {key}"
 
     inputs = tables(company_domains=[("A", ["up", "down", "up", None]), ("B", ["up"]), ("C", None)])
-    result = service.fetch_traffic(spark, inputs, flaky, output, secrets=[key])
+    result = fetching.fetch_traffic(spark, inputs, flaky, output, secrets=[key])
     assert_same_rows(
         result.where("endpoint = 'visits'").select("company", "domain", "body", "error"),
         [
@@ -137,7 +137,7 @@ def test_reports_run_on_the_latest_fetched_answers(spark, tables, tmp_path):
     from_files = http_service({"visits": url}, ACCESS_KEY)
     for figure in (5, 7):
         body.write_text(visits(("2025-08-01", figure)))
-        service.fetch_traffic(spark, folder, from_files, folder, connections=2)
+        fetching.fetch_traffic(spark, folder, from_files, folder, connections=2)
     assert len({row["response_id"] for row in stored(folder / "api_responses.parquet")}) == 4
     assert rows_of(service.company_traffic_report(spark, folder)) == [("2025-08", "A", 7, 7, 0)]
 
