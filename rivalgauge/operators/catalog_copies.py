@@ -1,14 +1,15 @@
 """Saved copies of a workspace's catalog: JSON of the form `{project: {dataset_key: entry}}`."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivalgauge.functions.arrays import last_per_key, let, once
-from rivalgauge.functions.json_text import is_text_or_null, strict_json
-from rivalgauge.operators.catalogs import DATASET_KEY, IDENTIFIERS, TEMPLATE_FIELDS
+from rivalgauge.functions.json_text import is_text_or_null, json_string, strict_json
+from rivalgauge.operators.catalogs import DATASET_KEY, IDENTIFIERS, PROJECT_KEY, TEMPLATE_FIELDS
 from rivalgauge.operators.groups import with_rank
 
 COPY_ORDER = ("saved_at", "copy_id")
@@ -69,6 +70,30 @@ def copy_entries(copies: DataFrame, *keep: str, empty_projects: bool = False) ->
     return projects.select(*keep, "workspace_id", "project", datasets)
 
 
+def as_copies(catalog: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each workspace's rows as a copy's indented `body`, with its `projects` and `datasets`."""
+
+    def member(key: Column | str, value: Column, depth: int) -> Column:
+        return F.concat(F.lit("  " * depth), json_string(key), F.lit(": "), value)
+
+    def braced(members: Column, depth: int) -> Column:
+        return F.concat(F.lit("{\n"), F.array_join(members, ",\n"), F.lit(f"\n{'  ' * depth}}}"))
+
+    entry = braced(F.array(*(member(F.lit(name), json_string(name), 3) for name in fields)), 2)
+    gathered = F.sort_array(F.collect_list("text"))
+    return (
+        catalog.select(*PROJECT_KEY, member("dataset_key", entry, 2).alias("text"))
+        .groupBy(*PROJECT_KEY)
+        .agg(member("project", braced(gathered, 1), 1).alias("text"), F.count("*").alias("rows"))
+        .groupBy("workspace_id")
+        .agg(
+            F.count("*").alias("projects"),
+            F.sum("rows").alias("datasets"),
+            braced(gathered, 0).alias("body"),
+        )
+    )
+
+
 def versions(copies: DataFrame) -> DataFrame:
     """One row per run of a workspace's consecutive readable copies that agree on a dataset.
 

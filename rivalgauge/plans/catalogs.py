@@ -15,6 +15,7 @@ from rivalgauge.functions.dates import (
 from rivalgauge.functions.names import caption_stamp, has_suffix, without_stamp
 from rivalgauge.operators.catalog_copies import (
     COPY_ORDER,
+    as_copies,
     copy_entries,
     parse_copies,
     unreadable_copies,
@@ -22,6 +23,8 @@ from rivalgauge.operators.catalog_copies import (
 )
 from rivalgauge.operators.catalogs import (
     DATASET_KEY,
+    IDENTIFIERS,
+    TEMPLATE_FIELDS,
     catalog_of_files,
     match_summary,
     one_sided,
@@ -42,6 +45,7 @@ from rivalgauge.periods import HISTORY_MONTHS, RECENT_MONTHS, RunCalendar
 from rivalgauge.plans.layout import error_table, snapshot_folder
 from rivalgauge.session import checkpoint
 from rivalgauge.settings import IDENTIFIER_SALT, RUN_DATE
+from rivalgauge.sources.files import write_files
 from rivalgauge.sources.folders import Folder, Location, output_folder
 from rivalgauge.sources.tables import (
     Inputs,
@@ -156,6 +160,31 @@ def catalog_scan(
     return copy_entries(copies, "copy_id", empty_projects=True)
 
 
+def catalog_json_export(
+    spark: SparkSession, inputs: Inputs, output_dir: Location | None = None
+) -> DataFrame:
+    """Save both catalogs of each workspace as JSON, the form that teams edit and exchange.
+
+    The documents are keyed by project and dataset, as `catalog_scan` reads them. They replace the
+    folder `catalogs`, as `<workspace>/template_metadata.json` and `current_metadata.json`.
+    """
+
+    def copies(name: str, *fields: str) -> DataFrame:
+        return as_copies(read_table(spark, inputs, f"{name}_catalog"), fields).select(
+            "workspace_id",
+            F.lit(name).alias("catalog"),
+            F.lit(f"{name}_metadata.json").alias("file_name"),
+            *("projects", "datasets", "body"),
+        )
+
+    template = copies("template", *TEMPLATE_FIELDS)
+    both = checkpoint(template.union(copies("current", *IDENTIFIERS, "file_type", "file_path")))
+    file = F.format_string("%d/%s", "workspace_id", "file_name")
+    files = both.withColumns({"file": file, "content": F.col("body").cast("binary")})
+    write_files(files, output_folder(spark, output_dir) / "catalogs")
+    return both
+
+
 def catalog_upsert(
     spark: SparkSession, inputs: Inputs, output_dir: Location | None = None
 ) -> DataFrame:

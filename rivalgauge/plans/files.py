@@ -1,105 +1,99 @@
-"""Taking the teams' files in, and handing finished workbooks back as packages."""
+"""Taking the teams' loose files and packaged workbooks in as input tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivalgauge.functions.archives import zipped
-from rivalgauge.functions.names import empty_to_null, label_project, label_title
-from rivalgauge.functions.xml_text import Elements
-from rivalgauge.operators.filters import having
-from rivalgauge.operators.groups import join_summary, latest
-from rivalgauge.operators.workbooks import TEXT_CONNECTION, outlined
-from rivalgauge.plans.layout import workbook_table
-from rivalgauge.sources import files
-from rivalgauge.sources.folders import Folder, Location, output_folder
-from rivalgauge.sources.tables import Inputs, local_table, read_table, table_in
-
-_CONNECTIONS = {
-    "connections": Elements("//connection", kind="@class", folder="@directory", file="@filename")
+from rivalgauge.operators.inventory import (
+    FILE_KEY,
+    LITTER,
+    LOOSE,
+    TEXT_KINDS,
+    archive_inventory,
+    as_workbooks,
+    file_name,
+    file_text,
+    loose_inventory,
+)
+from rivalgauge.plans.layout import error_table, inventory_table
+from rivalgauge.session import concurrently
+from rivalgauge.sources.files import PACKAGE_ENDING, read_tree
+from rivalgauge.sources.folders import Folder, Location, output_folder, stored
+from rivalgauge.sources.manifest import read_date_rules_file, read_manifest_file
+from rivalgauge.sources.tables import Inputs, read_table, table_in
+
+_SETTINGS_FILES = {
+    "manifest.json": ("export_manifest", read_manifest_file),
+    "date_rules.json": ("date_rules", read_date_rules_file),
 }
-_FILE_KEY = ["workspace_id", "project", "file_name"]
-
-# A path that starts at a root or a drive, or that climbs, would be unpacked outside the package.
-_LEADS_OUTSIDE = r"^[/\\]|:|(^|[/\\])\.\.([/\\]|\z)"
-
 
-def import_files(spark: SparkSession, source_dir: Location, output_dir: Location) -> DataFrame:
-    """Turn a tree of CSV files, workbooks, catalogs and settings into input tables, and count them.
 
-    `rivalgauge.sources.files` describes the tree. The output folder can then serve as `inputs`.
-    """
-    root, output = Folder(spark, source_dir), Folder(spark, output_dir)
-    sources = {
-        "export_manifest": (files.read_manifest_file, root / "manifest.json"),
-        "date_rules": (files.read_date_rules_file, root / "date_rules.json"),
-        "csv_files": (files.read_csv_files, root),
-        "workbooks": (files.read_workbook_files, root),
-        "catalog_files": (files.read_catalog_files, root),
-    }
-    counts = [
-        {"table_name": name, "row_count": table_in(output, name).write_table(read(source)).count()}
-        for name, (read, source) in sources.items()
-        if source is root or source.exists()
-    ]
-    return local_table(spark, counts, "table_name string, row_count bigint")
-
-
-def workbook_packages(
-    spark: SparkSession, inputs: Inputs, output_dir: Location | None = None, as_files: bool = False
+def import_files(
+    spark: SparkSession, inputs: Inputs, output_dir: Location | None = None, from_tree: bool = False
 ) -> DataFrame:
-    """Pack each well-formed workbook with the CSV files it reads, and count those that are missing.
+    """Turn loose files and packaged workbooks into input tables, and account for every file.
 
-    The workbooks are those that a refresh left in the output folder, or else the input's. A file
-    is looked up by name in the workbook's workspace and project, and packed where the workbook
-    expects it. The packages are rows of `workbooks/packages`; `as_files` also writes each to
-    `packages/<workspace>/<doc_id>/<title>.twbx`.
+    The files are the tables `loose_files` and `workbook_archives`. With `from_tree`, `inputs` is
+    a real folder with one subfolder per workspace id, in which `.twbx` files are the archives; a
+    `manifest.json` and a `date_rules.json` at its top become tables too.
+
+    The output folder gets `csv_files`, `catalog_files` and `workbooks`, and can then serve as
+    inputs. A file's folder is its project or label, which is empty if it has none. The bytes of
+    all files, and so the archives' other members, are kept in `files/imported`. Files that are no
+    readable CSV, JSON or workbook are listed in an error table. A rerun replaces these tables.
     """
-    output = output_folder(spark, output_dir)
-    refreshed = workbook_table(output, "refreshed").last_complete()
-    workbooks = refreshed.read_table() if refreshed.exists() else read_table(spark, inputs, "workbooks")
-    data = _data_files(workbooks, read_table(spark, inputs, "csv_files"))
-    itself = _member(files.plain_name(F.col("file_name")), F.col("xml"))
-    title = F.concat(files.plain_name(label_title(F.col("label"))), F.lit(files.PACKAGE_ENDING))
-    packages = workbooks.join(data, "doc_id").select(
-        "doc_id",
+    output, kind = output_folder(spark, output_dir), F.col("kind")
+    if from_tree:
+        inputs = _tree_tables(Folder(spark, inputs), output)
+    found = loose_inventory(read_table(spark, inputs, "loose_files")).unionByName(
+        archive_inventory(read_table(spark, inputs, "workbook_archives"))
+    )
+    inventory = write_inventory(found, output, "imported")
+    loose = inventory.where(F.col("origin") == LOOSE)
+    csv_files = loose.where(kind == "csv").select(
+        F.col("source_id").alias("file_id"),
         "workspace_id",
-        title.alias("package_name"),
-        F.size("members").cast("bigint").alias("data_files"),
-        "missing_files",
-        zipped(F.array_prepend("members", itself)).alias("content"),
+        F.coalesce("folder", F.lit("")).alias("project"),
+        file_name(),
+        file_text().alias("content"),
     )
-    stored = workbook_table(output, "packages").write_table(packages)
-    if as_files:
-        files.write_document_files(stored, "package_name", "content", output / "packages")
-    return stored.drop("content")
-
-
-def _data_files(workbooks: DataFrame, csv_files: DataFrame) -> DataFrame:
-    """Per well-formed workbook, the files that its connections name, and how many are lacking."""
-
-    def wanted(connection: Column) -> Column:
-        path = F.concat_ws("/", empty_to_null(connection["folder"]), connection["file"])
-        named = F.struct(path.alias("path"), connection["file"].alias("file_name"))
-        return F.when((connection["kind"] == TEXT_CONNECTION) & (connection["file"] != ""), named)
-
-    path = F.col("path")
-    wishes = F.array_distinct(F.array_compact(F.transform("outline.connections", wanted)))
-    named = (
-        having(outlined(workbooks, _CONNECTIONS), "outline")
-        .withColumn("project", label_project(F.col("label")))
-        .select("doc_id", "workspace_id", "project", F.inline_outer(wishes))
+    catalog_files = loose.where(kind == "catalog").select(
+        F.col("source_id").alias("copy_id"), "workspace_id", "saved_at", file_text().alias("body")
     )
-    can_pack = F.col("content").isNotNull() & ~path.rlike(_LEADS_OUTSIDE)
-    members = F.collect_list(F.when(can_pack, _member(path, F.col("content"))))
-    return (
-        join_summary(named, latest(csv_files, _FILE_KEY, ["file_id"]), _FILE_KEY, "left")
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(members).alias("members"),
-            F.count_if(path.isNotNull() & ~can_pack).alias("missing_files"),
-        )
+    tables = {
+        "csv_files": csv_files,
+        "catalog_files": catalog_files,
+        "workbooks": as_workbooks(inventory).drop("source_id"),
+    }
+    concurrently(spark, lambda name: table_in(output, name).write_table(tables[name]), tables)
+    return inventory.select(*FILE_KEY, "workspace_id", "folder", "kind", file_text().alias("text"))
+
+
+def write_inventory(found: DataFrame, output: Folder, name: str) -> DataFrame:
+    """Store an inventory by kind, without the bytes of litter, and list what cannot be imported."""
+    kind = F.col("kind")
+    kept = found.withColumn("content", F.when(kind != LITTER, F.col("content")))
+    inventory = inventory_table(output, name).write_table(kept, "kind")
+    unread = inventory.where(~kind.isin(*TEXT_KINDS.values()))
+    unread = unread.select(*FILE_KEY, "workspace_id", kind.alias("reason"))
+    error_table(output, f"files_not_{name}").write_table(unread)
+    return inventory
+
+
+def _tree_tables(root: Folder, output: Folder) -> dict[str, DataFrame]:
+    """A tree's files as the two tables. Its settings, and files in no workspace, go to `output`."""
+    for name, (table, read) in _SETTINGS_FILES.items():
+        if (root / name).exists():
+            table_in(output, table).write_table(read(root / name))
+    path, workspace = F.col("path"), F.regexp_extract("path", "^([0-9]+)/", 1).try_cast("bigint")
+    files = stored(read_tree(root)).withColumn("workspace_id", workspace)
+    strays = files.where(F.col("workspace_id").isNull() & ~path.isin(*_SETTINGS_FILES))
+    error_table(output, "files_outside_workspaces").write_table(strays.select(path))
+    files = files.where(F.col("workspace_id").isNotNull()).withColumns(
+        {"file_id": F.xxhash64(path), "path": F.regexp_replace(path, "^[0-9]+/", "")}
     )
-
-
-def _member(name: Column, content: Column) -> Column:
-    return F.struct(name.alias("name"), content.alias("content"))
+    is_package = path.endswith(PACKAGE_ENDING)
+    packages = files.where(is_package).select("*", file_name())
+    return {
+        "loose_files": files.where(~is_package),
+        "workbook_archives": packages.withColumnRenamed("file_id", "archive_id"),
+    }

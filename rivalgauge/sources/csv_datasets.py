@@ -14,6 +14,7 @@ from rivalgauge.sources.folders import Folder
 # A part with quoted line breaks cannot be split between tasks, so parts are kept small.
 ROWS_PER_PART = 1_000_000
 
+_FIRST_RECORD = r'\A(?:[^"\n]++|"[^"]*+")*+\n'
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -68,6 +69,16 @@ def read_records(source: Folder, header: Sequence[str]) -> DataFrame:
     return fields.select(F.lit(names).alias("header"), F.array("*").alias("fields"))
 
 
+def read_pieces(source: Folder) -> DataFrame:
+    """A dataset as pieces of one CSV file: the `content` of each part, in the order of `piece`."""
+    source, content, piece = source.last_complete(), F.col("content"), F.col("piece")
+    records = F.regexp_replace(content.cast("string"), _FIRST_RECORD, "").cast("binary")
+    parts = source.spark.read.format("binaryFile").load(source.pattern)
+    return parts.withColumn("piece", F.substring_index("path", "/", -1)).select(
+        piece, F.when(piece == source.names()[0], content).otherwise(records).alias("content")
+    )
+
+
 def _as_fields(rows: DataFrame) -> DataFrame:
     """Spell out what the CSV writer cannot write, or would write as a blank line."""
     fields = map_by_type(rows, _field)

@@ -1,154 +1,198 @@
-"""Reading the teams' loose files as input tables, and writing rows out as files.
+"""Single files and ZIP archives, which the executors read and write themselves.
 
-The files lie under one root folder:
-
-    manifest.json                          {"folders": [{"folder", "name", "queries": [...]}]}
-    date_rules.json                        {column: {project: [pattern, ...]}}
-    <workspace id>/csv/<project>/<file>
-    <workspace id>/workbooks/<label>/<name>.twb
-    <workspace id>/workbooks/<label>.twbx  a packaged workbook
-    <workspace id>/catalogs/<name>.json    a saved copy of the template catalog
-
-A file's id is a hash of its path under the root. Spark passes over empty and hidden files.
+Spark's readers pass over empty and hidden files, and its writers choose the names. So this module
+goes through PyArrow, which must know the folder's file system.
 """
 
-import os
-from collections.abc import Iterator
-from urllib.parse import urlsplit
+import lzma
+import struct
+import sys
+import uuid
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from io import BytesIO
+from itertools import chain, groupby
+from operator import itemgetter
+from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from rivalgauge.functions.archives import unzipped
 from rivalgauge.sources.folders import Folder
-from rivalgauge.sources.tables import SCHEMAS
+from rivalgauge.sources.tables import local_table
+
+# Tasks carry this module's code with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORKBOOK_ENDING, PACKAGE_ENDING = ".twb", ".twbx"
 
+_BATCH_BYTES, _ROW_BYTES = 16 << 20, 1 << 10
+_ARCHIVE_FAULTS = (
+    BadZipFile,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+    lzma.LZMAError,
+    struct.error,
+    zlib.error,
+)
+
+Rows = Iterable[dict]
+
+
+def _map_rows(rows: DataFrame, convert: Callable[[Rows], Rows], schema: str) -> DataFrame:
+    """Stream each task's rows through `convert`, in batches that their `content` keeps small."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for row in convert(chain.from_iterable(batch.to_pylist() for batch in batches)):
+            pending.append(row)
+            size += _ROW_BYTES + len(row.get("content") or b"")
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                pending, size = [], 0
+        if pending:
+            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
+def read_tree(root: Folder) -> DataFrame:
+    """Every file below `root`: its relative `path`, `saved_at`, and `content`, null if unreadable.
+
+    Only the top level is listed here. Tasks list what is below, and the files are dealt out anew
+    before they are read, so a large folder is shared by all tasks.
+    """
+    address, cores = root.uri, root.spark.sparkContext.defaultParallelism
+
+    def list_below(entries: Rows) -> Rows:
+        system, base = FileSystem.from_uri(address)
+        for entry in entries:
+            found = [system.get_file_info(entry["path"])]
+            if not found[0].is_file:
+                found = system.get_file_info(FileSelector(entry["path"], recursive=True))
+            for file in (info for info in found if info.is_file):
+                yield {"path": file.path.removeprefix(f"{base}/"), "saved_at": file.mtime}
+
+    def read_each(files: Rows) -> Rows:
+        system, base = FileSystem.from_uri(address)
+        for file in files:
+            try:
+                with system.open_input_stream(f"{base}/{file['path']}", compression=None) as stream:
+                    content = stream.read()
+            except OSError:
+                content = None
+            yield file | {"content": content}
+
+    system, base = FileSystem.from_uri(address)
+    top = [{"path": entry.path} for entry in system.get_file_info(FileSelector(base))]
+    entries, listing = local_table(
+        root.spark, top, "path string"
+    ), "path string, saved_at timestamp_ltz"
+    files = _map_rows(entries.repartition(cores, "path"), list_below, listing)
+    return _map_rows(files.repartition(cores, "path"), read_each, f"{listing}, content binary")
+
+
+def unzip(archives: DataFrame) -> DataFrame:
+    """Replace each archive's row with one per file in it: that file's `content`, and its `path`.
+
+    Paths lose their empty, `.` and `..` segments, and of equal ones the last counts. An archive
+    that is null or cannot be read in full gives one row in which both columns are null.
+    """
 
-def read_manifest_file(file: Folder) -> DataFrame:
-    """The table `export_manifest` from a JSON file. A damaged file fails the job."""
-    manifest = _json_file(file, f"folders array<struct<{SCHEMAS['export_manifest']}>>")
-    return manifest.select(F.inline("parsed.folders"))
+    def unpack(rows: Rows) -> Rows:
+        for row in rows:
+            for path, content in _members(row["content"] or b"").items():
+                yield row | {"path": path, "content": content}
 
+    return _map_rows(archives, unpack, f"{archives.schema.toNullable().toDDL()}, path string")
 
-def read_date_rules_file(file: Folder) -> DataFrame:
-    """The table `date_rules` from a JSON file. A damaged file fails the job."""
-    return (
-        _json_file(file, "map<string, map<string, array<string>>>")
-        .select(F.explode("parsed").alias("column_name", "projects"))
-        .select("column_name", F.explode("projects").alias("project", "patterns"))
-        .select("column_name", "project", F.explode("patterns").alias("pattern"))
-    )
 
+def _members(data: bytes) -> dict[str | None, bytes | None]:
+    members = {}
+    try:
+        with ZipFile(BytesIO(data), metadata_encoding="utf-8") as archive:
+            for member in archive.infolist():
+                content, segments = archive.read(member), member.filename.split("/")
+                if segments[-1]:
+                    path = "/".join(part for part in segments if part not in ("", ".", ".."))
+                    members[path] = content
+    except _ARCHIVE_FAULTS:
+        return {None: None}
+    return members
 
-def read_csv_files(root: Folder) -> DataFrame:
-    """The table `csv_files` from the workspaces' export folders."""
-    return _workspace_files(root, "*.csv", "csv/([^/]+)/([^/]+)", "project", "file_name").select(
-        F.xxhash64("place").alias("file_id"),
-        "workspace_id",
-        "project",
-        "file_name",
-        _text(F.col("content")).alias("content"),
-    )
 
+def plain_name(name: Column | str) -> Column:
+    """A name made into one path segment that is neither empty nor hidden."""
+    return F.regexp_replace(name, r"[/\\:\p{Cntrl}]|^\.|^\z", "_")
 
-def read_catalog_files(root: Folder) -> DataFrame:
-    """The table `catalog_files` from the workspaces' saved catalogs."""
-    return _workspace_files(root, "*.json", "catalogs/[^/]+").select(
-        F.xxhash64("place").alias("copy_id"),
-        "workspace_id",
-        "saved_at",
-        _text(F.col("content")).alias("body"),
-    )
 
+def xml_bytes(xml: Column | str) -> Column:
+    """An XML text as the bytes of a file in UTF-8, whatever encoding it once declared."""
+    other_encoding = r"""^(<\?xml\s[^>]*encoding\s*=\s*['"])(?!(?i)utf-8['"])[^'"]*"""
+    return F.regexp_replace(xml, other_encoding, "$1utf-8").cast("binary")
 
-def read_workbook_files(root: Folder) -> DataFrame:
-    """The table `workbooks` from workbook folders and packages.
 
-    A package that is damaged or holds no workbook gives a row without XML, so that it shows up
-    among the malformed. Only its top level counts, where no data or desktop litter lies.
-    """
-    loose = _workspace_files(
-        root, f"*{WORKBOOK_ENDING}", "workbooks/([^/]+)/([^/]+)", "label", "name"
-    )
-    packages = _workspace_files(root, f"*{PACKAGE_ENDING}", r"workbooks/([^/]+)\.\w+", "label")
-    members = F.filter("members", lambda member: member["name"].rlike(r"^[^./][^/]*\z"))
-    unpacked = (
-        packages.withColumn("members", unzipped(F.col("content"), WORKBOOK_ENDING))
-        .select("place", "workspace_id", "saved_at", "label", F.inline_outer(members))
-        .fillna({"name": ""})
-    )
-    return loose.unionByName(unpacked).select(
-        F.xxhash64("place", "name").alias("doc_id"),
-        "workspace_id",
-        "label",
-        F.col("name").alias("file_name"),
-        "saved_at",
-        F.lit(None).cast("bigint").alias("copied_from"),
-        _text(F.col("content")).alias("xml"),
-    )
+def write_workbook_files(workbooks: DataFrame, root: Folder) -> None:
+    """Replace `root` with each workbook's XML at `<workspace id>/<doc id>/<file name>`."""
+    file = F.format_string("%d/%d/%s", "workspace_id", "doc_id", plain_name("file_name"))
+    write_files(workbooks.select(file.alias("file"), xml_bytes("xml").alias("content")), root)
 
 
-def plain_name(name: Column | str) -> Column:
-    """A name made into one path segment that is neither empty nor hidden."""
-    return F.regexp_replace(name, r"[/\\:\p{Cntrl}]|^\.|^\z", "_")
+def write_files(files: DataFrame, root: Folder) -> None:
+    """Replace `root` with a folder that holds each row's binary `content` at its path `file`."""
 
+    def fill(stream: pa.NativeFile, rows: Rows) -> None:
+        for row in rows:
+            stream.write(row["content"])
 
-def write_workbook_files(workbooks: DataFrame, root: Folder) -> None:
-    """Write each workbook's XML as a file in UTF-8, whatever encoding it once declared."""
-    declaration = r"""^(<\?xml\s[^>]*encoding\s*=\s*['"])[^'"]*"""
-    xml = F.regexp_replace("xml", declaration, "$1utf-8").cast("binary")
-    write_document_files(workbooks, "file_name", xml, root)
+    _write_each(files.select("file", "content"), fill, root)
 
 
-def write_document_files(
-    documents: DataFrame, name: Column | str, content: Column | str, root: Folder
-) -> None:
-    """Have the executors write each row's `content` to `<workspace id>/<doc id>/<name>`.
+def write_archives(pieces: DataFrame, root: Folder) -> None:
+    """Replace `root` with a folder that holds a ZIP archive at each path `file`.
 
-    A task that runs twice writes the same files again. PyArrow must know `root`'s file system.
+    A member is the `content` of the rows with its `path`, in the order of their `piece`, which is
+    null where there is only one. Pieces are compressed as they stream by, so no archive has to fit
+    in memory. Equal members give equal bytes.
     """
-    address = root.path if urlsplit(root.path).scheme else os.path.abspath(root.path)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = FileSystem.from_uri(address)
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                target = f"{folder}/{path.as_py()}"
-                system.create_dir(target.rpartition("/")[0])
-                with system.open_output_stream(target, compression=None) as stream:
-                    stream.write(content.as_buffer())
-            yield batch.select(["path"])
-
-    place = F.format_string("%d/%d/%s", "workspace_id", "doc_id", plain_name(name))
-    files = documents.select(place, content).toDF("path", "content")
-    files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
-
-
-def _json_file(file: Folder, shape: str) -> DataFrame:
-    text = file.spark.read.text(file.pattern, wholetext=True)
-    return text.select(F.from_json("value", shape, {"mode": "FAILFAST"}).alias("parsed"))
-
-
-def _workspace_files(root: Folder, glob: str, pattern: str, *names: str) -> DataFrame:
-    """The files whose path within a workspace fits `pattern`, with its groups as `names`."""
-    reader = root.spark.read.format("binaryFile")
-    files = reader.load(root.pattern, recursiveFileLookup=True, pathGlobFilter=glob)
-    groups = {
-        name: F.regexp_extract("path", rf"/(([0-9]{{1,18}})/{pattern})\z", number)
-        for number, name in enumerate(["place", "workspace_id", *names], 1)
-    }
-    return (
-        files.withColumns(groups)
-        .where(F.col("place") != "")
-        .select(*groups, F.col("modificationTime").alias("saved_at"), "content")
-        .withColumn("workspace_id", F.col("workspace_id").try_cast("bigint"))
-    )
-
-
-def _text(content: Column) -> Column:
-    """UTF-8 bytes as text, without the byte order mark that desktop programs put in front."""
-    return F.regexp_replace(F.make_valid_utf8(content.cast("string")), "^\ufeff", "")
+
+    def fill(stream: pa.NativeFile, rows: Rows) -> None:
+        with ZipFile(stream, "w") as archive:
+            for (path, is_whole), own in groupby(rows, lambda row: (row["path"], not row["piece"])):
+                member = ZipInfo(path)
+                member.compress_type = ZIP_DEFLATED
+                with archive.open(member, "w", force_zip64=not is_whole) as target:
+                    target.writelines(row["content"] for row in own)
+
+    by_archive = pieces.select("file", "path", "piece", "content").repartition("file")
+    _write_each(by_archive.sortWithinPartitions("file", "path", "piece"), fill, root)
+
+
+def _write_each(rows: DataFrame, fill: Callable[[pa.NativeFile, Rows], None], root: Folder) -> None:
+    """A file gets its name only once it is complete, so a task may run twice or be cut off."""
+    with root.replacing() as path:
+        staged = Folder(root.spark, path)
+        address = staged.uri
+
+        def write(rows: Rows) -> Rows:
+            system, base = FileSystem.from_uri(address)
+            for file, own in groupby(rows, itemgetter("file")):
+                folder = f"{base}/{file}".rpartition("/")[0]
+                draft = f"{folder}/.{uuid.uuid4().hex}"
+                system.create_dir(folder)
+                with system.open_output_stream(draft, compression=None) as stream:
+                    fill(stream, own)
+                system.move(draft, f"{base}/{file}")
+                yield {"file": file}
+
+        _map_rows(rows, write, "file string").write.format("noop").mode("append").save()
+        staged.verbatim("_SUCCESS").write_note("")

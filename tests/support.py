@@ -4,10 +4,13 @@ import csv
 import importlib
 import importlib.util
 import math
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from io import BytesIO
 from pathlib import Path
+from zipfile import ZipFile
 
 import duckdb
 import pyarrow as pa
@@ -62,6 +65,21 @@ def csv_rows(folder):
     return list(header), records
 
 
+def archive(*files):
+    """A ZIP archive of pairs of path and text, in which a path may repeat."""
+    packed = BytesIO()
+    with warnings.catch_warnings(action="ignore"), ZipFile(packed, "w") as file:
+        for path, text in files:
+            file.writestr(path, text)
+    return packed.getvalue()
+
+
+def members(path):
+    """The texts in the ZIP archive at `path`, by their own paths."""
+    with ZipFile(path) as file:
+        return {name: file.read(name).decode() for name in file.namelist()}
+
+
 def run_duckdb(folder, sql):
     """The result of SQL over the input tables in `folder`, as an Arrow table."""
     with duckdb.connect() as connection:

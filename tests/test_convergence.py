@@ -7,7 +7,11 @@ from rivalgauge.models import company_types, fitting, peers, strength
 
 @pytest.mark.parametrize(
     "job",
-    [strength.competitor_strength, company_types.company_type_prediction, peers.seasonal_peer_groups],
+    [
+        strength.competitor_strength,
+        company_types.company_type_prediction,
+        peers.seasonal_peer_groups,
+    ],
 )
 def test_running_out_of_iterations_is_an_error(spark, sample, monkeypatch, job):
     monkeypatch.setattr(fitting, "MAX_ITERATIONS", 2)

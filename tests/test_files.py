@@ -1,121 +1,94 @@
-"""Importing loose files, and packaging workbooks."""
+"""Importing loose files and archives. All damaged content is made up for the tests."""
 
 import json
-from io import BytesIO
 from operator import itemgetter
-from zipfile import ZipFile
 
 import pytest
 
-from rivalgauge.plans.files import import_files, workbook_packages
-from rivalgauge.plans.monthly import dashboard_refresh
-from tests import brute_force
-from tests.support import at, input_rows, rows_of, stored
+from rivalgauge.plans.files import import_files
+from tests.support import archive, assert_same_rows, at, input_rows, stored
 
-LABEL = "[market_share] Review 100%, 2025-08"
-WORKBOOK = """<workbook><datasources><datasource caption='202509_sales' name='federated.old'>
-  <named-connection name='textscan.old'>
-    <connection class='textscan' directory='Data/csv' filename='202509_sales.csv'/>
-  </named-connection>
-</datasource></datasources></workbook>"""
-SALES = "day,count\r\n2025-09-01,3\r\n"
+BOM = "﻿".encode()
 
 
-def archive(**members):
-    packed = BytesIO()
-    with ZipFile(packed, "w") as file:
-        for name, content in members.items():
-            file.writestr(name, content)
-    return packed.getvalue()
-
-
-def members(data):
-    with ZipFile(BytesIO(data)) as file:
-        return {name: file.read(name).decode() for name in file.namelist()}
+def test_every_loose_file_and_member_gets_its_kind(spark, tables, output):
+    loose = {
+        "exports/p/_a.csv": BOM + BOM + b"x",
+        "exports/p/.empty.csv": b"",
+        "exports/p/a.CSV": b"x",
+        "a.json": b"{",
+        "books/[p] T/a.twb": b"\xff",
+        "books/[p] T/b.twb": None,
+        "x/__MACOSX/y/a.csv": b"x",
+        "my__MACOSX/a.DS_Store": b"x",
+    }
+    sound = archive(("./a.twb", "first"), ("/x/..//b.csv", "b"), ("a.twb", "last"), ("d/", ""))
+    archives = {
+        "Brands Market Share.twbx": sound,
+        "Litter": archive(("Data/.DS_Store", "")),
+        "Checksum.twbx": sound.replace(b"first", b"wrong"),
+        "Cut.twbx": sound[:-9],
+        "Null.twbx": None,
+        "Empty.twbx": archive(),
+    }
+    inputs = tables(
+        loose_files=[(n, 7, path, at(), data) for n, (path, data) in enumerate(loose.items())],
+        workbook_archives=[
+            (n, 7, name, at(), data) for n, (name, data) in enumerate(archives.items())
+        ],
+    )
+    label = "[key_brands] Brands Market Share"
+    expected = [
+        ("loose", 0, "exports/p/_a.csv", 7, "p", "csv", "﻿x"),
+        ("loose", 1, "exports/p/.empty.csv", 7, "p", "csv", ""),
+        ("loose", 2, "exports/p/a.CSV", 7, "p", "other", None),
+        ("loose", 3, "a.json", 7, None, "catalog", "{"),
+        ("loose", 4, "books/[p] T/a.twb", 7, "[p] T", "undecodable", None),
+        ("loose", 5, "books/[p] T/b.twb", 7, "[p] T", "undecodable", None),
+        ("loose", 6, "x/__MACOSX/y/a.csv", 7, "y", "litter", None),
+        ("loose", 7, "my__MACOSX/a.DS_Store", 7, "my__MACOSX", "other", None),
+        ("archive", 0, "a.twb", 7, label, "workbook", "last"),
+        ("archive", 0, "x/b.csv", 7, label, "csv", "b"),
+        ("archive", 1, "Data/.DS_Store", 7, "[unknown] Litter", "litter", None),
+        ("archive", 2, "Checksum.twbx", 7, "[unknown] Checksum", "damaged", None),
+        ("archive", 3, "Cut.twbx", 7, "[unknown] Cut", "damaged", None),
+        ("archive", 4, "Null.twbx", 7, "[unknown] Null", "damaged", None),
+    ]
+    import_files(spark, inputs, output)
+    assert_same_rows(import_files(spark, inputs, output), expected)
+    files = [(0, 7, "p", "_a.csv", "﻿x"), (1, 7, "p", ".empty.csv", "")]
+    assert_same_rows(input_rows(output, "csv_files"), files)
+    assert_same_rows(input_rows(output, "catalog_files"), [(3, 7, at(), "{")])
+    assert_same_rows(input_rows(output, "workbooks"), [(1, 7, label, "a.twb", at(), None, "last")])
+    listed = stored(output / "errors" / "files_not_imported")
+    assert_same_rows(listed, [(*row[:4], row[5]) for row in expected if row[6] is None])
 
 
 @pytest.fixture
-def source(tmp_path):
-    entries = [{"filename_pattern": "yyyymm_sales"}]
-    manifest = {"folders": [{"folder": "market_share", "queries": entries}]}
-    litter = {"__MACOSX/._a.twb": "x", "._a.twb": "x", "Data/old.csv": "x"}
+def tree(tmp_path):
+    manifest = {"folders": [{"folder": "p", "queries": [{"filename_pattern": "yyyymm_sales"}]}]}
     contents = {
-        "manifest.json": json.dumps(manifest, indent=2),
-        "date_rules.json": '{"day": {"market_share": ["sales"], "other": []}}',
-        "7/csv/market_share/202510_sales.csv": f"\ufeff{SALES}",
-        "7/catalogs/saved.json": "{}",
-        f"7/workbooks/{LABEL}.twbx": archive(**{"a.twb": WORKBOOK}, **litter),
-        # Made-up damage: this is no archive.
-        "7/workbooks/Damaged.twbx": "not an archive",
-        f"8/workbooks/{LABEL}/b.twb": WORKBOOK,
-        "notes/csv/market_share/stray.csv": SALES,
+        "manifest.json": json.dumps(manifest, indent=2).encode(),
+        "date_rules.json": b'{"day": {"p": ["sales"], "other": []}}',
+        "7/exports/p/_empty.csv": b"",
+        "7/exports/p/.100% é.csv": b"x",
+        "7/books/ecommerce.twbx": archive(("a.twb", "packed"), ("__MACOSX/._a.twb", "x")),
+        "8/books/[p] T/b.twb": b"loose",
+        "notes/stray.csv": b"x",
     }
     for name, content in contents.items():
         path = tmp_path / "files [all]" / name
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content.encode() if isinstance(content, str) else content)
+        path.write_bytes(content)
     return tmp_path / "files [all]"
 
 
-def test_files_are_imported_refreshed_and_handed_back_as_packages(spark, source, tmp_path, output):
-    inputs = tmp_path / "tables"
-    counts = dict(rows_of(import_files(spark, source, inputs)))
-    assert counts == {
-        "export_manifest": 1,
-        "date_rules": 1,
-        "csv_files": 1,
-        "workbooks": 3,
-        "catalog_files": 1,
-    }
-    books = input_rows(inputs, "workbooks")
-    assert set(map(itemgetter("workspace_id", "label", "file_name", "xml"), books)) == {
-        (7, LABEL, "a.twb", WORKBOOK),
-        (7, "Damaged", "", None),
-        (8, LABEL, "b.twb", WORKBOOK),
-    }
-
-    dashboard_refresh(spark, inputs, output)
-    packages = workbook_packages(spark, inputs, output, as_files=True).drop("doc_id")
-    name = "Review 100%, 2025-08.twbx"
-    assert sorted(rows_of(packages)) == [(7, name, 1, 0), (8, name, 0, 1)]
-    [file] = output.glob(f"packages/7/*/{name}")
-    packed = members(file.read_bytes())
-    assert "202509" not in packed.pop("a.twb")
-    assert packed == {"Data/csv/202510_sales.csv": SALES}
-
-
-def test_packages_hold_their_workbook_and_the_files_it_names(spark, sample, output):
-    files = sorted(input_rows(sample, "csv_files"), key=lambda file: file["file_id"])
-    expected = {}
-    for book, root in brute_force.parsed(input_rows(sample, "workbooks")):
-        own = {
-            file["file_name"]: file["content"]
-            for file in files
-            if brute_force.belongs(book, file | {"twb_file": book["file_name"]})
-        }
-        named = {
-            f"{each.get('directory')}/{each.get('filename')}": each.get("filename")
-            for each in root.iterfind(".//connection[@class='textscan']")
-        }
-        found = {path: own[name] for path, name in named.items() if name in own}
-        packed = {book["file_name"]: book["xml"]} | found
-        expected[book["doc_id"]] = len(found), len(named) - len(found), packed
-    workbook_packages(spark, sample, output)
-    assert any(found for found, _, _ in expected.values())
-    assert expected == {
-        row["doc_id"]: (row["data_files"], row["missing_files"], members(row["content"]))
-        for row in stored(output / "workbooks" / "packages")
-    }
-
-
-def test_no_name_leads_out_of_a_package_or_its_folder(spark, tables, output):
-    folders = ["../up", "/root", "C:", "a\\..\\..", "in..side"]
-    xml = "".join(map("<connection class='textscan' directory='{}' filename='a'/>".format, folders))
-    inputs = tables(
-        workbooks=[(1, 2, "[p] ../../x", "../a.twb", at(), None, f"<workbook>{xml}</workbook>")],
-        csv_files=[(1, 2, "p", "a", "")],
-    )
-    result = workbook_packages(spark, inputs, output, as_files=True)
-    assert rows_of(result) == [(1, 2, "_._.._x.twbx", 1, 4)]
-    packed = members((output / "packages" / "2" / "1" / "_._.._x.twbx").read_bytes())
-    assert list(packed) == ["_._a.twb", "in..side/a"]
+def test_a_real_tree_is_read_with_its_empty_and_hidden_files(spark, tree, output):
+    assert import_files(spark, tree, output, from_tree=True).count() == 5
+    files = map(itemgetter("file_name", "content"), input_rows(output, "csv_files"))
+    assert set(files) == {("_empty.csv", ""), (".100% é.csv", "x")}
+    books = map(itemgetter("workspace_id", "label", "xml"), input_rows(output, "workbooks"))
+    assert set(books) == {(7, "[ecommerce] ecommerce", "packed"), (8, "[p] T", "loose")}
+    assert_same_rows(input_rows(output, "date_rules"), [("day", "p", "sales")])
+    assert input_rows(output, "export_manifest")[0]["folder"] == "p"
+    assert stored(output / "errors" / "files_outside_workspaces") == [{"path": "notes/stray.csv"}]

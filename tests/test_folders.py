@@ -92,3 +92,6 @@ def test_upserts_may_repeat_and_come_late_also_once_parts_are_folded(spark, outp
         expected[key] = max(version, expected.get(key, 0))
         assert sorted(rows_of(table.read())) == sorted(expected.items())
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+    superseded = {Path(part.path).name for part in table.superseded_parts()}
+    assert len(superseded) == 4
+    assert not superseded & {Path(file).parent.name for file in table.read().inputFiles()}

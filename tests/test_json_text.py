@@ -3,14 +3,15 @@
 The damaged bodies are made up for the tests.
 """
 
+import json
 from datetime import date
 
 from pyspark.sql import functions as F
 
 from rivalgauge.operators.payloads import body_entries
-from rivalgauge.plans.catalogs import catalog_scan
+from rivalgauge.plans.catalogs import catalog_json_export, catalog_scan
 from rivalgauge.sources.tables import local_table
-from tests.support import at, rows_of
+from tests.support import assert_same_rows, at, input_rows, rows_of
 
 JULY = date(2025, 7, 1)
 ENTRY = '{"date":"2025-07-01","visits":3}'
@@ -67,3 +68,22 @@ def test_catalog_copies_at_every_level(spark, tables):
         (2, "p", "a", ""),
         (3, "p", None, None),
     ]
+
+
+def test_exported_catalogs_are_indented_json_that_scans_back(spark, odd_rows, tables, output):
+    odd_entry = (99, '["p"]', "a\\b\n", "é😀", "", None, "[x]", "\x00")
+    template = [*rows_of(input_rows(odd_rows, "template_catalog")), odd_entry]
+    inputs = tables(template_catalog=template, current_catalog=[(*odd_entry, "path")])
+    rows = catalog_json_export(spark, inputs, output).collect()
+    for row in rows:
+        parsed = json.loads(row.body)
+        assert row.body == json.dumps(parsed, indent=2, ensure_ascii=False)
+        assert (row.projects, row.datasets) == (len(parsed), sum(map(len, parsed.values())))
+        assert (output / "catalogs" / str(row.workspace_id) / row.file_name).read_text() == row.body
+    [current] = [json.loads(row.body) for row in rows if row.catalog == "current"]
+    assert list(current['["p"]']["a\\b\n"])[3:] == ["object_id", "file_type", "file_path"]
+    copies = [(1, row.workspace_id, at(), row.body) for row in rows if row.catalog == "template"]
+    assert_same_rows(catalog_scan(spark, tables(catalog_files=copies)).drop("copy_id"), template)
+
+    catalog_json_export(spark, tables(template_catalog=[]), output)
+    assert [path.name for path in output.glob("catalogs/*/*")] == ["current_metadata.json"]

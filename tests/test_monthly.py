@@ -176,6 +176,16 @@ def test_catalog_refresh_repoints_at_the_datasets_published_last(spark, inputs):
     assert_same_rows(catalog_refresh(spark, inputs), expected)
 
 
+def test_a_dry_catalog_refresh_gives_the_rows_that_a_real_one_writes(spark, odd_rows, output):
+    dry = catalog_refresh(spark, odd_rows, output, ["key_brands"], dry_run=True).collect()
+    assert not output.exists()
+    assert_same_rows(catalog_refresh(spark, odd_rows, output, ["key_brands"]), dry)
+    changed = stored(output / "workbooks" / "repointed" / "status=updated")
+    assert {row["doc_id"] for row in changed} == {row.doc_id for row in dry if row.hits}
+    assert all(row["label"].startswith("[key_brands]") for row in changed)
+    assert stored(output / "catalog_comparison") and stored(output / "catalog_actions")
+
+
 @pytest.fixture
 def run(spark, output):
     """Run the stages a to d, of which one may fail, and give the names of those that started."""

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from rivalgauge.jobs import all_jobs
 from rivalgauge.operators import repointing
 from rivalgauge.operators.groups import sorted_by, with_rank, with_total
+from rivalgauge.operators.payloads import tracked_answers
+from rivalgauge.periods import RunCalendar
+from rivalgauge.plans.exports import ordered_ratings
+from rivalgauge.settings import RUN_DATE
 from rivalgauge.sources.tables import read_catalogs, read_table
-from tests.support import assert_matches_sql, assert_same_rows, session_settings, sql_of
+from rivalgauge.streaming.responses import pair_answers
+from tests.support import assert_matches_sql, assert_same_rows, at, session_settings, sql_of
 
 JOBS = all_jobs()
+CALENDAR = RunCalendar(RUN_DATE)
 
 # Sizes at which a test's few rows are treated as a cluster treats terabytes.
 AS_IF_LARGE = {
@@ -67,6 +73,40 @@ def test_a_hot_group_meets_its_total_in_many_tasks(spark, skewed):
         assert largest_task_share(with_total(skewed, ["key"], "figure", "total")) < 0.15
 
 
+def test_a_burst_for_one_domain_is_paired_by_many_tasks(spark):
+    request = {name: F.lit("a") for name in ("domain", "start_month", "end_month")}
+    burst = spark.range(90).toDF("response_id").withColumns(request | {"fetched_at": F.lit(at())})
+    # As on a stream, adaptive execution cannot come to the rescue.
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        pairs = pair_answers(burst, burst, minutes_apart=10, salts=3)
+        assert pairs.count() == pairs.distinct().count() == 90 * 90
+        assert largest_task_share(pairs) < 0.4
+
+
+def test_the_focal_company_is_ranked_without_a_sort(spark, sample, final_plan):
+    plan = final_plan(JOBS["focal_company_benchmark"](spark, sample))
+    assert "EqualTo(company,Ozzilume)" in plan
+    assert "rangepartitioning" not in plan and "ExistingRDD" not in plan
+
+
+def test_only_the_bodies_of_tracked_domains_are_parsed(spark, sample, final_plan):
+    tables = (read_table(spark, sample, name) for name in ("company_domains", "api_responses"))
+    plan = final_plan(tracked_answers(*tables, CALENDAR.recent_months, ["visits"]))
+    assert plan.rindex("from_json") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize("name", ["workbook_repoint", "workbook_month_roll"])
+def test_edited_workbooks_are_read_from_where_they_were_written(spark, sample, output, name):
+    files = JOBS[name](spark, sample, output).inputFiles()
+    assert files and all("/workbooks/r" in file for file in files)
+
+
+def test_the_ratings_export_sorts_one_filtered_and_unpivoted_scan(spark, sample, final_plan):
+    plan = final_plan(ordered_ratings(spark, sample, CALENDAR))
+    assert [plan.count(step) for step in ("FileScan", "Expand", "Exchange")] == [1, 1, 1]
+    assert "LessThanOrEqual(table_suffix,20250901)" in plan
+
+
 def test_a_long_run_of_ties_is_sorted_by_many_tasks(spark, skewed):
     with session_settings(spark, AS_IF_LARGE):
         assert largest_task_share(sorted_by(skewed.drop("id"), "key")) < 0.2

@@ -97,6 +97,7 @@ def test_pulls_merge_in_any_order_and_any_number_of_times(spark, odd_rows, outpu
     service.traffic_history_merge(spark, odd_rows, output, ["2025-10", "2025-08"])
     history = service.traffic_history_merge(spark, odd_rows, output, ["2025-10", "2025-09"])
     assert_matches_sql(history, odd_rows, TRAFFIC_HISTORY_MERGE)
+    assert_matches_sql(service.read_traffic_history(spark, output), odd_rows, TRAFFIC_HISTORY_MERGE)
     broken = {row["response_id"] for row in stored(output / "errors" / "broken_responses")}
     assert broken and not broken & {row.response_id for row in history.collect()}
 

@@ -17,6 +17,12 @@ STREAMS = [
     (responses.stream_fetch_health, "api_responses"),
     (catalogs.stream_catalog_mirror, "catalog_files"),
 ]
+READERS = {
+    warehouse.stream_latest_ratings: warehouse.read_latest_ratings,
+    warehouse.stream_market_share: warehouse.read_market_share,
+    responses.stream_fetch_health: responses.read_fetch_health,
+    catalogs.stream_catalog_mirror: catalogs.read_catalog_mirror,
+}
 
 
 def deliver(folder, table, rows):
@@ -44,6 +50,10 @@ def test_order_batches_and_a_replay_change_nothing(spark, odd_rows, tables, outp
     forget_last_commit(output)
     deliver(inputs, table, rows[2::3])
     assert_matches_sql(job(spark, inputs, output, files_per_batch=1), odd_rows, sql_of(job))
+    if job in READERS:
+        files = set(output.rglob("table/**/*"))
+        assert_matches_sql(READERS[job](spark, output), odd_rows, sql_of(job))
+        assert set(output.rglob("table/**/*")) == files
 
 
 def test_an_emptied_catalog_stays_empty_when_an_older_copy_arrives(spark, tables, output):
@@ -60,6 +70,7 @@ def test_an_emptied_catalog_stays_empty_when_an_older_copy_arrives(spark, tables
     assert mirror(4, 5, "{}") == []
     assert mirror(5, 4, '{"p": {"late": {}}}') == []
     assert [row["copy_id"] for row in stored(output / "catalog_mirror" / "quarantine")] == [3]
+    assert len(list((output / "catalog_mirror" / "quarantine").glob("0*"))) == 1
 
 
 def test_broken_answers_are_quarantined_and_the_session_is_left_as_it_was(spark, tables, output):

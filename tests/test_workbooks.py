@@ -145,7 +145,8 @@ def test_month_roll_edits_the_text_and_saves_the_updated(spark, inputs, books, o
     assert sorted(row[0] for row in rolled) == sorted(before)
     for doc_id, status, axes, filters, xml in rolled:
         assert status == brute_force.assert_rolled(before[doc_id], xml, axes, filters)
-    saved = {row["doc_id"]: row["xml"] for row in stored(output / "workbooks" / "rolled")}
+    updated = stored(output / "workbooks" / "rolled" / "status=updated")
+    saved = {row["doc_id"]: row["xml"] for row in updated}
     assert saved == {row[0]: row[-1] for row in rolled if row[1] == "updated"}
     malformed = ids(stored(output / "errors" / "malformed_workbooks"))
     assert malformed == sorted(row[0] for row in rolled if row[1] == "malformed")
@@ -224,7 +225,7 @@ def test_only_longest_first_reaches_an_object_id_around_a_caption(
     assert in_order == (1, 2, 1, "202509_a [202509_a.csv_AA]")
     longest_first = min(rows_of(workbook_edits.workbook_repoint(spark, inputs, output)))
     assert longest_first == (1, 2, 2, "202509_a [202509_a.csv_BB]")
-    assert ids(stored(output / "workbooks" / "repointed")) == [1]
+    assert ids(stored(output / "workbooks" / "repointed" / "status=updated")) == [1]
     absent = stored(output / "errors" / "absent_workbooks")
     assert rows_of(absent) == [(1, "key_brands", "gone.twb")]
 
