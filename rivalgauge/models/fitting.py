@@ -1,9 +1,13 @@
-"""Fitting Spark ML's iterative models to the end."""
+"""Iterative fits that run to the end, or else fail."""
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 MAX_ITERATIONS = 10_000
+TOLERANCE = 1e-14
 
 
 def fit_to_convergence(learner: Estimator, examples: DataFrame) -> Model:
@@ -12,3 +16,23 @@ def fit_to_convergence(learner: Estimator, examples: DataFrame) -> Model:
     if model.summary.totalIterations >= MAX_ITERATIONS:
         raise RuntimeError(f"the model has not converged in {MAX_ITERATIONS} iterations")
     return model
+
+
+def solve_symmetric(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve `multiply(x) = target` for a positive definite matrix, by conjugate gradients.
+
+    The matrix is never formed, so each product can be one aggregate over a table.
+    """
+    solution, residual = np.zeros_like(target), target
+    direction, size = residual / diagonal, residual @ (residual / diagonal)
+    for _ in range(MAX_ITERATIONS):
+        if np.linalg.norm(residual) <= TOLERANCE * np.linalg.norm(target):
+            return solution
+        product = multiply(direction)
+        step = size / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        size, earlier = residual @ (residual / diagonal), size
+        direction = residual / diagonal + size / earlier * direction
+    raise RuntimeError(f"the model has not converged in {MAX_ITERATIONS} iterations")

@@ -1,13 +1,11 @@
 """Each company's download strength, net of the size of the markets it is in."""
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from rivalgauge.functions.arrays import total_of
-from rivalgauge.models.fitting import fit_to_convergence
+from rivalgauge.functions.arrays import let, total_of
+from rivalgauge.models.fitting import solve_symmetric
 from rivalgauge.operators.groups import group_totals, join_summary, with_rank
 from rivalgauge.operators.market import download_figures
 from rivalgauge.periods import MonthRange
@@ -42,36 +40,30 @@ def competitor_strength(
             markets["level"].alias("levels"),
         )
     )
-    width = max(countries.count(), 1)
-    solver = LinearRegression(fitIntercept=False, solver="l-bfgs", tol=1e-15)
-    model = fit_to_convergence(solver, _equations(companies, width))
-    membership = _sparse_vector(width, F.col("places"), F.transform("places", lambda _: F.lit(1.0)))
-    residuals = total_of(F.col("levels"), "double") - F.col("prediction")
-    strength = F.exp(residuals / (F.col("countries") + 1))
-    return model.transform(companies.withColumn("features", membership)).select(
-        "company", "countries", "downloads", strength.alias("strength")
+    levels, count = F.col("levels"), F.col("countries")
+    effects = solve_symmetric(
+        lambda guess: _country_sums(companies, _less_company_effect(_per_market(guess))),
+        _country_sums(companies, _less_company_effect(levels)),
+        diagonal=_country_sums(companies, F.transform(levels, lambda _: count / (count + 1))),
     )
+    residuals = total_of(levels, "double") - total_of(_per_market(effects), "double")
+    strength = F.exp(residuals / (count + 1))
+    return companies.select("company", "countries", "downloads", strength.alias("strength"))
 
 
-def _equations(companies: DataFrame, width: int) -> DataFrame:
-    """An ordinary regression for the country effects, with the company effects taken out.
+def _per_market(by_country: np.ndarray) -> Column:
+    """The figures of a company's countries."""
+    figures = F.split(F.lit(",".join(map(str, by_country))), ",").try_cast("array<double>")
+    return F.transform("places", lambda place: figures[place])
 
-    Taking the fraction 1 - 1 / sqrt(n + 1) of a company's mean off its n rows, on both sides of
-    the equation, removes its penalised effect exactly (Fuller and Battese, 1973).
-    """
-    taken_off = (1 - 1 / F.sqrt(F.col("countries") + 1)) / F.col("countries")
-    weights = F.transform("places", lambda _, at: (at == F.col("own")).cast("double") - taken_off)
-    equations = companies.select("*", F.posexplode("levels").alias("own", "level")).select(
-        _sparse_vector(width, F.col("places"), weights).alias("features"),
-        (F.col("level") - taken_off * total_of(F.col("levels"), "double")).alias("label"),
-    )
-    # The solver drops a constant feature. The equation 0 = 0 makes all vary, and changes nothing.
-    nothing = _sparse_vector(width, F.array(), F.array()), F.lit(0.0)
-    return equations.union(companies.sparkSession.range(1, numPartitions=1).select(*nothing))
+
+def _less_company_effect(residuals: Column) -> Column:
+    effect = total_of(residuals, "double") / (F.col("countries") + 1)
+    return let(effect, lambda own: F.transform(residuals, lambda residual: residual - own))
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib sparse vector. Reading it from JSON is the way to make one without a Python UDF."""
-    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    vector = F.struct(*(part.alias(name) for name, part in parts.items()))
-    return F.from_json(F.to_json(F.array(vector)), ArrayType(VectorUDT()))[0]
+def _country_sums(companies: DataFrame, figures: Column) -> np.ndarray:
+    """Add up one figure per company and country, by country."""
+    markets = companies.select(F.inline(F.arrays_zip("places", figures.alias("figures"))))
+    sums = markets.groupBy("places").sum("figures").collect()
+    return np.array([total for _, total in sorted(sums)])
