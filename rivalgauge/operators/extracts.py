@@ -214,6 +214,12 @@ def typed_rows(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
         text = empty_to_null(F.get("fields", place))
         return csv_date(text) if column.column_type == "date" else text.cast(column.column_type)
 
+    named = by_stored_name(columns)
+    table = having(records, "fields").select(*map(typed, named.values()))
+    return without_nan(table.toDF(*named))
+
+
+def by_stored_name(columns: Sequence[Row]) -> dict[str, Row]:
+    """One dataset's columns in order, under the names that its extract can give them."""
     ordered = sorted(columns, key=lambda column: (column.column_no, column.column_name))
-    table = having(records, "fields").select(*map(typed, ordered))
-    return without_nan(table.toDF(*storable_names([column.column_name for column in ordered])))
+    return dict(zip(storable_names([column.column_name for column in ordered]), ordered))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rivalgauge.operators.extracts import (
     DATASET,
+    by_stored_name,
     cells,
     column_profiles,
     column_types,
@@ -20,7 +21,7 @@ from rivalgauge.operators.extracts import (
 )
 from rivalgauge.operators.filters import having
 from rivalgauge.plans.layout import columns_table, extract_table
-from rivalgauge.session import checkpoint, concurrently
+from rivalgauge.session import concurrently
 from rivalgauge.sources.csv_datasets import read_records
 from rivalgauge.sources.folders import Folder, Location, output_folder, scratch_folder
 from rivalgauge.sources.tables import Inputs, local_table, read_table, read_whole_table
@@ -64,12 +65,13 @@ def csv_to_typed_extracts(
     """Write each CSV dataset to `extracts/<project>/<dataset>`, and describe the columns.
 
     A dataset is the files of one name in all workspaces. Types are inferred, and date rules are
-    applied to the columns that hold nothing but dates. The table `extract_columns` says which.
+    applied to the columns that hold nothing but dates. The table `extract_columns` says which, and
+    gives each column's `stored_name`, which differs where two headers differ only in case.
     """
     files = read_table(spark, inputs, "csv_files")
     date_rules = read_table(spark, inputs, "date_rules")
     columns = convert_files(files, date_rules, output_folder(spark, output_dir))
-    return columns.drop("column_no", "message")
+    return columns.drop("column_no", "message", "stored_name")
 
 
 def convert_files(files: DataFrame, date_rules: DataFrame, folder: Folder) -> DataFrame:
@@ -113,7 +115,7 @@ def _convert(
     folder: Folder,
 ) -> DataFrame:
     """Profile all datasets in one pass, then write each. Only their schemas are collected."""
-    columns = checkpoint(column_types(column_profiles(records), date_rules))
+    columns = column_types(column_profiles(records), date_rules)
     schemas = defaultdict(list)
     for column in columns.collect():
         schemas[column.project, column.dataset].append(column)
@@ -123,4 +125,10 @@ def _convert(
         extract_table(folder, *dataset).write_table(rows)
 
     concurrently(folder.spark, write, schemas)
-    return columns_table(folder).write_table(columns)
+    described = [
+        column.asDict() | {"stored_name": name}
+        for own in schemas.values()
+        for name, column in by_stored_name(own).items()
+    ]
+    schema = f"{columns.schema.toNullable().toDDL()}, stored_name string"
+    return columns_table(folder).write_table(local_table(folder.spark, described, schema))
