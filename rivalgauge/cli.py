@@ -4,13 +4,13 @@ import argparse
 import inspect
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from rivalgauge.jobs import all_jobs
+from rivalgauge.jobs import Job, all_jobs
 from rivalgauge.periods import MonthRange
 from rivalgauge.plans.fetching import fetch_over_http, traffic_fetch_run
 from rivalgauge.session import CLEAN_CHECKPOINTS_SETTING, local_session
@@ -24,11 +24,11 @@ _HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser whose commands, options and help come from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="rivalgauge", description="Run a reporting job on Spark.")
+    parser = argparse.ArgumentParser(prog="rivalgauge", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    jobs = all_jobs() | {job.__name__: job for job in (fetch_over_http, traffic_fetch_run)}
+    jobs = jobs or all_jobs() | {job.__name__: job for job in (fetch_over_http, traffic_fetch_run)}
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
@@ -60,9 +60,9 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     return option | {"type": _READERS.get(kind, kind)}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and print the first rows of its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, save, show, cores = (options.pop(name) for name in ("job", "save", "show", "local"))
     if cores is None:
         builder = SparkSession.builder.config(CLEAN_CHECKPOINTS_SETTING, "true")
