@@ -40,7 +40,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null text stays null, and so does its length.
     """
-    redacted = redact_secrets(docs, secret_scanner(spark), path_column="source")
+    redacted = redact_secrets(docs, secret_scanner(spark, sf_dir), path_column="source")
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

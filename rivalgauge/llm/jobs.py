@@ -21,20 +21,24 @@ from rivalgauge.llm.starter_urls import starter_urls
 from rivalgauge.llm.suffix_tree import score_texts
 from rivalgauge.llm.url_filter import Rule, fit_url_model, judge_urls
 from rivalgauge.llm.vantage_search import nearest_neighbours
-from rivalgauge.sources.tables import Inputs, read_whole_table
+from rivalgauge.sources.tables import Inputs, read_whole_table, table_names
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 URL_RULES = (
-    Rule("allow", "org", "/"),
-    Rule("block", "example.org", "/es/"),
-    Rule("block", "example.org", "/en/1"),
-    Rule("allow", "com", "/fr/"),
-    Rule("block", "com", "/de/"),
+    "allow org/",
+    "block example.org/es/",
+    "block example.org/en/1",
+    "allow com/fr/",
+    "block com/de/",
 )
 
 
+def _own_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame | None:
+    return read_whole_table(spark, inputs, name) if name in table_names(spark, inputs) else None
+
+
 def _is_held_out(folds: int) -> Column:
     """Whether a document lies in the one of `folds` folds that no model learns from."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
@@ -64,14 +68,15 @@ def token_round_trip(
 
 
 def url_verdicts(
-    spark: SparkSession,
-    inputs: Inputs,
-    rules: Sequence[Rule] = URL_RULES,
-    labelled: DataFrame | None = None,
+    spark: SparkSession, inputs: Inputs, rules: Sequence[str] = URL_RULES
 ) -> DataFrame:
-    """Allow or block every page by its URL, learning from `labelled` or else the starter URLs."""
+    """Allow or block every page by its URL: by the longest rule that fits, or else by a model.
+
+    The model learns from the table `labelled_urls` if there is one, or else from the starter URLs.
+    """
+    labelled = _own_table(spark, inputs, "labelled_urls")
     model = fit_url_model(starter_urls(spark) if labelled is None else labelled)
-    judged = judge_urls(read_whole_table(spark, inputs, "pages"), model, rules)
+    judged = judge_urls(read_whole_table(spark, inputs, "pages"), model, map(Rule.parse, rules))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
@@ -116,23 +121,35 @@ def document_languages(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def secret_scanner(
-    spark: SparkSession, findings: DataFrame | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, tokenizer_dir: str | None = None
 ) -> SecretScanner:
-    """A scanner fitted to labelled `findings`, or else to the starter findings."""
+    """A scanner fitted to the table `labelled_findings`, or without one to the starter findings."""
     dictionary = dictionary_of(read_ranks(tokenizer_file(RANK_FILE, tokenizer_dir)))
+    findings = _own_table(spark, inputs, "labelled_findings") if inputs else None
     labelled = starter_findings(spark, dictionary) if findings is None else findings
     return fit_scanner(labelled, dictionary)
 
 
 def document_secrets(
-    spark: SparkSession,
-    inputs: Inputs,
-    findings: DataFrame | None = None,
-    tokenizer_dir: str | None = None,
+    spark: SparkSession, inputs: Inputs, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every document's credentials and its text without them. The `source` serves as its path."""
     documents = read_whole_table(spark, inputs, "documents")
-    scanner = secret_scanner(spark, findings, tokenizer_dir)
+    scanner = secret_scanner(spark, inputs, tokenizer_dir)
     return scan_secrets(documents, scanner, path_column="source").select(
         "doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets", "redacted"
     )
+
+
+JOBS = (
+    page_texts,
+    url_verdicts,
+    document_languages,
+    document_duplicates,
+    document_secrets,
+    document_scores,
+    token_round_trip,
+    packed_pieces,
+    embedding_duplicates,
+    embedding_neighbours,
+)

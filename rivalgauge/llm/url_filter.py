@@ -29,6 +29,15 @@ class Rule(NamedTuple):
     host: str
     path: str = ""
 
+    @classmethod
+    def parse(cls, text: str) -> "Rule":
+        """Read a rule such as `block example.org/es/`."""
+        verdict, _, name = text.partition(" ")
+        host, slash, path = name.partition("/")
+        if verdict not in ("allow", "block") or not host:
+            raise ValueError(f"{text!r} is not `allow` or `block` followed by a host")
+        return cls(verdict, host, slash + path)
+
     @property
     def name(self) -> str:
         return self.host + self.path

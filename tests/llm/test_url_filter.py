@@ -1,5 +1,7 @@
 """URL parts, rules and the fitted model. All URLs are made up for the tests."""
 
+import runpy
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,8 +38,8 @@ def urls(spark, *texts):
 
 def test_parts_and_the_longest_rule(spark):
     rows = with_clashing_columns(urls(spark, *(case[0] for case in CASES)), "host", "rule")
-    judged = judge_urls(rows, BLOCK_ALL, URL_RULES).select("url", "host", "path", "rule", "verdict")
-    assert judged.collect() == CASES
+    judged = judge_urls(rows, BLOCK_ALL, map(Rule.parse, URL_RULES))
+    assert judged.select("url", "host", "path", "rule", "verdict").collect() == CASES
     assert judge_urls(rows.limit(0), BLOCK_ALL).count() == 0
 
 
@@ -61,6 +63,23 @@ def test_labels_of_one_kind_give_a_constant_model(spark, labels, verdict):
     assert judge_urls(urls(spark, "http://b.test/"), model).first().verdict == verdict
 
 
+def test_the_command_takes_a_teams_own_labels_and_rules(spark, tmp_path, monkeypatch):
+    labelled = urls(
+        spark, *(f"http://{name}.test/{n}" for name in ("tea", "gin") for n in range(9))
+    )
+    labelled = labelled.withColumn("blocked", F.col("url").contains("tea"))
+    labelled.write.parquet(str(tmp_path / "labelled_urls.parquet"))
+    pages = urls(spark, "http://a.test/tea", "http://b.test/gin", "http://c.test/gin")
+    pages.withColumn("page_id", F.col("url")).write.parquet(str(tmp_path / "pages.parquet"))
+    options = ["--rules", "block c.test", "--save", str(tmp_path / "verdicts")]
+    monkeypatch.setattr("sys.argv", ["", "url_verdicts", str(tmp_path), *options])
+    runpy.run_module("rivalgauge.llm", run_name="__main__")
+    saved = spark.read.parquet(options[-1]).orderBy("page_id").collect()
+    assert [row.verdict for row in saved] == ["block", "allow", "block"]
+    with pytest.raises(ValueError, match="allow"):
+        Rule.parse("deny c.test")
+
+
 def test_sample_pages_are_judged_in_one_native_projection(spark, sample):
     judged = url_verdicts(spark, sample)
     plan = judged._jdf.queryExecution().executedPlan().toString()
