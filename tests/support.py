@@ -83,10 +83,8 @@ def members(path):
 def run_duckdb(folder, sql):
     """The result of SQL over the input tables in `folder`, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*" if path.is_dir() else path)).to_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*" if path.is_dir() else path)).to_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
