@@ -25,25 +25,19 @@ def strict_json(text: Column, shape: str) -> Column:
     # Read as text, a JSON string looks like any other value, so each gets a mark in front.
     marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
     resolved = let(_fitting(marked, "string"), lambda raw: _resolved(raw, DataType.fromDDL(shape)))
-    # A text that closes the bracket before it cannot be one item here and two in `_fitting`.
-    is_one_value = F.json_array_length(_enclosed("[", text, "]")) == 1
+    # Only a single value can be one more item of this array and also a member in `_fitting`.
+    is_one_value = F.json_array_length(_enclosed("[", text, ",0]")) == 2
     return F.when(is_one_value, F.coalesce(_fitting(text, shape), _fitting(resolved, shape)))
 
 
 def _fitting(text: Column, shape: str) -> Column:
     """The value if all of it fits `shape`, else null.
 
-    By itself `from_json` keeps the parts of a value that fit and ignores whatever follows it. So
-    the text is read as the first of two array items, in a record that reports any damage.
+    By itself `from_json` keeps the parts that fit, so it reads a record that reports damage.
     """
-    wrapped = _enclosed('{"items":[', text, ",null]}")
-    parsed = F.from_json(wrapped, f"items array<{shape}>, damaged string", _STRICT)
-
-    def whole_value(record: Column) -> Column:
-        intact = record["damaged"].isNull() & (F.array_size(record["items"]) == 2)
-        return F.when(intact, F.get(record["items"], 0))
-
-    return let(parsed, whole_value)
+    wrapped = _enclosed('{"value":', text, "}")
+    parsed = F.from_json(wrapped, f"value {shape}, damaged string", _STRICT)
+    return let(parsed, lambda record: F.when(record["damaged"].isNull(), record["value"]))
 
 
 def _resolved(raw: Column, shape: DataType) -> Column:

@@ -31,6 +31,9 @@ VISITS_BODIES = {
     '{"visits":[%s]},null],"x":[1' % ENTRY: None,
     '{"visits":[%s]},null]}' % ENTRY: None,
     '{}],"items":[{"visits":[%s]}' % ENTRY: None,
+    '{},"value":{"visits":[%s]}' % ENTRY: None,
+    '{},"value"]': None,
+    "{}}": None,
     '"{}"': None,
 }
 
