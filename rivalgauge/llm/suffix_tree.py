@@ -194,7 +194,7 @@ def _score_slice(
         {
             "row": batch["row"],
             "n_tokens": n_tokens,
-            "n_frequent": np.bincount(doc[words != _ABSENT]) - 1,
+            "n_frequent": np.bincount(doc[log_counts[words] > 0], minlength=len(batch)),
             "log_counts": np.bincount(doc, log_counts[words]),
             "gain": np.bincount(doc, gain),
             "mean_depth": np.bincount(doc, depth) / n_tokens,
