@@ -80,6 +80,8 @@ def _hashed_grams(host: Column, path: Column, buckets: int) -> Column:
     # Every run of separators reads as one dot, so a word has the same n-grams wherever it stands.
     words = F.lower(F.concat_ws(".", F.lit(""), host, path, F.lit("")))
     words = F.regexp_replace(words, r"[^\p{L}\p{N}]+", ".")
+    # Page numbers would be learnt by heart from a small table, so all numbers read alike.
+    words = F.regexp_replace(words, r"\p{N}+", "0")
     grams = (F.regexp_extract_all(words, F.lit(f"(?=(.{{{n}}}))")) for n in GRAM_LENGTHS)
     return F.array_distinct(
         F.transform(F.concat(*grams), lambda gram: F.pmod(F.hash(gram), buckets))
