@@ -1,6 +1,7 @@
 """A small table of labelled URLs, for teams that have not yet labelled their own."""
 
 import random
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def starter_urls(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataF
 
     def brand() -> str:
         """Most sites have a name that means nothing, which is no reason to block them."""
-        return "".join(word[: chance.randint(2, 4)] for word in chance.sample(_WANTED, 2))
+        return "".join(chance.choices(ascii_lowercase, k=chance.randint(4, 10)))
 
     def invent(topic: list[str]) -> str:
         first = brand() if topic is _WANTED and chance.random() < 0.5 else chance.choice(topic)
