@@ -7,7 +7,7 @@ siblings that read like part of it. Each page is handled by itself, so nothing i
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
@@ -41,6 +41,7 @@ _APPENDIX_HEADING = re.compile(
     r"|related (articles|posts|stories)|advertisement|sponsored",
     re.IGNORECASE,
 )
+_DATE = re.compile(r"\d+[-./:]\d+|\b(19|20)\d\d\b|\bago\b")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -80,8 +81,29 @@ class _Totals:
         return self._before[element.end] - self._before[element.start]
 
 
+def _thread_entries(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
+    """Boxes that fill their parent and each open with a linked or dated line, as comments do."""
+
+    def is_signed(element: Element) -> bool:
+        if element.tag not in ("article", "div", "li") or not 1 < element.size < 9:
+            return False
+        first = blocks[element.start]
+        is_marked = first.link_length or _DATE.search(first.text)
+        return len(first.text) < 60 and first.owner.tag not in HEADINGS and bool(is_marked)
+
+    threads = defaultdict(list)
+    for element in filter(is_signed, elements):
+        threads[element.parent].append(element)
+    return {
+        entry
+        for parent, entries in threads.items()
+        if len(entries) > 1 and parent.size <= 2 + sum(entry.size for entry in entries)
+        for entry in entries
+    }
+
+
 def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
-    """The elements that their tag, role, names or heading mark as no part of the article.
+    """The elements that their tag, role, names, heading or form mark as no part of the article.
 
     One that wraps the page's content is spared, and so are the headings of an article's header.
     """
@@ -90,12 +112,15 @@ def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Elem
     headings = _Totals(block.owner.tag in HEADINGS for block in blocks)
     main = next((element for element in elements if element.tag == "main"), None)
     spared, furniture, in_article, in_own_header = set(_lineage(main)), set(), set(), set()
+    entries = _thread_entries(elements, blocks)
     for element in elements[1:]:
         tag, parent, words = element.tag, element.parent, set().union(*_names(element))
         marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
         marks |= {element.attributes.get("role")} & _FURNITURE_ROLES
-        if element.start < element.end and _APPENDIX_HEADING.fullmatch(blocks[element.start].text):
+        if element.size and _APPENDIX_HEADING.fullmatch(blocks[element.start].text):
             marks |= {tag} & {"div", "section"}
+        if element in entries and not (headlines[element] or words & _CONTENT_WORDS):
+            marks |= set() if parent.tag == "article" else {"comment"}
         if tag in ("article", "main") or parent in in_article:
             in_article.add(element)
         holds_page = headlines[element] and 2 * prose[element] > prose[elements[0]]

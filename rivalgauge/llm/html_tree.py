@@ -48,6 +48,11 @@ class Element:
     is_link: bool = False
     box: Element | None = None
 
+    @property
+    def size(self) -> int:
+        """The number of blocks that it holds."""
+        return self.end - self.start
+
 
 @dataclass
 class Block:

@@ -29,6 +29,8 @@ LAYOUTS = {
     "unnamed boxes": f"""<div class="a"><ul>{LINKS}</ul></div><div class="b">{BODY}</div>
         <div class="c">{REMARKS}</div>
         <div class="d">All rights reserved, now and for ever.</div>""",
+    "unnamed thread": f"""<div><h1>Flood</h1><div><p>{ONE}<p>Short.<p>{TWO}</div>
+        <div>{f'<div><a href="/ann">Ann</a> 2 days ago<p>{CHATTER * 3}</div>' * 30}</div>""",
     "furniture inside": f"""<article><header><h1>Flood</h1><p>By Ann</p></header><p>{ONE}
         <div class="ad">Buy</div><p>Short.<script>x = "</p>"</script><form><p>Sign up</p></form>
         <p>{TWO}<span hidden>unseen</span><ul>{LINKS}</ul><footer>Tags</footer>
@@ -48,6 +50,12 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_dated_parts_of_an_article_are_no_comments():
+    parts = f"<div><p>10:15</p><p>{ONE}</p></div>" * 2
+    expected = f"Flood 10:15 {ONE} 10:15 {ONE}"
+    assert main_text(f"<article><h1>Flood</h1>{parts}</article>") == expected
+
+
 def test_commas_and_length_outweigh_a_longer_box_of_links():
     linked = f'<p><a href="/">{CHATTER * 2}</a></p>' * 5
     assert main_text(f"<div>{linked}</div><div><p>{ONE}<p>{TWO}</div>") == f"{ONE} {TWO}"
