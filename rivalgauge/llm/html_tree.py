@@ -31,6 +31,7 @@ _ENDED_BY = {
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile("<[a-zA-Z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -107,7 +108,9 @@ class _TreeBuilder(HTMLParser):
                 self._link_length += len(" ".join(data.split()))
 
     def close(self) -> None:
-        super().close()
+        """As in a browser, a tag or comment in which the page ends is dropped."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._open["body"].append(self.elements[0])
         self._close(self.elements[0])
 

@@ -69,6 +69,7 @@ def test_commas_and_length_outweigh_a_longer_box_of_links():
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "a b c d"),
         ('<article><p><a href="/">All of it a link</a></p></article>', "All of it a link"),
         ("no markup at all", "no markup at all"),
+        ('<p>1 < 2, and then it is cut <a href="/of', "1 < 2, and then it is cut"),
         (f"<nav>{LINKS}</nav><footer>{CHATTER}</footer>", ""),
         ("<p>&#" + "9" * 5000 + ";</p>", "\ufffd"),
     ],
@@ -80,6 +81,7 @@ def test_text_is_decoded_and_spaced(page, text):
 def test_long_and_deep_pages_are_read_whole():
     assert main_text(f"<p>{ONE}" * 20_000) == " ".join([ONE] * 20_000)
     assert main_text("<div><b>" * 20_000 + BODY) == ARTICLE
+    assert main_text(BODY + "<a " * 100_000) == main_text(BODY + "<!-- " * 100_000) == ARTICLE
 
 
 @given(st.lists(st.sampled_from(re.findall(r"<[^>]*>", "".join(LAYOUTS.values())) + ["x", "<!["])))
