@@ -96,7 +96,7 @@ def test_other_projects_stay_as_they_are_and_another_salt_starts_over(spark, tab
 
 def test_archives_are_refreshed_and_packed_again_also_after_a_stop(spark, tables, output):
     other = connections(("Data", "kept.csv"), ("Data", "lost.csv"))
-    kept = {"Data/csv/202509_sales.csv": "old", "Data/kept.csv": "﻿k", "sub/c.twb": WORKBOOK}
+    kept = {"Data/csv/202509_sales.csv": "old", "Data/kept.csv": "\ufeffk", "sub/c.twb": WORKBOOK}
     old = {"a.twb": WORKBOOK, "b.twb": other, "Data/csv/202510_sales.csv": "stale", **kept}
     contents = [
         archive(*old.items(), (".DS_Store", ""), ("__MACOSX/._a.twb", "")),

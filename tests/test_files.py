@@ -8,7 +8,7 @@ import pytest
 from rivalgauge.plans.files import import_files
 from tests.support import archive, assert_same_rows, at, input_rows, stored
 
-BOM = "﻿".encode()
+BOM = "\ufeff".encode()
 
 
 def test_every_loose_file_and_member_gets_its_kind(spark, tables, output):
@@ -39,7 +39,7 @@ def test_every_loose_file_and_member_gets_its_kind(spark, tables, output):
     )
     label = "[key_brands] Brands Market Share"
     expected = [
-        ("loose", 0, "exports/p/_a.csv", 7, "p", "csv", "﻿x"),
+        ("loose", 0, "exports/p/_a.csv", 7, "p", "csv", "\ufeffx"),
         ("loose", 1, "exports/p/.empty.csv", 7, "p", "csv", ""),
         ("loose", 2, "exports/p/a.CSV", 7, "p", "other", None),
         ("loose", 3, "a.json", 7, None, "catalog", "{"),
@@ -56,7 +56,7 @@ def test_every_loose_file_and_member_gets_its_kind(spark, tables, output):
     ]
     import_files(spark, inputs, output)
     assert_same_rows(import_files(spark, inputs, output), expected)
-    files = [(0, 7, "p", "_a.csv", "﻿x"), (1, 7, "p", ".empty.csv", "")]
+    files = [(0, 7, "p", "_a.csv", "\ufeffx"), (1, 7, "p", ".empty.csv", "")]
     assert_same_rows(input_rows(output, "csv_files"), files)
     assert_same_rows(input_rows(output, "catalog_files"), [(3, 7, at(), "{")])
     assert_same_rows(input_rows(output, "workbooks"), [(1, 7, label, "a.twb", at(), None, "last")])
