@@ -9,7 +9,9 @@ are indexed anew. Nothing is shuffled, and the ids do not depend on how the corp
 import base64
 import heapq
 import os
+import sys
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,8 @@ from rivalgauge.llm.texts import SLICE_BYTES, map_texts, spaced_words
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NONE = -1
+# A symbol of each length in UTF-8: neither a letter, nor a digit, nor white space.
+_SYMBOLS = {1: "#", 2: "¤", 3: "€", 4: "𝄞"}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -51,6 +56,23 @@ def read_ranks(path: str | os.PathLike) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+@cache
+def _stand_ins() -> dict[int, str]:
+    """An equally long symbol for each letter and digit that is too new for tiktoken to know.
+
+    Rank files are applied by that library when a model is served, so its Unicode version decides.
+    """
+    everything = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    single_bytes, unknown = {bytes([byte]): byte for byte in range(256)}, set()
+    for kind in (r"\p{L}", r"\p{N}"):
+        sieve = tiktoken.Encoding(
+            kind, pat_str=kind, mergeable_ranks=single_bytes, special_tokens={}
+        )
+        known = sieve.decode(sieve.encode_ordinary(everything))
+        unknown |= set(regex.findall(kind, everything)).difference(known)
+    return {ord(char): _SYMBOLS[len(char.encode())] for char in unknown}
+
+
 class _Merges:
     """Which token two neighbours merge into. A token's id is also the rank of its merge."""
 
@@ -130,15 +152,25 @@ def _replay(data: np.ndarray, offsets: np.ndarray, merges: _Merges) -> np.ndarra
     return token[:-1]
 
 
-def _encode_slice(texts: pa.Array, merges: _Merges) -> pa.Array:
-    words = spaced_words(texts)
-    data, word_offsets = from_binary(words.different)
-    split = regex.compile(SPLIT_PATTERN).findall
-    different = words.different.to_numpy(zero_copy_only=False)
-    lengths = np.fromiter((len(match.encode()) for word in different for match in split(word)), int)
-    token = _replay(data, offsets_of(lengths), merges)
-    starts = np.flatnonzero(token != _NONE)
-    return as_lists(*words.spelt_with(token[starts], np.searchsorted(starts, word_offsets)))
+class _Encoder:
+    """Splits the different words of a slice of texts, and replays the merges over them."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._merges, self._stand_ins = _Merges(ranks), _stand_ins()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        words = spaced_words(texts)
+        data, word_offsets = from_binary(words.different)
+        lengths = np.fromiter(self._match_lengths(words.different), int)
+        token = _replay(data, offsets_of(lengths), self._merges)
+        starts = np.flatnonzero(token != _NONE)
+        return as_lists(*words.spelt_with(token[starts], np.searchsorted(starts, word_offsets)))
+
+    def _match_lengths(self, words: pa.Array) -> Iterator[int]:
+        split = regex.compile(SPLIT_PATTERN).findall
+        for word in words.to_numpy(zero_copy_only=False):
+            for match in split(word if word.isascii() else word.translate(self._stand_ins)):
+                yield len(match.encode())
 
 
 class _Decoder:
@@ -168,10 +200,10 @@ def encode(
     `replay_bytes` is replayed whole. Every row gives one row, also if it is repeated or its id is
     null, and other columns are ignored.
     """
-    merges = _Merges(ranks)
+    encoder = _Encoder(ranks)
     return map_texts(
         docs.select(id_column, text_column),
-        lambda texts: [_encode_slice(texts, merges)],
+        lambda texts: [encoder.encode(texts)],
         "token_ids array<int>",
         replay_bytes,
     )
@@ -196,10 +228,10 @@ def encode_and_decode(
 
     The tokens are little-endian unsigned 32-bit integers, the form that training loaders map.
     """
-    merges, decoder = _Merges(ranks), _Decoder(ranks)
+    encoder, decoder = _Encoder(ranks), _Decoder(ranks)
 
     def both(texts: pa.Array) -> Sequence[pa.Array]:
-        lists = _encode_slice(texts, merges)
+        lists = encoder.encode(texts)
         ids, offsets = from_lists(lists)
         return as_binary(ids.astype("<i4", copy=False), offsets), decoder.decode(lists)
 

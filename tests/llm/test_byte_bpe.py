@@ -35,6 +35,18 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, name):
     assert [row.decoded.decode() for row in rows] == [text or "" for text in texts]
 
 
+def test_every_code_point_is_split_as_by_the_library(spark):
+    # With these ranks, a letter or digit merges with the next byte unless a split lies between.
+    pairs = [bytes([first, byte]) for first in b"a0" for byte in range(256)]
+    tokens = [*(bytes([byte]) for byte in range(256)), *pairs]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"a{char} 0{char} " for char in characters[at::6]) for at in range(6)]
+    found = encode(documents(spark, texts), ranks).toArrow().sort_by("doc_id")["token_ids"]
+    expected = library_encoder(ranks)
+    assert all(np.array_equal(ids.values, expected(text)) for ids, text in zip(found, texts))
+
+
 def test_lower_ranks_merge_first_and_ties_from_the_left(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257, b"aa": 258}
     rows = encode(documents(spark, ["abc", "aaaaa", "aab"]), ranks).orderBy("doc_id").collect()
