@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, by range search in a robust-pruned graph.
 
 1. Equal vectors become one point with a number of `copies`. Points of one label and length form
-   a `space`, which is clustered on a bounded sample.
+   a `space`, which is split into clusters, and those again, until they are as small as shards.
+   Every split is fitted on a bounded sample.
 2. Each point is a member of the `cell` of its nearest cluster, its home, and of the next nearest.
    A crowded cell is split into parts. Every such shard builds a pruned graph, and each point's
    adjacency lists are united.
@@ -34,24 +35,28 @@ from rivalgauge.operators.groups import join_summary
 from rivalgauge.sources.folders import stored
 
 # A cluster's core is the cell with this much added to its number, so cores come last.
-_CORE = 1 << 32
+_CORE = 1 << 62
 # The search follows nodes slightly out of range, since it works in single precision.
 _SEARCH_MARGIN = 1e-3
 
+_POINT = ["point", "space", "id", "copies"]
+_CLUSTER = ["space", "cluster"]
+
 
 @dataclass(frozen=True)
 class GraphIndex:
     """How the index is built and searched.
 
-    A space gets a cluster per `shard_size` members, but at most `max_clusters`, fitted on about
-    `sample_per_cluster` points each. A cell beyond twice that size is split, and visitors search
-    all its parts, about `block_size` to a task. A point is a member of `overlap` cells and visits
+    A space gets a cluster per `shard_size` members. One split makes at most `branching` of them,
+    fitted on about `sample_per_cluster` points each, so the number of levels grows with the
+    logarithm of the input. A cell that still has twice that size is cut into parts, and visitors
+    search them all, about `block_size` to a task. A point is a member of `overlap` cells and visits
     `probes`. The recall is the mean share of their links that `audit_size` points have found.
     """
 
     shard_size: int = 1024
     block_size: int = 4096
-    max_clusters: int = 4096
+    branching: int = 1024
     sample_per_cluster: int = 32
     overlap: int = 2
     degree: int = 12
@@ -61,6 +66,16 @@ class GraphIndex:
     audit_size: int = 2048
     min_recall: float = 0.97
 
+    @property
+    def width(self) -> int:
+        """How many of its nearest clusters a point follows down the levels."""
+        return max(self.probes, self.overlap)
+
+    def levels(self, points: int) -> int:
+        """How often a space of so many points has to be split."""
+        clusters = max(self.overlap * points / self.shard_size, 2)
+        return math.ceil(math.log(clusters, self.branching))
+
 
 def _lot(count: Column | str, salt: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(salt), "id"), count)
@@ -70,57 +85,73 @@ def _ids_and_vectors(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.nd
     return rows["id"].to_numpy(), unit_rows(as_matrix(rows["vector"]))
 
 
-def _centres(points: DataFrame, threshold: float, how: GraphIndex) -> DataFrame:
-    """Per space, its `centres` in one array, and the number of `blocks` that its points fill."""
-    wanted = F.ceil(how.overlap * F.count("*") / how.shard_size)
-    sizes = points.groupBy("space").agg(
-        F.count("*").alias("points"), F.least(wanted, F.lit(how.max_clusters)).alias("clusters")
+def _centres(visits: DataFrame, threshold: float, how: GraphIndex) -> DataFrame:
+    """Per cluster, its children's `centres` in one array, and the `blocks` its visitors fill."""
+    is_home = F.col("rank") == 0
+    wanted = F.ceil(how.overlap * F.count_if(is_home) / how.shard_size)
+    sizes = visits.groupBy(_CLUSTER).agg(
+        F.count_if(is_home).alias("points"),
+        F.least(wanted, F.lit(how.branching)).alias("children"),
+        F.ceil(F.count("*") / how.block_size).alias("blocks"),
     )
-    is_drawn = _lot("points", "sample") < how.sample_per_cluster * F.col("clusters")
+    is_drawn = _lot("points", "sample") < how.sample_per_cluster * F.col("children")
 
     def fit(sample: pa.Table) -> pa.Table:
         _, vectors = _ids_and_vectors(sample.sort_by("id"))
-        count, points = sample["clusters"][0].as_py(), sample["points"][0].as_py()
+        count = sample["children"][0].as_py()
         centres = cluster_centres(vectors.astype(np.float32), count, threshold).ravel()
-        blocks = math.ceil(points / how.block_size)
-        return pa.table({"space": sample["space"][:1], "blocks": [blocks], "centres": [centres]})
+        return sample.select([*_CLUSTER, "blocks"])[:1].append_column("centres", [[centres]])
 
-    sample = join_summary(points, sizes, ["space"]).where(is_drawn).groupBy("space")
-    return sample.applyInArrow(fit, "space bigint, blocks bigint, centres array<float>")
+    sample = join_summary(visits.where(is_home), sizes, _CLUSTER).where(is_drawn)
+    schema = "space bigint, cluster bigint, blocks bigint, centres array<float>"
+    return sample.groupBy(_CLUSTER).applyInArrow(fit, schema)
 
 
-def _placed(points: DataFrame, centres: DataFrame, threshold: float, how: GraphIndex) -> DataFrame:
-    """Each point with its `home`, the `cells` it is a member of, and the cells `nearby`."""
-    angle = math.acos(threshold)
-    in_core, near_core = math.cos(angle / 2) + 1e-9, math.cos(1.5 * angle) - 1e-9
+def _descended(points: DataFrame, threshold: float, how: GraphIndex) -> DataFrame:
+    """Split all clusters. Each of a point's `nearest` gives a row with its own nearest children."""
 
     def place(block: pa.Table, model: pa.Table) -> pa.Table:
         if not len(block):
             return pa.table({})
         _, vectors = _ids_and_vectors(block)
         centres = unit_rows(as_matrix(model["centres"]).reshape(-1, vectors.shape[1]))
-        placed = []
-        for part in chunks(len(block), 512):
-            cosines = vectors[part] @ centres.T
-            nearest = np.argsort(-cosines, axis=1)[:, : max(how.probes, how.overlap)]
-            cosines = np.take_along_axis(cosines, nearest, axis=1)
-            outside, rank = cosines[:, :1] < in_core, np.arange(nearest.shape[1])
-            cells = np.hstack([nearest, nearest + _CORE])
-            is_member = np.hstack([outside & (rank < how.overlap), ~outside & (rank == 0)])
-            is_nearby = np.hstack([outside & (rank < how.probes), cosines >= near_core])
-            rows = block[part].drop_columns("block")
-            for name, chosen in (("cells", is_member), ("nearby", is_nearby)):
-                rows = rows.append_column(name, as_lists(cells[chosen], offsets_of(chosen.sum(1))))
-            placed.append(rows)
-        return pa.concat_tables(placed)
-
-    blocks = points.join(centres.select("space", "blocks"), "space")
-    blocks = blocks.select(*points.columns, _lot("blocks", "block").alias("block"))
-    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    models = centres.select(F.col("space").alias("of_space"), each_block, "centres")
-    schema = f"{points.schema.toDDL()}, cells array<bigint>, nearby array<bigint>"
-    paired = blocks.groupBy("space", "block").cogroup(models.groupBy("of_space", "block"))
-    return paired.applyInArrow(place, schema).withColumn("home", F.col("cells")[0])
+        distances = 1 - vectors @ centres.T
+        children = np.argsort(distances, axis=1)[:, : how.width]
+        distances = np.take_along_axis(distances, children, axis=1).ravel()
+        numbers = block["cluster"][0].as_py() * how.branching + children.ravel()
+        entries = pa.StructArray.from_arrays([distances, numbers], ["distance", "cluster"])
+        nearest = as_lists(entries, np.arange(len(block) + 1) * children.shape[1])
+        return block.select([*_POINT, "vector"]).append_column("nearest", nearest)
+
+    each_cluster = F.posexplode("nearest.cluster").alias("rank", "cluster")
+    visits = points.select(*_POINT, "vector", each_cluster)
+    centres = stored(_centres(visits, threshold, how))
+    blocks = visits.join(centres.drop("centres"), _CLUSTER)
+    blocks = blocks.withColumn("block", _lot("blocks", "block")).groupBy(*_CLUSTER, "block")
+    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    keys = ["of_space", "of_cluster", "of_block"]
+    models = centres.select(*_CLUSTER, each_block, "centres").toDF(*keys, "centres").groupBy(keys)
+    carried = points.select(*_POINT, "vector").schema.toDDL()
+    schema = f"{carried}, nearest array<struct<distance: double, cluster: bigint>>"
+    return blocks.cogroup(models).applyInArrow(place, schema)
+
+
+def place_points(points: DataFrame, levels: int, threshold: float, how: GraphIndex) -> DataFrame:
+    """Each point with its `home`, the `cells` it is a member of, and the cells `nearby`."""
+    root = F.array(F.struct(F.lit(0).cast("bigint").alias("cluster")))
+    points = _descended(points.withColumn("nearest", root), threshold, how)
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, how.width)
+    for _ in range(levels - 1):
+        by_point = _descended(stored(points), threshold, how).groupBy(_POINT)
+        points = by_point.agg(F.first("vector").alias("vector"), merged.alias("nearest"))
+
+    angle, clusters = math.acos(threshold), F.col("nearest.cluster")
+    in_core = F.col("nearest.distance")[0] <= 1 - math.cos(angle / 2) - 1e-9
+    near = F.filter("nearest", lambda own: own["distance"] <= 1 - math.cos(1.5 * angle) + 1e-9)
+    cores = F.transform(near, lambda own: own["cluster"] + _CORE)
+    cells = F.when(in_core, F.slice(cores, 1, 1)).otherwise(F.slice(clusters, 1, how.overlap))
+    nearby = F.when(in_core, cores).otherwise(F.concat(F.slice(clusters, 1, how.probes), cores))
+    return points.withColumns({"cells": cells, "nearby": nearby, "home": cells[0]}).drop("nearest")
 
 
 def _memberships(placed: DataFrame) -> DataFrame:
@@ -221,9 +252,9 @@ def _searched(nodes: DataFrame, cells: DataFrame, threshold: float, how: GraphIn
     return tiles.applyInArrow(search, "point binary, id bigint, links bigint, least bigint")
 
 
-def _links(points: DataFrame, centres: DataFrame, threshold: float, how: GraphIndex) -> DataFrame:
+def _links(points: DataFrame, levels: int, threshold: float, how: GraphIndex) -> DataFrame:
     """Rows of a `point` and its `id`, with some of its `links` and the `least` id they lead to."""
-    placed = stored(_placed(points, centres, threshold, how))
+    placed = stored(place_points(points, levels, threshold, how))
     parts = F.ceil(F.count("*") / (2 * how.shard_size)).alias("parts")
     cells = stored(_memberships(placed).groupBy("space", "cell").agg(parts))
     nodes = stored(_with_edges(placed, cells, threshold, how))
@@ -262,13 +293,14 @@ def _link_counts(links: DataFrame) -> DataFrame:
 
 
 def _audited_links(points: DataFrame, threshold: float, how: GraphIndex) -> tuple[DataFrame, float]:
-    centres = stored(_centres(points, threshold, how))
+    largest = points.groupBy("space").count().agg(or_zero(F.max("count"))).first()[0]
+    levels = how.levels(largest)
     truth = stored(_true_links(points, threshold, how.audit_size))
     share = F.coalesce(F.avg(or_zero("links") / F.col("true_links")), F.lit(1.0))
     while True:
-        links = stored(_links(points, centres, threshold, how))
+        links = stored(_links(points, levels, threshold, how))
         recall = truth.join(_link_counts(links), "point", "left").agg(share).first()[0]
-        is_exhaustive = how.probes >= how.max_clusters and how.beam >= 4 * how.shard_size
+        is_exhaustive = how.probes >= how.branching**levels and how.beam >= 4 * how.shard_size
         if recall >= how.min_recall or is_exhaustive:
             return links, recall
         how = replace(how, probes=4 * how.probes, beam=2 * how.beam)

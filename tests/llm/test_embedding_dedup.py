@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from rivalgauge.llm.embedding_dedup import GraphIndex, near_duplicate_vectors
+from rivalgauge.llm.embedding_dedup import GraphIndex, near_duplicate_vectors, place_points
 from rivalgauge.llm.pruned_graph import build_edges, robust_prune
 from rivalgauge.llm.vectors import unit_rows
 from tests.llm.corpus import UNUSABLE_VECTORS, embeddings, with_clashing_columns
@@ -36,7 +36,14 @@ def all_pairs(vectors):
     return linked.sum(axis=1) - 1, component
 
 
-@pytest.mark.parametrize("how", [GraphIndex(), GraphIndex(shard_size=64, block_size=100)])
+@pytest.mark.parametrize(
+    "how",
+    [
+        GraphIndex(),
+        GraphIndex(shard_size=64, block_size=100),
+        GraphIndex(shard_size=64, branching=4),
+    ],
+)
 def test_links_are_true_and_nearly_all_are_found(spark, how):
     vectors = planted()
     links, component = all_pairs(vectors)
@@ -48,6 +55,16 @@ def test_links_are_true_and_nearly_all_are_found(spark, how):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_cells_stay_small_where_one_split_is_not_enough(spark):
+    vectors = np.random.default_rng(0).normal(size=(8000, 16))
+    points = embeddings(spark, vectors).selectExpr(
+        "vec_id AS point", "0L AS space", "vec_id AS id", "1L AS copies", "embedding AS vector"
+    )
+    how = GraphIndex(shard_size=64, branching=8)
+    homes = place_points(points, how.levels(len(vectors)), 0.93, how).toPandas().home
+    assert len(homes) == len(vectors) and homes.value_counts().max() <= 2 * how.shard_size
+
+
 def test_the_audit_widens_a_search_that_is_too_narrow(spark):
     vectors = planted()[:900]
     narrow = GraphIndex(shard_size=64, overlap=1, probes=1, degree=4, min_recall=1.0)
