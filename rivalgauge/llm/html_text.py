@@ -26,13 +26,20 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
-_COMMENT_WORDS = frozenset("comment comments commentlist discussion replies reply respond".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    """ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs byline consent cookie
-    cookies copyright foot footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related share sharing side sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+_COMMENT_WORDS = frozenset(
+    "comment comments commentlist discussion disqus replies reply respond".split()
 )
+_INTRUSION_WORDS = frozenset(
+    "ad ads advert advertisement adverts consent cookie gdpr popup promo sponsored".split()
+)
+_FRAME_WORDS = frozenset(
+    """aside banner breadcrumb breadcrumbs byline cookies copyright foot footer header masthead menu
+    modal nav navbar navigation newsletter notice pager pagination recommended related share sharing
+    side sidebar signup social sponsor subscribe toolbar topbar widget""".split()
+)
+_FURNITURE_WORDS = _COMMENT_WORDS | _INTRUSION_WORDS | _FRAME_WORDS
+# The marks that a wrapper around the whole page may carry as well.
+_LAYOUT_MARKS = frozenset("form menu nav side sidebar".split())
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # A class name such as "has-sidebar" or "tag-social" says nothing about the element itself.
 _STATE_WORDS = frozenset("category has no tag with without".split())
@@ -41,9 +48,15 @@ _APPENDIX_HEADING = re.compile(
     r"|related (articles|posts|stories)|advertisement|sponsored",
     re.IGNORECASE,
 )
+_THREAD_HEADING = re.compile(
+    r"(\d+|reader) (comments?|replies)|comments \(\d+\)|leave a (comment|reply)", re.IGNORECASE
+)
 _DATE = re.compile(r"\d+[-./:]\d+|\b(19|20)\d\d\b|\bago\b")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "rightsidebar" run their words together.
+_JOINED_ENDING = re.compile("(?=(?:banner|comments|content|footer|menu|nav|sidebar)(?![a-z]))")
 
+_SHORTEST_PARAGRAPH = 25
 _LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_POINTS = 25
 _HINT_POINTS = 10
@@ -52,11 +65,41 @@ _SIBLING_SHARE = 0.2
 _MAX_LINK_DENSITY = 0.5
 
 
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(_JOINED_ENDING.sub("-", name))}
+
+
 def _names(element: Element) -> list[set[str]]:
     """The words of each of an element's class names and of its id."""
     names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}".split()
-    words = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    return [name for name in words if not name & _STATE_WORDS]
+    return [name for name in map(_words, names) if not name & _STATE_WORDS]
+
+
+def _mentions(element: Element, words: frozenset[str]) -> bool:
+    return any(name & words for name in _names(element))
+
+
+def _is_named_content(element: Element) -> bool:
+    names = filter(None, _names(element))
+    return element.tag == "article" or any(name <= _CONTENT_WORDS for name in names)
+
+
+def _marks(element: Element, blocks: Sequence[Block]) -> set[str]:
+    """What an element's own tag, role, names and first line say against it."""
+    names = _names(element)
+    marks = {element.tag} & _FURNITURE_TAGS | {element.attributes.get("role")} & _FURNITURE_ROLES
+    if element.size:
+        first = blocks[element.start]
+        if _APPENDIX_HEADING.fullmatch(first.text):
+            marks |= {element.tag} & {"div", "section"}
+        elif first.owner.tag in HEADINGS and element.tag in ("section", first.owner.tag):
+            # An anchor such as "market-share" only repeats its heading.
+            title = _words(first.text)
+            if title - _FURNITURE_WORDS and not title & (_COMMENT_WORDS | _INTRUSION_WORDS):
+                names = [name for name in names if name != title]
+        elif first.owner.tag == "th" and element.tag in ("th", "thead", "tr"):
+            names = [name - {"header"} for name in names]
+    return marks | set().union(*names) & _FURNITURE_WORDS
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:
@@ -66,7 +109,7 @@ def _lineage(element: Element | None) -> Iterator[Element]:
 
 
 def _points(text: str) -> float:
-    if len(text) < 25:
+    if len(text) < _SHORTEST_PARAGRAPH:
         return len(text) / 100
     return 1 + sum(map(text.count, ",，、،")) + min(len(text) / 100, 3)
 
@@ -103,7 +146,26 @@ def _thread_entries(elements: Sequence[Element], blocks: Sequence[Block]) -> set
 
 
 def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
-    """The elements that their tag, role, names, heading or form mark as no part of the article.
+    """The elements that are no part of the article.
+
+    If the marks leave no content, a form or a box named after the layout may be wrapping it.
+    """
+    furniture = _marked(elements, blocks, wrappers=set())
+    named = [element for element in elements if element.size and _is_named_content(element)]
+    paragraphs = (block for block in blocks if block.owner.tag not in HEADINGS)
+    if not furniture.issuperset(named) or any(
+        block.owner not in furniture and len(block.text) - block.link_length >= _SHORTEST_PARAGRAPH
+        for block in paragraphs
+    ):
+        return furniture
+    around = _lineage(max(named, key=lambda element: element.size, default=None))
+    return _marked(elements, blocks, {element for element in around if element.tag in _CONTAINERS})
+
+
+def _marked(
+    elements: Sequence[Element], blocks: Sequence[Block], wrappers: set[Element]
+) -> set[Element]:
+    """The elements with marks, those inside them, and those after the heading of a thread.
 
     One that wraps the page's content is spared, and so are the headings of an article's header.
     """
@@ -112,14 +174,17 @@ def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Elem
     headings = _Totals(block.owner.tag in HEADINGS for block in blocks)
     main = next((element for element in elements if element.tag == "main"), None)
     spared, furniture, in_article, in_own_header = set(_lineage(main)), set(), set(), set()
-    entries = _thread_entries(elements, blocks)
+    entries, in_thread = _thread_entries(elements, blocks), set()
     for element in elements[1:]:
-        tag, parent, words = element.tag, element.parent, set().union(*_names(element))
-        marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-        marks |= {element.attributes.get("role")} & _FURNITURE_ROLES
-        if element.size and _APPENDIX_HEADING.fullmatch(blocks[element.start].text):
-            marks |= {tag} & {"div", "section"}
-        if element in entries and not (headlines[element] or words & _CONTENT_WORDS):
+        tag, parent, marks = element.tag, element.parent, _marks(element, blocks)
+        if element in wrappers:
+            marks -= _LAYOUT_MARKS
+        is_subheading = tag in HEADINGS and element.size and not headlines[element]
+        if is_subheading and _THREAD_HEADING.fullmatch(blocks[element.start].text):
+            in_thread.add(parent)
+        if parent in in_thread and not headlines[element] and not _is_named_content(element):
+            marks.add("comment")
+        if element in entries and not (headlines[element] or _mentions(element, _CONTENT_WORDS)):
             marks |= set() if parent.tag == "article" else {"comment"}
         if tag in ("article", "main") or parent in in_article:
             in_article.add(element)
@@ -138,7 +203,7 @@ class _ScoredPage:
     """A page without its furniture, and the points of its containers."""
 
     def __init__(self, html: str) -> None:
-        elements, self._blocks = parse_page(html)
+        elements, self._blocks = parse_page(html, lambda span: _mentions(span, _INTRUSION_WORDS))
         furniture = _furniture(elements, self._blocks)
         self._elements = [element for element in elements if element not in furniture]
         counted = [(block, block.owner not in furniture) for block in self._blocks]
@@ -189,10 +254,19 @@ class _ScoredPage:
             container = self._container[container.parent]
 
     def _bonus(self, element: Element) -> int:
+        if self._is_teaser(element):
+            return 0
         if element.tag == "article" or element.attributes.get("itemprop") == "articleBody":
             return _ARTICLE_POINTS
         is_main = "main" in (element.tag, element.attributes.get("role"))
-        return _HINT_POINTS * (is_main or any(name & _CONTENT_WORDS for name in _names(element)))
+        return _HINT_POINTS * (is_main or _mentions(element, _CONTENT_WORDS))
+
+    def _is_teaser(self, element: Element) -> bool:
+        """Whether it is a line or two under a minor heading that links to another page."""
+        if not 0 < element.size <= 3:
+            return False
+        first = self._blocks[element.start]
+        return first.owner.tag in HEADINGS - {"h1"} and first.link_length == len(first.text)
 
     def _link_density(self, element: Element) -> float:
         return self._links[element] / max(self._length[element], 1)
@@ -202,11 +276,13 @@ class _ScoredPage:
         return (points + self._bonus(element)) * (1 - self._link_density(element))
 
     def _widened(self, best: Element) -> Element:
-        """The article that `best` is part of, or else the outermost wrapper of the same text."""
+        """The article or outermost section around `best`, or its outermost mere wrapper."""
         for element in _lineage(best):
             if element.tag == "article":
                 return element
-            if self._length[element] == self._length[best]:
+            is_outer_section = element is best.parent and element.tag == best.tag == "section"
+            is_wrapper = self._length[element] == self._length[best]
+            if is_wrapper or (is_outer_section and not self._headlines[best]):
                 span = element.start, element.end
                 self._own_points[span] = self._own_points[best.start, best.end]
                 best = element

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -65,8 +66,9 @@ class Block:
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, is_unwanted: Callable[[Element], bool]) -> None:
         super().__init__()
+        self._is_unwanted = is_unwanted
         self._top = Element("body", {}, None)
         self._top.box = self._top
         self.elements, self.blocks = [self._top], []
@@ -87,6 +89,7 @@ class _TreeBuilder(HTMLParser):
         parent, attributes = self._top, dict(attrs)
         element = Element(tag, attributes, parent, len(self.blocks), depth=parent.depth + 1)
         element.is_unseen = parent.is_unseen or tag in _UNSEEN or _is_hidden(attributes)
+        element.is_unseen |= tag not in _BLOCKS and self._is_unwanted(element)
         element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
         element.box = element if tag in _BLOCKS and not element.is_unseen else parent.box
         self.elements.append(element)
@@ -135,9 +138,14 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     )
 
 
-def parse_page(html: str) -> tuple[list[Element], list[Block]]:
-    """The visible block elements, the root first, and the visible text blocks, in page order."""
-    builder = _TreeBuilder()
+def parse_page(
+    html: str, is_unwanted: Callable[[Element], bool]
+) -> tuple[list[Element], list[Block]]:
+    """The visible block elements, the root first, and the visible text blocks, in page order.
+
+    An inline element for which `is_unwanted` holds is left out of its block.
+    """
+    builder = _TreeBuilder(is_unwanted)
     builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     builder.close()
     boxes = [element for element in builder.elements if element.box is element]

@@ -18,6 +18,8 @@ CHATTER = "I was there, and honestly, it was far worse, as anyone, really, will
 LINKS = "".join(f'<li><a href="/{n}">Another story worth reading, number {n}</a>' for n in range(6))
 BODY = f"<h1>Flood</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
 ARTICLE = f"Flood {ONE} Short. {TWO}"
+MINOR_BODY = BODY.replace("h1", "h2")
+TEASER = '<article><h3><a href="/x">Drought</a></h3><p>What happened a year ago.</p></article>'
 REMARKS = f"<div><span>Ann</span><p>{CHATTER}</p></div>" * 4
 
 LAYOUTS = {
@@ -42,6 +44,16 @@ LAYOUTS = {
     "split in siblings": f"""<div><h1>Flood</h1><div class="part"><p>{ONE}</p><p>Short.</p></div>
         <div class="promo">{CHATTER}</div><div class="part"><p>{TWO}</p></div></div><p>{LINKS}""",
     "unclosed tags": f"<article><h1>Flood</h1><p><b>{ONE}<br>Short.</i></div><p>{TWO}",
+    "form without a headline": f'<form><ul>{LINKS}</ul><div id="content">{MINOR_BODY}</div></form>',
+    "wrapper named after its sidebar": f"""<div class="layout-sidebar">
+        <div class="sidebar"><p>{CHATTER * 9}</div><article>{MINOR_BODY}</article></div>""",
+    "inline intrusions": f"""<x-box class="cookie"><p>{CHATTER}</p></x-box>{BODY}
+        <ins class="ad">Buy</ins><span class="advert">Buy more</span>""",
+    "names run together": f"""<div id="maincontent">{BODY}</div>
+        <div id="rightsidebar">{f"<p>{CHATTER * 3}" * 2}</div>
+        <div class="usercomments">{f"<p>{CHATTER * 3}" * 2}</div>""",
+    "teasers as articles": f'<div class="a">{MINOR_BODY}</div><div>{TEASER * 2}</div>',
+    "thread without a box": f"<div>{BODY}<h3>2 Comments</h3><p>{CHATTER}<p>{CHATTER}</div>",
 }
 
 
@@ -56,6 +68,20 @@ def test_dated_parts_of_an_article_are_no_comments():
     assert main_text(f"<article><h1>Flood</h1>{parts}</article>") == expected
 
 
+def test_anchors_and_table_heads_are_no_furniture():
+    page = f"""<article>{BODY}<h2 id="social-effects">Social effects</h2>
+        <section id="market-share"><h2>Market share</h2>
+        <table><tr class="header"><th>Mill<tr><td>Half</table></section>
+        <section id="newsletter"><h2>Newsletter</h2><p>Sign up</p></section></article>"""
+    assert main_text(page) == f"{ARTICLE} Social effects Market share Mill Half"
+
+
+def test_a_long_subsection_keeps_the_sections_around_it():
+    page = f"""<div><h1>Flood</h1><p>{ONE}</p>
+        <section><h2>Day</h2><section><h3>Noon</h3>{f"<p>{TWO}" * 90}</section></section></div>"""
+    assert main_text(page) == " ".join(["Flood", ONE, "Day", "Noon", *[TWO] * 90])
+
+
 def test_commas_and_length_outweigh_a_longer_box_of_links():
     linked = f'<p><a href="/">{CHATTER * 2}</a></p>' * 5
     assert main_text(f"<div>{linked}</div><div><p>{ONE}<p>{TWO}</div>") == f"{ONE} {TWO}"
@@ -71,6 +97,7 @@ def test_commas_and_length_outweigh_a_longer_box_of_links():
         ("no markup at all", "no markup at all"),
         ('<p>1 < 2, and then it is cut <a href="/of', "1 < 2, and then it is cut"),
         (f"<nav>{LINKS}</nav><footer>{CHATTER}</footer>", ""),
+        (f'<div class="comments"><article><p>{CHATTER}</p></article></div>', ""),
         ("<p>&#" + "9" * 5000 + ";</p>", "\ufffd"),
     ],
 )
