@@ -58,12 +58,22 @@ _LOOKS_RANDOM = re.compile(r"[A-Za-z]\d|\d[A-Za-z]|[a-z][A-Z]")
 _ASSIGNED = re.compile(
     r"""[=:]>?[ \t]*(?!Bearer )(?="([^"\s]{6,})"|'([^'\s]{6,})'|([^\s"',;&=:]{6,}+=*+))"""
 )
+# A value after a telling name: quoted in code, inside an element, or as a flag's or sentence's end.
+_ANNOUNCED = re.compile(
+    r"(?:pass(?:word|wd|phrase)|secret|token|api[_-]?key)(?="
+    r"""["'\]]{0,2}(?:: \w{1,12})? ?(?::?=|[,(]) ?["']([^"'\s]{6,}+)["']"""
+    r"|>([^<>\s]{6,}+)</"
+    r"""|(?: is)? (?P<bare>[^\s"',;.]{6,}+))""",
+    re.IGNORECASE | re.ASCII,
+)
 _URL_PASSWORD = re.compile(r"://[^\s/:@]*+:([^\s/@]++)@")
 _PRIVATE_KEY = re.compile(
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,10}-----"
     r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,40}-----|(?:\s++[\w+/=]{16,}+)++)"
 )
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Where names such as "pgpassword" and "secretkey" run their words together.
+_WORD_JOINT = re.compile(r"\B(?=(?:password|passwd|secret|token)\b)|(?<=access|secret)(?=key\b)")
 _NAME_AT_END = re.compile(r"[\w.-]+(?=[\"' \t]*$)")
 
 _SCAN = """
@@ -72,7 +82,7 @@ _SCAN = """
 
 
 def _words(text: str) -> list[str]:
-    return [word.lower() for word in _WORD.findall(text)]
+    return _WORD_JOINT.sub(" ", " ".join(_WORD.findall(text)).lower()).split()
 
 
 def _proposals(text: str) -> Iterator[tuple[int, int]]:
@@ -83,6 +93,9 @@ def _proposals(text: str) -> Iterator[tuple[int, int]]:
         name = _NAME_AT_END.search(text, max(0, match.start() - CONTEXT_CHARS), match.start())
         if name and not _SECRET_WORDS.isdisjoint(_words(name[0])):
             yield match.span(match.lastindex)
+    for match in _ANNOUNCED.finditer(text):
+        if not match["bare"] or _LOOKS_RANDOM.search(match["bare"]):
+            yield match.span(match.lastindex)
     yield from (match.span(1) for match in _URL_PASSWORD.finditer(text))
     yield from (match.span() for match in _PRIVATE_KEY.finditer(text))
 
@@ -135,6 +148,7 @@ def _features(value: str, before: str, after: str, path: str, dictionary: frozen
         to_secret,
         to_harmless,
         to_secret < min(to_harmless, 4),
+        earlier[:2] in (["key", "public"], ["key", "pub"]),
         _distance(later, _SECRET_WORDS) < 3,
         _distance(later, _HARMLESS_WORDS) < 3,
         before.rstrip("\"' \t>").endswith(("=", ":")),

@@ -25,6 +25,7 @@ _HARMLESS_NAMES = """
     build cache_key_hash checksum commit digest ETag fingerprint hash id integrity md5 order_id
     request_id revision serial sha1 sha256 trace_id uuid version""".split()
 _FORMS = ('{} = "|"', "{}=|", "{}: |", '"{}": "|",', "{} = '|'", "export {}=|", "?{}=|&")
+_CODE_FORMS = ('set_{}("|")', "define('{}', '|');", "<{0}>|</{0}>", '{}: str = "|"', "--{} |")
 _SPOKEN_FORMS = ("{} |", "the {} is |.")
 _PATHS = ("", "", "", "", "web", "src/app.py", "notes.txt")
 _LIVE_PATHS = (".env", "config/production.yml", "deploy/settings.py")
@@ -59,6 +60,7 @@ class _Inventor:
                 (self._service_key(), "|"),
                 (self._service_key(), self._named([*_SECRET_NAMES, "access_key_id"] * 2, _FORMS)),
                 (self._password(), self._named(_PASSWORD_NAMES, _FORMS)),
+                (self._password(), self._named(_PASSWORD_NAMES, _CODE_FORMS + _SPOKEN_FORMS)),
                 self._pick([(self._password(), self._login()), (key_file, "|")]),
             ]
         )
@@ -68,7 +70,10 @@ class _Inventor:
             [
                 (self._random_value(), self._named(_HARMLESS_NAMES, _FORMS)),
                 (self._random_value(), self._named(_HARMLESS_NAMES, _SPOKEN_FORMS)),
+                (self._random_value(), self._named(["public_key", "pubKey"], _FORMS)),
+                (self._placeholder(), self._named(_PASSWORD_NAMES, _CODE_FORMS)),
                 (self._checksum(), "|"),
+                (self._drawn(digits, 6, 7, 9), self._named(["max_token", "row_key"], _FORMS)),
                 (self._random_value(), self._pick(["image/png;base64,|", "cdn.example/|.js"])),
                 (self._identifier(), "|"),
                 (self._identifier(), self._named(_SECRET_NAMES + _HARMLESS_NAMES, _FORMS)),
