@@ -9,6 +9,8 @@ siblings that read like part of it. Each page is handled by itself, so nothing i
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -27,29 +29,40 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _COMMENT_WORDS = frozenset(
-    "comment comments commentlist discussion disqus replies reply respond".split()
+    """comentario comentarios comment commentaire commentaires commentlist comments discussion
+    disqus kommentar kommentare replies reply respond""".split()
 )
-_INTRUSION_WORDS = frozenset(
-    "ad ads advert advertisement adverts consent cookie gdpr popup promo sponsored".split()
+_ADVERT_WORDS = frozenset(
+    """ad adbox ads adsbygoogle adsense adslot adunit advert advertisement advertising adverts
+    anzeige promo publicidad publicite sponsored werbung""".split()
 )
+_INTRUSION_WORDS = _ADVERT_WORDS | frozenset("consent cookie gdpr popup".split())
 _FRAME_WORDS = frozenset(
-    """aside banner breadcrumb breadcrumbs byline cookies copyright foot footer header masthead menu
-    modal nav navbar navigation newsletter notice pager pagination recommended related share sharing
-    side sidebar signup social sponsor subscribe toolbar topbar widget""".split()
+    """alert aside banner branding breadcrumb breadcrumbs byline cookies copyright foot footer
+    header logo masthead menu modal nav navbar navigation newsletter notice pager pagination
+    recommended related share sharing side sidebar signup social sponsor subscribe toolbar topbar
+    widget""".split()
 )
+_SITE_TITLES = ({"site", "title"}, {"site", "name"}, {"sitetitle"}, {"sitename"})
 _FURNITURE_WORDS = _COMMENT_WORDS | _INTRUSION_WORDS | _FRAME_WORDS
 # The marks that a wrapper around the whole page may carry as well.
-_LAYOUT_MARKS = frozenset("form menu nav side sidebar".split())
+_LAYOUT_MARKS = frozenset("form label menu nav side sidebar".split())
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # A class name such as "has-sidebar" or "tag-social" says nothing about the element itself.
-_STATE_WORDS = frozenset("category has no tag with without".split())
+_STATE_WORDS = frozenset("category closed disabled enabled has no open tag with without".split())
+# The lines that announce comments, further reading and adverts.
+_THREAD_HEADING = re.compile(
+    r"(\d+ |reader )?(comments|comentarios|commentaires|kommentare)( \(\d+\))?"
+    r"|(\d+|reader) (comment|replies)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 _APPENDIX_HEADING = re.compile(
-    r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)"
-    r"|related (articles|posts|stories)|advertisement|sponsored",
+    rf"{_THREAD_HEADING.pattern}|(\d+ |reader )?(comment|replies|responses)( \(\d+\))?"
+    r"|related (articles|posts|stories)",
     re.IGNORECASE,
 )
-_THREAD_HEADING = re.compile(
-    r"(\d+|reader) (comments?|replies)|comments \(\d+\)|leave a (comment|reply)", re.IGNORECASE
+_ADVERT_LABEL = re.compile(
+    r"(advertisement|sponsored|anzeige|publicidad|publicité)($| ?[:|–—] | - )", re.IGNORECASE
 )
 _DATE = re.compile(r"\d+[-./:]\d+|\b(19|20)\d\d\b|\bago\b")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -57,22 +70,39 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _JOINED_ENDING = re.compile("(?=(?:banner|comments|content|footer|menu|nav|sidebar)(?![a-z]))")
 
 _SHORTEST_PARAGRAPH = 25
+_FULL_LINE = 80
 _LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_POINTS = 25
 _HINT_POINTS = 10
 _HEADLINE_FACTOR = 4
 _SIBLING_SHARE = 0.2
 _MAX_LINK_DENSITY = 0.5
+# Within the article, elements with more links than this are lists of links.
+_LINK_DENSITY_LIMITS = dict.fromkeys(("div", "ol", "section", "ul"), _MAX_LINK_DENSITY)
+_LINK_DENSITY_LIMITS["table"] = 0.9
+
 
+@lru_cache(maxsize=1024)
+def _words(name: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORD.findall(_JOINED_ENDING.sub("-", name))))
 
-def _words(name: str) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(_JOINED_ENDING.sub("-", name))}
 
+def _names(element: Element) -> list[frozenset[str]]:
+    """The words of each of an element's class names, of its id, and of labels for machines.
 
-def _names(element: Element) -> list[set[str]]:
-    """The words of each of an element's class names and of its id."""
-    names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}".split()
-    return [name for name in map(_words, names) if not name & _STATE_WORDS]
+    A label is free text, so it counts only if all its words name furniture.
+    """
+    if not element.attributes:
+        return []
+    value = element.attributes.get
+    names = f"{value('class') or ''} {value('id') or ''}".split()
+    names += ["ad" for key in element.attributes if key in ("data-ad", "data-ad-slot")]
+    labels = filter(None, map(value, ("aria-label", "itemprop", "itemtype")))
+    labels = (_words(label.rpartition("/")[2]) for label in labels)
+    return [
+        *(name for name in map(_words, names) if not name & _STATE_WORDS),
+        *(label for label in labels if label <= _FURNITURE_WORDS),
+    ]
 
 
 def _mentions(element: Element, words: frozenset[str]) -> bool:
@@ -86,12 +116,17 @@ def _is_named_content(element: Element) -> bool:
 
 def _marks(element: Element, blocks: Sequence[Block]) -> set[str]:
     """What an element's own tag, role, names and first line say against it."""
-    names = _names(element)
-    marks = {element.tag} & _FURNITURE_TAGS | {element.attributes.get("role")} & _FURNITURE_ROLES
+    names, roles = _names(element), (element.attributes.get("role") or "").lower().split()
+    marks = {element.tag} & _FURNITURE_TAGS | set(roles) & _FURNITURE_ROLES
+    marks |= {"masthead" for name in names if name in _SITE_TITLES}
     if element.size:
         first = blocks[element.start]
         if _APPENDIX_HEADING.fullmatch(first.text):
             marks |= {element.tag} & {"div", "section"}
+        elif _ADVERT_LABEL.match(first.text) and first.owner.tag != "h1":
+            # A larger box merely starts with an advert.
+            if element.tag in ("div", "p", "section") and element.size <= 3:
+                marks.add("label")
         elif first.owner.tag in HEADINGS and element.tag in ("section", first.owner.tag):
             # An anchor such as "market-share" only repeats its heading.
             title = _words(first.text)
@@ -145,6 +180,21 @@ def _thread_entries(elements: Sequence[Element], blocks: Sequence[Block]) -> set
     }
 
 
+def _nested_articles(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
+    """Articles inside one that has had its headline and prose, which is how HTML marks comments."""
+    headlines = _Totals(block.owner.tag == "h1" for block in blocks)
+    prose = _Totals(block.owner.tag == "p" and len(block.text) > _FULL_LINE for block in blocks)
+    nested, outer, is_told = set(), None, {}
+    for article in (element for element in elements if element.tag == "article"):
+        if outer is None or article.start >= outer.end or headlines[article]:
+            outer = article
+            continue
+        own = replace(outer, end=article.start)
+        if is_told.setdefault(outer, headlines[own] and prose[own]):
+            nested.add(article)
+    return nested
+
+
 def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
     """The elements that are no part of the article.
 
@@ -165,7 +215,7 @@ def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Elem
 def _marked(
     elements: Sequence[Element], blocks: Sequence[Block], wrappers: set[Element]
 ) -> set[Element]:
-    """The elements with marks, those inside them, and those after the heading of a thread.
+    """The elements with marks, those inside them, and those under the heading of a thread.
 
     One that wraps the page's content is spared, and so are the headings of an article's header.
     """
@@ -174,15 +224,19 @@ def _marked(
     headings = _Totals(block.owner.tag in HEADINGS for block in blocks)
     main = next((element for element in elements if element.tag == "main"), None)
     spared, furniture, in_article, in_own_header = set(_lineage(main)), set(), set(), set()
-    entries, in_thread = _thread_entries(elements, blocks), set()
+    entries, nested = _thread_entries(elements, blocks), _nested_articles(elements, blocks)
+    thread_levels: dict[Element, str] = {}
     for element in elements[1:]:
         tag, parent, marks = element.tag, element.parent, _marks(element, blocks)
         if element in wrappers:
             marks -= _LAYOUT_MARKS
         is_subheading = tag in HEADINGS and element.size and not headlines[element]
         if is_subheading and _THREAD_HEADING.fullmatch(blocks[element.start].text):
-            in_thread.add(parent)
-        if parent in in_thread and not headlines[element] and not _is_named_content(element):
+            thread_levels.setdefault(parent, tag)
+        elif is_subheading and tag <= thread_levels.get(parent, ""):
+            del thread_levels[parent]
+        in_thread = parent in thread_levels and not headlines[element]
+        if element in nested or (in_thread and not _is_named_content(element)):
             marks.add("comment")
         if element in entries and not (headlines[element] or _mentions(element, _CONTENT_WORDS)):
             marks |= set() if parent.tag == "article" else {"comment"}
@@ -206,6 +260,11 @@ class _ScoredPage:
         elements, self._blocks = parse_page(html, lambda span: _mentions(span, _INTRUSION_WORDS))
         furniture = _furniture(elements, self._blocks)
         self._elements = [element for element in elements if element not in furniture]
+        self._adverts = {
+            (element.parent, element.start, element.end)
+            for element in furniture
+            if _mentions(element, _ADVERT_WORDS)
+        }
         counted = [(block, block.owner not in furniture) for block in self._blocks]
         self._count = _Totals(counts for _, counts in counted)
         self._length = _Totals(counts * len(block.text) for block, counts in counted)
@@ -226,15 +285,16 @@ class _ScoredPage:
         if not self._points:
             return ""
         best = self._widened(max(self._points, key=self._score))
-        kept = {best}
+        kept, reach = {best}, best.end
         for element in self._elements:
             if element.parent in kept:
-                is_list = element.tag in ("div", "ol", "section", "ul")
-                if not is_list or self._link_density(element) <= _MAX_LINK_DENSITY:
+                if self._link_density(element) <= _LINK_DENSITY_LIMITS.get(element.tag, 1):
                     kept.add(element)
-            elif element.parent is best.parent and self._continues(element, best):
+            elif element.parent is best.parent and self._continues(element, best, reach):
                 kept.add(element)
-        return " ".join(block.text for block in self._blocks if block.owner in kept)
+                reach = max(reach, element.end)
+        blocks = (block for block in self._blocks if block.owner in kept and not block.is_menu)
+        return " ".join(block.text for block in blocks)
 
     def _is_container(self, element: Element) -> bool:
         """An unnamed box around a single block is only a paragraph."""
@@ -288,8 +348,11 @@ class _ScoredPage:
                 best = element
         return best
 
-    def _continues(self, sibling: Element, best: Element) -> bool:
-        """Whether a sibling is the headline, more prose, or another part of the same kind."""
+    def _continues(self, sibling: Element, best: Element, reach: int) -> bool:
+        """Whether a sibling is the headline, more prose, or another part of the same kind.
+
+        What is kept so far ends before the block `reach`.
+        """
         if self._link_density(sibling) > _MAX_LINK_DENSITY / 2:
             return False
         if self._headlines[sibling] and not self._headlines[best] and sibling.start < best.start:
@@ -299,9 +362,12 @@ class _ScoredPage:
         if best.tag == "article" and not is_alike:
             return False
         if sibling.tag in _PROSE:
-            return not self._headlines[best] or self._length[sibling] > 80
+            return not self._headlines[best] or self._length[sibling] > _FULL_LINE
         if is_alike and best.tag != "article" and (kind[1] or best.tag == "section"):
             return True
+        is_resumed = best.tag != "article" and (best.parent, reach, sibling.start) in self._adverts
+        if is_alike and is_resumed and self._length[sibling] > _FULL_LINE:
+            return True
         needed = max(_HINT_POINTS, _SIBLING_SHARE * self._own_points[best.start, best.end])
         return self._own_points[sibling.start, sibling.end] >= needed
 

@@ -34,6 +34,8 @@ _ENDED_BY = {
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP_START = re.compile("<[a-zA-Z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+# What stands between the links of a menu or a trail.
+_SEPARATORS = "|/>-·•»›–— \t\r\n\xa0"
 
 
 @dataclass(eq=False)
@@ -47,7 +49,7 @@ class Element:
     end: int = 0
     depth: int = 0
     is_unseen: bool = False
-    is_link: bool = False
+    link: Element | None = None
     box: Element | None = None
 
     @property
@@ -58,10 +60,14 @@ class Element:
 
 @dataclass
 class Block:
-    """A run of text with single spaces, of which about `link_length` characters are links."""
+    """A run of text with single spaces, of which about `link_length` characters are links.
+
+    It `is_menu` if it holds several links and nothing else but separators.
+    """
 
     text: str
     link_length: int
+    is_menu: bool
     owner: Element
 
 
@@ -73,7 +79,7 @@ class _TreeBuilder(HTMLParser):
         self._top.box = self._top
         self.elements, self.blocks = [self._top], []
         self._open: dict[str, list[Element]] = defaultdict(list)
-        self._pieces, self._link_length = [], 0
+        self._begin_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._top.is_unseen:
@@ -90,7 +96,7 @@ class _TreeBuilder(HTMLParser):
         element = Element(tag, attributes, parent, len(self.blocks), depth=parent.depth + 1)
         element.is_unseen = parent.is_unseen or tag in _UNSEEN or _is_hidden(attributes)
         element.is_unseen |= tag not in _BLOCKS and self._is_unwanted(element)
-        element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
+        element.link = element if tag == "a" and "href" in attributes else parent.link
         element.box = element if tag in _BLOCKS and not element.is_unseen else parent.box
         self.elements.append(element)
         self._open[tag].append(element)
@@ -107,8 +113,10 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._top.is_unseen:
             self._pieces.append(data)
-            if self._top.is_link:
-                self._link_length += len(" ".join(data.split()))
+            if self._top.link is None:
+                self._has_prose = self._has_prose or bool(data.strip(_SEPARATORS))
+            elif words := data.split():
+                self._link_lengths[self._top.link] += len(" ".join(words))
 
     def close(self) -> None:
         """As in a browser, a tag or comment in which the page ends is dropped."""
@@ -124,10 +132,15 @@ class _TreeBuilder(HTMLParser):
             self._open[self._top.tag].pop().end = len(self.blocks)
             self._top = self._top.parent
 
+    def _begin_block(self) -> None:
+        self._pieces, self._link_lengths, self._has_prose = [], defaultdict(int), False
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, min(self._link_length, len(text)), self._top.box))
-        self._pieces, self._link_length = [], 0
+            link_length = min(sum(self._link_lengths.values()), len(text))
+            is_menu = len(self._link_lengths) > 1 and not self._has_prose
+            self.blocks.append(Block(text, link_length, is_menu, self._top.box))
+        self._begin_block()
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

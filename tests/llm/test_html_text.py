@@ -54,6 +54,22 @@ LAYOUTS = {
         <div class="usercomments">{f"<p>{CHATTER * 3}" * 2}</div>""",
     "teasers as articles": f'<div class="a">{MINOR_BODY}</div><div>{TEASER * 2}</div>',
     "thread without a box": f"<div>{BODY}<h3>2 Comments</h3><p>{CHATTER}<p>{CHATTER}</div>",
+    "thread under a bare heading": f"<div>{BODY}<h3>Comments</h3>{REMARKS}</div>",
+    "threads in other languages": f"""<div>{BODY}<div id="commentaires"><p>{CHATTER}</div>
+        <h3>3 Kommentare</h3><p>{CHATTER}<h4>Ann</h4><p>{CHATTER}</div>""",
+    "nested articles": f"<article>{BODY}{f'<article><p>{CHATTER * 9}</article>' * 3}</article>",
+    "resumed after an advert": f"""<div><div><h1>Flood</h1><p>{ONE}<p>Short.</div>
+        <div class="ad">Buy</div><div><p>{TWO}</p></div><div>{CHATTER} Truly so.</div></div>""",
+    "named site titles": f"""<div id="logo"><h1>Site</h1></div><h1 class="site-title">Site</h1>
+        <div class="post">{MINOR_BODY}</div>""",
+    "adverts of many names": f"""<article>{BODY}<div class="advertising">{CHATTER}</div>
+        <div id="adslot1">Buy</div><div data-ad-slot="3">Buy</div><p>Sponsored: buy</article>""",
+    "labels for machines": f"""<article>{BODY}<div aria-label="Advertisement">Buy</div>
+        <div itemtype="https://schema.org/Comment">{CHATTER}</div><p role="Navigation">Up""",
+    "wrapper that starts with an advert": f"<div><div>Advertisement</div>{MINOR_BODY}</div>",
+    "menus in lines and tables": f"""<div><table><tr><td><a href="/">Home</a></table>{BODY}
+        <p><a href="/a">About</a> | <a href="/c"><b>Con</b>tact</a></p></div>""",
+    "class that tells a state": f'<article class="post comments-open">{MINOR_BODY}</article>',
 }
 
 
@@ -68,6 +84,22 @@ def test_dated_parts_of_an_article_are_no_comments():
     assert main_text(f"<article><h1>Flood</h1>{parts}</article>") == expected
 
 
+def test_nested_articles_are_kept_where_they_are_all_there_is():
+    entries = f"<article><p>{ONE}</p></article><article><p>{TWO}</p></article>"
+    assert main_text(f"<article><h1>Flood</h1>{entries}</article>") == f"Flood {ONE} {TWO}"
+
+
+def test_a_thread_ends_at_the_next_heading_of_its_level():
+    page = f"<article>{BODY}<h2>Comments</h2><p>{CHATTER}<h2>Later</h2><p>{TWO}</article>"
+    assert main_text(page) == f"{ARTICLE} Later {TWO}"
+
+
+def test_labelled_figures_and_linked_sentences_are_no_furniture():
+    page = f"""<article>{BODY}<figure aria-label="Market share">Half</figure>
+        <p><a href="/a">The miller</a> and <a href="/b">the mayor</a></p></article>"""
+    assert main_text(page) == f"{ARTICLE} Half The miller and the mayor"
+
+
 def test_anchors_and_table_heads_are_no_furniture():
     page = f"""<article>{BODY}<h2 id="social-effects">Social effects</h2>
         <section id="market-share"><h2>Market share</h2>
