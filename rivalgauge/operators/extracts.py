@@ -139,9 +139,9 @@ def date_verdicts(files: DataFrame, date_rules: DataFrame) -> DataFrame:
     )
 
 
-def _fitting_types(text: Column) -> Column:
+def _fitting_types(text: Column, may_be_date: Column) -> Column:
     """The bits of the types that a field fits. Cheap tests come first and spare most regexes."""
-    size, is_date = F.octet_length(text), csv_date(text).isNotNull()
+    size, is_date = F.octet_length(text), may_be_date & csv_date(text).isNotNull()
     as_integer = (
         F.when((size == len("yyyyMMdd")) & is_date, _BIGINT | _DOUBLE | _DATE)
         .when(text.try_cast("bigint").isNotNull(), _BIGINT | _DOUBLE)
@@ -159,14 +159,19 @@ def _fitting_types(text: Column) -> Column:
     )
 
 
-def column_profiles(records: DataFrame) -> DataFrame:
-    """Per dataset and column: its place, its counts, and the first type that fits all values."""
+def column_profiles(records: DataFrame, date_rules: DataFrame) -> DataFrame:
+    """Per dataset and column: its place, its counts, and the first type that fits all values.
+
+    Only the columns that one of the hand-kept `date_rules` names are tested for dates.
+    """
+    named = having(date_rules, "column_name").select("column_name").distinct().collect()
+    may_be_date = F.col("column_name").isin([rule.column_name for rule in named])
     starts_record = (F.col("column_no") == 1) & F.col("fields").isNotNull()
     all_fit = F.bit_and("fits")
     fitting = [F.when(all_fit.bitwiseAND(bit) != 0, name) for name, bit in _INFERRED_TYPES.items()]
     return (
         having(cells(records), "column_name")
-        .withColumn("fits", _fitting_types(F.col("value")))
+        .withColumn("fits", _fitting_types(F.col("value"), may_be_date))
         .groupBy(*DATASET_COLUMN)
         .agg(
             F.min("column_no").alias("column_no"),

@@ -115,7 +115,7 @@ def _convert(
     folder: Folder,
 ) -> DataFrame:
     """Profile all datasets in one pass, then write each. Only their schemas are collected."""
-    columns = column_types(column_profiles(records), date_rules)
+    columns = column_types(column_profiles(records, date_rules), date_rules)
     schemas = defaultdict(list)
     for column in columns.collect():
         schemas[column.project, column.dataset].append(column)
