@@ -1,6 +1,7 @@
 """The traffic service's answers: parsing them, checking them and crediting them to companies."""
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -133,12 +134,16 @@ def tracked_answers(
         .groupBy("domain")
         .agg(*(latest_of(name, "body").alias(name) for name in endpoints))
         .join(listed, "domain", "left_semi")
-        .select("domain", *(_answer(F.col(name), name).alias(name) for name in endpoints))
+        .select("domain", *(_answer(name).alias(name) for name in endpoints))
     )
     return join_summary(listed, answers, ["domain"], "left")
 
 
-def _answer(response: Column, endpoint: str) -> Column:
+@cache
+def _answer(endpoint: str) -> Column:
+    """The assessed response in the column `endpoint`. So large an expression is built only once."""
+    response = F.col(endpoint)
+
     def assess(entries: Column) -> Column:
         reason = (
             F.when(response["body"].isNull(), "fetch_failed")
