@@ -74,7 +74,9 @@ _PRIVATE_KEY = re.compile(
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Where names such as "pgpassword" and "secretkey" run their words together.
 _WORD_JOINT = re.compile(r"\B(?=(?:password|passwd|secret|token)\b)|(?<=access|secret)(?=key\b)")
-_NAME_AT_END = re.compile(r"[\w.-]+(?=[\"' \t]*$)")
+# The words for a password in Spanish, German and French.
+_PASSWORD_TRANSLATED = re.compile("contrase[nñ]a|kennwort|passwort|mot.?de.?passe", re.IGNORECASE)
+_NAME_AT_END = re.compile(r"(?i:mot de )?[\w.-]+(?=[\"' \t]*$)")
 
 _SCAN = """
     redacted string, n_candidates int,
@@ -82,6 +84,7 @@ _SCAN = """
 
 
 def _words(text: str) -> list[str]:
+    text = _PASSWORD_TRANSLATED.sub(" password ", text)
     return _WORD_JOINT.sub(" ", " ".join(_WORD.findall(text)).lower()).split()
 
 
