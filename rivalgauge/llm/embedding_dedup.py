@@ -10,6 +10,8 @@
    its close edges lead. A pair is counted in the later of its two homes only, so links are
    symmetric. Tasks verify them in double precision and pass on counts and a forest, never pairs.
 4. The recall is audited against brute force, and the search is widened until it is high enough.
+   Points are drawn until enough different groups of linked ones are met, or none is left: the
+   rarer links are, the more the audit costs, up to comparing all pairs of a space.
 
 Points within half the linking angle of a centre are all linked with each other. They have a cell
 of their own, a core, which only others need to search. A huge group of near copies therefore
@@ -19,6 +21,7 @@ costs linear time.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,8 @@ from rivalgauge.sources.folders import stored
 _CORE = 1 << 62
 # The search follows nodes slightly out of range, since it works in single precision.
 _SEARCH_MARGIN = 1e-3
+# About so many vector components are sent to the tasks for one pass of the audit.
+_COMPONENTS_IN_DRAW = 1 << 22
 
 _POINT = ["point", "space", "id", "copies"]
 _CLUSTER = ["space", "cluster"]
@@ -51,7 +56,11 @@ class GraphIndex:
     fitted on about `sample_per_cluster` points each, so the number of levels grows with the
     logarithm of the input. A cell that still has twice that size is cut into parts, and visitors
     search them all, about `block_size` to a task. A point is a member of `overlap` cells and visits
-    `probes`. The recall is the mean share of their links that `audit_size` points have found.
+    `probes`.
+
+    The audit draws about `audit_size` points, and then more until it has met `audit_groups` groups
+    of linked ones. It takes the mean share of links found separately for points with 1 to 7
+    partners, 8 to 63 and so on. The least mean is the recall, so a large group hides no lost pairs.
     """
 
     shard_size: int = 1024
@@ -65,6 +74,7 @@ class GraphIndex:
     beam: int = 16
     audit_size: int = 2048
     min_recall: float = 0.97
+    audit_groups: int = 512
 
     @property
     def width(self) -> int:
@@ -268,40 +278,77 @@ def _links(points: DataFrame, levels: int, threshold: float, how: GraphIndex) ->
     return _searched(nodes, cells, threshold, how).unionByName(within_cores)
 
 
-def _true_links(points: DataFrame, threshold: float, sample_size: int) -> DataFrame:
-    """The `true_links` of those of a sample of points that have any, by one pass over all."""
-    sample = points.orderBy("point").limit(sample_size).toArrow()
+def _true_links(points: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
+    """The `true_links` of those of a sample of points that have any, by one pass over all.
+
+    They lead to so many different `partners`. The least id among them and the point is its `group`.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for space in np.intersect1d(batch["space"], sample["space"]):
                 asked = sample.filter(pc.equal(sample["space"], space))
-                rows = batch.filter(pc.equal(batch["space"], space))
+                rows = batch.filter(pc.equal(batch["space"], space)).sort_by("id")
                 (asked_ids, queries), (ids, vectors) = map(_ids_and_vectors, (asked, rows))
                 for part in chunks(len(asked), 256):
                     close = queries[part] @ vectors.T >= threshold
-                    counts = (close & (asked_ids[part, None] != ids)) @ rows["copies"].to_numpy()
-                    found = pa.table({"point": asked["point"][part], "links": counts})
-                    yield from found.filter(pa.array(counts > 0)).to_batches()
+                    close &= asked_ids[part, None] != ids
+                    linked = np.flatnonzero(close.any(axis=1))
+                    close, linked = close[linked], linked + part.start
+                    found = {
+                        "point": asked["point"].take(linked),
+                        "links": close @ rows["copies"].to_numpy(),
+                        "partners": close.sum(axis=1),
+                        "group": np.minimum(asked_ids[linked], ids[close.argmax(axis=1)]),
+                    }
+                    yield from pa.table(found).to_batches()
+
+    counts = points.mapInArrow(scan, "point binary, links bigint, partners bigint, group bigint")
+    return counts.groupBy("point").agg(
+        F.sum("links").alias("true_links"),
+        F.sum("partners").alias("partners"),
+        F.min("group").alias("group"),
+    )
 
-    counts = points.mapInArrow(scan, "point binary, links bigint")
-    return counts.groupBy("point").agg(F.sum("links").alias("true_links"))
+
+def _audit_truth(points: DataFrame, threshold: float, how: GraphIndex) -> DataFrame:
+    """The true links of points from `audit_groups` groups, or of all points if there are fewer."""
+    total, length = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    at_once = max(_COMPONENTS_IN_DRAW // (length or 1), 1)
+    lot, drawn, draws = F.pmod(F.xxhash64("point"), F.lit(max(total, 1))), 0, []
+    while True:
+        size = min(max(how.audit_size, 3 * drawn, 1), at_once)
+        sample = points.where(lot.between(drawn, drawn + size - 1)).toArrow()
+        draws.append(stored(_true_links(points, sample, threshold)))
+        truth, drawn = reduce(DataFrame.unionByName, draws), drawn + size
+        if drawn >= total or truth.select("group").distinct().count() >= max(how.audit_groups, 1):
+            return truth
 
 
 def _link_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("point").agg(F.sum("links").alias("links"))
 
 
-def _audited_links(points: DataFrame, threshold: float, how: GraphIndex) -> tuple[DataFrame, float]:
+def _recall(truth: DataFrame, links: DataFrame) -> float | None:
+    """The mean share of links found, in the size of group that fares worst; None without links."""
+    found = truth.join(_link_counts(links), "point", "left")
+    by_size = found.groupBy(F.floor(F.log(8.0, F.col("partners") + 0.5)))
+    shares = by_size.agg(F.avg(or_zero("links") / F.col("true_links")).alias("share"))
+    return shares.agg(F.min("share")).first()[0]
+
+
+def _audited_links(
+    points: DataFrame, threshold: float, how: GraphIndex
+) -> tuple[DataFrame, float | None]:
     largest = points.groupBy("space").count().agg(or_zero(F.max("count"))).first()[0]
     levels = how.levels(largest)
-    truth = stored(_true_links(points, threshold, how.audit_size))
-    share = F.coalesce(F.avg(or_zero("links") / F.col("true_links")), F.lit(1.0))
+    truth = _audit_truth(points, threshold, how)
     while True:
         links = stored(_links(points, levels, threshold, how))
-        recall = truth.join(_link_counts(links), "point", "left").agg(share).first()[0]
+        recall = _recall(truth, links)
         is_exhaustive = how.probes >= how.branching**levels and how.beam >= 4 * how.shard_size
-        if recall >= how.min_recall or is_exhaustive:
+        # An audit is empty only once it has compared all pairs, so no wider search finds more.
+        if recall is None or recall >= how.min_recall or is_exhaustive:
             return links, recall
         how = replace(how, probes=4 * how.probes, beam=2 * how.beam)
 
@@ -318,7 +365,8 @@ def near_duplicate_vectors(
 
     Returns each row's integer id, `n_links` (the other rows it is linked with directly),
     `component_id` (the least id that links lead to), whether it is `kept` as that id, and the
-    search's `audited_recall`. Without a `label_column`, all vectors are compared.
+    search's `audited_recall`, which is null if no two different vectors are linked. Without a
+    `label_column`, all vectors are compared.
 
     A row links with nothing and is kept if its id or label is null, or its vector is null or zero
     or has a null or non-finite component. Every row gives one row: a repeated one counts as a copy
@@ -356,5 +404,5 @@ def near_duplicate_vectors(
         or_zero("n_links").alias("n_links"),
         component.alias("component_id"),
         F.col("id").eqNullSafe(component).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )

@@ -74,6 +74,27 @@ def test_the_audit_widens_a_search_that_is_too_narrow(spark):
     assert (found.n_links == links).all() and (found.component_id == component).all()
 
 
+@pytest.mark.parametrize(
+    "loners, pairs, crowd, audit_size", [(3000, 12, 0, 16), (900, 30, 1200, 2048)]
+)
+def test_pairs_are_found_if_rare_or_outnumbered(spark, loners, pairs, crowd, audit_size):
+    random = np.random.default_rng(0)
+    vectors = list(unit_rows(random.normal(size=(loners, 32))))
+    vectors += [turned(vectors[n + 1], 0.935, random) for n in range(pairs)]
+    vectors += [turned(vectors[0], 0.999, random) for _ in range(crowd)]
+    narrow = GraphIndex(shard_size=128, overlap=1, probes=1, audit_size=audit_size)
+    found = near_duplicate_vectors(embeddings(spark, vectors), how=narrow)
+    found = found.orderBy("vec_id").toPandas()
+    links, _ = all_pairs(np.array(vectors))
+    recall = found.n_links[links == 1].mean()
+    assert recall >= narrow.min_recall and found.audited_recall[0] == pytest.approx(recall)
+
+
+def test_no_recall_is_claimed_without_links(spark):
+    found = near_duplicate_vectors(embeddings(spark, np.eye(4))).collect()
+    assert [(row.n_links, row.audited_recall) for row in found] == [(0, None)] * 4
+
+
 def test_pruning_drops_a_candidate_behind_a_nearer_one():
     angles = np.array([0, 0.1, -0.15, 0.2])
     circle = np.column_stack([np.cos(angles), np.sin(angles)])
