@@ -4,18 +4,20 @@ After Ron, Singer and Tishby, "The Power of Amnesia" (1996). A state is a contex
 words. It is retained if what follows it diverges from what follows its shorter suffix, and each
 word is predicted from the longest retained suffix of the words before it.
 
-The root is the add-one distribution over the whole vocabulary, which stays a table. A longer run
-of words enters the tree if it makes up `min_share` of the training tokens, so each level has at
-most `1 / min_share` entries and the tree can be sent to every task. That takes care of all
-frequent words; only the rare ones, which cannot be hot, are joined with the vocabulary.
+The root is the add-one distribution over the whole vocabulary. Every longer run of words that
+occurs `min_count` times is listed for the divergence test, however large the input, so the tree
+stays in tables. A text's score is a sum of weights, one for each listed run in it. The weights of
+runs that make up `min_share` of the training tokens, at most `1 / min_share` per length, are sent
+to every task; all others are joined in.
 
-All counts are taken over all training texts. Words are compared by 64-bit hashes.
+All counts are taken over all training texts. Words and runs are compared by 64-bit hashes.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,9 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivalgauge.functions.measures import or_zero, sum_or_zero
-from rivalgauge.llm.arrays import as_binary, as_lists, from_binary, owners
+from rivalgauge.llm.arrays import as_binary, from_binary, owners, run_starts
 from rivalgauge.llm.texts import map_texts, plain_words, text_slices
-from rivalgauge.sources.folders import stored
+from rivalgauge.sources.folders import Folder, scratch_folder, stored
 
 DEPTH = 3
 MIN_SHARE = 1e-6
@@ -38,194 +40,256 @@ MIN_DIVERGENCE = 2.0
 _BEGIN, _END = np.iinfo(np.int64).min, np.iinfo(np.int64).min + 1
 _ABSENT = -1
 
+_MIN_BUCKETS = 1024
+_BUCKET_TOKENS = 1 << 20
+_SIEVE_CELLS = 1 << 20
+# What one occurrence of a run adds to its text.
+_WEIGHTS = ("n_known", "log_counts", "gain", "depth")
 
-@dataclass
-class _Runs:
-    """The frequent runs of one length, numbered by their place here.
 
-    A word's key is its hash. That of a longer run packs the numbers of its two runs that are one
-    word shorter: its `context`, without the last word, and its `suffix`, without the first.
+@dataclass
+class _Sieve:
+    """A Bloom filter. It passes every listed key, so its size affects only the work saved."""
+
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, runs: DataFrame) -> "_Sieve":
+        size = min(runs.count() // 4 + 1, _SIEVE_CELLS)
+        bits = F.expr("shiftleft(1L, int(key >> 58)) | shiftleft(1L, int(key >> 52))")
+        by_cell = runs.groupBy(F.pmod("key", F.lit(size)).alias("cell"))
+        filled, cells = by_cell.agg(F.bit_or(bits).alias("bits")).toArrow(), np.zeros(size, "i8")
+        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(cells)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        bits = 1 << (keys >> 58 & 63) | 1 << (keys >> 52 & 63)
+        return self.cells[keys % len(self.cells)] & bits == bits
+
+
+def _run_keys(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """A run's hash, from those of the run without its last word and without its first."""
+    mixed = context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.view(np.uint64)
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    return mixed.view(np.int64)
+
+
+def _sifted_runs(
+    words: np.ndarray, sieves: Sequence[_Sieve]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per length from one word on, where the runs that may be listed end, and their keys."""
+    places, keys = np.arange(len(words)), words
+    for level, sieve in enumerate(sieves):
+        if level:
+            places, context, suffix = _longer_runs(words, places, keys)
+            keys = _run_keys(context, suffix)
+        passing = np.flatnonzero(sieve.passes(keys))
+        places, keys = places[passing], keys[passing]
+        yield places, keys
+
+
+def _longer_runs(words: np.ndarray, places: np.ndarray, keys: np.ndarray) -> Sequence[np.ndarray]:
+    """Given runs that end at `places`: the ends, contexts and suffixes of one word longer ones.
+
+    A run can be listed only if both its shorter runs are, so no other needs to be counted.
     """
+    follows = np.flatnonzero((np.diff(places) == 1) & (words[places[1:]] != _BEGIN))
+    return places[follows + 1], keys[follows], keys[follows + 1]
 
-    keys: np.ndarray
-    counts: np.ndarray
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
+def _encode(texts: pa.Array) -> Sequence[pa.Array]:
+    """Each text between its marks, as the hashes of its words."""
+    words = plain_words(texts)
+    hashes, marks = words.hashes().view(np.int64), np.tile([_BEGIN, _END], len(texts))
+    tokens = np.insert(hashes[words.indices], np.repeat(words.offsets, 2)[1:-1], marks)
+    return [as_binary(tokens, words.offsets + 2 * np.arange(len(texts) + 1))]
 
-    @property
-    def context(self) -> np.ndarray:
-        return self.keys >> 32
 
-    @property
-    def suffix(self) -> np.ndarray:
-        return self.keys & 0xFFFFFFFF
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in text_slices(batch["tokens"]))
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        return self._index.get_indexer(keys).astype(np.int32)
 
+def _vocabulary(training: DataFrame) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            keys, counts = np.unique(from_binary(batch["tokens"], "i8")[0], return_counts=True)
+            yield pa.record_batch({"key": keys, "count": counts})
 
-@dataclass
-class _Level:
-    """The states of one depth, and the `runs` that continue them by a word.
+    counts = training.mapInArrow(count, "key bigint, count bigint")
+    return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
-    Probabilities are kept as their log10 ratio to the root's: `gain` for each run, and per state
-    the `backoff` that is added to its suffix's ratio for all other words.
-    """
 
-    runs: _Runs
-    gain: np.ndarray
-    backoff: np.ndarray
-    retained: np.ndarray
+def _tally(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """The different runs in the order of their keys, with their counts added up."""
+    keys = _run_keys(context, suffix)
+    order = np.argsort(keys)
+    starts = np.flatnonzero(run_starts(keys[order]))
+    one, counts = order[starts], np.add.reduceat(counts[order], starts)
+    return {"key": keys[one], "context": context[one], "suffix": suffix[one], "count": counts}
 
 
-def _longer_runs(ending: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Given the run ending at each token: where one word longer ones may end, and their keys.
+def _listed_runs(
+    training: DataFrame, shorter: Sequence[_Sieve], min_count: int, tokens: int
+) -> DataFrame:
+    """The runs of the next length that occur `min_count` times.
 
-    A run can be frequent only if both its shorter runs are, so no other needs to be counted.
+    Most runs occur once, so a slice's counts are shuffled packed, in one row per range of keys.
     """
-    possible = ending != _ABSENT
-    possible[1:] &= ending[:-1] != _ABSENT
-    possible[offsets[:-1]] = False
-    places = np.flatnonzero(possible)
-    return places, ending[places - 1].astype(np.int64) << 32 | ending[places]
+    buckets, packed = max(tokens // _BUCKET_TOKENS, _MIN_BUCKETS), ("context", "suffix", "count")
 
-
-def _extend(ending: np.ndarray, offsets: np.ndarray, runs: _Runs) -> np.ndarray:
-    places, keys = _longer_runs(ending, offsets)
-    longer = np.full(len(ending), _ABSENT, np.int32)
-    longer[places] = runs.find(keys)
-    return longer
-
-
-def _vocabulary(training: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                words = plain_words(batch["text"][part])
-                keys = np.append(words.hashes().view(np.int64), _END)
-                counts = np.append(np.bincount(words.indices), len(words.offsets) - 1)
-                yield pa.record_batch({"key": keys, "count": counts})
-
-    return _summed(training.select("text").mapInArrow(count, "key bigint, count bigint"))
+        for batch in _slices(batches):
+            words, _ = from_binary(batch["tokens"], "i8")
+            *_, longest = _sifted_runs(words, shorter)
+            _, context, suffix = _longer_runs(words, *longest)
+            runs = _tally(context, suffix, np.ones_like(context))
+            bucket = (runs["key"] >> 32) * buckets >> 32
+            starts = np.flatnonzero(run_starts(bucket))
+            offsets = np.append(starts, len(bucket))
+            blocks = {name: as_binary(runs[name], offsets) for name in packed}
+            yield pa.record_batch({"bucket": bucket[starts], **blocks})
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        runs = _tally(*(from_binary(blocks[name].combine_chunks(), "i8")[0] for name in packed))
+        return pa.table(runs).filter(pa.array(runs["count"] >= min_count))
 
+    return (
+        training.mapInArrow(count, "bucket bigint, context binary, suffix binary, count binary")
+        .groupBy("bucket")
+        .applyInArrow(add_up, "key bigint, context bigint, suffix bigint, count bigint")
+    )
 
-def _run_counts(training: DataFrame, shorter: Sequence[_Runs]) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["tokens"]):
-                ending, offsets = from_binary(batch["tokens"][part], "i4")
-                for runs in shorter:
-                    ending = _extend(ending, offsets, runs)
-                keys, counts = np.unique(_longer_runs(ending, offsets)[1], return_counts=True)
-                yield pa.record_batch({"key": keys, "count": counts})
-
-    return _summed(training.select("tokens").mapInArrow(count, "key bigint, count bigint"))
 
+def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder.path, compression="zstd")
+    return folder.read_table(rows.schema)
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
+def _smoothed(runs: DataFrame, shorter: DataFrame, scratch: Folder) -> DataFrame:
+    """Add the `probability` of each run's last word, and that `inherited` from the run's suffix.
 
-def _frequent(counts: DataFrame, least: int) -> _Runs:
-    """The counts add up to at most the number of tokens, which bounds how many reach `least`."""
-    table = counts.where(F.col("count") >= least).toArrow().sort_by("key")
-    return _Runs(table["key"].to_numpy(), table["count"].to_numpy())
+    Listed words lose `DISCOUNT` of their count to the suffix's distribution. The context occurs
+    `total` times, has `listed` such words, and its own suffix is `parent`.
+    """
+    contexts = shorter.select("key", "count", "suffix").toDF("context", "total", "parent")
+    listed = runs.groupBy("context").agg(F.count("*").alias("listed"))
+    contexts = _stored_in(scratch / "contexts", contexts.join(listed, "context"))
+    suffixes = shorter.select("key", "probability").toDF("suffix", "inherited")
+    smoothed = F.col("count") - DISCOUNT + DISCOUNT * F.col("listed") * F.col("inherited")
+    joined = runs.join(contexts, "context").join(suffixes, "suffix")
+    return joined.withColumn("probability", smoothed / F.col("total"))
 
 
-def _encode(texts: pa.Array, frequent: _Runs) -> Sequence[pa.Array]:
-    """Each text between its marks as numbers of frequent words, and its rare words' hashes."""
-    words = plain_words(texts)
-    hashes = words.hashes().view(np.int64)
-    numbers = frequent.find(hashes)[words.indices]
-    rare = np.flatnonzero(numbers == _ABSENT)
-    marks = np.tile(frequent.find(np.array([_BEGIN, _END])), len(texts))
-    tokens = np.insert(numbers, np.repeat(words.offsets, 2)[1:-1], marks)
-    return (
-        as_binary(tokens, words.offsets + 2 * np.arange(len(texts) + 1)),
-        as_lists(hashes[words.indices[rare]], np.searchsorted(rare, words.offsets)),
-    )
+def _tested(runs: DataFrame, min_divergence: float) -> DataFrame:
+    """Each context with its `backoff`, and whether it `passes` as different from its suffix.
 
+    Unlisted words share what is left in the suffix's proportions. A context passes if its
+    occurrences times its divergence reach `min_divergence` nats per listed word.
+    """
 
-def _grow(counted: Sequence[_Runs], root: np.ndarray, min_divergence: float) -> list[_Level]:
-    """Smooth each context's distribution towards its suffix's, and test whether the two differ.
+    def summed(values: Column) -> Column:
+        # Decimals add up exactly, so the tree does not depend on the order in which runs arrive.
+        return F.sum(values.cast("decimal(28,25)")).cast("double")
 
-    Listed words lose `DISCOUNT` of their count to the suffix's distribution, and all other words
-    share what is left in the suffix's proportions. A context passes if its occurrences times its
-    divergence reach `min_divergence` nats per listed word, or if a longer one ending in it does.
-    """
-    levels, probability = [], root
-    for states, runs in zip(counted, counted[1:]):
-
-        def per_state(values: np.ndarray | None = None) -> np.ndarray:
-            return np.bincount(runs.context, values, len(states.keys))
-
-        listed, inherited, root = per_state(), probability[runs.suffix], root[runs.suffix]
-        smoothed = runs.counts - DISCOUNT + DISCOUNT * listed[runs.context] * inherited
-        probability = smoothed / states.counts[runs.context]
-        rest = np.maximum(1 - per_state(probability), np.finfo(float).eps)
-        backoff = rest / np.maximum(1 - per_state(inherited), np.finfo(float).eps)
-        divergence = per_state(probability * np.log(probability / inherited))
-        divergence = divergence + rest * np.log(backoff)
-        passes = (listed > 0) & (states.counts * divergence >= min_divergence * listed)
-        levels.append(_Level(runs, np.log10(probability / root), np.log10(backoff), passes))
-    for shorter, longer in reversed(list(zip(levels, levels[1:]))):
-        shorter.retained[shorter.runs.suffix[longer.retained]] = True
-    return levels
-
-
-def _score_slice(
-    batch: pa.RecordBatch, log_counts: np.ndarray, levels: Sequence[_Level]
-) -> pa.RecordBatch:
-    words, offsets = from_binary(batch["tokens"], "i4")
-    gain, depth, ending = np.zeros(len(words)), np.zeros(len(words)), words
-    for level in levels:
-        state = np.roll(ending, 1)
-        state[offsets[:-1]] = _ABSENT
-        places = np.flatnonzero(np.append(level.retained, False)[state])
-        ending = _extend(ending, offsets, level.runs)
-        listed = places[ending[places] != _ABSENT]
-        gain[places] += level.backoff[state[places]]
-        gain[listed] = level.gain[ending[listed]]
-        depth[places] += 1
-    doc, n_tokens = owners(offsets), np.diff(offsets) - 1
-    return pa.record_batch(
-        {
-            "row": batch["row"],
-            "n_tokens": n_tokens,
-            "n_frequent": np.bincount(doc[log_counts[words] > 0], minlength=len(batch)),
-            "log_counts": np.bincount(doc, log_counts[words]),
-            "gain": np.bincount(doc, gain),
-            "mean_depth": np.bincount(doc, depth) / n_tokens,
-        }
-    )
+    own, inherited, tiny = F.col("probability"), F.col("inherited"), F.lit(math.ulp(1))
+    rest = F.greatest(1 - summed(own), tiny)
+    backoff = rest / F.greatest(1 - summed(inherited), tiny)
+    divergence = summed(own * F.log(own / inherited)) + rest * F.log(backoff)
+    passes = F.col("total") * divergence >= min_divergence * F.col("listed")
+    by_context = runs.groupBy("context", "parent", "total", "listed")
+    return by_context.agg(backoff.alias("backoff"), passes.alias("passes"))
 
 
-def _tree_scores(encoded: DataFrame, words: _Runs, levels: Sequence[_Level]) -> DataFrame:
-    # The beginning is not scored, and the last entry stands for the rare words.
-    log_counts = np.concatenate([[0], np.log10(words.counts[1:] + 1), [0]])
+def _weights(
+    vocabulary: DataFrame, levels: list[DataFrame], min_divergence: float, scratch: Folder
+) -> DataFrame:
+    """The `length`, `count` and weights of each word and listed run, null where it adds nothing.
 
+    A context is retained if it passes or a longer one ending in it does. Each of its occurrences
+    then gains its backoff, and a listed run that continues it gains what is missing from there to
+    its own probability. Over all lengths, a word's gains add up to its log10 ratio to the root's.
+    """
+    word_weights = {"n_known": F.lit(1), "log_counts": F.log10(F.col("count") + 1)}
+    is_scored = F.col("key") != _BEGIN
+    words = vocabulary.withColumns({n: F.when(is_scored, word_weights.get(n)) for n in _WEIGHTS})
+    parts = [words.withColumn("length", F.lit(1))]
+    parents = vocabulary.select(F.col("key").alias("context")).limit(0)
+    for length, runs in reversed(list(enumerate(levels, 2))):
+        needed = parents.distinct().withColumn("needed", F.lit(True))
+        states = _tested(runs, min_divergence).join(needed, "context", "left")
+        states = states.where(F.col("passes") | F.col("needed"))
+        states = states.select("context", "parent", "total", "backoff")
+        states = _stored_in(scratch / f"states-{length - 1}", states)
+        parents = states.select(F.col("parent").alias("context"))
+        used = states.select(F.lit(length - 1), "context", "total", F.log10("backoff"), F.lit(1))
+        gain = F.log10(F.col("probability") / F.col("inherited") / F.col("backoff"))
+        continued = runs.join(states.select("context", "backoff"), "context", "left")
+        parts.append(used.toDF("length", "key", "count", "gain", "depth"))
+        continued = continued.select(F.lit(length), "key", "count", gain)
+        parts.append(continued.toDF("length", "key", "count", "gain"))
+    united = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    by_run = united.groupBy("length", "key", "count")
+    return by_run.agg(*(F.sum(name).alias(name) for name in _WEIGHTS))
+
+
+def _occurrences(
+    batch: pa.RecordBatch, sieves: Sequence[_Sieve]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per length, the text and key of every word and of every longer run that may be listed."""
+    words, offsets = from_binary(batch["tokens"], "i8")
+    doc = owners(offsets)
+    yield doc, words
+    for places, keys in islice(_sifted_runs(words, sieves), 1, None):
+        yield doc[places], keys
+
+
+def _frequent_scores(encoded: DataFrame, frequent: pa.Table, sieves: Sequence[_Sieve]) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["tokens"], 4 << 20):
-                yield _score_slice(batch[part], log_counts, levels)
-
-    schema = """
-        row bigint, n_tokens bigint, n_frequent bigint,
-        log_counts double, gain double, mean_depth double"""
+        index = pd.Index(frequent["key"].to_numpy())
+        # The last entry stands for the rare runs.
+        weights = {name: np.append(frequent[name].to_numpy(), 0.0) for name in _WEIGHTS}
+        for batch in _slices(batches):
+            sums = {name: np.zeros(len(batch)) for name in _WEIGHTS}
+            for doc, keys in _occurrences(batch, sieves):
+                found = index.get_indexer(keys)
+                for name in _WEIGHTS:
+                    sums[name] += np.bincount(doc, weights[name][found], len(batch))
+            n_tokens = np.diff(from_binary(batch["tokens"], "i8")[1]) - 1
+            yield pa.record_batch({"row": batch["row"], "n_tokens": n_tokens, **sums})
+
+    schema = "row bigint, n_tokens bigint, " + ", ".join(f"{name} double" for name in _WEIGHTS)
     return encoded.select("row", "tokens").mapInArrow(score, schema)
 
 
-def _rare_scores(encoded: DataFrame, rare_words: DataFrame) -> DataFrame:
-    # Decimals add up exactly, so equal texts get equal scores in whatever order words arrive.
-    log_count = F.log10(F.col("count") + 1).cast("decimal(18,15)")
-    return (
-        encoded.select("row", F.explode("rare").alias("key"))
-        .join(rare_words, "key")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(log_count).cast("double").alias("rare_log_counts"))
-    )
+def _rare_scores(
+    encoded: DataFrame, rare: DataFrame, frequent_keys: np.ndarray, sieves: Sequence[_Sieve]
+) -> DataFrame:
+    """Each text's sums over its rare runs. Joining one length at a time keeps shuffles small."""
+    # Decimals add up exactly, so equal texts get equal scores in whatever order runs arrive.
+    exact = {name: F.col(name).cast("decimal(18,15)") for name in ("log_counts", "gain")}
+    rare = rare.dropna(how="all", subset=_WEIGHTS).withColumns(exact)
+
+    def of_length(length: int) -> DataFrame:
+        needed = sieves[:length]
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = pd.Index(frequent_keys)
+            for batch in _slices(batches):
+                *_, (doc, keys) = _occurrences(batch, needed)
+                rest = np.flatnonzero(index.get_indexer(keys) == _ABSENT)
+                yield pa.record_batch({"row": batch["row"].take(doc[rest]), "key": keys[rest]})
+
+        return stored(
+            encoded.select("row", "tokens")
+            .mapInArrow(ask, "row bigint, key bigint")
+            .join(rare.where(F.col("length") == length), "key")
+            .groupBy("row")
+            .agg(*(F.sum(name).alias(name) for name in _WEIGHTS))
+        )
+
+    by_row = reduce(DataFrame.union, map(of_length, range(1, len(sieves) + 1))).groupBy("row")
+    return by_row.agg(*(F.sum(name).cast("double").alias(f"rare_{name}") for name in _WEIGHTS))
 
 
 def score_texts(
@@ -243,7 +307,7 @@ def score_texts(
     Tokens are the words between ASCII white space, with A-Z in lower case, and then one end.
     Returns each row's id, `held_out`, `n_tokens`, `n_known` (seen in training), `train_tokens`,
     the log10 probability of its text by the root (`base_score`) and by the tree (`score`), and the
-    `mean_depth` of the states used.
+    `mean_depth` of the states used. `min_share` only divides the work; no result depends on it.
 
     A null or empty text is only the end, and a null `held_out` counts as false. Every row is
     counted and scored, also if it is repeated or its id is null, and equal texts score alike. With
@@ -254,36 +318,43 @@ def score_texts(
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.col(text_column).alias("text"),
     )
-    vocabulary = stored(_vocabulary(rows.where(~F.col("held_out"))))
-    ends = sum_or_zero(F.when(F.col("key") == _END, F.col("count")))
-    tokens, size, texts = vocabulary.agg(sum_or_zero("count"), F.count("*"), ends).first()
-    least, outcomes = max(min_count, math.ceil(min_share * tokens), 1), tokens + size + 1
-
-    frequent = _frequent(vocabulary.where(F.col("key") != _END), least)
-    words = _Runs(np.append([_BEGIN, _END], frequent.keys), np.append([texts] * 2, frequent.counts))
-    encoded = map_texts(
-        rows, lambda part: _encode(part, words), "tokens binary, rare array<bigint>"
-    )
+    encoded = map_texts(rows, _encode, "tokens binary")
     encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()))
-    counted, training = [words], encoded.where(~F.col("held_out"))
-    while len(counted) <= depth and len(counted[-1].keys):
-        counted.append(_frequent(_run_counts(training, counted[1:]), least))
-    levels = _grow(counted, (words.counts + 1) / outcomes, min_divergence)
-
-    log_counts = F.col("log_counts") + or_zero("rare_log_counts")
+    training = encoded.where(~F.col("held_out")).select("tokens")
+    vocabulary, count = stored(_vocabulary(training)), F.col("count")
+    scored = vocabulary.where(F.col("key") != _BEGIN)
+    tokens, size = scored.agg(sum_or_zero("count"), F.count("*")).first()
+    outcomes = tokens + size + 1
+
+    root = {"suffix": F.lit(None).cast("bigint"), "probability": (count + 1) / outcomes}
+    levels = [vocabulary.where(count >= min_count).withColumns(root)]
+    sieves = (_Sieve.of(levels[0]),)
+    with scratch_folder(docs.sparkSession) as tree:
+        while len(levels) <= depth and sieves[-1].cells.any():
+            with scratch_folder(docs.sparkSession) as counted:
+                runs = _listed_runs(training, sieves, min_count, tokens)
+                runs = _stored_in(counted / "runs", runs)
+                level = _smoothed(runs, levels[-1], counted)
+                levels.append(_stored_in(tree / f"level-{len(levels)}", level))
+                sieves += (_Sieve.of(runs),)
+        weights = stored(_weights(vocabulary, levels[1:], min_divergence, tree))
+
+    is_frequent = count >= max(min_count, math.ceil(min_share * tokens))
+    frequent, rare = weights.where(is_frequent).fillna(0).toArrow(), weights.where(~is_frequent)
+    n_known, log_counts, gain, depths = (F.col(name) + or_zero(f"rare_{name}") for name in _WEIGHTS)
     base_score = log_counts - F.col("n_tokens") * math.log10(outcomes)
     return (
         encoded.select("row", "id", "held_out")
-        .join(_tree_scores(encoded, words, levels), "row")
-        .join(_rare_scores(encoded, vocabulary.where(F.col("count") < least)), "row", "left")
+        .join(_frequent_scores(encoded, frequent, sieves), "row")
+        .join(_rare_scores(encoded, rare, frequent["key"].to_numpy(), sieves), "row", "left")
         .select(
             F.col("id").alias(id_column),
             "held_out",
             "n_tokens",
-            (F.col("n_frequent") + or_zero("n_rare")).alias("n_known"),
+            n_known.cast("bigint").alias("n_known"),
             F.lit(tokens).cast("bigint").alias("train_tokens"),
             base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
-            "mean_depth",
+            (base_score + gain).alias("score"),
+            (depths / F.col("n_tokens")).alias("mean_depth"),
         )
     )

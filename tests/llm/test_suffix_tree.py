@@ -92,13 +92,24 @@ def test_scores_are_those_of_the_plain_tree(spark, min_share):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(20_000, 1), *map(phrases, range(200))]
     rows = score_texts(documents(spark, texts), F.col("doc_id") % 4 == 0, min_share=min_share)
     training = [text for number, text in enumerate(texts) if number % 4]
-    total = sum(len(marked(text)) - 1 for text in training)
-    tree = PlainTree(training, max(MIN_COUNT, min_share * total))
+    tree = PlainTree(training, MIN_COUNT)
     assert ("cup", "of") in tree.states and ("tea", "cup", "of") not in tree.states
     for row, text in zip(rows.orderBy("doc_id").collect(), texts, strict=True):
         assert figures(row) == pytest.approx(tree.row(text), rel=1e-9)
 
 
+def test_a_phrase_is_learnt_however_small_its_share(spark):
+    phrase = "pinch of sea salt"
+    texts = [*[phrase] * (1 + MIN_COUNT), *map(phrases, range(50))]
+    rows = score_texts(documents(spark, texts), F.col("doc_id") == 0, min_share=1.0)
+    row, tree = rows.where("held_out").first(), PlainTree(texts[1:], MIN_COUNT)
+    assert {("pinch", "of"), ("sea",), ("salt",)} <= tree.states
+    assert figures(row) == pytest.approx(tree.row(phrase), rel=1e-9)
+    words = marked(phrase)
+    used = sum(words[start:at] in tree.states for at in range(len(words)) for start in range(at))
+    assert row.mean_depth == pytest.approx(used / row.n_tokens)
+
+
 def test_every_state_gives_a_distribution():
     tree = PlainTree(map(phrases, range(100)), MIN_COUNT)
     for context in tree.states:
