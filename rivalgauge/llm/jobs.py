@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables `documents`, `pages` and `embeddings`.
+"""The corpus operators applied to the tables `documents`, `pages`, `embeddings`, `conversations`.
 
 Like all jobs, each takes a session and its inputs: a folder of `<table>.parquet`, or DataFrames by
 table name. `tokenizer_dir` holds the vocabulary files and defaults to TOKENIZER_DIR.
@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from rivalgauge.llm.byte_bpe import encode_and_decode, read_ranks, tokenizer_file
 from rivalgauge.llm.embedding_dedup import near_duplicate_vectors
+from rivalgauge.llm.hard_negatives import mine_hard_negatives
 from rivalgauge.llm.html_text import extract_main_text
 from rivalgauge.llm.language_id import fit_identifier, identify_languages
+from rivalgauge.llm.metric_tree import highest_scores
 from rivalgauge.llm.minhash import near_duplicates
 from rivalgauge.llm.packing import pack
+from rivalgauge.llm.prefix_trie import prefix_trie
 from rivalgauge.llm.secret_scan import SecretScanner, dictionary_of, fit_scanner, scan_secrets
 from rivalgauge.llm.starter_findings import starter_findings
 from rivalgauge.llm.starter_urls import starter_urls
@@ -96,6 +99,23 @@ def embedding_neighbours(spark: SparkSession, inputs: Inputs, query_every: int =
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % query_every == 0))
 
 
+def embedding_matches(spark: SparkSession, inputs: Inputs, query_every: int = 50) -> DataFrame:
+    """The exact 5 best matches of each embedding whose id is divisible by `query_every`."""
+    embeddings = read_whole_table(spark, inputs, "embeddings")
+    return highest_scores(embeddings, embeddings.where(F.col("vec_id") % query_every == 0))
+
+
+def training_triples(spark: SparkSession, inputs: Inputs, anchor_every: int = 100) -> DataFrame:
+    """Positives and hard negatives for each embedding whose id is divisible by `anchor_every`."""
+    embeddings = read_whole_table(spark, inputs, "embeddings")
+    return mine_hard_negatives(embeddings, embeddings.where(F.col("vec_id") % anchor_every == 0))
+
+
+def shared_openings(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The trie of the conversations' turns, with what storing each opening once would save."""
+    return prefix_trie(read_whole_table(spark, inputs, "conversations"))
+
+
 def packed_pieces(
     spark: SparkSession, inputs: Inputs, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -152,4 +172,7 @@ JOBS = (
     packed_pieces,
     embedding_duplicates,
     embedding_neighbours,
+    embedding_matches,
+    training_triples,
+    shared_openings,
 )

@@ -3,10 +3,16 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivalgauge.llm.arrays import chunks
+from rivalgauge.llm.arrays import chunks, distinct, from_lists, owners, place_in_run, run_starts
+from rivalgauge.operators.groups import latest
+
+SCALE = 256
+
+# Integer vectors shorter than this have inner products that fit into 63 bits.
+_LONGEST_INTEGER_VECTOR = 2.0**31
 
 
 def is_usable(vector: Column) -> Column:
@@ -15,9 +21,49 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda component: component != 0), F.lit(False))
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """At least one vector, all of one length, as rows in double precision."""
-    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+def vector_length(vector: Column) -> Column:
+    """The Euclidean length in double precision; null if the vector or a component is."""
+    doubles = vector.cast("array<double>")
+    return F.sqrt(F.aggregate(doubles, F.lit(0.0), lambda total, value: total + value * value))
+
+
+def integer_vectors(rows: DataFrame, scale: float = SCALE) -> DataFrame:
+    """Rows of an `id` and a `vector`, with each component x turned into floor(`scale` * x).
+
+    Left out are rows with a null id or vector, or with a null or non-finite component, and those
+    whose scaled length reaches 2^31, as no 64-bit integer could hold their scores. Of rows that
+    share an id the greatest stays, so repeated rows count once.
+    """
+    vector = F.col("vector").cast("array<double>")
+    fits = vector_length(vector) * scale < _LONGEST_INTEGER_VECTOR
+    once = latest(rows.where(F.col("id").isNotNull() & fits), ["id"], ["vector"])
+    return once.withColumn("vector", F.transform(vector, lambda value: F.floor(value * scale)))
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """At least one vector, all of one length, as rows, by default in double precision."""
+    return pc.list_flatten(vectors).to_numpy().astype(dtype).reshape(len(vectors), -1)
+
+
+def narrowest_integers(largest: int) -> np.dtype:
+    """The smallest signed type that holds every integer up to this magnitude."""
+    return np.min_scalar_type(-int(largest) - 1)
+
+
+def integer_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """At least one integer vector, all of one length, as rows of the smallest type that fits."""
+    matrix = as_matrix(vectors, np.int64)
+    return matrix.astype(narrowest_integers(np.abs(matrix).max(initial=0)))
+
+
+def padded_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """The first `width` components of each vector, with zeros for those that it lacks."""
+    values, offsets = from_lists(vectors)
+    rows, matrix = owners(offsets), np.zeros((len(vectors), width))
+    columns = np.arange(len(values)) - offsets[rows]
+    inside = columns < width
+    matrix[rows[inside], columns[inside]] = values[inside]
+    return matrix
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -40,3 +86,47 @@ def paired_dots(
         products *= right.take(right_rows[part], axis=0)
         dots[part] = products.sum(axis=1)
     return dots
+
+
+def without_spare_copies(
+    ids: np.ndarray, vectors: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal vectors, keep the `k` + 1 least ids: no other can be among any query's best `k`."""
+    order = np.lexsort((ids, *vectors.T))
+    differs = np.append(True, (vectors[order[1:]] != vectors[order[:-1]]).any(axis=1))
+    kept = np.sort(order[place_in_run(differs) <= k])
+    return ids[kept], vectors[kept]
+
+
+class Best:
+    """The best `k` candidates so far of each query, by score and then by smaller id.
+
+    The queries have an `id`, and may have a `floor`: nothing that scores below it is kept.
+    """
+
+    def __init__(self, queries: pa.Table, k: int, lowest: np.number) -> None:
+        self.query_ids = queries["id"].to_numpy()
+        self.scores = np.full((len(queries), k), lowest)
+        if "floor" in queries.column_names:
+            self.scores[:] = queries["floor"].fill_null(lowest).to_numpy()[:, None]
+        self.ids = np.zeros(self.scores.shape, np.int64)
+        self.vacant = np.ones(self.scores.shape, bool)
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Let the queries with these row numbers each consider a candidate other than itself."""
+        hopeful = (scores >= self.scores[queries, -1]) & (ids != self.query_ids[queries])
+        touched, k = distinct(queries[hopeful]), self.scores.shape[1]
+        owner = np.append(np.repeat(touched, k), queries[hopeful])
+        ids = np.append(self.ids[touched], ids[hopeful])
+        scores = np.append(self.scores[touched], scores[hopeful])
+        vacant = np.append(self.vacant[touched], np.zeros(hopeful.sum(), bool))
+        order = np.lexsort((ids, -scores, vacant, owner))
+        order = order[place_in_run(run_starts(owner[order])) < k].reshape(-1, k)
+        self.ids[touched], self.scores[touched] = ids[order], scores[order]
+        self.vacant[touched] = vacant[order]
+
+    def found(self) -> pa.Table:
+        """`query_id`, `id` and `score` of everything that is kept."""
+        rows, places = np.nonzero(~self.vacant)
+        columns = [self.query_ids[rows], self.ids[rows, places], self.scores[rows, places]]
+        return pa.table(columns, ["query_id", "id", "score"])

@@ -48,3 +48,17 @@ def embeddings(spark, vectors, ids=None, labels=None):
 def with_clashing_columns(rows, *names):
     """Add columns named like an operator's results and working columns."""
     return rows.selectExpr("*", *(f"'clash' AS `{name}`" for name in ("id", "row", "a.b", *names)))
+
+
+def clustered(count, dimensions, clusters=25, spread=0.01):
+    """Vectors of length 1 that lie close around a few random centres."""
+    chance = np.random.default_rng(count)
+    centres = chance.normal(size=(clusters, dimensions))
+    vectors = centres[np.arange(count) % clusters] + chance.normal(0, spread, (count, dimensions))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def integer_scores(vectors):
+    """The inner products of all pairs, once stored in single precision and quantised."""
+    integers = np.floor(256 * np.array(vectors, np.float32).astype(float)).astype(int)
+    return (integers @ integers.T).tolist()
