@@ -42,7 +42,7 @@ from rivalgauge.operators.repointing import (
     first_pairs,
 )
 from rivalgauge.periods import HISTORY_MONTHS, RECENT_MONTHS, RunCalendar
-from rivalgauge.plans.layout import error_table, snapshot_folder
+from rivalgauge.plans.layout import CSV_FILES, error_table, month_snapshot
 from rivalgauge.session import checkpoint
 from rivalgauge.settings import IDENTIFIER_SALT, RUN_DATE
 from rivalgauge.sources.files import write_files
@@ -67,13 +67,22 @@ def monthly_snapshot(
 
     Other months stay as they are. Every dataset gets fresh identifiers, which follow from `salt`
     and the file's place. The files are rows of one table, and a `file_path` names a row as
-    `<table>#<file_id>`, relative to the output folder.
+    `<table>#<file_id>`, relative to the output folder. A rerun publishes a new table and leaves
+    the old one, so every catalog that a reader may hold leads to its own files.
     """
-    output, calendar = output_folder(spark, output_dir), RunCalendar(run_date)
-    table = snapshot_folder(output, calendar) / "csv"
-    file_path = F.concat(F.lit(f"{table.relative_to(output)}#"), F.col("file_id").cast("string"))
-    files = csv_only(read_table(spark, inputs, "csv_files")).drop("dataset")
-    published = table.write_table(files.withColumn("file_path", file_path))
+    files = read_table(spark, inputs, "csv_files")
+    return publish_files(files, output_folder(spark, output_dir), RunCalendar(run_date), salt)
+
+
+def publish_files(
+    files: DataFrame, output: Folder, calendar: RunCalendar, salt: str, *other_parts: str
+) -> DataFrame:
+    """Publish the CSV files together with the month's `other_parts`, and write their catalog."""
+    snapshot, files = month_snapshot(output, calendar), csv_only(files).drop("dataset")
+    with snapshot.drafting(CSV_FILES) as table:
+        path = F.concat(F.lit(f"{table.relative_to(output)}#"), F.col("file_id").cast("string"))
+        published = table.write_table(files.withColumn("file_path", path))
+    snapshot.publish(CSV_FILES, *other_parts)
     catalog = catalog_of_files(published, calendar.period, salt, "file_id")
     return table_in(output, "current_catalog").write_table(catalog)
 

@@ -3,6 +3,10 @@
 from rivalgauge.functions.names import CSV_ENDING
 from rivalgauge.periods import RunCalendar
 from rivalgauge.sources.folders import Folder
+from rivalgauge.sources.snapshots import Snapshot
+
+# The parts of a month: the workspaces' own files or else the exported datasets, and their extracts.
+CSV_FILES, EXPORTS, EXTRACTS = "csv", "exports", "extracts"
 
 
 def dataset_file_name(dataset_key: str, calendar: RunCalendar) -> str:
@@ -25,9 +29,9 @@ def error_table(output: Folder, name: str) -> Folder:
     return output / "errors" / name
 
 
-def snapshot_folder(output: Folder, calendar: RunCalendar) -> Folder:
-    """`snapshots/<yyyy-MM>`: the `csv` files and the `extracts` published in the run month."""
-    return output / "snapshots" / calendar.period
+def month_snapshot(output: Folder, calendar: RunCalendar) -> Snapshot:
+    """`snapshots/<yyyy-MM>`: the files and extracts published in the run month."""
+    return Snapshot(output / "snapshots" / calendar.period)
 
 
 def extract_table(folder: Folder, project: str, dataset: str) -> Folder:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import quote
 
@@ -18,16 +18,19 @@ Location = str | os.PathLike
 
 STAGING = "_staging"
 REPLACED = "_replaced"
-
-_LONGEST_NAME_BYTES = 255
+LONGEST_NAME_BYTES = 255
 
 
 class Folder:
-    """A path in a Spark session. `folder / name` is a child, whatever the name holds."""
+    """A path in a Spark session. `folder / name` is a child, whatever the name holds.
+
+    It `is_draft` if no reader knows of it yet, so that new datasets can be written right into it.
+    """
 
-    def __init__(self, spark: SparkSession, path: Location) -> None:
+    def __init__(self, spark: SparkSession, path: Location, is_draft: bool = False) -> None:
         self.spark = spark
         self.path = os.fspath(path).rstrip("/")
+        self.is_draft = is_draft
 
     def __truediv__(self, name: str) -> Folder:
         return self._inside(_plain_name(name))
@@ -37,8 +40,8 @@ class Folder:
         for name in names:
             if name in ("", ".", "..", STAGING, REPLACED) or re.search("[/:\0]", name):
                 raise ValueError(f"{name!r} cannot be the name of a file or folder")
-            if len(name.encode()) > _LONGEST_NAME_BYTES:
-                raise ValueError(f"{name!r} is longer than {_LONGEST_NAME_BYTES} bytes")
+            if len(name.encode()) > LONGEST_NAME_BYTES:
+                raise ValueError(f"{name!r} is longer than {LONGEST_NAME_BYTES} bytes")
         return self._inside("/".join(names))
 
     def __repr__(self) -> str:
@@ -84,17 +87,16 @@ class Folder:
         A write that fails or is stopped leaves the previous dataset as it was. One that succeeds
         keeps it beside the new one, in `_replaced`, for rolling back.
         """
+        if self.is_draft and not self.exists():
+            yield self.path
+            return
         staged = self._beside(STAGING)._inside(uuid.uuid4().hex)
         try:
             yield staged.path
         except BaseException:
             staged._discard()
             raise
-        if self.exists():
-            versions = self._beside(REPLACED)
-            number = max(map(int, versions.names()), default=0) + 1
-            self._move_to(versions._inside(f"{number:06d}"))
-        staged._move_to(self)
+        self._take_over(staged)
 
     def last_complete(self) -> Folder:
         """This dataset, or its previous version if a run stopped while changing them over."""
@@ -110,6 +112,24 @@ class Folder:
             rows.write.parquet(path, partitionBy=list(partition_by))
         return self.read_table(rows.schema)
 
+    def write_tables(self, rows: DataFrame, tables: Mapping[str, Folder]) -> None:
+        """Create or replace any number of Parquet `tables` in this folder with one Spark write.
+
+        The last column of `rows` names each row's table, in letters and digits, and is not stored.
+        """
+        staged, name = self._inside(f"{STAGING}/{uuid.uuid4().hex}"), rows.columns[-1]
+        try:
+            rows.write.parquet(staged.path, partitionBy=name)
+            for value, table in tables.items():
+                written, empty = staged._inside(f"{name}={value}"), staged / "empty"
+                if not written.exists():
+                    if not empty.exists():
+                        rows.drop(name).limit(0).write.parquet(empty.path)
+                    empty._copy_to(written)
+                table._take_over(written)
+        finally:
+            staged._discard()
+
     def read_table(self, schema: StructType | str | None = None) -> DataFrame:
         """The Parquet table here. Without a schema, Spark reads it from the files."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -136,7 +156,7 @@ class Folder:
             stream.close()
 
     def _inside(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self.is_draft)
 
     def _beside(self, area: str) -> Folder:
         parent, slash, name = self.path.rpartition("/")
@@ -146,6 +166,17 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _take_over(self, staged: Folder) -> None:
+        if self.exists():
+            versions = self._beside(REPLACED)
+            number = max(map(int, versions.names()), default=0) + 1
+            self._move_to(versions._inside(f"{number:06d}"))
+        staged._move_to(self)
+
+    def _copy_to(self, target: Folder) -> None:
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(*self._hadoop(), *target._hadoop(), False, self.spark._jsc.hadoopConfiguration())
+
     def _move_to(self, target: Folder) -> None:
         (system, source), (_, destination) = self._hadoop(), target._hadoop()
         system.mkdirs(destination.getParent())
@@ -178,7 +209,7 @@ def output_folder(spark: SparkSession, output_dir: Location | None) -> Folder:
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
     """A new folder in the shared folder, for tables that only the block needs."""
-    folder = output_folder(spark, None)
+    folder = Folder(spark, output_folder(spark, None).path, is_draft=True)
     try:
         yield folder
     finally:

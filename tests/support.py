@@ -20,6 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rivalgauge.jobs import all_jobs
+from rivalgauge.sources.folders import Folder
+from rivalgauge.sources.snapshots import Snapshot
 from rivalgauge.sources.tables import SCHEMAS
 
 
@@ -53,6 +55,12 @@ def input_rows(folder, name):
     return stored(Path(folder) / f"{name}.parquet")
 
 
+def published(spark, output, period="2025-10"):
+    """The folder of each part that is published for a month."""
+    parts = Snapshot(Folder(spark, output) / "snapshots" / period).published()
+    return {name: Path(folder.path) for name, folder in parts.items()}
+
+
 def csv_rows(folder):
     """The one header of a CSV dataset and its records in file order, read without Spark."""
     headers, records = set(), []

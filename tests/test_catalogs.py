@@ -6,7 +6,7 @@ from datetime import date
 
 from rivalgauge.plans import catalogs
 from rivalgauge.plans.steps.dashboards import surrogate_ids
-from tests.support import assert_same_rows, at, input_rows, rows_of, stored
+from tests.support import assert_same_rows, at, input_rows, published, rows_of, stored
 
 IDS = ("federated_name", "textscan_name", "object_id")
 
@@ -18,16 +18,15 @@ def test_snapshot_publishes_every_file_and_catalogs_the_latest_of_each_key(spark
         dataset_key = re.sub(r"^\d{6}_", "", file["file_name"][:-4])
         winners[file["workspace_id"], file["project"], dataset_key] = file
     catalog = catalogs.monthly_snapshot(spark, inputs, output).collect()
-    snapshot = stored(output / "snapshots" / "2025-10" / "csv")
-    published = {row["file_path"]: row["content"] for row in snapshot}
-    assert len(published) == len(files)
+    contents = {row["file_path"]: row["content"] for row in stored(published(spark, output)["csv"])}
+    assert len(contents) == len(files)
     assert sorted(entry[:3] for entry in catalog) == sorted(winners)
     for entry in catalog:
         file = winners[entry[:3]]
         name = file["file_name"]
         assert (entry.period, entry.caption, entry.file_type) == ("2025-10", name[:-4], "csv")
-        assert entry.file_path == f"snapshots/2025-10/csv#{file['file_id']}"
-        assert published[entry.file_path] == file["content"]
+        assert entry.file_path == f"snapshots/2025-10/csv-000001#{file['file_id']}"
+        assert contents[entry.file_path] == file["content"]
         assert re.fullmatch(r"federated\.[0-9a-f]{26}", entry.federated_name)
         assert re.fullmatch(r"textscan\.[0-9a-f]{26}", entry.textscan_name)
         assert re.fullmatch(rf"\[{re.escape(name)}_[0-9A-F]{{32}}\]", entry.object_id)
@@ -36,10 +35,10 @@ def test_snapshot_publishes_every_file_and_catalogs_the_latest_of_each_key(spark
 
 
 def test_identifiers_depend_on_the_salt_and_not_on_the_run(spark, odd_rows):
-    published = set(rows_of(catalogs.monthly_snapshot(spark, odd_rows, salt="a").select(*IDS)))
-    assert published <= set(rows_of(surrogate_ids(spark, odd_rows, salt="a").select(*IDS)))
+    first = set(rows_of(catalogs.monthly_snapshot(spark, odd_rows, salt="a").select(*IDS)))
+    assert first <= set(rows_of(surrogate_ids(spark, odd_rows, salt="a").select(*IDS)))
     other = {value for row in rows_of(surrogate_ids(spark, odd_rows, salt="b")) for value in row}
-    assert not other & {value for row in published for value in row}
+    assert not other & {value for row in first for value in row}
 
 
 def test_a_rerun_replaces_only_its_own_month(spark, tables, output):
@@ -47,7 +46,7 @@ def test_a_rerun_replaces_only_its_own_month(spark, tables, output):
         inputs = tables(csv_files=[(1, 1, "p", "a.csv", content)])
         catalogs.monthly_snapshot(spark, inputs, output, date(2025, month, 15))
     for period, content in [("2025-09", "september"), ("2025-10", "october")]:
-        [file] = stored(output / "snapshots" / period / "csv")
+        [file] = stored(published(spark, output, period)["csv"])
         assert file["content"] == content
 
 

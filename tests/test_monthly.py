@@ -13,7 +13,7 @@ from rivalgauge.plans.steps.dashboards import catalog_refresh
 from rivalgauge.sources.folders import Folder
 from tests import brute_force
 from tests.awkward import entry
-from tests.support import assert_same_rows, csv_rows, input_rows, rows_of, stored
+from tests.support import assert_same_rows, csv_rows, input_rows, published, rows_of, stored
 
 
 def refreshed_template(inputs):
@@ -118,7 +118,7 @@ def test_an_unreadable_manifest_stops_the_collection_before_it_writes(spark, tab
 def test_refresh_stops_for_review_and_resumes_with_the_workbooks(spark, inputs, output):
     comparison = monthly.dashboard_refresh(spark, inputs, output, stop_after="comparison")
     assert "missing_keys" in comparison.columns and not (output / "workbooks").exists()
-    assert any((output / "snapshots" / "2025-10" / "extracts" / "market_share").glob("202510_*"))
+    assert any(published(spark, output)["extracts"].glob("extracts/market_share/202510_*"))
 
     rows = monthly.dashboard_refresh(spark, inputs, output).toArrow().to_pylist()
     assert not any(output.rglob("_replaced")), "a finished stage was run again"
@@ -137,15 +137,16 @@ def test_a_second_refresh_gives_the_same_rows(spark, odd_rows, output):
 def test_the_whole_month_refreshes_workbooks_from_the_exported_files(spark, inputs, output):
     result = rows_of(monthly.monthly_report_run(spark, inputs, output))
     template, current = assert_refreshed(stored(output / "workbooks" / "refreshed"), inputs, output)
-    books, snapshot = input_rows(inputs, "workbooks"), output / "snapshots" / "2025-10"
+    books, snapshot = input_rows(inputs, "workbooks"), published(spark, output)
     workspaces, known = {book["workspace_id"] for book in books}, keyed(template)
     applied = [
         {key[1:] for key, *_ in brute_force.rules_for(book, template, current)} for book in books
     ]
     expected = []
-    for path in snapshot.glob("csv/*/*.csv"):
+    for path in snapshot["exports"].glob("*/*.csv"):
         key, size = (path.parent.name, path.stem.removeprefix("202510_")), len(csv_rows(path)[1])
-        assert pq.read_table(snapshot / "extracts" / key[0] / path.stem).num_rows == size
+        extract = snapshot["extracts"] / "extracts" / key[0] / path.stem
+        assert pq.read_table(extract).num_rows == size
         assert all(output / current[space, *key]["file_path"] == path for space in workspaces)
         in_use = sum((space, *key) in known for space in workspaces)
         expected.append((*key, size, in_use, sum(key in keys for keys in applied)))
