@@ -161,6 +161,15 @@ def _answer(endpoint: str) -> Column:
     return F.when(response.isNotNull(), let(body_entries(response["body"], endpoint), assess))
 
 
+def contributing(responses: DataFrame) -> DataFrame:
+    """The responses that would give a report figures: those that are sound and have entries."""
+    endpoint, response = F.col("endpoint"), F.struct("response_id", "body")
+    by_endpoint = {name: F.when(endpoint == name, response) for name in ENDPOINTS}
+    entries = F.coalesce(*map(_answer, ENDPOINTS))["entries"]
+    assessed = responses.withColumns(by_endpoint).withColumn("entries", once(entries))
+    return assessed.where(F.array_size("entries") > 0).select(responses.columns)
+
+
 def missing_answers(answers: DataFrame, endpoints: Sequence[str]) -> DataFrame:
     """One row per company, domain and endpoint whose answer contributes nothing, with the reason.
 

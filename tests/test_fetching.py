@@ -52,6 +52,37 @@ def test_a_stopped_fetch_sends_only_what_it_has_not_stored(
     assert len({row["response_id"] for row in stored(output / "api_responses.parquet")}) == 40
 
 
+def test_each_commit_reads_only_its_own_requests(spark, tables, output, service, monkeypatch):
+    inputs = tables(company_domains=[("A", [f"d{number}" for number in range(15)])])
+    fetch, sizes = fetching.fetch, []
+
+    def look_at_the_files(due, *arguments):
+        files = [file.removeprefix("file://") for file in due.inputFiles()]
+        sizes.append([len(stored(file)) for file in files])
+        assert sum(sizes[-1]) == due.count()
+        return fetch(due, *arguments)
+
+    monkeypatch.setattr(fetching, "fetch", look_at_the_files)
+    fetching.fetch_traffic(spark, inputs, service, output, connections=2, calls_per_commit=6)
+    assert sum(map(sum, sizes)) == 30 and max(sizes) == [6, 6]
+
+
+def test_an_old_failure_hides_no_answer_that_the_inputs_have_been_given_since(
+    spark, tables, output, service, calls
+):
+    def report(*bodies):
+        request = "down", "visits", "2025-07", "2025-09"
+        responses = [(-n, *request, at(n), 200, body) for n, body in enumerate(bodies)]
+        inputs = tables(company_domains=[("A", ["down"])], api_responses=responses)
+        return fetching.traffic_fetch_run(spark, inputs, service, output)
+
+    assert report("[]").isEmpty()
+    row = "2025-08", "A", 7.0, 0.0, None, None, None
+    assert_same_rows(report("[]", visits(("2025-08-01", 7))), [row])
+    asked = Counter(line.split()[1] for line in calls.read_text().splitlines())
+    assert asked == {"visits": 1, "audience": 2}
+
+
 def test_a_backfill_asks_for_what_is_lacking_and_its_answers_are_the_latest(
     spark, tables, output, service, calls
 ):
@@ -93,7 +124,7 @@ def test_the_monthly_command_fetches_and_then_reports(spark, tables, output, tmp
     (tmp_path / "service.json").write_text(json.dumps({"urls": urls, "key_file": "key.txt"}))
     options = ["--service", str(tmp_path / "service.json"), "--stop-after", "collection"]
     main(["monthly_report_run", str(inputs), "--output-dir", str(output), *options])
-    [report] = output.glob("snapshots/2025-10/csv/key_brands/202510_company_traffic.csv")
+    [report] = output.glob("snapshots/2025-10/exports-*/key_brands/202510_company_traffic.csv")
     assert csv_rows(report)[1] == [["2025-08", "A", "7.0", "7.0", "0.0"]]
     responses = stored(output / "api_responses.parquet")
     assert len(responses) == 4 and "made-up-key" not in str(responses)
