@@ -8,9 +8,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivalgauge.functions.measures import or_zero
 from rivalgauge.functions.names import CSV_ENDING, empty_to_null, label_project, label_title
 from rivalgauge.functions.xml_text import Elements
+from rivalgauge.operators.filters import having
 from rivalgauge.operators.groups import latest
 from rivalgauge.operators.inventory import DAMAGED, LITTER, archive_inventory, as_workbooks
 from rivalgauge.operators.month_roll import stale_elements
@@ -22,7 +22,14 @@ from rivalgauge.plans.monthly import REFRESH_STAGES, MonthlyRun, dashboard_refre
 from rivalgauge.session import checkpoint
 from rivalgauge.settings import IDENTIFIER_SALT, RUN_DATE
 from rivalgauge.sources.csv_datasets import read_pieces
-from rivalgauge.sources.files import PACKAGE_ENDING, plain_name, write_archives, xml_bytes
+from rivalgauge.sources.files import (
+    PACKAGE_ENDING,
+    member_path,
+    name_error,
+    plain_name,
+    write_archives,
+    xml_bytes,
+)
 from rivalgauge.sources.folders import Folder, Location, output_folder
 from rivalgauge.sources.tables import SCHEMAS, Inputs, local_table, read_table, with_tables
 
@@ -69,7 +76,8 @@ def workbook_packages(
     the run published; else the input's workbooks with its `csv_files`. A file is looked up by name
     in the workbook's workspace and project, and packed where the workbook expects it. Each package
     is written to its `package_path`, `packages/<workspace>/<doc_id>/<title>.twbx`. `members` lists
-    its paths in order, joined by `|`.
+    its paths in order, joined by `|`. One that cannot be written has no path, and is listed in an
+    error table.
     """
     output = output_folder(spark, output_dir)
     refreshed = workbook_table(output, "refreshed").last_complete()
@@ -78,8 +86,9 @@ def workbook_packages(
     else:
         workbooks = read_table(spark, inputs, "workbooks")
         data = _whole_files(read_table(spark, inputs, "csv_files"))
-    books = _with_wishes(workbooks.withColumn("package_id", F.col("doc_id")))
-    books = books.where(F.col("wishes").isNotNull()).withColumn("path", plain_name("file_name"))
+    books = _with_wishes(workbooks.withColumn("package_id", F.col("doc_id")), _wish_as_written)
+    names = {"path": plain_name("file_name"), "title": plain_name(label_title(F.col("label")))}
+    books = having(books, "wishes").withColumns(names)
     return _write_packages(books, workbooks, data, output).withColumnRenamed("package_id", "doc_id")
 
 
@@ -97,8 +106,9 @@ def template_delivery_run(
 
     The stage `unpack` takes the workbooks at the top of each archive. Those of `dashboard_refresh`
     follow, and all resume and stop in the same way. The stage `packages` then writes each archive
-    anew, as `workbook_packages` would, keeping all its other members but desktop litter. An
-    archive's `status` is `packed`, `no_workbook` or `damaged`.
+    anew under its own title, with the CSV files that its workbooks name and all its other members
+    but desktop litter. An archive's `status` is `packed`, `no_workbook`, `damaged`, or `failed` if
+    it cannot be written; `errors/unwritten_packages` says why, and all others are still packed.
     """
     output, calendar = output_folder(spark, output_dir), RunCalendar(run_date)
     run, unpacked = MonthlyRun(spark, inputs, output, calendar, salt, projects), _unpacked(output)
@@ -116,7 +126,7 @@ def template_delivery_run(
     for name, stage in REFRESH_STAGES.items():
         reads_workbooks = name in ("template", "workbooks")
         stages[name] = partial(on_unpacked, stage) if reads_workbooks else partial(stage, run)
-    stages["packages"] = partial(_repack, archives, output)
+    stages["packages"] = lambda: _repack(archives, read_table(spark, inputs, "csv_files"), output)
     return run.resume("delivery", stages, only, stop_after)
 
 
@@ -124,22 +134,30 @@ def _unpacked(output: Folder) -> Folder:
     return workbook_table(output, "unpacked")
 
 
-def _repack(archives: DataFrame, output: Folder) -> DataFrame:
+def _repack(archives: DataFrame, csv_files: DataFrame, output: Folder) -> DataFrame:
     kind, package_id = F.col("kind"), F.col("source_id").alias("package_id")
     old = inventory_table(output, "unpacked").read_table(archive_inventory(archives).schema)
     homes = _unpacked(output).read_table().select("doc_id", package_id)
     workbooks = workbook_table(output, "refreshed").read_table()
-    books = _with_wishes(workbooks).join(homes, "doc_id").withColumn("path", F.col("file_name"))
+    books = _with_wishes(workbooks, _wish_as_member).join(homes, "doc_id")
+    books = books.withColumns({"path": F.col("file_name"), "title": label_title(F.col("label"))})
     kept = old.where(~kind.isin(LITTER, DAMAGED) & (F.col("path") != "")).select("*", package_id)
-    packages = _write_packages(books, workbooks, _published_files(output), output, kept)
+    packages = _write_packages(books, workbooks, _whole_files(csv_files), output, kept)
 
     edits = "hits", "axis_updated", "filters_updated"
     sums = books.groupBy("package_id").agg(*(F.sum(name).alias(name) for name in edits))
     dropped = old.groupBy(package_id).agg(
-        F.count_if(kind == LITTER).alias("litter"), F.bool_or(kind == DAMAGED).alias("is_damaged")
+        F.count_if(kind == LITTER).alias("litter_removed"),
+        F.bool_or(kind == DAMAGED).alias("is_damaged"),
     )
     is_packed = F.col("package_path").isNotNull()
-    status = F.when(is_packed, "packed").when(F.col("is_damaged"), DAMAGED).otherwise("no_workbook")
+    status = (
+        F.when(is_packed, "packed")
+        .when(F.col("package_name").isNotNull(), "failed")
+        .when(F.col("is_damaged"), DAMAGED)
+        .otherwise("no_workbook")
+    )
+    figures = "package_name", "package_path", "members", "missing_files", "litter_removed", *edits
     return (
         archives.select(F.col("archive_id").alias("package_id"), "workspace_id")
         .join(packages.drop("workspace_id").join(sums, "package_id"), "package_id", "left")
@@ -148,9 +166,7 @@ def _repack(archives: DataFrame, output: Folder) -> DataFrame:
             F.col("package_id").alias("archive_id"),
             "workspace_id",
             status.alias("status"),
-            *("package_name", "package_path", "members", "missing_files"),
-            F.when(is_packed, or_zero("litter")).alias("litter_removed"),
-            *edits,
+            *(F.when(is_packed, F.col(name)).alias(name) for name in figures),
         )
     )
 
@@ -181,56 +197,81 @@ def _published_files(output: Folder) -> DataFrame:
     return reduce(DataFrame.unionByName, files)
 
 
-def _with_wishes(workbooks: DataFrame) -> DataFrame:
+def _wish_as_written(path: Column, file_name: Column) -> Column:
+    """A loose workbook gets its file just where it looks, and none that lies outside its folder."""
+    path = F.regexp_replace(path, _IDLE_SEGMENTS, "")
+    inside = F.when(~path.rlike(_LEADS_OUTSIDE), file_name)
+    return F.struct(path.alias("path"), inside.alias("file_name"))
+
+
+def _wish_as_member(path: Column, file_name: Column) -> Column:
+    """A packaged workbook's paths are read as those of its archive's members are."""
+    return F.struct(member_path(path).alias("path"), file_name.alias("file_name"))
+
+
+def _with_wishes(workbooks: DataFrame, wish: Callable[[Column, Column], Column]) -> DataFrame:
     """Replace the XML with the `wishes` of its connections; they are null if it is malformed."""
 
-    def wish(connection: Column) -> Column:
+    def of_connection(connection: Column) -> Column:
         path = F.concat_ws("/", empty_to_null(connection["folder"]), connection["file"])
-        path = F.regexp_replace(path, _IDLE_SEGMENTS, "")
-        named = F.struct(path.alias("path"), connection["file"].alias("file_name"))
-        return F.when((connection["kind"] == TEXT_CONNECTION) & (connection["file"] != ""), named)
+        names_file = (connection["kind"] == TEXT_CONNECTION) & (connection["file"] != "")
+        return F.when(names_file, wish(path, connection["file"]))
 
-    wishes = F.array_distinct(F.array_compact(F.transform("outline.connections", wish)))
+    wishes = F.array_distinct(F.array_compact(F.transform("outline.connections", of_connection)))
     parsed = outlined(workbooks, _CONNECTIONS).withColumn("wishes", wishes)
     return checkpoint(parsed.drop("xml", "outline"))
 
 
-def _write_packages(
-    books: DataFrame, texts: DataFrame, data: DataFrame, output: Folder, *old_members: DataFrame
-) -> DataFrame:
-    """Write an archive per `package_id` of `books`, list the files they lack, and describe them.
-
-    Which file gets which path is settled on names alone. Contents move only to be written.
-    """
+def _offers(books: DataFrame, texts: DataFrame, data: DataFrame, *old: DataFrame) -> DataFrame:
+    """Everything that lays a `claim` to a `path` in a package, with its `content` if it has any."""
     project = label_project(F.col("label")).alias("project")
     wishes = books.select("package_id", "workspace_id", project, F.inline("wishes"))
-    wishes = latest(wishes, _MEMBER_KEY, ["file_name"])
-    found = wishes.where(~F.col("path").rlike(_LEADS_OUTSIDE)).join(data, _FILE_KEY)
+    available = latest(wishes.join(data, _FILE_KEY, "left_semi"), _MEMBER_KEY, ["file_name"])
     own = books.join(texts.select("doc_id", xml_bytes("xml").alias("content")), "doc_id")
 
     def offer(rows: DataFrame, claim: int) -> DataFrame:
         present = [name for name in (*_MEMBER_KEY, "piece", "content") if name in rows.columns]
         return rows.select(*present, F.lit(claim).alias("claim"))
 
-    offers = [offer(own, _WORKBOOK), offer(found, _NEW_DATA), offer(wishes, _MISSING)]
-    offers += [offer(members, _OLD_MEMBER) for members in old_members]
-    offered = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), offers)
-    name = F.concat(plain_name(label_title(F.col("label"))), F.lit(PACKAGE_ENDING))
-    packages = books.select("package_id", "workspace_id", name.alias("package_name")).distinct()
+    offers = [offer(own, _WORKBOOK), offer(available.join(data, _FILE_KEY), _NEW_DATA)]
+    offers += [offer(wishes, _MISSING), *(offer(members, _OLD_MEMBER) for members in old)]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), offers)
+
+
+def _write_packages(
+    books: DataFrame, texts: DataFrame, data: DataFrame, output: Folder, *old_members: DataFrame
+) -> DataFrame:
+    """Write an archive per `package_id` of `books`, list what went wrong, and describe them all.
+
+    Which file gets which path is settled on names alone. Contents move only to be written.
+    """
+    offered = _offers(books, texts, data, *old_members)
+    name = F.concat("title", F.lit(PACKAGE_ENDING)).alias("package_name")
+    packages = books.select("package_id", "workspace_id", name).distinct()
     file = F.format_string("%d/%d/%s", "workspace_id", "package_id", "package_name")
     winners = offered.groupBy(_MEMBER_KEY).agg(F.min("claim").alias("claim"))
     listing = checkpoint(winners.join(packages.withColumn("file", file), "package_id"))
 
-    is_missing = F.col("claim") == _MISSING
-    pieces = offered.join(listing.where(~is_missing), [*_MEMBER_KEY, "claim"])
-    write_archives(pieces, output / "packages")
+    is_missing, bad_name = F.col("claim") == _MISSING, name_error(F.col("package_name"))
+    pieces = offered.join(listing.where(~is_missing & bad_name.isNull()), [*_MEMBER_KEY, "claim"])
+    failures = write_archives(pieces, output / "packages")
     missing = listing.where(is_missing).select(*packages.columns, "path")
     error_table(output, "missing_package_files").write_table(missing)
+
     paths = F.sort_array(F.collect_list(F.when(~is_missing, F.col("path"))))
-    described = listing.groupBy(packages.columns).agg(
-        F.concat(F.lit("packages/"), F.first("file")).alias("package_path"),
+    counted = listing.groupBy(*packages.columns, "file").agg(
         F.array_join(paths, "|").alias("members"),
         F.count_if(F.col("claim") == _NEW_DATA).alias("data_files"),
         F.count_if(is_missing).alias("missing_files"),
     )
-    return workbook_table(output, "packages").write_table(described)
+    error = F.coalesce(bad_name, "error")
+    described = counted.join(failures, "file", "left").select(
+        *packages.columns,
+        F.when(error.isNull(), F.concat(F.lit("packages/"), "file")).alias("package_path"),
+        *("members", "data_files", "missing_files"),
+        error.alias("error"),
+    )
+    described = workbook_table(output, "packages").write_table(described)
+    unwritten = having(described, "error").select(*packages.columns, "error")
+    error_table(output, "unwritten_packages").write_table(unwritten)
+    return described.drop("error")

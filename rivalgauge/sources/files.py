@@ -10,6 +10,7 @@ import sys
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from io import BytesIO
 from itertools import chain, groupby
 from operator import itemgetter
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rivalgauge.sources.folders import Folder
+from rivalgauge.session import checkpoint
+from rivalgauge.sources.folders import LONGEST_NAME_BYTES, Folder
 from rivalgauge.sources.tables import local_table
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
@@ -31,7 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORKBOOK_ENDING, PACKAGE_ENDING = ".twb", ".twbx"
 
-_BATCH_BYTES, _ROW_BYTES = 16 << 20, 1 << 10
+_BATCH_BYTES, _CHUNK_BYTES, _ROW_BYTES = 16 << 20, 1 << 16, 1 << 10
+_IDLE_SEGMENTS = ("", ".", "..")
+_WRITING_FAULTS = (OSError, ValueError, struct.error)
 _ARCHIVE_FAULTS = (
     BadZipFile,
     EOFError,
@@ -47,7 +51,7 @@ _ARCHIVE_FAULTS = (
 Rows = Iterable[dict]
 
 
-def _map_rows(rows: DataFrame, convert: Callable[[Rows], Rows], schema: str) -> DataFrame:
+def map_rows(rows: DataFrame, convert: Callable[[Rows], Rows], schema: str) -> DataFrame:
     """Stream each task's rows through `convert`, in batches that their `content` keeps small."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -65,11 +69,10 @@ def _map_rows(rows: DataFrame, convert: Callable[[Rows], Rows], schema: str) ->
     return rows.mapInArrow(apply, schema)
 
 
-def read_tree(root: Folder) -> DataFrame:
-    """Every file below `root`: its relative `path`, `saved_at`, and `content`, null if unreadable.
+def list_tree(root: Folder) -> DataFrame:
+    """Every file below `root`: its relative `path`, `saved_at` and `size`.
 
-    Only the top level is listed here. Tasks list what is below, and the files are dealt out anew
-    before they are read, so a large folder is shared by all tasks.
+    Only the top level is listed here. Tasks list what is below.
     """
     address, cores = root.uri, root.spark.sparkContext.defaultParallelism
 
@@ -80,7 +83,21 @@ def read_tree(root: Folder) -> DataFrame:
             if not found[0].is_file:
                 found = system.get_file_info(FileSelector(entry["path"], recursive=True))
             for file in (info for info in found if info.is_file):
-                yield {"path": file.path.removeprefix(f"{base}/"), "saved_at": file.mtime}
+                path = file.path.removeprefix(f"{base}/")
+                yield {"path": path, "saved_at": file.mtime, "size": file.size}
+
+    system, base = FileSystem.from_uri(address)
+    top = [{"path": entry.path} for entry in system.get_file_info(FileSelector(base))]
+    entries = local_table(root.spark, top, "path string").repartition(cores, "path")
+    return map_rows(entries, list_below, "path string, saved_at timestamp_ltz, size bigint")
+
+
+def read_tree(root: Folder) -> DataFrame:
+    """Every file below `root`: its relative `path`, `saved_at`, and `content`, null if unreadable.
+
+    The files are dealt out anew before they are read, so a large folder is shared by all tasks.
+    """
+    address, cores = root.uri, root.spark.sparkContext.defaultParallelism
 
     def read_each(files: Rows) -> Rows:
         system, base = FileSystem.from_uri(address)
@@ -92,13 +109,8 @@ def read_tree(root: Folder) -> DataFrame:
                 content = None
             yield file | {"content": content}
 
-    system, base = FileSystem.from_uri(address)
-    top = [{"path": entry.path} for entry in system.get_file_info(FileSelector(base))]
-    entries, listing = local_table(
-        root.spark, top, "path string"
-    ), "path string, saved_at timestamp_ltz"
-    files = _map_rows(entries.repartition(cores, "path"), list_below, listing)
-    return _map_rows(files.repartition(cores, "path"), read_each, f"{listing}, content binary")
+    files = list_tree(root).repartition(cores, "path")
+    return map_rows(files, read_each, "path string, saved_at timestamp_ltz, content binary")
 
 
 def unzip(archives: DataFrame) -> DataFrame:
@@ -110,24 +122,64 @@ def unzip(archives: DataFrame) -> DataFrame:
 
     def unpack(rows: Rows) -> Rows:
         for row in rows:
-            for path, content in _members(row["content"] or b"").items():
+            for path, content in archive_members(row["content"]):
                 yield row | {"path": path, "content": content}
 
-    return _map_rows(archives, unpack, f"{archives.schema.toNullable().toDDL()}, path string")
+    return map_rows(archives, unpack, f"{archives.schema.toNullable().toDDL()}, path string")
+
+
+def inspect_archives(archives: DataFrame) -> DataFrame:
+    """Replace each `content` with the `paths` that `unzip` would give, or the `error` it meets."""
+
+    def inspect(rows: Rows) -> Rows:
+        for row in rows:
+            try:
+                found = {"paths": list(_verified(row.pop("content"))[1])}
+            except _ARCHIVE_FAULTS as fault:
+                found = {"error": _described(fault)}
+            yield row | found
+
+    kept = archives.drop("content").schema.toNullable().toDDL()
+    return map_rows(archives, inspect, f"{kept}, paths array<string>, error string")
 
 
-def _members(data: bytes) -> dict[str | None, bytes | None]:
-    members = {}
+def archive_members(data: bytes | None) -> Iterator[tuple[str | None, bytes | None]]:
+    """An archive's paths and contents, one at a time; or two Nones if any part of it is damaged."""
     try:
-        with ZipFile(BytesIO(data), metadata_encoding="utf-8") as archive:
-            for member in archive.infolist():
-                content, segments = archive.read(member), member.filename.split("/")
-                if segments[-1]:
-                    path = "/".join(part for part in segments if part not in ("", ".", ".."))
-                    members[path] = content
+        archive, members = _verified(data)
     except _ARCHIVE_FAULTS:
-        return {None: None}
-    return members
+        return iter([(None, None)])
+    return ((path, archive.read(member)) for path, member in members.items())
+
+
+def _verified(data: bytes | None) -> tuple[ZipFile, dict[str, ZipInfo]]:
+    """An archive and its files by path. All checksums are tested without holding a member."""
+    archive, members = ZipFile(BytesIO(data or b""), metadata_encoding="utf-8"), {}
+    for member in archive.infolist():
+        with archive.open(member) as stream:
+            while stream.read(_CHUNK_BYTES):
+                pass
+        if (segments := member.filename.split("/"))[-1]:
+            members["/".join(part for part in segments if part not in _IDLE_SEGMENTS)] = member
+    return archive, members
+
+
+def _described(fault: Exception) -> str:
+    return f"{type(fault).__name__}: {fault}"
+
+
+def member_path(path: Column) -> Column:
+    """A path as `unzip` gives it: without its empty, `.` and `..` segments."""
+    return F.array_join(F.filter(F.split(path, "/"), lambda part: ~part.isin(*_IDLE_SEGMENTS)), "/")
+
+
+def name_error(name: Column) -> Column:
+    """Why no file can have this name; null if one can."""
+    is_too_long = F.octet_length(name) > LONGEST_NAME_BYTES
+    is_path = name.rlike(r"[/\x00]") | name.isin(*_IDLE_SEGMENTS)
+    return F.when(is_path, "the name is no single path segment").when(
+        is_too_long, f"the name is longer than {LONGEST_NAME_BYTES} bytes"
+    )
 
 
 def plain_name(name: Column | str) -> Column:
@@ -141,43 +193,55 @@ def xml_bytes(xml: Column | str) -> Column:
     return F.regexp_replace(xml, other_encoding, "$1utf-8").cast("binary")
 
 
-def write_workbook_files(workbooks: DataFrame, root: Folder) -> None:
-    """Replace `root` with each workbook's XML at `<workspace id>/<doc id>/<file name>`."""
+def write_workbook_files(workbooks: DataFrame, root: Folder) -> DataFrame:
+    """Replace `root` with each workbook's XML at `<workspace id>/<doc id>/<file name>`.
+
+    A `file` that cannot be written stops no other, and is returned with its `error`.
+    """
     file = F.format_string("%d/%d/%s", "workspace_id", "doc_id", plain_name("file_name"))
-    write_files(workbooks.select(file.alias("file"), xml_bytes("xml").alias("content")), root)
+    files = workbooks.select(file.alias("file"), xml_bytes("xml").alias("content"))
+    return _write_each(files, _fill_file, root, _WRITING_FAULTS)
 
 
 def write_files(files: DataFrame, root: Folder) -> None:
     """Replace `root` with a folder that holds each row's binary `content` at its path `file`."""
-
-    def fill(stream: pa.NativeFile, rows: Rows) -> None:
-        for row in rows:
-            stream.write(row["content"])
-
-    _write_each(files.select("file", "content"), fill, root)
+    _write_each(files.select("file", "content"), _fill_file, root)
 
 
-def write_archives(pieces: DataFrame, root: Folder) -> None:
+def write_archives(pieces: DataFrame, root: Folder) -> DataFrame:
     """Replace `root` with a folder that holds a ZIP archive at each path `file`.
 
     A member is the `content` of the rows with its `path`, in the order of their `piece`, which is
     null where there is only one. Pieces are compressed as they stream by, so no archive has to fit
     in memory. Equal members give equal bytes.
+
+    A `file` that cannot be written stops no other, and is returned with its `error`.
     """
+    by_archive = pieces.select("file", "path", "piece", "content").repartition("file")
+    in_order = by_archive.sortWithinPartitions("file", "path", "piece")
+    return _write_each(in_order, _fill_archive, root, _WRITING_FAULTS)
 
-    def fill(stream: pa.NativeFile, rows: Rows) -> None:
-        with ZipFile(stream, "w") as archive:
-            for (path, is_whole), own in groupby(rows, lambda row: (row["path"], not row["piece"])):
-                member = ZipInfo(path)
-                member.compress_type = ZIP_DEFLATED
-                with archive.open(member, "w", force_zip64=not is_whole) as target:
-                    target.writelines(row["content"] for row in own)
 
-    by_archive = pieces.select("file", "path", "piece", "content").repartition("file")
-    _write_each(by_archive.sortWithinPartitions("file", "path", "piece"), fill, root)
+def _fill_file(stream: pa.NativeFile, rows: Rows) -> None:
+    for row in rows:
+        stream.write(row["content"])
+
 
+def _fill_archive(stream: pa.NativeFile, rows: Rows) -> None:
+    with ZipFile(stream, "w") as archive:
+        for (path, is_whole), own in groupby(rows, lambda row: (row["path"], not row["piece"])):
+            member = ZipInfo(path)
+            member.compress_type = ZIP_DEFLATED
+            with archive.open(member, "w", force_zip64=not is_whole) as target:
+                target.writelines(row["content"] for row in own)
 
-def _write_each(rows: DataFrame, fill: Callable[[pa.NativeFile, Rows], None], root: Folder) -> None:
+
+def _write_each(
+    rows: DataFrame,
+    fill: Callable[[pa.NativeFile, Rows], None],
+    root: Folder,
+    tolerated: tuple[type[Exception], ...] = (),
+) -> DataFrame:
     """A file gets its name only once it is complete, so a task may run twice or be cut off."""
     with root.replacing() as path:
         staged = Folder(root.spark, path)
@@ -188,11 +252,16 @@ def _write_each(rows: DataFrame, fill: Callable[[pa.NativeFile, Rows], None], ro
             for file, own in groupby(rows, itemgetter("file")):
                 folder = f"{base}/{file}".rpartition("/")[0]
                 draft = f"{folder}/.{uuid.uuid4().hex}"
-                system.create_dir(folder)
-                with system.open_output_stream(draft, compression=None) as stream:
-                    fill(stream, own)
-                system.move(draft, f"{base}/{file}")
-                yield {"file": file}
-
-        _map_rows(rows, write, "file string").write.format("noop").mode("append").save()
+                try:
+                    system.create_dir(folder)
+                    with system.open_output_stream(draft, compression=None) as stream:
+                        fill(stream, own)
+                    system.move(draft, f"{base}/{file}")
+                except tolerated as fault:
+                    with suppress(OSError):
+                        system.delete_file(draft)
+                    yield {"file": file, "error": _described(fault)}
+
+        failures = checkpoint(map_rows(rows, write, "file string, error string"))
         staged.verbatim("_SUCCESS").write_note("")
+    return failures

@@ -131,6 +131,45 @@ def test_archives_are_refreshed_and_packed_again_also_after_a_stop(spark, tables
     assert missing["path"] == "Data/lost.csv"
 
 
+def test_an_archive_that_cannot_be_written_stops_no_other(spark, tables, output):
+    places = [("/../Data/.", "a.txt"), ("Data//b", "c.csv"), ("Data", "b/c.csv")]
+    sound = archive(("a.twb", connections(*places)))
+    contents = {
+        ".Market Share: EU": sound,
+        f"Market Share {'月' * 85}": sound,
+        "../../Market Share": sound,
+        # Only the writer finds out that a member's path cannot be this long.
+        "Market Share": archive(("a.twb", connections(("d" * 70_000, "a.txt")))),
+    }
+    inputs = tables(
+        workbook_archives=[
+            (n, 7, f"{title}.twbx", at(), data) for n, (title, data) in enumerate(contents.items())
+        ],
+        export_manifest=[],
+        csv_files=[(1, 7, "market_share", "a.txt", "a"), (2, 7, "market_share", "b/c.csv", "c")],
+        date_rules=[],
+    )
+    path, listed = "packages/7/0/.Market Share: EU.twbx", "Data/a.txt|Data/b/c.csv|a.twb"
+    assert sorted(rows_of(template_delivery_run(spark, inputs, output))) == [
+        (0, 7, "packed", ".Market Share: EU.twbx", path, listed, 0, 0, 0, 0, 0),
+        *((number, 7, "failed", *[None] * 8) for number in (1, 2, 3)),
+    ]
+    assert members(output / path)["Data/b/c.csv"] == "c"
+    assert list(output.glob("packages/7/*/*")) == [output / path]
+    unwritten = stored(output / "errors" / "unwritten_packages")
+    errors = {row["package_id"]: row["error"] for row in unwritten}
+    assert sorted(errors) == [1, 2, 3] and "255 bytes" in errors[1] and all(errors.values())
+
+
+def test_a_workbook_with_an_overlong_title_keeps_its_row(spark, tables, output):
+    labels = ["[p] Short", f"[p] {'月' * 85}"]
+    books = [(n, 7, label, "a.twb", at(), None, "<workbook/>") for n, label in enumerate(labels)]
+    result = workbook_packages(spark, tables(workbooks=books, csv_files=[]), output)
+    expected = [(0, "packages/7/0/Short.twbx"), (1, None)]
+    assert_same_rows(result.select("doc_id", "package_path"), expected)
+    assert [row["package_id"] for row in stored(output / "errors/unwritten_packages")] == [1]
+
+
 def test_verification_finds_stale_elements_at_any_depth(spark, tables):
     def month_filter(*months, level="[mn:month:ok]"):
         groups = "".join(f"<groupfilter level='{level}' member='{month}'/>" for month in months)

@@ -1,11 +1,15 @@
 """Importing loose files and archives. All damaged content is made up for the tests."""
 
 import json
+import tracemalloc
+from io import BytesIO
 from operator import itemgetter
+from zipfile import ZIP_DEFLATED, ZipFile
 
 import pytest
 
 from rivalgauge.plans.files import import_files
+from rivalgauge.sources.files import archive_members
 from tests.support import archive, assert_same_rows, at, input_rows, stored
 
 BOM = "\ufeff".encode()
@@ -64,6 +68,19 @@ def test_every_loose_file_and_member_gets_its_kind(spark, tables, output):
     assert_same_rows(listed, [(*row[:4], row[5]) for row in expected if row[6] is None])
 
 
+def test_unpacking_takes_memory_for_the_largest_member_and_not_for_the_archive():
+    packed, member = BytesIO(), bytes(1 << 20)
+    with ZipFile(packed, "w", ZIP_DEFLATED) as file:
+        for number in range(100):
+            file.writestr(f"{number}.csv", member)
+    tracemalloc.start()
+    try:
+        assert sum(content == member for _, content in archive_members(packed.getvalue())) == 100
+        assert tracemalloc.get_traced_memory()[1] < 6 * len(member)
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture
 def tree(tmp_path):
     manifest = {"folders": [{"folder": "p", "queries": [{"filename_pattern": "yyyymm_sales"}]}]}
