@@ -209,8 +209,11 @@ def column_types(profiles: DataFrame, date_rules: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
-    """One dataset's records as a table with the `columns` that `column_types` gave for it."""
+def typed_rows(records: DataFrame, columns: Sequence[Row], *keep: str) -> DataFrame:
+    """Records as a table with the `columns` that `column_types` gave for their dataset.
+
+    The columns to `keep` come last, with a `_` added to a name that the dataset uses itself.
+    """
 
     def typed(column: Row) -> Column:
         name, usual_place = column.column_name, column.column_no - 1
@@ -220,8 +223,8 @@ def typed_rows(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
         return csv_date(text) if column.column_type == "date" else text.cast(column.column_type)
 
     named = by_stored_name(columns)
-    table = having(records, "fields").select(*map(typed, named.values()))
-    return without_nan(table.toDF(*named))
+    table = having(records, "fields").select(*map(typed, named.values()), *keep)
+    return without_nan(table.toDF(*storable_names([*named, *keep])))
 
 
 def by_stored_name(columns: Sequence[Row]) -> dict[str, Row]:

@@ -18,8 +18,41 @@ _LITTER_PATH = r"(^|/)(\.DS_Store\z|__MACOSX/)"
 
 def loose_inventory(loose_files: DataFrame) -> DataFrame:
     """The loose files, each with the innermost `folder` of its path."""
-    folder = empty_to_null(F.regexp_extract("path", r"([^/]+)/+[^/]*\z", 1))
-    return _inventory(loose_files, LOOSE, "file_id", folder)
+    return _inventory(loose_files, LOOSE, "file_id", empty_to_null(_innermost_folder()))
+
+
+def in_workspaces(tree: DataFrame) -> DataFrame:
+    """Split each `path` of a tree into a `workspace_id`, null if it names none, and the rest.
+
+    The whole path stays as `file`, and its hash is the `file_id`.
+    """
+    return tree.withColumns(
+        {
+            "file": F.col("path"),
+            "file_id": F.xxhash64("path"),
+            "workspace_id": F.regexp_extract("path", "^([0-9]+)/", 1).try_cast("bigint"),
+            "path": F.regexp_replace("path", "^[0-9]+/", ""),
+        }
+    )
+
+
+def csv_listing(tree: DataFrame) -> DataFrame:
+    """The workspaces' CSV files in the listing of a tree, named as an import would name them."""
+    path, project = F.col("path"), _innermost_folder().alias("project")
+    files = in_workspaces(tree).where(F.col("workspace_id").isNotNull())
+    return files.where(path.endswith(CSV_ENDING) & ~path.rlike(_LITTER_PATH)).select(
+        "file_id", "workspace_id", project, file_name(), "file", "size"
+    )
+
+
+def _innermost_folder() -> Column:
+    return F.regexp_extract("path", r"([^/]+)/+[^/]*\z", 1)
+
+
+def archive_folder() -> Column:
+    """`[project] title`: the folder that an archive's name files it under."""
+    title = F.regexp_replace("file_name", rf"\{PACKAGE_ENDING}\z", "")
+    return F.concat_ws(" ", project_tag(title_project(title)), title)
 
 
 def archive_inventory(archives: DataFrame) -> DataFrame:
@@ -27,9 +60,7 @@ def archive_inventory(archives: DataFrame) -> DataFrame:
 
     A damaged archive has one row of that kind, with its own name as the path.
     """
-    title = F.regexp_replace("file_name", rf"\{PACKAGE_ENDING}\z", "")
-    folder = F.concat_ws(" ", project_tag(title_project(title)), title)
-    return _inventory(unzip(archives), ARCHIVE, "archive_id", folder, F.col("file_name"))
+    return _inventory(unzip(archives), ARCHIVE, "archive_id", archive_folder(), F.col("file_name"))
 
 
 def _inventory(

@@ -1,9 +1,11 @@
 """Turning CSV datasets and warehouse tables into the typed extracts that dashboards load."""
 
+import hashlib
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivalgauge.operators.extracts import (
@@ -20,11 +22,16 @@ from rivalgauge.operators.extracts import (
     without_nan,
 )
 from rivalgauge.operators.filters import having
-from rivalgauge.plans.layout import columns_table, extract_table
+from rivalgauge.operators.inventory import csv_listing
+from rivalgauge.plans.files import DATE_RULES_FILE
+from rivalgauge.plans.layout import columns_table, error_table, extract_table
 from rivalgauge.session import concurrently
 from rivalgauge.sources.csv_datasets import read_records
+from rivalgauge.sources.csv_ranges import RANGE_BYTES, read_in_pieces
+from rivalgauge.sources.files import list_tree
 from rivalgauge.sources.folders import Folder, Location, output_folder, scratch_folder
-from rivalgauge.sources.tables import Inputs, local_table, read_table, read_whole_table
+from rivalgauge.sources.manifest import read_date_rules_file
+from rivalgauge.sources.tables import SCHEMAS, Inputs, local_table, read_table, read_whole_table
 
 # A dataset's project and name.
 Dataset = tuple[str, str]
@@ -32,20 +39,55 @@ Dataset = tuple[str, str]
 _RECORDS = "project string, dataset string, header array<string>, fields array<string>"
 
 
-def csv_scan(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """All CSV files as one table of cells, whatever their headers. No value is trimmed or typed."""
-    files = csv_only(read_table(spark, inputs, "csv_files"))
-    records = file_records(files, "file_id", repeated_names=True)
+def _csv_files(inputs: Inputs, output: Folder, from_tree: bool, range_bytes: int) -> DataFrame:
+    """The CSV files of the table, or the pieces of a real tree's with their `earlier_records`."""
+    if not from_tree:
+        files = read_table(output.spark, inputs, "csv_files")
+        return csv_only(files).withColumn("earlier_records", F.lit(0))
+    root = Folder(output.spark, inputs)
+    pieces, unread = read_in_pieces(csv_listing(list_tree(root)), root, range_bytes)
+    error_table(output, "unread_csv_files").write_table(unread)
+    return csv_only(pieces)
+
+
+def _date_rules(spark: SparkSession, inputs: Inputs, from_tree: bool) -> DataFrame:
+    if not from_tree:
+        return read_table(spark, inputs, "date_rules")
+    if (file := Folder(spark, inputs) / DATE_RULES_FILE).exists():
+        return read_date_rules_file(file)
+    return local_table(spark, [], SCHEMAS["date_rules"])
+
+
+def csv_scan(
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: Location | None = None,
+    from_tree: bool = False,
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
+    """All CSV files as one table of cells, whatever their headers. No value is trimmed or typed.
+
+    With `from_tree`, `inputs` is a real folder as for `import_files`. Its files may then be of any
+    size, as tasks share them in ranges of `range_bytes`, and `record_no` is a bigint. Files that
+    cannot be read as UTF-8 are listed in an error table.
+    """
+    files = _csv_files(inputs, output_folder(spark, output_dir), from_tree, range_bytes)
+    records = file_records(files, "file_id", "earlier_records", repeated_names=True)
+    record_no = (F.col("earlier_records") + F.col("record_no")).alias("record_no")
     return cells(having(records, "record_no")).select(
-        "file_id", "record_no", "column_no", "column_name", "value"
+        "file_id", record_no, "column_no", "column_name", "value"
     )
 
 
-def coerce_dates(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """For each column that a date rule chooses: whether all of it converts, or what blocks it."""
-    date_rules = read_table(spark, inputs, "date_rules")
-    files = csv_only(read_table(spark, inputs, "csv_files"))
-    return date_verdicts(files, date_rules)
+def coerce_dates(
+    spark: SparkSession, inputs: Inputs, output_dir: Location | None = None, from_tree: bool = False
+) -> DataFrame:
+    """For each column that a date rule chooses: whether all of it converts, or what blocks it.
+
+    `from_tree` reads real files as `csv_scan` does, with the rules in the tree's `date_rules.json`.
+    """
+    files = _csv_files(inputs, output_folder(spark, output_dir), from_tree, RANGE_BYTES)
+    return date_verdicts(files, _date_rules(spark, inputs, from_tree))
 
 
 def typed_extract_export(
@@ -60,34 +102,41 @@ def typed_extract_export(
 
 
 def csv_to_typed_extracts(
-    spark: SparkSession, inputs: Inputs, output_dir: Location | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: Location | None = None,
+    from_tree: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Write each CSV dataset to `extracts/<project>/<dataset>`, and describe the columns.
 
     A dataset is the files of one name in all workspaces. Types are inferred, and date rules are
     applied to the columns that hold nothing but dates. The table `extract_columns` says which, and
     gives each column's `stored_name`, which differs where two headers differ only in case.
+
+    `from_tree` reads real files as `csv_scan` does, with the rules in the tree's `date_rules.json`.
     """
-    files = read_table(spark, inputs, "csv_files")
-    date_rules = read_table(spark, inputs, "date_rules")
-    columns = convert_files(files, date_rules, output_folder(spark, output_dir))
+    output = output_folder(spark, output_dir)
+    files = _csv_files(inputs, output, from_tree, range_bytes)
+    columns = convert_files(files, _date_rules(spark, inputs, from_tree), output)
     return columns.drop("column_no", "message", "stored_name")
 
 
-def convert_files(files: DataFrame, date_rules: DataFrame, folder: Folder) -> DataFrame:
-    """Write the extracts of CSV files that are held in a table, and describe their columns."""
+def _part(dataset: Dataset) -> str:
+    """Hashed, because a dataset's name may hold anything and a partition's folder name may not."""
+    return "".join(hashlib.sha256(name.encode()).hexdigest() for name in dataset)
 
-    def part(*names: Column | str) -> Column:
-        # Hashed, because a name may hold anything and a partition's folder name may not.
-        return F.sha2(F.to_json(F.array(*names)), 256)
 
-    records = file_records(csv_only(files).withColumn("part", part(*DATASET)), *DATASET, "part")
+def convert_files(files: DataFrame, date_rules: DataFrame, folder: Folder) -> DataFrame:
+    """Write the extracts of CSV files that are held in a table, and describe their columns."""
+    part = F.concat(*(F.sha2(name, 256) for name in DATASET))
+    records = file_records(csv_only(files).withColumn("part", part), *DATASET, "part")
     with scratch_folder(folder.spark) as scratch:
-        # Parsed once and split by dataset, so that each extract reads only its own records.
+        # Parsed once and split by dataset, so that each write reads only its own records.
         staged = (scratch / "records").write_table(records.drop("record_no"), "part")
 
-        def records_of(dataset: Dataset) -> DataFrame:
-            return staged.where(F.col("part") == part(*map(F.lit, dataset)))
+        def records_of(datasets: Sequence[Dataset]) -> DataFrame:
+            return staged.where(F.col("part").isin(*map(_part, datasets)))
 
         return _convert(staged, records_of, date_rules, folder)
 
@@ -96,35 +145,49 @@ def convert_datasets(
     datasets: Mapping[Dataset, tuple[Folder, list[str]]], date_rules: DataFrame, folder: Folder
 ) -> DataFrame:
     """Write the extracts of exported datasets, given with their headers, and describe them."""
-    records = {dataset: read_records(*source) for dataset, source in datasets.items()}
+    records = {
+        dataset: read_records(*source).withColumns(dict(zip(DATASET, map(F.lit, dataset))))
+        for dataset, source in datasets.items()
+    }
     # A row of just the header keeps a dataset without records from being overlooked.
     headers = [
         {"project": project, "dataset": name, "header": header}
         for (project, name), (_, header) in datasets.items()
     ]
-    together = local_table(folder.spark, headers, _RECORDS)
-    for dataset, rows in records.items():
-        together = together.unionByName(rows.withColumns(dict(zip(DATASET, map(F.lit, dataset)))))
-    return _convert(together, records.get, date_rules, folder)
+    first = local_table(folder.spark, headers, _RECORDS)
+
+    def records_of(chosen: Sequence[Dataset]) -> DataFrame:
+        parts = (records[dataset].withColumn("part", F.lit(_part(dataset))) for dataset in chosen)
+        return reduce(DataFrame.union, parts)
+
+    together = reduce(DataFrame.unionByName, records.values(), first)
+    return _convert(together, records_of, date_rules, folder)
 
 
 def _convert(
     records: DataFrame,
-    records_of: Callable[[Dataset], DataFrame],
+    records_of: Callable[[Sequence[Dataset]], DataFrame],
     date_rules: DataFrame,
     folder: Folder,
 ) -> DataFrame:
-    """Profile all datasets in one pass, then write each. Only their schemas are collected."""
+    """Profile all datasets in one pass, then write once per schema. Only schemas are collected."""
     columns = column_types(column_profiles(records, date_rules), date_rules)
-    schemas = defaultdict(list)
+    schemas, alike = defaultdict(list), defaultdict(list)
     for column in columns.collect():
         schemas[column.project, column.dataset].append(column)
-
-    def write(dataset: Dataset) -> None:
-        rows = typed_rows(records_of(dataset), schemas[dataset])
-        extract_table(folder, *dataset).write_table(rows)
-
-    concurrently(folder.spark, write, schemas)
+    for dataset, own in schemas.items():
+        typed = ((each.column_name, each.column_type) for each in by_stored_name(own).values())
+        alike[tuple(typed)].append(dataset)
+
+    def write(datasets: list[Dataset]) -> None:
+        own, schema = records_of(datasets), schemas[datasets[0]]
+        if len(datasets) == 1:
+            extract_table(folder, *datasets[0]).write_table(typed_rows(own, schema))
+        else:
+            tables = {_part(dataset): extract_table(folder, *dataset) for dataset in datasets}
+            folder.write_tables(typed_rows(own, schema, "part"), tables)
+
+    concurrently(folder.spark, write, alike.values())
     described = [
         column.asDict() | {"stored_name": name}
         for own in schemas.values()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivalgauge.operators.filters import having
 from rivalgauge.operators.inventory import (
     FILE_KEY,
     LITTER,
@@ -12,6 +13,7 @@ from rivalgauge.operators.inventory import (
     as_workbooks,
     file_name,
     file_text,
+    in_workspaces,
     loose_inventory,
 )
 from rivalgauge.plans.layout import error_table, inventory_table
@@ -21,9 +23,11 @@ from rivalgauge.sources.folders import Folder, Location, output_folder, stored
 from rivalgauge.sources.manifest import read_date_rules_file, read_manifest_file
 from rivalgauge.sources.tables import Inputs, read_table, table_in
 
+MANIFEST_FILE, DATE_RULES_FILE = "manifest.json", "date_rules.json"
+
 _SETTINGS_FILES = {
-    "manifest.json": ("export_manifest", read_manifest_file),
-    "date_rules.json": ("date_rules", read_date_rules_file),
+    MANIFEST_FILE: ("export_manifest", read_manifest_file),
+    DATE_RULES_FILE: ("date_rules", read_date_rules_file),
 }
 
 
@@ -84,14 +88,10 @@ def _tree_tables(root: Folder, output: Folder) -> dict[str, DataFrame]:
     for name, (table, read) in _SETTINGS_FILES.items():
         if (root / name).exists():
             table_in(output, table).write_table(read(root / name))
-    path, workspace = F.col("path"), F.regexp_extract("path", "^([0-9]+)/", 1).try_cast("bigint")
-    files = stored(read_tree(root)).withColumn("workspace_id", workspace)
-    strays = files.where(F.col("workspace_id").isNull() & ~path.isin(*_SETTINGS_FILES))
-    error_table(output, "files_outside_workspaces").write_table(strays.select(path))
-    files = files.where(F.col("workspace_id").isNotNull()).withColumns(
-        {"file_id": F.xxhash64(path), "path": F.regexp_replace(path, "^[0-9]+/", "")}
-    )
-    is_package = path.endswith(PACKAGE_ENDING)
+    files, file = in_workspaces(stored(read_tree(root))), F.col("file")
+    strays = files.where(F.col("workspace_id").isNull() & ~file.isin(*_SETTINGS_FILES))
+    error_table(output, "files_outside_workspaces").write_table(strays.select(file.alias("path")))
+    files, is_package = having(files, "workspace_id"), file.endswith(PACKAGE_ENDING)
     packages = files.where(is_package).select("*", file_name())
     return {
         "loose_files": files.where(~is_package),

@@ -129,6 +129,25 @@ def test_a_rerun_replaces_an_extract(spark, tables, output):
     assert stored(output / "extracts" / "p" / "d") == [{"b": "x"}]
 
 
+def test_datasets_of_one_schema_take_a_fixed_number_of_jobs(spark, tables, output):
+    def jobs_for(count):
+        files = [(n, 1, "p", f"{n}.csv", f"Part,a.b\n{n},{count}\n") for n in range(count)]
+        files += [(-n, 1, "empty", f"{n}.csv", "part,a.b\n") for n in range(1, count // 10)]
+        inputs, group = tables(csv_files=files, date_rules=[]), f"{output} {count}"
+        spark.sparkContext.setJobGroup(group, "")
+        try:
+            extracts.csv_to_typed_extracts(spark, inputs, output)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for number in range(count):
+            assert stored(output / f"extracts/p/{number}") == [{"Part": number, "a.b": count}]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(40) == jobs_for(80) < 20
+    empty = pq.read_table(output / "extracts" / "empty" / "7")
+    assert (empty.column_names, empty.num_rows) == (["part", "a.b"], 0)
+
+
 def test_columns_are_mapped_by_type_and_mapping_again_changes_nothing(spark):
     rows = spark.sql("""
         SELECT 1Y AS `a.b`, 1.5 AS month, float('nan') AS c, double('inf') AS d, array(1) AS e,
