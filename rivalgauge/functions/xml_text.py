@@ -10,11 +10,13 @@ from __future__ import annotations
 import json
 import re
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import chain
 from operator import itemgetter
 from typing import Any
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 from xml.parsers import expat
 from xml.sax.saxutils import quoteattr
 
@@ -29,7 +31,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, St
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NODE = "#node"
-LAST_NODE = "#last"
+TEXT = "."
 
 _START_TAG = re.compile(rb"""<(?:[^>"'/]++|"[^"]*"|'[^']*')*+(/?)>""")
 _ATTRIBUTE = re.compile(rb"""\s([^\s=]+)\s*=\s*("[^"]*"|'[^']*')""")
@@ -38,17 +40,46 @@ _ATTRIBUTE = re.compile(rb"""\s([^\s=]+)\s*=\s*("[^"]*"|'[^']*')""")
 class Elements:
     """The elements at `path`, read as an array of structs with the given `fields`.
 
-    A path is relative, as in `a/b`, or `//tag` for that tag at any depth. A field is `@name` for
-    an attribute, a tag for the text of the first such child, further `Elements`, `NODE` for the
-    element's number in document order, or `LAST_NODE` for the last such number inside it.
+    A path is relative, as in `a/b[@c='d']`, or starts at any depth if it begins with `//`. A field
+    is `@name` for an attribute, a tag for the text of the first such child, `TEXT` for its own,
+    `NODE` for the element's number in document order, further `Elements`, or a `Lookup`.
     """
 
-    def __init__(self, path: str, /, **fields: str | Elements) -> None:
+    def __init__(self, path: str, /, **fields: Field) -> None:
         self.path = path
         self.fields = fields
 
 
-def select_xml(xml: Column, **fields: str | Elements) -> Column:
+@dataclass(frozen=True)
+class Lookup:
+    """For each element, the one of the whole document's `candidates` that `find` picks, if any.
+
+    `find` is called once per document, so it can use an index. It gets the `wanted` text of all
+    elements and the candidates' different names, and gives a place among those for each. Of the
+    candidates with one `name` the first counts, and one whose name is None never does.
+    """
+
+    candidates: Elements
+    name: Callable[[Element], str | None]
+    wanted: Callable[[Element], str]
+    find: Callable[[Sequence[str], Sequence[str]], Sequence[int | None]]
+
+
+class InOrder:
+    """Elements of several `kinds` that have the same fields, as one array in document order.
+
+    Each has its `pos` from 1, its `kind`, and the `holder_pos` of the nearest `holder` around it.
+    """
+
+    def __init__(self, holder: str, /, **kinds: Elements) -> None:
+        self.holder = holder
+        self.kinds = kinds
+
+
+Field = str | Elements | Lookup | InOrder
+
+
+def select_xml(xml: Column, **fields: Field) -> Column:
     """A struct of `fields` read from the root element; null if the text is null or ill-formed."""
     result_type = _struct_type(fields)
     arrow_type = to_arrow_type(result_type)
@@ -60,39 +91,87 @@ def select_xml(xml: Column, **fields: str | Elements) -> Column:
     return select_elements(xml.cast("binary"))
 
 
-def _struct_type(fields: Mapping[str, str | Elements]) -> StructType:
+def _struct_type(fields: Mapping[str, Field]) -> StructType:
     struct = StructType()
     for name, field in fields.items():
         if isinstance(field, Elements):
             struct.add(name, ArrayType(_struct_type(field.fields)))
+        elif isinstance(field, Lookup):
+            struct.add(name, _struct_type(field.candidates.fields))
+        elif isinstance(field, InOrder):
+            places = {"pos": NODE, "kind": TEXT, "holder_pos": NODE}
+            struct.add(name, ArrayType(_struct_type(places | field.kinds[field.holder].fields)))
         else:
-            struct.add(name, IntegerType() if field in (NODE, LAST_NODE) else StringType())
+            struct.add(name, IntegerType() if field == NODE else StringType())
     return struct
 
 
-def _select(data: bytes | None, fields: Mapping[str, str | Elements]) -> tuple | None:
+def _select(data: bytes | None, fields: Mapping[str, Field]) -> tuple | None:
     try:
         root = ElementTree.fromstring(data or b"", ElementTree.XMLParser(encoding="utf-8"))
     except ElementTree.ParseError:
         return None
-    numbers = {element: number for number, element in enumerate(root.iter())}
-    return tuple(_read(root, field, numbers) for field in fields.values())
-
-
-def _read(element: ElementTree.Element, field: str | Elements, numbers: Mapping) -> Any:
-    if not isinstance(field, str):
-        path, inner = field.path, field.fields.values()
-        found = element.iter(path[2:]) if path.startswith("//") else element.findall(path)
-        return [tuple([_read(match, each, numbers) for each in inner]) for match in found]
-    if field[0] == "@":
-        return element.get(field[1:])
-    if field == NODE:
-        return numbers[element]
-    if field == LAST_NODE:
-        while len(element):
-            element = element[-1]
-        return numbers[element]
-    return element.findtext(field)
+    return _Document(root).rows([root], fields)[0]
+
+
+def _find(element: Element, path: str) -> list[Element]:
+    if not path.startswith("//"):
+        return element.findall(path)
+    if "[" not in path and "/" not in path[2:]:
+        return list(element.iter(path[2:]))
+    around = Element("")
+    around.append(element)
+    return around.findall(f".{path}")
+
+
+class _Document:
+    """A parsed document, whose fields are read for a list of elements at a time."""
+
+    def __init__(self, root: Element) -> None:
+        self._root = root
+        self._numbers = {element: number for number, element in enumerate(root.iter())}
+
+    def rows(self, elements: list[Element], fields: Mapping[str, Field]) -> list[tuple]:
+        return elements and list(zip(*[self._column(elements, each) for each in fields.values()]))
+
+    def _column(self, elements: list[Element], field: Field) -> Iterable[Any]:
+        if isinstance(field, str):
+            if field == NODE:
+                return map(self._numbers.get, elements)
+            if field[0] == "@":
+                return [element.get(field[1:]) for element in elements]
+            return [element.findtext(field) for element in elements]
+        if isinstance(field, Elements):
+            return [self.rows(_find(element, field.path), field.fields) for element in elements]
+        if isinstance(field, Lookup):
+            return self._looked_up(elements, field)
+        return [self._in_order(element, field) for element in elements]
+
+    def _looked_up(self, elements: list[Element], lookup: Lookup) -> list[tuple | None]:
+        first = {}
+        for candidate in _find(self._root, lookup.candidates.path):
+            first.setdefault(lookup.name(candidate), candidate)
+        first.pop(None, None)
+        rows = self.rows(list(first.values()), lookup.candidates.fields)
+        places = lookup.find(list(map(lookup.wanted, elements)), list(first))
+        return [None if place is None else rows[place] for place in places]
+
+    def _in_order(self, top: Element, field: InOrder) -> list[tuple]:
+        """One sweep, with a stack of the holders that are open and the last node inside each."""
+        found, listed, holders = [], [], []
+        for kind, chosen in field.kinds.items():
+            elements = _find(top, chosen.path)
+            for element, row in zip(elements, self.rows(elements, chosen.fields)):
+                found.append((self._numbers[element], kind, element, row))
+        for pos, (node, kind, element, row) in enumerate(sorted(found, key=itemgetter(0)), 1):
+            while holders and holders[-1][1] < node:
+                holders.pop()
+            listed.append((pos, kind, holders[-1][0] if holders else None, *row))
+            if kind == field.holder:
+                while len(element):
+                    element = element[-1]
+                holders.append((pos, self._numbers[element]))
+        return listed
 
 
 def remove_element(node: Column) -> Column:

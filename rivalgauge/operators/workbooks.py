@@ -5,12 +5,16 @@ shuffle. Operators that read an `outline` take it from `outlined`; it is null fo
 whose XML is null or ill-formed.
 """
 
+import sys
 from collections.abc import Mapping
+from xml.etree.ElementTree import Element
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivalgauge.functions.arrays import first_where, last_per_key, let, once
+from rivalgauge.functions.arrays import first_where, let, once
+from rivalgauge.functions.literals import first_equal, first_overlapping
 from rivalgauge.functions.names import (
     CSV_ENDING,
     empty_to_null,
@@ -18,30 +22,70 @@ from rivalgauge.functions.names import (
     label_stamp,
     without_csv,
 )
-from rivalgauge.functions.xml_text import LAST_NODE, NODE, Elements, select_xml
+from rivalgauge.functions.xml_text import NODE, TEXT, Elements, Field, InOrder, Lookup, select_xml
 from rivalgauge.operators.filters import having
 
+# Tasks carry this module's code with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TEXT_CONNECTION = "textscan"
 
+
+def _caption(element: Element) -> str:
+    return element.get("caption", "")
+
+
+def _text_connection_caption(connection: Element) -> str | None:
+    return connection.get("caption") if TEXT_CONNECTION in connection.get("name", "") else None
+
+
+def _plain_caption(source: Element) -> str:
+    return _caption(source).replace(CSV_ENDING, "")
+
+
+def _parent_name(record: Element) -> str | None:
+    name = record.findtext("parent-name")
+    return name.replace(CSV_ENDING, "") if name and record.findtext("object-id") else None
+
+
+def _bare_parent_name(record: Element) -> str | None:
+    name = _parent_name(record)
+    return name and name.strip("[]")
+
+
 _SOURCE = {"name": "@name", "caption": "@caption"}
-_DETAILS = {
-    "connections": Elements("//named-connection", node=NODE, name="@name", caption="@caption"),
-    "records": Elements("//metadata-record", node=NODE, parent="parent-name", id="object-id"),
-}
+_CONNECTIONS = Elements("//named-connection", name="@name")
+_RECORDS = Elements("//metadata-record", node=NODE, parent="parent-name", id="object-id")
 
 SOURCES = {"sources": Elements("//datasource", **_SOURCE)}
-SOURCE_DETAILS = {"sources": Elements("//datasource", **_SOURCE, **_DETAILS), **_DETAILS}
+SOURCE_COLUMNS = {
+    "sources": Elements(
+        "//datasource", **_SOURCE, columns=Elements("//metadata-record/remote-name", name=TEXT)
+    )
+}
+# Beside its own elements, a source gets the only three from elsewhere that it could fall back on.
+SOURCE_DETAILS = {
+    "sources": Elements(
+        "//datasource",
+        **_SOURCE,
+        connections=_CONNECTIONS,
+        records=_RECORDS,
+        namesake=Lookup(_CONNECTIONS, _text_connection_caption, _caption, first_equal),
+        first_exact=Lookup(_RECORDS, _bare_parent_name, _plain_caption, first_equal),
+        first_fitting=Lookup(_RECORDS, _parent_name, _plain_caption, first_overlapping),
+    )
+}
 ALL_ELEMENTS = {
-    "sources": Elements("//datasource", **_SOURCE, node=NODE, last=LAST_NODE),
-    **_DETAILS,
-    "groups": Elements(
-        "//groupfilter", node=NODE, function="@function", level="@level", member="@member"
-    ),
-    "rules": Elements(
-        "//style-rule",
-        element="@element",
-        encodings=Elements("encoding", node=NODE, units="@major-units", origin="@major-origin"),
-    ),
+    "elements": InOrder(
+        "source",
+        source=Elements("//datasource", name="@name", value="@caption"),
+        connection=Elements("//named-connection", name="@name", value="@caption"),
+        record=Elements("//metadata-record", name="parent-name", value="object-id"),
+        member=Elements("//groupfilter[@function='member']", name="@level", value="@member"),
+        axis=Elements(
+            "//style-rule[@element='axis']/encoding", name="@major-units", value="@major-origin"
+        ),
+    )
 }
 WORKSHEETS = {
     "worksheets": Elements(
@@ -51,67 +95,13 @@ WORKSHEETS = {
 
 
 def outlined(
-    workbooks: DataFrame, elements: Mapping[str, Elements], only: Column | None = None
+    workbooks: DataFrame, elements: Mapping[str, Field], only: Column | None = None
 ) -> DataFrame:
     """Parse each workbook once, or `only` some, adding the chosen `elements` as its `outline`."""
     xml = F.col("xml") if only is None else F.when(only, F.col("xml"))
     return workbooks.withColumn("outline", once(select_xml(xml, **elements)))
 
 
-def _inside(element: Column, source: Column) -> Column:
-    return (element["node"] > source["node"]) & (element["node"] <= source["last"])
-
-
-def element_list(outline: Column) -> Column:
-    """All sources, connections, records, filter members and axes, numbered in document order.
-
-    Each has a `pos`, a `kind`, the `source_pos` of the nearest source around it, a `name` and a
-    `value`. Takes an outline of `ALL_ELEMENTS`.
-    """
-
-    def of_kind(kind: str, elements: Column, name: str, value: str) -> Column:
-        return F.transform(
-            elements,
-            lambda element: F.struct(
-                element["node"].alias("node"),
-                F.lit(kind).alias("kind"),
-                empty_to_null(element[name]).alias("name"),
-                empty_to_null(element[value]).alias("value"),
-            ),
-        )
-
-    def number(ordered: Column) -> Column:
-        def with_pos(source: Column) -> Column:
-            return source.withField("pos", F.array_position(ordered["node"], source["node"]))
-
-        def listed(element: Column, index: Column, holders: Column) -> Column:
-            around = F.filter(holders, lambda source: _inside(element, source))
-            return F.struct(
-                (index + 1).alias("pos"),
-                element["kind"].alias("kind"),
-                F.array_max(around["pos"]).cast("int").alias("source_pos"),
-                element["name"].alias("name"),
-                element["value"].alias("value"),
-            )
-
-        not_empty = F.filter(outline["sources"], lambda source: source["last"] > source["node"])
-        return let(
-            F.transform(not_empty, with_pos),
-            lambda holders: F.transform(ordered, lambda each, at: listed(each, at, holders)),
-        )
-
-    members = F.filter(outline["groups"], lambda group: group["function"] == "member")
-    axis_rules = F.filter(outline["rules"], lambda rule: rule["element"] == "axis")
-    elements = F.concat(
-        of_kind("source", outline["sources"], "name", "caption"),
-        of_kind("connection", outline["connections"], "name", "caption"),
-        of_kind("record", outline["records"], "parent", "id"),
-        of_kind("member", members, "level", "member"),
-        of_kind("axis", F.flatten(axis_rules["encodings"]), "units", "origin"),
-    )
-    return let(F.sort_array(elements), number)
-
-
 def captioned_sources(outline: Column) -> Column:
     """The sources that have a caption, each with its `source_no` among all sources."""
     numbered = F.transform(outline["sources"], lambda each, at: each.withField("source_no", at + 1))
@@ -124,11 +114,11 @@ def identified_sources(outline: Column) -> Column:
     Takes an outline of `SOURCE_DETAILS`.
     """
 
-    def identify(source: Column, fallbacks: Column) -> Column:
+    def identify(source: Column) -> Column:
         found = {
             "federated_name": source["name"],
-            "textscan_name": _connection_name(source, fallbacks["connections"]),
-            "object_id": _object_id(source, fallbacks["records"]),
+            "textscan_name": _connection_name(source),
+            "object_id": _object_id(source),
         }
         return F.struct(
             source["source_no"].alias("source_no"),
@@ -136,56 +126,38 @@ def identified_sources(outline: Column) -> Column:
             *(F.coalesce(value, F.lit("")).alias(name) for name, value in found.items()),
         )
 
-    # Of the records with one parent name, only the earliest can serve another source.
-    fallbacks = F.struct(
-        _text_connections(outline).alias("connections"),
-        last_per_key(F.reverse(_usable_records(outline)), "parent").alias("records"),
-    )
-    sources = captioned_sources(outline)
-    return let(fallbacks, lambda known: F.transform(sources, lambda each: identify(each, known)))
-
-
-def _text_connections(holder: Column) -> Column:
-    return F.filter(holder["connections"], lambda each: each["name"].contains(TEXT_CONNECTION))
-
+    return F.transform(captioned_sources(outline), identify)
 
-def _usable_records(holder: Column) -> Column:
-    usable = F.filter(holder["records"], lambda each: (each["parent"] != "") & (each["id"] != ""))
-    return F.transform(usable, lambda each: each.withField("parent", without_csv(each["parent"])))
 
-
-def _connection_name(source: Column, connections: Column) -> Column:
+def _connection_name(source: Column) -> Column:
     """The source's own first connection or else the workbook's first with the same caption."""
-    namesake = first_where(connections, lambda other: other["caption"] == source["caption"])
-    return F.coalesce(F.get(_text_connections(source), 0), namesake)["name"]
+    own = first_where(source["connections"], lambda each: each["name"].contains(TEXT_CONNECTION))
+    return F.coalesce(own, source["namesake"])["name"]
 
 
-def _object_id(source: Column, records: Column) -> Column:
-    """The id of the record, the source's own or one of `records`, that best fits its caption.
+def _object_id(source: Column) -> Column:
+    """The id of the record, the source's own or another, that best fits its caption.
 
     A record fits if its parent name contains the caption or is contained in it. An exact name
     is preferred, so that `downloads` does not get the id of `downloads_ranking`; then a record
     inside the source; then the earliest.
     """
 
-    def fitting(candidates: Column, caption: Column, elsewhere: bool) -> Column:
-        def fits(record: Column) -> Column:
-            return record["parent"].contains(caption) | caption.contains(record["parent"])
-
-        def drawbacks(record: Column) -> Column:
-            bare_name = F.replace(F.replace(record["parent"], F.lit("[")), F.lit("]"))
-            return F.struct(
+    def best(caption: Column) -> Column:
+        def drawbacks(record: Column, place: Column) -> Column:
+            parent = without_csv(record["parent"])
+            is_usable = (record["parent"] != "") & (record["id"] != "")
+            bare_name = F.replace(F.replace(parent, F.lit("[")), F.lit("]"))
+            ranked = F.struct(
                 (bare_name != caption).alias("inexact"),
-                F.lit(elsewhere).alias("elsewhere"),
+                (place >= F.size(source["records"])).alias("elsewhere"),
                 record["node"].alias("node"),
                 record["id"].alias("id"),
             )
+            return F.when(is_usable & (parent.contains(caption) | caption.contains(parent)), ranked)
 
-        return F.transform(F.filter(candidates, fits), drawbacks)
-
-    def best(caption: Column) -> Column:
-        own = fitting(_usable_records(source), caption, elsewhere=False)
-        return F.array_min(F.concat(own, fitting(records, caption, elsewhere=True)))["id"]
+        others = F.array(source["first_exact"], source["first_fitting"])
+        return F.array_min(F.transform(F.concat(source["records"], others), drawbacks))["id"]
 
     return let(without_csv(source["caption"]), best)
 

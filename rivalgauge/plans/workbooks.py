@@ -1,29 +1,33 @@
 """Filing and reading workbooks, and learning from them which datasets they use."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivalgauge.functions.csv_text import csv_header
 from rivalgauge.functions.measures import or_zero
 from rivalgauge.functions.names import (
+    empty_to_null,
     label_month,
     label_project,
     label_stamp,
     label_title,
     project_tag,
     title_project,
+    without_stamp,
 )
 from rivalgauge.operators.catalogs import DATASET_KEY, upsert
+from rivalgauge.operators.extracts import csv_only
 from rivalgauge.operators.filters import having
 from rivalgauge.operators.graphs import trace_to_roots
-from rivalgauge.operators.groups import join_summary
+from rivalgauge.operators.groups import join_summary, latest
 from rivalgauge.operators.repointing import FILE_KEY, join_workbooks
 from rivalgauge.operators.workbooks import (
     ALL_ELEMENTS,
+    SOURCE_COLUMNS,
     SOURCE_DETAILS,
     SOURCES,
     WORKSHEETS,
     captioned_sources,
-    element_list,
     expected_sources,
     identified_sources,
     outlined,
@@ -32,7 +36,7 @@ from rivalgauge.operators.workbooks import (
 )
 from rivalgauge.plans.layout import error_table, workbook_table
 from rivalgauge.session import checkpoint
-from rivalgauge.sources.folders import Location, output_folder
+from rivalgauge.sources.folders import Folder, Location, output_folder
 from rivalgauge.sources.manifest import expected_keys
 from rivalgauge.sources.tables import (
     Inputs,
@@ -81,26 +85,72 @@ def shred_xml(spark: SparkSession, inputs: Inputs, output_dir: Location | None =
     Malformed workbooks go to an error table.
     """
     parsed = outlined(read_table(spark, inputs, "workbooks"), ALL_ELEMENTS)
-    shredded = checkpoint(
-        parsed.select(*WORKBOOK_NAME, element_list(F.col("outline")).alias("elements"))
+    readable = _listing_malformed(parsed, output_folder(spark, output_dir))
+    elements = readable.select("doc_id", F.inline("outline.elements"))
+    texts = {name: empty_to_null(F.col(name)) for name in ("name", "value")}
+    return elements.withColumns(texts).withColumnRenamed("holder_pos", "source_pos")
+
+
+def _listing_malformed(parsed: DataFrame, output: Folder) -> DataFrame:
+    outlines = checkpoint(parsed.select(*WORKBOOK_NAME, "outline"))
+    malformed = outlines.where(F.col("outline").isNull()).select(*WORKBOOK_NAME)
+    error_table(output, "malformed_workbooks").write_table(malformed)
+    return outlines
+
+
+def _expected(parsed: DataFrame, inputs: Inputs) -> DataFrame:
+    sources = with_filing(parsed).select(
+        "doc_id", "workspace_id", "project", "stamp", F.inline(captioned_sources(F.col("outline")))
     )
-    malformed = shredded.where(F.col("elements").isNull()).select(*WORKBOOK_NAME)
-    error_table(output_folder(spark, output_dir), "malformed_workbooks").write_table(malformed)
-    return shredded.select("doc_id", F.inline("elements"))
+    manifest = read_table(parsed.sparkSession, inputs, "export_manifest")
+    return expected_sources(sources, expected_keys(manifest))
 
 
 def match_expected_datasets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The data sources in each workbook that are the manifest's datasets for its month."""
     filed = having(with_filing(read_table(spark, inputs, "workbooks")), "project", "stamp")
-    sources = outlined(filed, SOURCES).select(
-        "doc_id", "workspace_id", "project", "stamp", F.inline(captioned_sources(F.col("outline")))
-    )
-    keys = expected_keys(read_table(spark, inputs, "export_manifest"))
-    return expected_sources(sources, keys).select(
+    return _expected(outlined(filed, SOURCES), inputs).select(
         "doc_id", "source_no", "workspace_id", "project", "dataset_key", "caption"
     )
 
 
+def source_column_check(
+    spark: SparkSession, inputs: Inputs, output_dir: Location | None = None
+) -> DataFrame:
+    """Before sources are swapped: whether the new CSV files have the columns that dashboards read.
+
+    One row per workbook and dataset of the manifest from which it reads any column. The file is
+    the one that `monthly_snapshot` would catalog, and only its header is parsed. The `status` is
+    `no_file`, `broken` if a column is missing, or `fits`. Names must match exactly; the missing and
+    the extra ones are sorted and joined by `|`. Malformed workbooks go to an error table.
+    """
+    parsed = outlined(read_table(spark, inputs, "workbooks"), SOURCE_COLUMNS)
+    sources = _expected(_listing_malformed(parsed, output_folder(spark, output_dir)), inputs)
+    reads = (
+        sources.withColumn("column", F.explode(F.array_remove("columns.name", "")))
+        .groupBy("doc_id", *DATASET_KEY)
+        .agg(F.collect_set("column").alias("read"))
+    )
+    headers = csv_only(read_table(spark, inputs, "csv_files")).select(
+        *("workspace_id", "project", "file_name", "file_id"),
+        without_stamp(F.col("dataset")).alias("dataset_key"),
+        F.array_remove(F.coalesce(csv_header(F.col("content")), F.array()), "").alias("header"),
+    )
+    chosen = latest(headers, DATASET_KEY, ["file_name", "file_id"])
+
+    def listed(names: str, without: str) -> Column:
+        return F.array_join(F.sort_array(F.array_except(names, without)), "|")
+
+    missing = listed("read", "header")
+    status = F.when(missing.isNull(), "no_file").when(missing != "", "broken").otherwise("fits")
+    return join_summary(reads, chosen, DATASET_KEY, "left").select(
+        *("doc_id", "dataset_key", "workspace_id", "project", "file_name"),
+        status.alias("status"),
+        missing.alias("missing_columns"),
+        listed("header", "read").alias("extra_columns"),
+    )
+
+
 def resolve_source_ids(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The connection and the object id behind every captioned data source.
 

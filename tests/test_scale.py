@@ -145,7 +145,7 @@ def test_top_rows_are_limited_before_the_shuffle(spark, sample, final_plan, name
     [
         ("csv_scan", 0),
         ("flatten_payloads", 0),
-        ("bulk_replace", 0),
+        ("bulk_replace", 1),
         ("resolve_source_ids", 1),
         ("match_expected_datasets", 1),
         ("update_counts", 1),

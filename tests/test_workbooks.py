@@ -1,18 +1,23 @@
 """Reading, repointing and rolling workbooks."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from datetime import date
+from operator import itemgetter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rivalgauge.functions.literals import replace_in_order
+from rivalgauge.functions import literals
+from rivalgauge.functions.literals import first_overlapping, replace_in_order, replaced
+from rivalgauge.operators.workbooks import SOURCE_DETAILS, outlined
 from rivalgauge.plans import workbook_edits, workbooks
 from rivalgauge.plans.steps import dashboards
-from rivalgauge.sources.tables import local_table
+from rivalgauge.sources.tables import local_table, read_table
 from tests import brute_force
+from tests.awkward import entry
 from tests.support import assert_same_rows, at, input_rows, rows_of, stored
 
 SHEET = """<?xml version='1.0' encoding='utf-8' ?>
@@ -70,6 +75,81 @@ def test_a_key_does_not_take_the_object_id_of_a_longer_key(spark, tables):
     assert rows_of(result) == [(1, 1, "x", "", "", "right")]
 
 
+@given(st.lists(st.text("abé😀", max_size=4)), st.lists(st.text("abé😀", max_size=4)))
+def test_the_substring_index_finds_what_comparing_all_names_finds(texts, names):
+    fitting = [[text in name or name in text for name in names] for text in texts]
+    assert first_overlapping(texts, names) == [f.index(True) if any(f) else None for f in fitting]
+
+
+def test_no_source_of_a_large_workbook_is_compared_with_the_records_of_all_others(spark, tables):
+    record = "<metadata-record><parent-name>[{0}.csv]</parent-name><object-id>{0}</object-id>"
+    source = f"<datasource>{record}</metadata-record></datasource><datasource caption='{{0}}'/>"
+    xml = f"<workbook>{''.join(map(source.format, reversed(range(20_000))))}</workbook>"
+    inputs = tables(workbooks=[workbook(1, xml)])
+    parsed = outlined(read_table(spark, inputs, "workbooks"), SOURCE_DETAILS)
+    assert parsed.select(F.length(F.to_json("outline"))).first()[0] < 3 * len(xml)
+    resolved = workbooks.resolve_source_ids(spark, inputs)
+    assert resolved.where("object_id = caption").count() == 20_000
+    assert workbooks.shred_xml(spark, inputs).where("source_pos = pos - 1").count() == 20_000
+
+
+def test_the_column_check_agrees_with_reading_every_header(spark, sample):
+    files, read = {}, defaultdict(set)
+    for file in sorted(input_rows(sample, "csv_files"), key=itemgetter("file_name", "file_id")):
+        if key := re.fullmatch(r"(?:\d{6}_)?(.*)\.csv", file["file_name"]):
+            header = set(next(iter(brute_force.csv_records(file["content"])), [])) - {""}
+            files[file["workspace_id"], file["project"], key[1]] = file["file_name"], header
+    given = (input_rows(sample, name) for name in ("workbooks", "export_manifest"))
+    for book, project, key, (number, *_) in brute_force.expected_sources(*given):
+        source = list(brute_force.parse(book["xml"]).iter("datasource"))[number - 1]
+        for name in source.iterfind(".//metadata-record/remote-name"):
+            if name.text:
+                read[book["doc_id"], key, book["workspace_id"], project].add(name.text)
+    expected = []
+    for (doc_id, key, *place), names in read.items():
+        verdict = None, "no_file", None, None
+        if (*place, key) in files:
+            file_name, header = files[*place, key]
+            lists = ("|".join(sorted(odd)) for odd in (names - header, header - names))
+            verdict = file_name, "fits" if names <= header else "broken", *lists
+        expected.append((doc_id, key, *place, *verdict))
+    assert len({row[5] for row in expected}) > 1
+    assert_same_rows(workbooks.source_column_check(spark, sample), expected)
+
+
+def test_the_column_check_pools_sources_and_matches_names_exactly(spark, tables, output):
+    def source(caption, *names):
+        children = "".join(f"<remote-name>{name}</remote-name>" for name in names)
+        record = f"<connection><metadata-record>{children}</metadata-record></connection>"
+        return f"<datasource caption='{caption}'>{record}<remote-name>no</remote-name></datasource>"
+
+    sources = [source("202509_a", "R&amp;D", "", "é", "Z"), source("202509_a.csv", "day", "b ")]
+    sources += [source(f"202509_{key}", "x", "x") for key in "bcd"]
+    sources += [source("202509_e", ""), source("202508_a", "stale")]
+    files = {
+        "202509_a.csv": "é,Z,b ,day",
+        "202510_a.csv": '\r\nday,"R&D",,b,z,z,"x,y"\r\n1',
+        "b.csv": "x",
+        "202510_c.csv": "",
+        "202510_d.CSV": "x",
+    }
+    inputs = tables(
+        workbooks=[workbook(1, f"<workbook>{''.join(sources)}</workbook>"), workbook(2, "<a")],
+        export_manifest=[("market_share", "", [entry(key, f"yyyymm_{key}") for key in "abcde"])],
+        csv_files=[(n, 1, "market_share", *file) for n, file in enumerate(files.items())],
+    )
+    assert_same_rows(
+        workbooks.source_column_check(spark, inputs, output).drop("workspace_id", "project"),
+        [
+            (1, "a", "202510_a.csv", "broken", "Z|b |é", "b|x,y|z"),
+            (1, "b", "b.csv", "fits", "", ""),
+            (1, "c", "202510_c.csv", "broken", "x", ""),
+            (1, "d", None, "no_file", None, None),
+        ],
+    )
+    assert ids(stored(output / "errors" / "malformed_workbooks")) == [2]
+
+
 def test_expected_datasets_are_matched_by_stamp_and_key(spark, inputs, books):
     found = brute_force.expected_sources(books, input_rows(inputs, "export_manifest"))
     expected = [
@@ -170,6 +250,14 @@ def test_rolled_workbooks_can_be_saved_as_utf8_files(spark, tables, output):
     assert (output / "rolled_files" / "1" / "5" / "a.twb").read_bytes() == expected.encode()
 
 
+def test_an_overlong_file_name_stops_no_other_rolled_file(spark, tables, output):
+    sound = workbook(5, SHEET.format("", ""))
+    inputs = tables(workbooks=[sound, (6, *sound[1:3], "é" * 200, *sound[4:])])
+    workbook_edits.workbook_month_roll(spark, inputs, output, as_files=True)
+    assert [path.name for path in output.glob("rolled_files/1/*/*")] == ["a.twb"]
+    assert len(stored(output / "errors" / "unwritten_workbooks")) == 1
+
+
 def test_month_roll_reaches_members_that_come_from_an_entity(spark, tables):
     member = "<groupfilter function='member' level=':month:'/>"
     entity = f'<!DOCTYPE workbook [<!ENTITY m "{member}">]>'
@@ -256,6 +344,33 @@ def test_replacing_in_order_is_chained_literal_replacement(spark, cases):
     assert rows_of(replaced.select("outcome.*")) == expected
 
 
+_SHORT = st.text("ab]^- ", max_size=3)
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.text("aab]^-<> ", max_size=40), st.lists(st.tuples(_SHORT, _SHORT), max_size=6))
+def test_pairs_that_create_or_spoil_each_others_hits_still_act_in_order(text, pairs):
+    expected, hits = text, Counter()
+    for turn, (old, new) in enumerate(pairs):
+        if old:
+            expected, hits[turn] = expected.replace(old, new), expected.count(old)
+    assert replaced(text, pairs) == (expected, +hits)
+
+
+def test_many_pairs_do_not_multiply_the_text_that_is_searched(monkeypatch):
+    searched, values_in = [], literals._Finder.values_in
+
+    def noting(finder, text):
+        searched.append(text)
+        return values_in(finder, text)
+
+    monkeypatch.setattr(literals._Finder, "values_in", noting)
+    old, new = ([f"{side}.{number:04}" for number in range(2000)] for side in ("old", "new"))
+    before, after = ("".join(f"<a name='{name}'/>" for name in side) * 3 for side in (old, new))
+    assert replaced(before, list(zip(old, new)))[0] == after
+    assert sum(map(len, searched)) < len(before)
+
+
 @pytest.mark.parametrize("length", [1, 2, 4, 5, 130])
 def test_lineage_follows_a_chain_of_any_length_beside_a_cycle(spark, tables, length):
     chain = [workbook(n, None, parent=n - 1) for n in range(length)]
