@@ -38,8 +38,7 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge `rows` into the table. They become visible all at once or not at all."""
-        parts = self._live_parts()
-        number = int(parts[-1].partition("-")[0]) + 1 if parts else 1
+        parts, number = self._live_parts(), self.next_number()
         kind = _WHOLE if len(parts) >= self.max_parts else _CHANGES
         if kind == _WHOLE:
             rows = rows.unionByName(self._scan(parts))
@@ -48,6 +47,11 @@ class UpsertTable:
             if Folder(self.folder.spark, path).read_table(self.schema).isEmpty():
                 raise _NoRows
 
+    def next_number(self) -> int:
+        """The number of the next upsert, which is greater than that of any before it."""
+        parts = self.folder.names()
+        return int(parts[-1].partition("-")[0]) + 1 if parts else 1
+
     def read(self) -> DataFrame:
         """The table as it stands."""
         parts = self._live_parts()
