@@ -7,27 +7,40 @@ word is predicted from the longest retained suffix of the words before it.
 The root is the add-one distribution over the whole vocabulary. Every longer run of words that
 occurs `min_count` times is listed for the divergence test, however large the input, so the tree
 stays in tables. A text's score is a sum of weights, one for each listed run in it. The weights of
-runs that make up `min_share` of the training tokens, at most `1 / min_share` per length, are sent
-to every task; all others are joined in.
+runs that make up `min_share` of the training tokens, at most `1 / min_share` per length, are
+broadcast. For all others, a pass over the texts sends packed requests to the ranges of keys, and
+each range answers with one sum per text.
 
 All counts are taken over all training texts. Words and runs are compared by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from rivalgauge.functions.measures import or_zero, sum_or_zero
-from rivalgauge.llm.arrays import as_binary, from_binary, owners, run_starts
-from rivalgauge.llm.texts import map_texts, plain_words, text_slices
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
+
+from rivalgauge.functions.measures import sum_or_zero
+from rivalgauge.llm.arrays import (
+    as_binary,
+    as_lists,
+    from_binary,
+    offsets_of,
+    owners,
+    run_starts,
+    weighed_chunks,
+)
+from rivalgauge.llm.texts import SLICE_BYTES, plain_words
+from rivalgauge.session import default_settings
 from rivalgauge.sources.folders import Folder, scratch_folder, stored
 
 DEPTH = 3
@@ -38,33 +51,44 @@ MIN_DIVERGENCE = 2.0
 
 # The hashes of the two marks around a text. Only the end is a token; the beginning is context.
 _BEGIN, _END = np.iinfo(np.int64).min, np.iinfo(np.int64).min + 1
-_ABSENT = -1
 
 _MIN_BUCKETS = 1024
 _BUCKET_TOKENS = 1 << 20
 _SIEVE_CELLS = 1 << 20
-# What one occurrence of a run adds to its text.
-_WEIGHTS = ("n_known", "log_counts", "gain", "depth")
-
-
-@dataclass
-class _Sieve:
-    """A Bloom filter. It passes every listed key, so its size affects only the work saved."""
-
-    cells: np.ndarray
-
-    @classmethod
-    def of(cls, runs: DataFrame) -> "_Sieve":
-        size = min(runs.count() // 4 + 1, _SIEVE_CELLS)
-        bits = F.expr("shiftleft(1L, int(key >> 58)) | shiftleft(1L, int(key >> 52))")
-        by_cell = runs.groupBy(F.pmod("key", F.lit(size)).alias("cell"))
-        filled, cells = by_cell.agg(F.bit_or(bits).alias("bits")).toArrow(), np.zeros(size, "i8")
-        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(cells)
-
-    def passes(self, keys: np.ndarray) -> np.ndarray:
-        bits = 1 << (keys >> 58 & 63) | 1 << (keys >> 52 & 63)
-        return self.cells[keys % len(self.cells)] & bits == bits
+# Tokens are sifted in parts that fit a processor's cache.
+_PART_TOKENS = 1 << 15
+# The texts are scored in so many turns, so that the disks hold the requests of only one.
+_TURNS = 2
+
+# What one occurrence of a run adds to its text, and the sums for one text of a slice.
+_WEIGHTS = {"n_known": "tinyint", "log_counts": "double", "gain": "double", "depth": "tinyint"}
+_SUMS = np.dtype([("text", "u2"), *zip(_WEIGHTS, ("u4", "f8", "f8", "u4"))])
+_REQUESTS = "bucket bigint, slice bigint, keys binary, texts binary, sums binary"
+
+# Every step ends in a stored table, so its shuffle files need not wait for garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Hashes do not repeat, and a row may be a whole slice of texts.
+_PARQUET = {
+    "compression": "zstd",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(16 << 20),
+}
+
+
+def _sieve(runs: DataFrame) -> Broadcast:
+    """A Bloom filter's cells. It passes every listed key, so its size affects only the work."""
+    size = min(1 << (runs.count() // 4).bit_length(), _SIEVE_CELLS)
+    bits = F.expr("shiftleft(1L, int(key >> 58)) | shiftleft(1L, int(key >> 52))")
+    by_cell = runs.groupBy(F.pmod("key", F.lit(size)).cast("int").alias("cell"))
+    filled, cells = by_cell.agg(F.bit_or(bits).alias("bits")).toArrow(), np.zeros(size, "i8")
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return runs.sparkSession.sparkContext.broadcast(cells)
+
+
+def _passes(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bits = 1 << (keys >> 58 & 63) | 1 << (keys >> 52 & 63)
+    return cells[keys & len(cells) - 1] & bits == bits
 
 
 def _run_keys(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
@@ -76,7 +100,7 @@ def _run_keys(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
 
 
 def _sifted_runs(
-    words: np.ndarray, sieves: Sequence[_Sieve]
+    words: np.ndarray, sieves: Sequence[Broadcast]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per length from one word on, where the runs that may be listed end, and their keys."""
     places, keys = np.arange(len(words)), words
@@ -84,7 +108,7 @@ def _sifted_runs(
         if level:
             places, context, suffix = _longer_runs(words, places, keys)
             keys = _run_keys(context, suffix)
-        passing = np.flatnonzero(sieve.passes(keys))
+        passing = np.flatnonzero(_passes(sieve.value, keys))
         places, keys = places[passing], keys[passing]
         yield places, keys
 
@@ -98,25 +122,54 @@ def _longer_runs(words: np.ndarray, places: np.ndarray, keys: np.ndarray) -> Seq
     return places[follows + 1], keys[follows], keys[follows + 1]
 
 
-def _encode(texts: pa.Array) -> Sequence[pa.Array]:
-    """Each text between its marks, as the hashes of its words."""
-    words = plain_words(texts)
-    hashes, marks = words.hashes().view(np.int64), np.tile([_BEGIN, _END], len(texts))
-    tokens = np.insert(hashes[words.indices], np.repeat(words.offsets, 2)[1:-1], marks)
-    return [as_binary(tokens, words.offsets + 2 * np.arange(len(texts) + 1))]
+def _encode(texts: pa.RecordBatch) -> pa.RecordBatch:
+    words, held_out = plain_words(texts["text"]), texts["held_out"].to_numpy(zero_copy_only=False)
+    keys = np.append(words.hashes().view(np.int64), [_BEGIN, _END])
+    marks, n_tokens = len(keys) - np.tile([2, 1], len(texts)), np.diff(words.offsets) + 1
+    tokens = np.insert(words.indices, np.repeat(words.offsets, 2)[1:-1], marks)
+    counts = np.bincount(tokens[np.repeat(~held_out, n_tokens + 1)], minlength=len(keys))
+    columns = {"id": texts["id"], "held_out": held_out, "n_tokens": n_tokens}
+    columns |= {"key": keys, "count": counts}
+    lists = {name: as_lists(values, [0, len(values)]) for name, values in columns.items()}
+    return pa.record_batch(lists | {"tokens": as_binary(tokens, np.array([0, len(tokens)]))})
+
+
+def _encoded(rows: DataFrame) -> DataFrame:
+    """One row per `slice` of fewer than 2^16 texts, with their `id`, `held_out` and `n_tokens`.
+
+    It has each different word's `key` and training `count`, and all `tokens` as indices into those.
+    """
+    ids = StructType().add("id", ArrayType(rows.schema["id"].dataType)).toDDL()
+    numbers = ", ".join(f"{name} array<bigint>" for name in ("n_tokens", "key", "count"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).to_numpy() + (SLICE_BYTES >> 15)
+            yield from (_encode(batch[part]) for part in weighed_chunks(sizes, SLICE_BYTES))
+
+    slices = rows.mapInArrow(encode, f"{ids}, held_out array<boolean>, {numbers}, tokens binary")
+    return slices.withColumn("slice", F.monotonically_increasing_id())
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in text_slices(batch["tokens"]))
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
 
 
-def _vocabulary(training: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            keys, counts = np.unique(from_binary(batch["tokens"], "i8")[0], return_counts=True)
-            yield pa.record_batch({"key": keys, "count": counts})
+def _parts(encoded: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """A few texts of a slice at a time, with their words' keys between marks, and the offsets."""
+    keys, tokens = encoded["key"].flatten().to_numpy(), from_binary(encoded["tokens"], "i4")[0]
+    offsets = offsets_of(encoded["n_tokens"].flatten().to_numpy() + 1)
+    for texts in weighed_chunks(np.diff(offsets), _PART_TOKENS):
+        own = offsets[texts.start : texts.stop + 1]
+        yield texts, keys.take(tokens[own[0] : own[-1]]), own - own[0]
+
+
+def _unpacked(column: pa.ChunkedArray, dtype: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
+    return from_binary(column.combine_chunks(), dtype)
 
-    counts = training.mapInArrow(count, "key bigint, count bigint")
+
+def _vocabulary(encoded: DataFrame) -> DataFrame:
+    counts = encoded.select(F.inline(F.arrays_zip("key", "count"))).where(F.col("count") > 0)
     return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
@@ -130,39 +183,47 @@ def _tally(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> dict[
 
 
 def _listed_runs(
-    training: DataFrame, shorter: Sequence[_Sieve], min_count: int, tokens: int
+    encoded: DataFrame, shorter: Sequence[Broadcast], min_count: int, tokens: int
 ) -> DataFrame:
     """The runs of the next length that occur `min_count` times.
 
     Most runs occur once, so a slice's counts are shuffled packed, in one row per range of keys.
     """
-    buckets, packed = max(tokens // _BUCKET_TOKENS, _MIN_BUCKETS), ("context", "suffix", "count")
+    buckets = max(tokens // _BUCKET_TOKENS, _MIN_BUCKETS)
+    packed = {"context": "i8", "suffix": "i8", "count": "i4"}
+
+    def training_runs(batch: pa.RecordBatch) -> Iterator[Sequence[np.ndarray]]:
+        is_training = ~batch["held_out"].flatten().to_numpy(zero_copy_only=False)
+        for texts, words, offsets in _parts(batch):
+            words = words[np.repeat(is_training[texts], np.diff(offsets))]
+            *_, longest = _sifted_runs(words, shorter)
+            yield _longer_runs(words, *longest)[1:]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            words, _ = from_binary(batch["tokens"], "i8")
-            *_, longest = _sifted_runs(words, shorter)
-            _, context, suffix = _longer_runs(words, *longest)
+            context, suffix = map(np.concatenate, zip(*training_runs(batch)))
             runs = _tally(context, suffix, np.ones_like(context))
             bucket = (runs["key"] >> 32) * buckets >> 32
             starts = np.flatnonzero(run_starts(bucket))
             offsets = np.append(starts, len(bucket))
-            blocks = {name: as_binary(runs[name], offsets) for name in packed}
+            blocks = {name: as_binary(runs[name].astype(packed[name]), offsets) for name in packed}
             yield pa.record_batch({"bucket": bucket[starts], **blocks})
 
     def add_up(blocks: pa.Table) -> pa.Table:
-        runs = _tally(*(from_binary(blocks[name].combine_chunks(), "i8")[0] for name in packed))
+        runs = _tally(*(_unpacked(blocks[name], dtype)[0] for name, dtype in packed.items()))
         return pa.table(runs).filter(pa.array(runs["count"] >= min_count))
 
     return (
-        training.mapInArrow(count, "bucket bigint, context binary, suffix binary, count binary")
+        encoded.select("held_out", "n_tokens", "key", "tokens")
+        .mapInArrow(count, "bucket bigint, context binary, suffix binary, count binary")
         .groupBy("bucket")
         .applyInArrow(add_up, "key bigint, context bigint, suffix bigint, count bigint")
     )
 
 
 def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(folder.path, compression="zstd")
+    with default_settings(rows.sparkSession, _PROMPT_CLEANUP):
+        rows.write.parquet(folder.path, compression="zstd")
     return folder.read_table(rows.schema)
 
 
@@ -181,6 +242,22 @@ def _smoothed(runs: DataFrame, shorter: DataFrame, scratch: Folder) -> DataFrame
     return joined.withColumn("probability", smoothed / F.col("total"))
 
 
+def _levels(
+    encoded: DataFrame, words: DataFrame, outcomes: int, depth: int, min_count: int, tree: Folder
+) -> tuple[list[DataFrame], list[Broadcast]]:
+    """The smoothed runs of each length from two words on, and a sieve per length from one on."""
+    root = {"suffix": F.lit(None).cast("bigint"), "probability": (F.col("count") + 1) / outcomes}
+    levels = [words.where(F.col("count") >= min_count).withColumns(root)]
+    sieves = [_sieve(levels[0])]
+    while len(levels) <= depth and sieves[-1].value.any():
+        with scratch_folder(tree.spark) as counted:
+            runs = _stored_in(counted / "runs", _listed_runs(encoded, sieves, min_count, outcomes))
+            level = _smoothed(runs, levels[-1], counted)
+            levels.append(_stored_in(tree / f"level-{len(levels)}", level))
+            sieves.append(_sieve(runs))
+    return levels[1:], sieves
+
+
 def _tested(runs: DataFrame, min_divergence: float) -> DataFrame:
     """Each context with its `backoff`, and whether it `passes` as different from its suffix.
 
@@ -189,8 +266,8 @@ def _tested(runs: DataFrame, min_divergence: float) -> DataFrame:
     """
 
     def summed(values: Column) -> Column:
-        # Decimals add up exactly, so the tree does not depend on the order in which runs arrive.
-        return F.sum(values.cast("decimal(28,25)")).cast("double")
+        # Integers add up exactly, so the tree does not depend on the order in which runs arrive.
+        return F.sum((values * 2.0**57).cast("bigint")) / 2.0**57
 
     own, inherited, tiny = F.col("probability"), F.col("inherited"), F.lit(math.ulp(1))
     rest = F.greatest(1 - summed(own), tiny)
@@ -204,16 +281,15 @@ def _tested(runs: DataFrame, min_divergence: float) -> DataFrame:
 def _weights(
     vocabulary: DataFrame, levels: list[DataFrame], min_divergence: float, scratch: Folder
 ) -> DataFrame:
-    """The `length`, `count` and weights of each word and listed run, null where it adds nothing.
+    """The `key`, `count` and weights of each word and listed run, and again if it is a state.
 
     A context is retained if it passes or a longer one ending in it does. Each of its occurrences
     then gains its backoff, and a listed run that continues it gains what is missing from there to
     its own probability. Over all lengths, a word's gains add up to its log10 ratio to the root's.
     """
     word_weights = {"n_known": F.lit(1), "log_counts": F.log10(F.col("count") + 1)}
-    is_scored = F.col("key") != _BEGIN
-    words = vocabulary.withColumns({n: F.when(is_scored, word_weights.get(n)) for n in _WEIGHTS})
-    parts = [words.withColumn("length", F.lit(1))]
+    word_weights |= {"gain": F.lit(0.0), "depth": F.lit(0)}
+    parts = [vocabulary.where(F.col("key") != _BEGIN).withColumns(word_weights)]
     parents = vocabulary.select(F.col("key").alias("context")).limit(0)
     for length, runs in reversed(list(enumerate(levels, 2))):
         needed = parents.distinct().withColumn("needed", F.lit(True))
@@ -222,74 +298,133 @@ def _weights(
         states = states.select("context", "parent", "total", "backoff")
         states = _stored_in(scratch / f"states-{length - 1}", states)
         parents = states.select(F.col("parent").alias("context"))
-        used = states.select(F.lit(length - 1), "context", "total", F.log10("backoff"), F.lit(1))
+        used = states.select("context", "total", F.log10("backoff"), F.lit(1))
         gain = F.log10(F.col("probability") / F.col("inherited") / F.col("backoff"))
-        continued = runs.join(states.select("context", "backoff"), "context", "left")
-        parts.append(used.toDF("length", "key", "count", "gain", "depth"))
-        continued = continued.select(F.lit(length), "key", "count", gain)
-        parts.append(continued.toDF("length", "key", "count", "gain"))
+        continued = runs.join(states.select("context", "backoff"), "context")
+        parts.append(used.toDF("key", "count", "gain", "depth"))
+        parts.append(continued.select("key", "count", gain.alias("gain")))
     united = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-    by_run = united.groupBy("length", "key", "count")
-    return by_run.agg(*(F.sum(name).alias(name) for name in _WEIGHTS))
+    narrow = (F.col(name).cast(kind) for name, kind in _WEIGHTS.items())
+    return united.fillna(0).select("key", "count", *narrow)
 
 
-def _occurrences(
-    batch: pa.RecordBatch, sieves: Sequence[_Sieve]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per length, the text and key of every word and of every longer run that may be listed."""
-    words, offsets = from_binary(batch["tokens"], "i8")
-    doc = owners(offsets)
-    yield doc, words
-    for places, keys in islice(_sifted_runs(words, sieves), 1, None):
-        yield doc[places], keys
-
-
-def _frequent_scores(encoded: DataFrame, frequent: pa.Table, sieves: Sequence[_Sieve]) -> DataFrame:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(frequent["key"].to_numpy())
-        # The last entry stands for the rare runs.
-        weights = {name: np.append(frequent[name].to_numpy(), 0.0) for name in _WEIGHTS}
-        for batch in _slices(batches):
-            sums = {name: np.zeros(len(batch)) for name in _WEIGHTS}
-            for doc, keys in _occurrences(batch, sieves):
-                found = index.get_indexer(keys)
-                for name in _WEIGHTS:
-                    sums[name] += np.bincount(doc, weights[name][found], len(batch))
-            n_tokens = np.diff(from_binary(batch["tokens"], "i8")[1]) - 1
-            yield pa.record_batch({"row": batch["row"], "n_tokens": n_tokens, **sums})
+def _by_key(weights: pa.Table) -> dict[str, np.ndarray]:
+    """The different keys, with their weights added up."""
+    keys, places = np.unique(weights["key"].to_numpy(), return_inverse=True)
+    columns = {name: weights[name].to_numpy() for name in _WEIGHTS}
+    sums = {name: np.bincount(places, own).astype(own.dtype) for name, own in columns.items()}
+    return {"key": keys, **sums}
+
 
-    schema = "row bigint, n_tokens bigint, " + ", ".join(f"{name} double" for name in _WEIGHTS)
-    return encoded.select("row", "tokens").mapInArrow(score, schema)
+def _added(
+    weights: Mapping[str, np.ndarray], found: np.ndarray, owner: np.ndarray, texts: np.ndarray
+) -> np.ndarray:
+    """The `_SUMS` for each of `texts`, given where its occurrences were `found`, if anywhere."""
+    sums, hits = np.zeros(len(texts), _SUMS), np.flatnonzero(found >= 0)
+    sums["text"], found, owner = texts, found[hits], owner[hits]
+    for name in _WEIGHTS:
+        sums[name] = np.bincount(owner, weights[name][found], len(texts))
+    return sums
 
 
-def _rare_scores(
-    encoded: DataFrame, rare: DataFrame, frequent_keys: np.ndarray, sieves: Sequence[_Sieve]
+def _occurrences(
+    words: np.ndarray, offsets: np.ndarray, sieves: Sequence[Broadcast]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The text and key of every word and of every longer run that may be listed, in text order."""
+    by_place = np.full((len(words), len(sieves)), _BEGIN)
+    by_place[:, 0] = words
+    for length, (places, keys) in islice(enumerate(_sifted_runs(words, sieves)), 1, None):
+        by_place[places, length] = keys
+    is_run = by_place != _BEGIN
+    is_run[:, 0] = True
+    cells = np.flatnonzero(is_run)
+    return owners(np.searchsorted(cells, offsets * len(sieves))), by_place.take(cells)
+
+
+def _requests(
+    encoded: DataFrame, frequent: Broadcast, sieves: Sequence[Broadcast], buckets: int
 ) -> DataFrame:
-    """Each text's sums over its rare runs. Joining one length at a time keeps shuffles small."""
-    # Decimals add up exactly, so equal texts get equal scores in whatever order runs arrive.
-    exact = {name: F.col(name).cast("decimal(18,15)") for name in ("log_counts", "gain")}
-    rare = rare.dropna(how="all", subset=_WEIGHTS).withColumns(exact)
-
-    def of_length(length: int) -> DataFrame:
-        needed = sieves[:length]
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = pd.Index(frequent_keys)
-            for batch in _slices(batches):
-                *_, (doc, keys) = _occurrences(batch, needed)
-                rest = np.flatnonzero(index.get_indexer(keys) == _ABSENT)
-                yield pa.record_batch({"row": batch["row"].take(doc[rest]), "key": keys[rest]})
-
-        return stored(
-            encoded.select("row", "tokens")
-            .mapInArrow(ask, "row bigint, key bigint")
-            .join(rare.where(F.col("length") == length), "key")
-            .groupBy("row")
-            .agg(*(F.sum(name).alias(name) for name in _WEIGHTS))
+    """Each slice's `sums` over frequent runs, and per bucket its rare `keys` and their `texts`."""
+    schema = to_arrow_schema(StructType.fromDDL(_REQUESTS))
+
+    def looked_up(batch: pa.RecordBatch, index: pd.Index) -> Iterator[Sequence[np.ndarray]]:
+        for part, words, offsets in _parts(batch):
+            owner, keys = _occurrences(words, offsets, sieves)
+            found, texts = index.get_indexer(keys), np.arange(part.start, part.stop, dtype="u2")
+            rare = np.flatnonzero(found < 0)
+            yield _added(frequent.value, found, owner, texts), keys[rare], texts[owner[rare]]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(frequent.value["key"])
+        for batch in _slices(batches):
+            sums, keys, texts = map(np.concatenate, zip(*looked_up(batch, index)))
+            number = batch["slice"][0].as_py()
+            own = {"bucket": hash((number,)) % buckets, "slice": number, "sums": sums.tobytes()}
+            yield pa.RecordBatch.from_pylist([own], schema)
+
+            bucket = ((keys & 0x7FFFFFFF) * buckets >> 31).astype(np.min_scalar_type(buckets))
+            order = np.argsort(bucket, kind="stable")
+            starts = np.flatnonzero(run_starts(bucket[order]))
+            offsets = np.append(starts, len(keys))
+            packed = as_binary(keys[order], offsets), as_binary(texts[order], offsets)
+            names = bucket[order[starts]].astype("i8"), np.full(len(starts), number)
+            yield pa.record_batch([*names, *packed, pa.nulls(len(starts), pa.binary())], schema)
+
+    return encoded.select("slice", "n_tokens", "key", "tokens").mapInArrow(ask, _REQUESTS)
+
+
+def _answer(requests: pa.Table, rare: pa.Table) -> pa.Table:
+    """One bucket's `sums` for each slice. Those that came with the requests are passed on."""
+    asked, weights = requests.filter(requests["keys"].is_valid()), _by_key(rare)
+    (keys, offsets), (texts, _) = _unpacked(asked["keys"], "i8"), _unpacked(asked["texts"], "u2")
+    is_start = run_starts(texts)
+    is_start[offsets[:-1]] = True
+    found, starts = pd.Index(weights["key"]).get_indexer(keys), np.flatnonzero(is_start)
+    sums = _added(weights, found, np.cumsum(is_start) - 1, texts[starts])
+    answers = asked.select(["bucket", "slice"])
+    answers = answers.append_column("sums", as_binary(sums, np.searchsorted(starts, offsets)))
+    passed_on = requests.select(["slice", "sums"]).drop_null()
+    passed_on = passed_on.add_column(0, "bucket", [np.full(len(passed_on), -1)])
+    return pa.concat_tables([passed_on, answers])
+
+
+def _totals(answers: pa.Table) -> pa.Table:
+    """One slice's sums by text. They are added in a fixed order, so equal texts get equal ones."""
+    sums, _ = _unpacked(answers.sort_by("bucket")["sums"], _SUMS)
+    totals = {name: [np.bincount(sums["text"], sums[name])] for name in _WEIGHTS}
+    return pa.table({"slice": answers["slice"][:1], **totals})
+
+
+def _summed_weights(
+    encoded: DataFrame,
+    weights: DataFrame,
+    sieves: Sequence[Broadcast],
+    least_frequent: int,
+    scratch: Folder,
+) -> DataFrame:
+    """One row per text, with the sums of the weights of all runs in it."""
+    context, is_frequent = encoded.sparkSession.sparkContext, F.col("count") >= least_frequent
+    frequent = context.broadcast(_by_key(weights.where(is_frequent).drop("count").toArrow()))
+    tokens = encoded.select(F.explode("n_tokens")).agg(sum_or_zero("col")).first()[0]
+    buckets = max(tokens // (_TURNS * _BUCKET_TOKENS), context.defaultParallelism)
+    bucket = F.shiftright(F.col("key").bitwiseAND(0x7FFFFFFF) * buckets, 31).alias("bucket")
+    rare = weights.where(~is_frequent).select(bucket, "key", *_WEIGHTS)
+    totals = "slice bigint, " + ", ".join(f"{name} array<double>" for name in _WEIGHTS)
+
+    def of_turn(turn: int) -> DataFrame:
+        due = encoded.where(F.pmod(F.xxhash64("slice"), F.lit(_TURNS)) == turn)
+        return _stored_in(
+            scratch / f"sums-{turn}",
+            _requests(due, frequent, sieves, buckets)
+            .groupBy("bucket")
+            .cogroup(rare.groupBy("bucket"))
+            .applyInArrow(_answer, "bucket bigint, slice bigint, sums binary")
+            .groupBy("slice")
+            .applyInArrow(_totals, totals),
         )
 
-    by_row = reduce(DataFrame.union, map(of_length, range(1, len(sieves) + 1))).groupBy("row")
-    return by_row.agg(*(F.sum(name).cast("double").alias(f"rare_{name}") for name in _WEIGHTS))
+    summed = encoded.join(reduce(DataFrame.union, map(of_turn, range(_TURNS))), "slice")
+    return summed.select(F.inline(F.arrays_zip("id", "held_out", "n_tokens", *_WEIGHTS)))
 
 
 def score_texts(
@@ -316,45 +451,31 @@ def score_texts(
     rows = docs.select(
         F.col(id_column).alias("id"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        F.col(text_column).alias("text"),
+        F.coalesce(text_column, F.lit("")).alias("text"),
     )
-    encoded = map_texts(rows, _encode, "tokens binary")
-    encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()))
-    training = encoded.where(~F.col("held_out")).select("tokens")
-    vocabulary, count = stored(_vocabulary(training)), F.col("count")
-    scored = vocabulary.where(F.col("key") != _BEGIN)
-    tokens, size = scored.agg(sum_or_zero("count"), F.count("*")).first()
-    outcomes = tokens + size + 1
-
-    root = {"suffix": F.lit(None).cast("bigint"), "probability": (count + 1) / outcomes}
-    levels = [vocabulary.where(count >= min_count).withColumns(root)]
-    sieves = (_Sieve.of(levels[0]),)
-    with scratch_folder(docs.sparkSession) as tree:
-        while len(levels) <= depth and sieves[-1].cells.any():
-            with scratch_folder(docs.sparkSession) as counted:
-                runs = _listed_runs(training, sieves, min_count, tokens)
-                runs = _stored_in(counted / "runs", runs)
-                level = _smoothed(runs, levels[-1], counted)
-                levels.append(_stored_in(tree / f"level-{len(levels)}", level))
-                sieves += (_Sieve.of(runs),)
-        weights = stored(_weights(vocabulary, levels[1:], min_divergence, tree))
-
-    is_frequent = count >= max(min_count, math.ceil(min_share * tokens))
-    frequent, rare = weights.where(is_frequent).fillna(0).toArrow(), weights.where(~is_frequent)
-    n_known, log_counts, gain, depths = (F.col(name) + or_zero(f"rare_{name}") for name in _WEIGHTS)
-    base_score = log_counts - F.col("n_tokens") * math.log10(outcomes)
-    return (
-        encoded.select("row", "id", "held_out")
-        .join(_frequent_scores(encoded, frequent, sieves), "row")
-        .join(_rare_scores(encoded, rare, frequent["key"].to_numpy(), sieves), "row", "left")
-        .select(
+    with scratch_folder(docs.sparkSession) as scratch:
+        encoded = _stored_in(scratch / "encoded", _encoded(rows))
+        vocabulary = _stored_in(scratch / "vocabulary", _vocabulary(encoded))
+        scored = vocabulary.where(F.col("key") != _BEGIN)
+        tokens, size = scored.agg(sum_or_zero("count"), F.count("*")).first()
+        outcomes = tokens + size + 1
+
+        with scratch_folder(docs.sparkSession) as tree:
+            levels, sieves = _levels(encoded, vocabulary, outcomes, depth, min_count, tree)
+            weights = _weights(vocabulary, levels, min_divergence, tree)
+            weights = _stored_in(scratch / "weights", weights)
+
+        least_frequent = max(min_count, math.ceil(min_share * tokens))
+        sums = _summed_weights(encoded, weights, sieves, least_frequent, scratch)
+        base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(outcomes)
+        scores = sums.select(
             F.col("id").alias(id_column),
             "held_out",
             "n_tokens",
-            n_known.cast("bigint").alias("n_known"),
+            F.col("n_known").cast("bigint"),
             F.lit(tokens).cast("bigint").alias("train_tokens"),
             base_score.alias("base_score"),
-            (base_score + gain).alias("score"),
-            (depths / F.col("n_tokens")).alias("mean_depth"),
+            (base_score + F.col("gain")).alias("score"),
+            (F.col("depth") / F.col("n_tokens")).alias("mean_depth"),
         )
-    )
+        return stored(scores)

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import pytest
 import regex
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from rivalgauge.llm.jobs import document_scores
 from rivalgauge.llm.suffix_tree import DEPTH, DISCOUNT, MIN_COUNT, MIN_DIVERGENCE, score_texts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.support import session_settings
 
 BEGIN, END = " begin", " end"
 
@@ -110,6 +112,16 @@ def test_a_phrase_is_learnt_however_small_its_share(spark):
     assert row.mean_depth == pytest.approx(used / row.n_tokens)
 
 
+def test_copies_tie_exactly_and_only_the_result_stays_in_the_shared_folder(spark):
+    texts = [phrases(seed % 40) for seed in range(100)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        shared = Path(spark.conf.get("spark.checkpoint.dir"))
+        before = set(shared.iterdir())
+        rows = score_texts(documents(spark, texts), F.lit(False), min_share=0.01).collect()
+    assert len({(row.doc_id % 40, row.base_score, row.score) for row in rows}) == 40
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_every_state_gives_a_distribution():
     tree = PlainTree(map(phrases, range(100)), MIN_COUNT)
     for context in tree.states:
