@@ -15,7 +15,7 @@ All counts are taken over all training texts. Words and runs are compared by 64-
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import islice
 
@@ -24,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -60,8 +60,10 @@ _PART_TOKENS = 1 << 15
 # The texts are scored in so many turns, so that the disks hold the requests of only one.
 _TURNS = 2
 
-# What one occurrence of a run adds to its text, and the sums for one text of a slice.
-_WEIGHTS = {"n_known": "tinyint", "log_counts": "double", "gain": "double", "depth": "tinyint"}
+_PACKED = {"context": "i8", "suffix": "i8", "count": "i4"}
+# What one occurrence of a run adds to its text; a run with these; their sums for a slice's text.
+_WEIGHTS = ("n_known", "log_counts", "gain", "depth")
+_WEIGHED = np.dtype([("key", "i8"), *zip(_WEIGHTS, ("u1", "f8", "f8", "u1"))])
 _SUMS = np.dtype([("text", "u2"), *zip(_WEIGHTS, ("u4", "f8", "f8", "u4"))])
 _REQUESTS = "bucket bigint, slice bigint, keys binary, texts binary, sums binary"
 
@@ -129,25 +131,25 @@ def _encode(texts: pa.RecordBatch) -> pa.RecordBatch:
     tokens = np.insert(words.indices, np.repeat(words.offsets, 2)[1:-1], marks)
     counts = np.bincount(tokens[np.repeat(~held_out, n_tokens + 1)], minlength=len(keys))
     columns = {"id": texts["id"], "held_out": held_out, "n_tokens": n_tokens}
-    columns |= {"key": keys, "count": counts}
     lists = {name: as_lists(values, [0, len(values)]) for name, values in columns.items()}
-    return pa.record_batch(lists | {"tokens": as_binary(tokens, np.array([0, len(tokens)]))})
+    arrays = {"keys": keys, "counts": counts.astype("i4"), "tokens": tokens}
+    return pa.record_batch(lists | {name: [values.tobytes()] for name, values in arrays.items()})
 
 
 def _encoded(rows: DataFrame) -> DataFrame:
     """One row per `slice` of fewer than 2^16 texts, with their `id`, `held_out` and `n_tokens`.
 
-    It has each different word's `key` and training `count`, and all `tokens` as indices into those.
+    It has the different words' `keys` and training `counts`, and its `tokens` as indices of these.
     """
     ids = StructType().add("id", ArrayType(rows.schema["id"].dataType)).toDDL()
-    numbers = ", ".join(f"{name} array<bigint>" for name in ("n_tokens", "key", "count"))
+    by_text = f"{ids}, held_out array<boolean>, n_tokens array<bigint>"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.binary_length(batch["text"]).to_numpy() + (SLICE_BYTES >> 15)
             yield from (_encode(batch[part]) for part in weighed_chunks(sizes, SLICE_BYTES))
 
-    slices = rows.mapInArrow(encode, f"{ids}, held_out array<boolean>, {numbers}, tokens binary")
+    slices = rows.mapInArrow(encode, f"{by_text}, keys binary, counts binary, tokens binary")
     return slices.withColumn("slice", F.monotonically_increasing_id())
 
 
@@ -157,7 +159,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _parts(encoded: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """A few texts of a slice at a time, with their words' keys between marks, and the offsets."""
-    keys, tokens = encoded["key"].flatten().to_numpy(), from_binary(encoded["tokens"], "i4")[0]
+    keys, tokens = from_binary(encoded["keys"], "i8")[0], from_binary(encoded["tokens"], "i4")[0]
     offsets = offsets_of(encoded["n_tokens"].flatten().to_numpy() + 1)
     for texts in weighed_chunks(np.diff(offsets), _PART_TOKENS):
         own = offsets[texts.start : texts.stop + 1]
@@ -168,11 +170,6 @@ def _unpacked(column: pa.ChunkedArray, dtype: np.dtype | str) -> tuple[np.ndarra
     return from_binary(column.combine_chunks(), dtype)
 
 
-def _vocabulary(encoded: DataFrame) -> DataFrame:
-    counts = encoded.select(F.inline(F.arrays_zip("key", "count"))).where(F.col("count") > 0)
-    return counts.groupBy("key").agg(F.sum("count").alias("count"))
-
-
 def _tally(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     """The different runs in the order of their keys, with their counts added up."""
     keys = _run_keys(context, suffix)
@@ -182,48 +179,71 @@ def _tally(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> dict[
     return {"key": keys[one], "context": context[one], "suffix": suffix[one], "count": counts}
 
 
-def _listed_runs(
-    encoded: DataFrame, shorter: Sequence[Broadcast], min_count: int, tokens: int
-) -> DataFrame:
-    """The runs of the next length that occur `min_count` times.
+def _counted_runs(
+    slices: DataFrame, runs_of: Callable[[pa.RecordBatch], Sequence[np.ndarray]], tokens: int
+) -> GroupedData:
+    """The contexts, suffixes and counts that `runs_of` finds in each slice, by ranges of keys.
 
-    Most runs occur once, so a slice's counts are shuffled packed, in one row per range of keys.
+    Most runs occur once, so a slice's counts are shuffled packed, in one row per range.
     """
     buckets = max(tokens // _BUCKET_TOKENS, _MIN_BUCKETS)
-    packed = {"context": "i8", "suffix": "i8", "count": "i4"}
-
-    def training_runs(batch: pa.RecordBatch) -> Iterator[Sequence[np.ndarray]]:
-        is_training = ~batch["held_out"].flatten().to_numpy(zero_copy_only=False)
-        for texts, words, offsets in _parts(batch):
-            words = words[np.repeat(is_training[texts], np.diff(offsets))]
-            *_, longest = _sifted_runs(words, shorter)
-            yield _longer_runs(words, *longest)[1:]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            context, suffix = map(np.concatenate, zip(*training_runs(batch)))
-            runs = _tally(context, suffix, np.ones_like(context))
+            runs = _tally(*runs_of(batch))
             bucket = (runs["key"] >> 32) * buckets >> 32
             starts = np.flatnonzero(run_starts(bucket))
             offsets = np.append(starts, len(bucket))
-            blocks = {name: as_binary(runs[name].astype(packed[name]), offsets) for name in packed}
+            narrow = {name: runs[name].astype(dtype, copy=False) for name, dtype in _PACKED.items()}
+            blocks = {name: as_binary(values, offsets) for name, values in narrow.items()}
             yield pa.record_batch({"bucket": bucket[starts], **blocks})
 
+    schema = "bucket bigint, context binary, suffix binary, count binary"
+    return slices.mapInArrow(count, schema).groupBy("bucket")
+
+
+def _reaching(counted: GroupedData, min_count: int) -> DataFrame:
     def add_up(blocks: pa.Table) -> pa.Table:
-        runs = _tally(*(_unpacked(blocks[name], dtype)[0] for name, dtype in packed.items()))
+        runs = _tally(*(_unpacked(blocks[name], dtype)[0] for name, dtype in _PACKED.items()))
         return pa.table(runs).filter(pa.array(runs["count"] >= min_count))
 
-    return (
-        encoded.select("held_out", "n_tokens", "key", "tokens")
-        .mapInArrow(count, "bucket bigint, context binary, suffix binary, count binary")
-        .groupBy("bucket")
-        .applyInArrow(add_up, "key bigint, context bigint, suffix bigint, count bigint")
-    )
+    return counted.applyInArrow(add_up, "key bigint, context bigint, suffix bigint, count bigint")
+
+
+def _vocabulary(encoded: DataFrame, tokens: int) -> DataFrame:
+    """Each word's `key` and `count`. A word is counted as a run that has it as its context."""
+
+    def words_of(batch: pa.RecordBatch) -> Sequence[np.ndarray]:
+        keys, counts = from_binary(batch["keys"], "i8")[0], from_binary(batch["counts"], "i4")[0]
+        return keys[counts > 0], np.zeros(np.count_nonzero(counts), "i8"), counts[counts > 0]
+
+    counted = _counted_runs(encoded.select("keys", "counts"), words_of, tokens)
+    return _reaching(counted, 1).select("context", "count").toDF("key", "count")
+
+
+def _listed_runs(
+    encoded: DataFrame, shorter: Sequence[Broadcast], min_count: int, tokens: int
+) -> DataFrame:
+    """The runs of the next length that occur `min_count` times."""
+
+    def training_runs(batch: pa.RecordBatch) -> Iterator[Sequence[np.ndarray]]:
+        is_training = ~batch["held_out"].flatten().to_numpy(zero_copy_only=False)
+        for texts, words, offsets in _parts(batch):
+            words = words[np.repeat(is_training[texts], np.diff(offsets))]
+            *_, longest = _sifted_runs(words, shorter)
+            yield _longer_runs(words, *longest)[1:]
+
+    def runs_of(batch: pa.RecordBatch) -> Sequence[np.ndarray]:
+        context, suffix = map(np.concatenate, zip(*training_runs(batch)))
+        return context, suffix, np.ones_like(context)
+
+    slices = encoded.select("held_out", "n_tokens", "keys", "tokens")
+    return _reaching(_counted_runs(slices, runs_of, tokens), min_count)
 
 
 def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
     with default_settings(rows.sparkSession, _PROMPT_CLEANUP):
-        rows.write.parquet(folder.path, compression="zstd")
+        rows.write.options(**_PARQUET).parquet(folder.path)
     return folder.read_table(rows.schema)
 
 
@@ -304,15 +324,39 @@ def _weights(
         parts.append(used.toDF("key", "count", "gain", "depth"))
         parts.append(continued.select("key", "count", gain.alias("gain")))
     united = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-    narrow = (F.col(name).cast(kind) for name, kind in _WEIGHTS.items())
-    return united.fillna(0).select("key", "count", *narrow)
+    return united.fillna(0)
+
+
+def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((keys & 0x7FFFFFFF) * buckets >> 31).astype(np.min_scalar_type(buckets))
+
+
+def _by_bucket(bucket: np.ndarray, *columns: np.ndarray) -> Sequence[np.ndarray | pa.Array]:
+    """The buckets in use, and for each the bytes of its values in every column, in their order."""
+    order = np.argsort(bucket, kind="stable")
+    offsets = np.append(np.flatnonzero(run_starts(bucket[order])), len(order))
+    used = bucket[order[offsets[:-1]]].astype("i8")
+    return used, *(as_binary(column.take(order), offsets) for column in columns)
+
+
+def _packed(weights: DataFrame, buckets: int, least_frequent: int) -> DataFrame:
+    """Blocks of `runs` with their weights by `bucket`. Frequent ones get one behind all others."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = np.rec.fromarrays([batch[name].to_numpy() for name in _WEIGHED.names], _WEIGHED)
+            bucket = _bucket_of(runs["key"], buckets)
+            bucket[batch["count"].to_numpy() >= least_frequent] = buckets
+            yield pa.record_batch(list(_by_bucket(bucket, runs)), ["bucket", "runs"])
+
+    return weights.mapInArrow(pack, "bucket bigint, runs binary")
 
 
-def _by_key(weights: pa.Table) -> dict[str, np.ndarray]:
-    """The different keys, with their weights added up."""
-    keys, places = np.unique(weights["key"].to_numpy(), return_inverse=True)
-    columns = {name: weights[name].to_numpy() for name in _WEIGHTS}
-    sums = {name: np.bincount(places, own).astype(own.dtype) for name, own in columns.items()}
+def _by_key(blocks: pa.Table) -> dict[str, np.ndarray]:
+    """The different keys in blocks of `runs`, with their weights added up."""
+    runs, _ = _unpacked(blocks["runs"], _WEIGHED)
+    places, keys = pd.factorize(runs["key"])
+    sums = {name: np.bincount(places, runs[name]).astype(_WEIGHED[name]) for name in _WEIGHTS}
     return {"key": keys, **sums}
 
 
@@ -362,15 +406,11 @@ def _requests(
             own = {"bucket": hash((number,)) % buckets, "slice": number, "sums": sums.tobytes()}
             yield pa.RecordBatch.from_pylist([own], schema)
 
-            bucket = ((keys & 0x7FFFFFFF) * buckets >> 31).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            starts = np.flatnonzero(run_starts(bucket[order]))
-            offsets = np.append(starts, len(keys))
-            packed = as_binary(keys[order], offsets), as_binary(texts[order], offsets)
-            names = bucket[order[starts]].astype("i8"), np.full(len(starts), number)
-            yield pa.record_batch([*names, *packed, pa.nulls(len(starts), pa.binary())], schema)
+            used, *packed = _by_bucket(_bucket_of(keys, buckets), keys, texts)
+            numbers, no_sums = np.full(len(used), number), pa.nulls(len(used), pa.binary())
+            yield pa.record_batch([used, numbers, *packed, no_sums], schema)
 
-    return encoded.select("slice", "n_tokens", "key", "tokens").mapInArrow(ask, _REQUESTS)
+    return encoded.select("slice", "n_tokens", "keys", "tokens").mapInArrow(ask, _REQUESTS)
 
 
 def _answer(requests: pa.Table, rare: pa.Table) -> pa.Table:
@@ -399,16 +439,12 @@ def _summed_weights(
     encoded: DataFrame,
     weights: DataFrame,
     sieves: Sequence[Broadcast],
-    least_frequent: int,
+    buckets: int,
     scratch: Folder,
 ) -> DataFrame:
     """One row per text, with the sums of the weights of all runs in it."""
-    context, is_frequent = encoded.sparkSession.sparkContext, F.col("count") >= least_frequent
-    frequent = context.broadcast(_by_key(weights.where(is_frequent).drop("count").toArrow()))
-    tokens = encoded.select(F.explode("n_tokens")).agg(sum_or_zero("col")).first()[0]
-    buckets = max(tokens // (_TURNS * _BUCKET_TOKENS), context.defaultParallelism)
-    bucket = F.shiftright(F.col("key").bitwiseAND(0x7FFFFFFF) * buckets, 31).alias("bucket")
-    rare = weights.where(~is_frequent).select(bucket, "key", *_WEIGHTS)
+    context, is_rare = encoded.sparkSession.sparkContext, F.col("bucket") < buckets
+    frequent = context.broadcast(_by_key(weights.where(~is_rare).toArrow()))
     totals = "slice bigint, " + ", ".join(f"{name} array<double>" for name in _WEIGHTS)
 
     def of_turn(turn: int) -> DataFrame:
@@ -417,7 +453,7 @@ def _summed_weights(
             scratch / f"sums-{turn}",
             _requests(due, frequent, sieves, buckets)
             .groupBy("bucket")
-            .cogroup(rare.groupBy("bucket"))
+            .cogroup(weights.where(is_rare).groupBy("bucket"))
             .applyInArrow(_answer, "bucket bigint, slice bigint, sums binary")
             .groupBy("slice")
             .applyInArrow(_totals, totals),
@@ -455,18 +491,21 @@ def score_texts(
     )
     with scratch_folder(docs.sparkSession) as scratch:
         encoded = _stored_in(scratch / "encoded", _encoded(rows))
-        vocabulary = _stored_in(scratch / "vocabulary", _vocabulary(encoded))
+        all_tokens = encoded.select(F.explode("n_tokens")).agg(sum_or_zero("col")).first()[0]
+        vocabulary = _stored_in(scratch / "vocabulary", _vocabulary(encoded, all_tokens))
         scored = vocabulary.where(F.col("key") != _BEGIN)
         tokens, size = scored.agg(sum_or_zero("count"), F.count("*")).first()
         outcomes = tokens + size + 1
 
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        buckets = max(all_tokens // (_TURNS * _BUCKET_TOKENS), cores)
         with scratch_folder(docs.sparkSession) as tree:
             levels, sieves = _levels(encoded, vocabulary, outcomes, depth, min_count, tree)
             weights = _weights(vocabulary, levels, min_divergence, tree)
+            weights = _packed(weights, buckets, max(min_count, math.ceil(min_share * tokens)))
             weights = _stored_in(scratch / "weights", weights)
 
-        least_frequent = max(min_count, math.ceil(min_share * tokens))
-        sums = _summed_weights(encoded, weights, sieves, least_frequent, scratch)
+        sums = _summed_weights(encoded, weights, sieves, buckets, scratch)
         base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(outcomes)
         scores = sums.select(
             F.col("id").alias(id_column),
