@@ -52,7 +52,7 @@ MIN_DIVERGENCE = 2.0
 # The hashes of the two marks around a text. Only the end is a token; the beginning is context.
 _BEGIN, _END = np.iinfo(np.int64).min, np.iinfo(np.int64).min + 1
 
-_MIN_BUCKETS = 1024
+_MIN_BUCKETS = 512
 _BUCKET_TOKENS = 1 << 20
 _SIEVE_CELLS = 1 << 20
 # Tokens are sifted in parts that fit a processor's cache.
@@ -68,10 +68,13 @@ _SUMS = np.dtype([("text", "u2"), *zip(_WEIGHTS, ("u4", "f8", "f8", "u4"))])
 _REQUESTS = "bucket bigint, slice bigint, keys binary, texts binary, sums binary"
 
 # Every step ends in a stored table, so its shuffle files need not wait for garbage collection.
-_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Joins need no sort where Spark has measured that each partition of one side is small.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 # Hashes do not repeat, and a row may be a whole slice of texts.
 _PARQUET = {
-    "compression": "zstd",
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
     "parquet.block.size": str(16 << 20),
@@ -150,7 +153,8 @@ def _encoded(rows: DataFrame) -> DataFrame:
             yield from (_encode(batch[part]) for part in weighed_chunks(sizes, SLICE_BYTES))
 
     slices = rows.mapInArrow(encode, f"{by_text}, keys binary, counts binary, tokens binary")
-    return slices.withColumn("slice", F.monotonically_increasing_id())
+    turn = F.spark_partition_id() % _TURNS
+    return slices.withColumns({"slice": F.monotonically_increasing_id(), "turn": turn})
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,6 +183,22 @@ def _tally(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> dict[
     return {"key": keys[one], "context": context[one], "suffix": suffix[one], "count": counts}
 
 
+def _rough_tally(
+    context: np.ndarray, suffix: np.ndarray, counts: np.ndarray | None = None
+) -> dict[str, np.ndarray]:
+    """Like `_tally`, with counts of 1 by default, but a run may come out in several parts.
+
+    Only the keys' high bits are sorted, with each place in the low ones, which is much faster.
+    """
+    low = (1 << len(context).bit_length()) - 1
+    order = np.sort(_run_keys(context, suffix) & ~low | np.arange(len(context))) & low
+    context, suffix = np.column_stack([context, suffix]).take(order, axis=0).T
+    keys = _run_keys(context, suffix)
+    one = np.flatnonzero(run_starts(keys))
+    sums = np.diff(one, append=len(keys)) if counts is None else np.add.reduceat(counts[order], one)
+    return {"key": keys[one], "context": context[one], "suffix": suffix[one], "count": sums}
+
+
 def _counted_runs(
     slices: DataFrame, runs_of: Callable[[pa.RecordBatch], Sequence[np.ndarray]], tokens: int
 ) -> GroupedData:
@@ -190,7 +210,7 @@ def _counted_runs(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            runs = _tally(*runs_of(batch))
+            runs = _rough_tally(*runs_of(batch))
             bucket = (runs["key"] >> 32) * buckets >> 32
             starts = np.flatnonzero(run_starts(bucket))
             offsets = np.append(starts, len(bucket))
@@ -234,16 +254,15 @@ def _listed_runs(
             yield _longer_runs(words, *longest)[1:]
 
     def runs_of(batch: pa.RecordBatch) -> Sequence[np.ndarray]:
-        context, suffix = map(np.concatenate, zip(*training_runs(batch)))
-        return context, suffix, np.ones_like(context)
+        return list(map(np.concatenate, zip(*training_runs(batch))))
 
     slices = encoded.select("held_out", "n_tokens", "keys", "tokens")
     return _reaching(_counted_runs(slices, runs_of, tokens), min_count)
 
 
-def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
-    with default_settings(rows.sparkSession, _PROMPT_CLEANUP):
-        rows.write.options(**_PARQUET).parquet(folder.path)
+def _stored_in(folder: Folder, rows: DataFrame, compression: str = "snappy") -> DataFrame:
+    with default_settings(rows.sparkSession, _SETTINGS):
+        rows.write.options(**_PARQUET).parquet(folder.path, compression=compression)
     return folder.read_table(rows.schema)
 
 
@@ -448,7 +467,7 @@ def _summed_weights(
     totals = "slice bigint, " + ", ".join(f"{name} array<double>" for name in _WEIGHTS)
 
     def of_turn(turn: int) -> DataFrame:
-        due = encoded.where(F.pmod(F.xxhash64("slice"), F.lit(_TURNS)) == turn)
+        due = encoded.where(F.col("turn") == turn)
         return _stored_in(
             scratch / f"sums-{turn}",
             _requests(due, frequent, sieves, buckets)
@@ -490,7 +509,7 @@ def score_texts(
         F.coalesce(text_column, F.lit("")).alias("text"),
     )
     with scratch_folder(docs.sparkSession) as scratch:
-        encoded = _stored_in(scratch / "encoded", _encoded(rows))
+        encoded = _stored_in(scratch / "encoded", _encoded(rows), compression="none")
         all_tokens = encoded.select(F.explode("n_tokens")).agg(sum_or_zero("col")).first()[0]
         vocabulary = _stored_in(scratch / "vocabulary", _vocabulary(encoded, all_tokens))
         scored = vocabulary.where(F.col("key") != _BEGIN)
