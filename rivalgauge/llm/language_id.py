@@ -6,6 +6,7 @@ to the small differences between related languages. Each duel is trained by one
 sample; prediction reads whole texts and shuffles nothing.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -25,16 +26,16 @@ from rivalgauge.llm.arrays import (
     owners,
 )
 from rivalgauge.llm.texts import map_texts
+from rivalgauge.llm.vectors import as_matrix
 from rivalgauge.operators.groups import top_rows
 from rivalgauge.sources.folders import stored
 from rivalgauge.sources.tables import local_table
 
 UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 1500
-MAX_DUELS = 2000
 MIN_SCORE = 0.55
 
-# ISO 639-1 codes by language family. All other labels form one more family.
+# ISO 639-1 codes by language family. Other labels get families by how alike their texts are.
 FAMILIES = {
     "austronesian": "id jv mg mi ms su tl".split(),
     "baltic": "lt lv".split(),
@@ -55,6 +56,7 @@ _FEATURE_BITS = 14
 _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 4
 _TEXTS_AT_ONCE = 32
+_FAMILY_SIZE = 8
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BLANK = ord(" ")
 # Every ASCII character but the letters reads as a blank.
@@ -181,13 +183,51 @@ def _fit_duel(examples: pa.Table) -> pa.Table:
     return pa.table({"duel": examples["duel"][:1], "weights": [weights.astype(np.float32)]})
 
 
-def _by_family(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> dict[str, list]:
-    family_of = {code: family for family, codes in families.items() for code in codes}
-    grouped: dict[str, list[str]] = {}
-    for language in sorted(languages):
-        code = language.lower().replace("_", "-").partition("-")[0]
-        grouped.setdefault(family_of.get(code, "other"), []).append(language)
-    return grouped
+def _listed_family(language: str, families: Mapping[str, Sequence[str]]) -> str | None:
+    code = language.lower().replace("_", "-").partition("-")[0]
+    return next((family for family, codes in families.items() if code in codes), None)
+
+
+def _centroid(examples: pa.Table) -> pa.Table:
+    in_order = examples.sort_by("lot")
+    features, values = (pc.list_flatten(in_order[name]) for name in ("features", "values"))
+    total = np.bincount(features.to_numpy(), values.to_numpy(), _FEATURES).astype(np.float32)
+    return pa.table({"lang": examples["lang"][:1], "centroid": [total / np.linalg.norm(total)]})
+
+
+def related_groups(similarities: np.ndarray) -> list[list[int]]:
+    """Small groups of items, by merging the two that are most alike on average again and again.
+
+    The size limit is about that at which the duels between and within groups are fewest. Merging
+    ends at the mean similarity of all pairs, but not before the groups are half full on average.
+    """
+    count = len(similarities)
+    limit = max(_FAMILY_SIZE, math.ceil((2 * count) ** (1 / 3)))
+    groups, sizes = [[item] for item in range(count)], np.ones(count)
+    alike = np.where(np.eye(count), -np.inf, similarities.astype(float))
+    usual = (similarities.sum() - similarities.trace()) / max(count * (count - 1), 1)
+    while True:
+        one, other = sorted(np.unravel_index(alike.argmax(), alike.shape))
+        are_few = np.count_nonzero(sizes) <= max(2 * count / limit, limit)
+        if alike[one, other] <= (usual if are_few else -np.inf):
+            return [sorted(group) for group in groups if group]
+        merged = np.average(alike[[one, other]], axis=0, weights=sizes[[one, other]])
+        groups[one], groups[other] = groups[one] + groups[other], []
+        sizes[one], sizes[other] = len(groups[one]), 0
+        alike[one] = alike[:, one] = np.where(sizes + sizes[one] <= limit, merged, -np.inf)
+        alike[other] = alike[:, other] = -np.inf
+
+
+def _found_families(examples: DataFrame, languages: Sequence[str]) -> dict[str, list[str]]:
+    """Families `other`, `other-2` and so on, by the cosines of the languages' mean n-grams."""
+    whole = examples.where((F.col("excerpt") == 0) & F.col("lang").isin(*languages))
+    found = whole.groupBy("lang").applyInArrow(_centroid, "lang string, centroid array<float>")
+    by_name = found.toArrow().sort_by("lang")
+    names, centroids = by_name["lang"].to_pylist(), as_matrix(by_name["centroid"], np.float32)
+    return {
+        f"other-{number}" if number > 1 else "other": [names[member] for member in group]
+        for number, group in enumerate(related_groups(centroids @ centroids.T), 1)
+    }
 
 
 def fit_identifier(
@@ -201,23 +241,28 @@ def fit_identifier(
 
     Of each language, a hash of the text chooses `texts_per_language` different ones, so copies
     count once. Each is learnt whole and as a short excerpt, which prepares for short texts. No
-    side of a duel gets more texts than that number, and more than `MAX_DUELS` duels are an error,
-    which bounds the model at 64 KiB each.
+    side of a duel gets more texts than that number.
+
+    Labels may be of any style and number. Those that `families` does not list are put into small
+    families by their texts. The model takes 64 KiB a duel, so only the labels set its size: about
+    30 MB for a hundred languages.
     """
     labelled = docs.select(F.col(language_column).cast("string"), text_column).toDF("lang", "text")
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("lot", F.xxhash64("text"))
     lots = labelled.select("lang", "lot").distinct()
     drawn = stored(top_rows(lots, ["lang"], ["lot"], texts_per_language))
-    last_lots = dict(drawn.groupBy("lang").agg(F.max("lot")).head(MAX_DUELS + 2))
-    grouped = _by_family(list(last_lots), families)
+    last_lots = dict(sorted(drawn.groupBy("lang").agg(F.max("lot")).collect()))
+    examples, grouped = _examples(labelled, drawn, last_lots), {}
+    for language in last_lots:
+        grouped.setdefault(_listed_family(language, families), []).append(language)
+    if unlisted := grouped.pop(None, None):
+        examples = stored(examples)
+        for name, languages in _found_families(examples, unlisted).items():
+            grouped.setdefault(name, []).extend(languages)
     fields = [list(grouped.values()), *([[code] for code in codes] for codes in grouped.values())]
     duels = [duel for field in fields for duel in combinations(field, 2)]
-    if len(duels) > MAX_DUELS:
-        raise ValueError(f"{language_column} holds too many languages for so few families")
-    weights = iter(
-        _fit_duels(labelled, drawn, last_lots, duels, texts_per_language) if duels else ()
-    )
+    weights = iter(_fit_duels(examples, duels, texts_per_language) if duels else ())
 
     def tournament(classes: Sequence[str]) -> _Tournament:
         own = [next(weights) for _ in combinations(classes, 2)]
@@ -226,12 +271,20 @@ def fit_identifier(
     return LanguageIdentifier(tournament(list(grouped)), [*map(tournament, grouped.values())])
 
 
+def _examples(labelled: DataFrame, drawn: DataFrame, last_lots: Mapping[str, int]) -> DataFrame:
+    """The sparse vectors of the `drawn` texts and of an `excerpt` of each."""
+    # Filtering by each language's last lot keeps all other texts out of the shuffle.
+    last_lot = F.create_map(*(F.lit(part) for pair in last_lots.items() for part in pair))
+    is_drawn = F.col("lot") <= last_lot.cast("map<string, bigint>")[F.col("lang")]
+    texts = labelled.where(is_drawn).dropDuplicates(["lang", "lot"])
+    excerpt = F.substr("text", F.pmod("lot", F.length("text")) / 2, 8 + F.pmod("lot", 47))
+    both = F.posexplode(F.array("text", excerpt)).alias("excerpt", "text")
+    texts = texts.join(drawn, ["lang", "lot"]).select("lang", "lot", "rank", both)
+    return map_texts(texts, _sparse_vectors, "features array<smallint>, values array<float>")
+
+
 def _fit_duels(
-    labelled: DataFrame,
-    drawn: DataFrame,
-    last_lots: Mapping[str, int],
-    duels: Sequence[tuple[Sequence[str], Sequence[str]]],
-    texts_per_side: int,
+    examples: DataFrame, duels: Sequence[tuple[Sequence[str], Sequence[str]]], texts_per_side: int
 ) -> np.ndarray:
     """The weights of each duel between two lists of languages."""
     places = [
@@ -240,18 +293,9 @@ def _fit_duels(
         for side, codes in zip((1, -1), duel)
         for code in codes
     ]
-    places = local_table(
-        labelled.sparkSession, places, "duel int, side int, lang string, quota int"
-    )
-    # Filtering by each language's last lot keeps all other texts out of the shuffle.
-    last_lot = F.create_map(*(F.lit(part) for pair in last_lots.items() for part in pair))
-    texts = labelled.where(F.col("lot") <= last_lot[F.col("lang")]).dropDuplicates(["lang", "lot"])
-    excerpt = F.substr("text", F.pmod("lot", F.length("text")) / 2, 8 + F.pmod("lot", 47))
-    both = F.posexplode(F.array("text", excerpt)).alias("excerpt", "text")
-    texts = texts.join(drawn, ["lang", "lot"]).select("lang", "lot", "rank", both)
+    schema = "duel int, side int, lang string, quota int"
     fitted = (
-        map_texts(texts, _sparse_vectors, "features array<smallint>, values array<float>")
-        .join(places, "lang")
+        examples.join(local_table(examples.sparkSession, places, schema), "lang")
         .where(F.col("rank") <= F.col("quota"))
         .groupBy("duel")
         .applyInArrow(_fit_duel, "duel int, weights array<float>")
@@ -266,9 +310,9 @@ def identify_languages(
     """Add each whole text's `lang_pred`, its `family`, and a `score` between 0 and 1.
 
     The score grows with the winner's narrowest margin at either level; a half is a toss-up. A
-    complete tie goes to the first language by name. A null text or one without a letter is `und`
-    with score 0, as is every text if no language was learnt. Every row gives one row, repeated or
-    not, and columns with the names above are replaced.
+    complete tie goes to the first family, and in it to the first language by name. A null text or
+    one without a letter is `und` with score 0, as is every text if no language was learnt. Every
+    row gives one row, repeated or not, and columns with the names above are replaced.
     """
     predicted = identifier.predict(text_column)
     return docs.withColumns({name: predicted[name] for name in ("lang_pred", "family", "score")})

@@ -1,14 +1,26 @@
 """Language identification by held-out accuracy, on the sample and on made-up close languages."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
+from dataclasses import replace
+from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rivalgauge.llm.jobs import document_languages
-from rivalgauge.llm.language_id import fit_identifier, identify_languages, keep_identified
+from rivalgauge.llm.language_id import (
+    LanguageIdentifier,
+    fit_identifier,
+    identify_languages,
+    keep_identified,
+    related_groups,
+)
 from tests.llm.corpus import documents, with_clashing_columns
 
 # Languages of a family differ in one syllable only.
@@ -36,6 +48,19 @@ def corpus(spark, first_seed, count=350):
     return documents(spark, texts, langs=langs)
 
 
+def hundred_languages(spark, first_seed, texts_each):
+    """Twenty families of five, with labels such as `hcx_Latn`, whose first letter is the family."""
+
+    def syllables(name, count):
+        chance = random.Random(name)
+        return ["".join(chance.choices(ascii_lowercase, k=3)) for _ in range(count)]
+
+    langs = [f"{family}{own}x_Latn" for family in ascii_lowercase[:20] for own in "abcde"]
+    chance, langs = random.Random(first_seed), langs * texts_each
+    stocks = (syllables(lang[0], 12) + syllables(lang, 4) for lang in langs)
+    return documents(spark, [" ".join(chance.choices(own, k=60)) for own in stocks], langs=langs)
+
+
 @pytest.fixture(scope="module")
 def identifier(spark):
     return fit_identifier(corpus(spark, 0), texts_per_language=40)
@@ -53,6 +78,60 @@ def test_close_languages_are_told_apart_within_their_family(spark, identifier):
     ]
 
 
+def test_a_hundred_unlisted_languages_are_learnt_through_their_real_families(spark):
+    identifier = fit_identifier(hundred_languages(spark, 0, 8))
+    families = ("".join(lang[0] for lang in own.classes) for own in identifier.within_families)
+    assert sorted(families) == [letter * 5 for letter in ascii_lowercase[:20]]
+    rows = identify_languages(hundred_languages(spark, 1, 3), identifier).collect()
+    assert np.mean([row.lang == row.lang_pred for row in rows]) > 0.97
+
+
+@pytest.mark.parametrize("count", [1, 2, 64, 500])
+def test_languages_without_any_kin_still_take_few_duels(count):
+    groups = related_groups(np.eye(count))
+    assert sorted(item for group in groups for item in group) == list(range(count))
+    assert sum(math.comb(len(own), 2) for own in [groups, *groups]) <= 15 * count
+
+
+def plain_prediction(identifier, text):
+    data = re.sub(rb"[^a-z\x80-\xff]", b" ", f" {text.lower()} ".encode())
+    grams = (data[at : at + size] for size in range(1, 5) for at in range(len(data) - size + 1))
+    counts = Counter()
+    for gram in grams:
+        hashed = 0
+        for byte in gram:
+            hashed = (hashed + byte) * 0x9E3779B1 % 2**32
+        counts[hashed >> 18] += gram != b" " and b"  " not in gram
+    vector = {slot: math.sqrt(count / counts.total()) for slot, count in counts.items()}
+
+    def decide(tournament):
+        margins = [[] for _ in tournament.classes]
+        for (one, other), weights in zip(combinations(margins, 2), tournament.weights):
+            one.append(sum(value * float(weights[slot]) for slot, value in vector.items()))
+            other.append(-one[-1])
+        standings = [(sum(m > 0 for m in own), min(own, default=math.inf)) for own in margins]
+        return standings.index(max(standings)), max(standings)[1]
+
+    family, between = decide(identifier.between_families)
+    language, within = decide(identifier.within_families[family])
+    score = 1 / (1 + math.exp(-4 * min(between, within)))
+    return identifier.within_families[family].classes[language], pytest.approx(score, abs=1e-5)
+
+
+def test_predictions_are_those_of_plain_counting_and_duelling(spark, identifier):
+    texts = [f"{invented(lang, n, 3 * n).title()}, 12!" for lang in SYLLABLES for n in range(1, 6)]
+    for row in identify_languages(documents(spark, texts), identifier).collect():
+        assert (row.lang_pred, row.score) == plain_prediction(identifier, row.text)
+
+
+def test_a_complete_tie_goes_to_the_first_language_and_is_not_kept(spark, identifier):
+    tournaments = identifier.between_families, *identifier.within_families
+    between, *within = (replace(each, weights=0 * each.weights) for each in tournaments)
+    undecided, docs = LanguageIdentifier(between, within), documents(spark, [invented("ru", 1)])
+    assert identify_languages(docs, undecided).select("lang_pred", "score").first() == ("da", 0.5)
+    assert keep_identified(docs, undecided).isEmpty()
+
+
 def test_copies_and_partitioning_do_not_change_the_model(spark, identifier):
     again = fit_identifier(
         corpus(spark, 0).union(corpus(spark, 0)).repartition(5), texts_per_language=40
