@@ -1,9 +1,12 @@
 """The main text of web pages, by scoring the element tree.
 
-Furniture such as menus and comments is set aside first. Every remaining paragraph then passes
-points for its length and commas to the containers above it, less with each level, and a
+Furniture that its tag, role or whole name gives away is set aside first. Every remaining paragraph
+then passes points for its length and commas to the containers above it, less with each level, and a
 container's points are discounted by its link density. The best one is kept, with those of its
 siblings that read like part of it. Each page is handled by itself, so nothing is shuffled.
+
+A name that only mentions furniture, such as "side-effects", lowers the weight of an element's
+points. Within the article, such an element stays if it reads like the paragraphs around it.
 """
 
 import re
@@ -45,6 +48,10 @@ _FRAME_WORDS = frozenset(
 )
 _SITE_TITLES = ({"site", "title"}, {"site", "name"}, {"sitetitle"}, {"sitename"})
 _FURNITURE_WORDS = _COMMENT_WORDS | _INTRUSION_WORDS | _FRAME_WORDS
+# Of these words, some say little even as a whole name, and others much as part of one.
+_AMBIGUOUS_WORDS = frozenset({"discussion", "widget"})
+_PAGE_PARTS = ("banner", "footer", "menu", "nav", "sidebar")
+_TELLING_WORDS = _COMMENT_WORDS.union(_ADVERT_WORDS, _PAGE_PARTS) - _AMBIGUOUS_WORDS
 # The marks that a wrapper around the whole page may carry as well.
 _LAYOUT_MARKS = frozenset("form label menu nav side sidebar".split())
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
@@ -57,17 +64,17 @@ _THREAD_HEADING = re.compile(
     re.IGNORECASE,
 )
 _APPENDIX_HEADING = re.compile(
-    rf"{_THREAD_HEADING.pattern}|(\d+ |reader )?(comment|replies|responses)( \(\d+\))?"
+    rf"{_THREAD_HEADING.pattern}|(\d+|reader) responses|(comment|replies|responses) \(\d+\)"
     r"|related (articles|posts|stories)",
     re.IGNORECASE,
 )
 _ADVERT_LABEL = re.compile(
     r"(advertisement|sponsored|anzeige|publicidad|publicité)($| ?[:|–—] | - )", re.IGNORECASE
 )
-_DATE = re.compile(r"\d+[-./:]\d+|\b(19|20)\d\d\b|\bago\b")
+_DATE = re.compile(r"\d+[-./:]\d+|(\w+ (\d+,? )?)?\b(19|20)\d\d\b|(\w+ ){0,2}\bago\b")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "rightsidebar" run their words together.
-_JOINED_ENDING = re.compile("(?=(?:banner|comments|content|footer|menu|nav|sidebar)(?![a-z]))")
+_JOINED_ENDING = re.compile(f"(?=(?:comments|content|{'|'.join(_PAGE_PARTS)})(?![a-z]))")
 
 _SHORTEST_PARAGRAPH = 25
 _FULL_LINE = 80
@@ -76,6 +83,9 @@ _ARTICLE_POINTS = 25
 _HINT_POINTS = 10
 _HEADLINE_FACTOR = 4
 _SIBLING_SHARE = 0.2
+# The weights under a slight and a grave doubt, and how many usual paragraphs overcome each.
+_SLIGHT, _GRAVE = 0.7, 0.2
+_PARAGRAPHS_NEEDED = {_SLIGHT: 0.5, _GRAVE: 1.5}
 _MAX_LINK_DENSITY = 0.5
 # Within the article, elements with more links than this are lists of links.
 _LINK_DENSITY_LIMITS = dict.fromkeys(("div", "ol", "section", "ul"), _MAX_LINK_DENSITY)
@@ -109,16 +119,49 @@ def _mentions(element: Element, words: frozenset[str]) -> bool:
     return any(name & words for name in _names(element))
 
 
+def _is_intrusion(inline: Element) -> bool:
+    return any(name <= _INTRUSION_WORDS or name & _ADVERT_WORDS for name in _names(inline) if name)
+
+
+def _has_content_name(element: Element) -> bool:
+    return any(name <= _CONTENT_WORDS for name in _names(element) if name)
+
+
 def _is_named_content(element: Element) -> bool:
-    names = filter(None, _names(element))
-    return element.tag == "article" or any(name <= _CONTENT_WORDS for name in names)
+    return element.tag == "article" or _has_content_name(element)
+
+
+def _suspect_names(element: Element, blocks: Sequence[Block]) -> list[frozenset[str]]:
+    """An element's names that mention furniture, but for an anchor that repeats its heading."""
+    names = [name for name in _names(element) if name & _FURNITURE_WORDS]
+    if not (names and element.size):
+        return names
+    first = blocks[element.start]
+    if first.owner.tag == "th" and element.tag in ("th", "thead", "tr"):
+        return [name for name in names if "header" not in name]
+    if first.owner.tag in HEADINGS and (title := _words(first.text)) - _FURNITURE_WORDS:
+        if 2 * len(title & (_TELLING_WORDS | _INTRUSION_WORDS)) < len(title):
+            return [name for name in names if name != title]
+    return names
+
+
+def _weight(element: Element, blocks: Sequence[Block]) -> float:
+    """How much the points inside an element count, going by its own names."""
+    words = set().union(*_suspect_names(element, blocks))
+    # Of the headers that are named just so, only an article's own is still there to be weighed.
+    if words - _CONTENT_WORDS <= {"header"}:
+        return 1
+    return _GRAVE if words & _TELLING_WORDS and not _has_content_name(element) else _SLIGHT
 
 
 def _marks(element: Element, blocks: Sequence[Block]) -> set[str]:
-    """What an element's own tag, role, names and first line say against it."""
-    names, roles = _names(element), (element.attributes.get("role") or "").lower().split()
+    """What an element's own tag, role, whole names and first line say against it."""
+    roles = (element.attributes.get("role") or "").lower().split()
     marks = {element.tag} & _FURNITURE_TAGS | set(roles) & _FURNITURE_ROLES
-    marks |= {"masthead" for name in names if name in _SITE_TITLES}
+    marks |= {"masthead" for name in _names(element) if name in _SITE_TITLES}
+    for name in _suspect_names(element, blocks):
+        if name <= _FURNITURE_WORDS or name - _CONTENT_WORDS == {"header"}:
+            marks |= name - _AMBIGUOUS_WORDS - _CONTENT_WORDS
     if element.size:
         first = blocks[element.start]
         if _APPENDIX_HEADING.fullmatch(first.text):
@@ -127,14 +170,18 @@ def _marks(element: Element, blocks: Sequence[Block]) -> set[str]:
             # A larger box merely starts with an advert.
             if element.tag in ("div", "p", "section") and element.size <= 3:
                 marks.add("label")
-        elif first.owner.tag in HEADINGS and element.tag in ("section", first.owner.tag):
-            # An anchor such as "market-share" only repeats its heading.
-            title = _words(first.text)
-            if title - _FURNITURE_WORDS and not title & (_COMMENT_WORDS | _INTRUSION_WORDS):
-                names = [name for name in names if name != title]
-        elif first.owner.tag == "th" and element.tag in ("th", "thead", "tr"):
-            names = [name - {"header"} for name in names]
-    return marks | set().union(*names) & _FURNITURE_WORDS
+    return marks
+
+
+def _is_sentence(block: Block) -> bool:
+    length = len(block.text) - block.link_length
+    return length > _FULL_LINE or (length >= _SHORTEST_PARAGRAPH and block.text[-1] in ".!?。")
+
+
+def _opens_thread(heading: str, headline: str) -> bool:
+    """Whether a heading announces comments, or counts something that is about the headline."""
+    counts_replies = heading[0].isdigit() and heading.rstrip("\"'”’»").endswith(headline, 2)
+    return bool(_THREAD_HEADING.fullmatch(heading) or (headline and counts_replies))
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:
@@ -160,14 +207,16 @@ class _Totals:
 
 
 def _thread_entries(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
-    """Boxes that fill their parent and each open with a linked or dated line, as comments do."""
+    """Boxes that fill their parent and each open with a link or a dated name, as comments do."""
 
     def is_signed(element: Element) -> bool:
         if element.tag not in ("article", "div", "li") or not 1 < element.size < 9:
             return False
         first = blocks[element.start]
-        is_marked = first.link_length or _DATE.search(first.text)
-        return len(first.text) < 60 and first.owner.tag not in HEADINGS and bool(is_marked)
+        if len(first.text) >= 60 or first.owner.tag in HEADINGS:
+            return False
+        name, dates = _DATE.subn("", first.text)
+        return bool(first.link_length or (dates and any(map(str.isalpha, name))))
 
     threads = defaultdict(list)
     for element in filter(is_signed, elements):
@@ -217,11 +266,12 @@ def _marked(
 ) -> set[Element]:
     """The elements with marks, those inside them, and those under the heading of a thread.
 
-    One that wraps the page's content is spared, and so are the headings of an article's header.
+    One that wraps the page's content is spared, and so are an article's own headings and lead.
     """
     prose = _Totals(len(block.text) - block.link_length for block in blocks)
     headlines = _Totals(block.owner.tag == "h1" for block in blocks)
-    headings = _Totals(block.owner.tag in HEADINGS for block in blocks)
+    opening = _Totals(block.owner.tag in HEADINGS or _is_sentence(block) for block in blocks)
+    headline = next((block.text for block in reversed(blocks) if block.owner.tag == "h1"), "")
     main = next((element for element in elements if element.tag == "main"), None)
     spared, furniture, in_article, in_own_header = set(_lineage(main)), set(), set(), set()
     entries, nested = _thread_entries(elements, blocks), _nested_articles(elements, blocks)
@@ -231,7 +281,7 @@ def _marked(
         if element in wrappers:
             marks -= _LAYOUT_MARKS
         is_subheading = tag in HEADINGS and element.size and not headlines[element]
-        if is_subheading and _THREAD_HEADING.fullmatch(blocks[element.start].text):
+        if is_subheading and _opens_thread(blocks[element.start].text, headline):
             thread_levels.setdefault(parent, tag)
         elif is_subheading and tag <= thread_levels.get(parent, ""):
             del thread_levels[parent]
@@ -245,9 +295,10 @@ def _marked(
         holds_page = headlines[element] and 2 * prose[element] > prose[elements[0]]
         if element in spared or (holds_page and tag in _CONTAINERS and not marks & {"header"}):
             marks = set()
-        is_own_header = marks == {"header"} and parent in in_article and parent not in furniture
+        is_header = marks == {"header"} and parent not in furniture
+        is_own_header = is_header and (parent in in_article or _mentions(element, _CONTENT_WORDS))
         if is_own_header or (parent in in_own_header and not marks):
-            (in_own_header if headings[element] else furniture).add(element)
+            (in_own_header if opening[element] else furniture).add(element)
         elif marks or parent in furniture:
             furniture.add(element)
     return furniture
@@ -257,12 +308,12 @@ class _ScoredPage:
     """A page without its furniture, and the points of its containers."""
 
     def __init__(self, html: str) -> None:
-        elements, self._blocks = parse_page(html, lambda span: _mentions(span, _INTRUSION_WORDS))
+        elements, self._blocks = parse_page(html, _is_intrusion)
         furniture = _furniture(elements, self._blocks)
         self._elements = [element for element in elements if element not in furniture]
         self._adverts = {
             (element.parent, element.start, element.end)
-            for element in furniture
+            for element in elements
             if _mentions(element, _ADVERT_WORDS)
         }
         counted = [(block, block.owner not in furniture) for block in self._blocks]
@@ -270,11 +321,17 @@ class _ScoredPage:
         self._length = _Totals(counts * len(block.text) for block, counts in counted)
         self._links = _Totals(counts * block.link_length for block, counts in counted)
         self._headlines = _Totals(counts and block.owner.tag == "h1" for block, counts in counted)
+        self._inner_points = _Totals(counts and _points(block.text) for block, counts in counted)
         self._points, self._own_points = Counter(), Counter()
+        self._own_weight = {element: _weight(element, self._blocks) for element in self._elements}
+        self._weight: dict[Element | None, float] = {None: 1}
         self._container: dict[Element | None, Element | None] = {None: None}
         for element in self._elements:
             above = self._container[element.parent]
             self._container[element] = element if self._is_container(element) else above
+            if self._headlines[element] and 2 * self._length[element] > self._length[elements[0]]:
+                self._own_weight[element] = 1
+            self._weight[element] = min(self._weight[element.parent], self._own_weight[element])
         self._headed: set[Element] = set()
         for block, counts in counted:
             if counts:
@@ -282,11 +339,16 @@ class _ScoredPage:
 
     def main_text(self) -> str:
         """The blocks of the best container and its kept siblings, without lists of links."""
-        if not self._points:
+        eligible = [
+            each for each in self._points if self._weight[each] > _GRAVE or _is_named_content(each)
+        ]
+        if not eligible:
             return ""
-        best = self._widened(max(self._points, key=self._score))
-        kept, reach = {best}, best.end
+        best = self._widened(max(eligible, key=self._score))
+        kept, reach, unconvincing = {best}, best.end, self._unconvincing(best)
         for element in self._elements:
+            if element in unconvincing:
+                continue
             if element.parent in kept:
                 if self._link_density(element) <= _LINK_DENSITY_LIMITS.get(element.tag, 1):
                     kept.add(element)
@@ -304,13 +366,16 @@ class _ScoredPage:
 
     def _pass_up(self, block: Block) -> None:
         points, container = _points(block.text), self._container[block.owner]
-        self._own_points[container.start, container.end] += points
+        weight = self._weight[block.owner]
+        self._own_points[container.start, container.end] += points * weight
         if block.owner.tag == "h1":
             self._headed.add(container)
         for share in _LEVEL_SHARES:
             if container is None:
                 break
-            self._points[container] += share * points
+            # Points under a grave doubt stay inside the doubted element.
+            if weight > _GRAVE or self._weight[container] == _GRAVE:
+                self._points[container] += share * points * weight
             container = self._container[container.parent]
 
     def _bonus(self, element: Element) -> int:
@@ -333,7 +398,44 @@ class _ScoredPage:
 
     def _score(self, element: Element) -> float:
         points = self._points[element] * (_HEADLINE_FACTOR if element in self._headed else 1)
-        return (points + self._bonus(element)) * (1 - self._link_density(element))
+        score = (points + self._bonus(element)) * (1 - self._link_density(element))
+        # Under a grave doubt, a container loses to any other that has a whole paragraph.
+        return score if self._weight[element] > _GRAVE else score / (score + 1)
+
+    def _unconvincing(self, best: Element) -> set[Element]:
+        """The doubted elements whose points and links do not show them to be part of `best`.
+
+        One convinces if it and its namesakes hold most of the article, or if it is worth enough of
+        the article's usual paragraphs. Under a grave doubt, it must also lie between others.
+        """
+        trusted = {
+            place: _points(block.text)
+            for place, block in enumerate(self._blocks[best.start : best.end], best.start)
+            if self._weight.get(block.owner, 0) >= min(self._weight[best], _SLIGHT)
+            if block.owner.tag not in HEADINGS and len(block.text) >= _SHORTEST_PARAGRAPH
+        }
+        total, first, last = sum(trusted.values()), min(trusted, default=0), max(trusted, default=0)
+        # Namesakes are the elements that are doubted for the same words.
+        words, by_words = {None: None}, Counter()
+        for element in self._elements:
+            own = self._own_weight[element] < 1 and _suspect_names(element, self._blocks)
+            words[element] = _FURNITURE_WORDS & set().union(*own) if own else words[element.parent]
+        for place, points in trusted.items():
+            by_words[words[self._blocks[place].owner]] += points
+
+        def convinces(element: Element) -> bool:
+            weight = self._own_weight[element]
+            if not trusted:
+                return weight > _GRAVE or 2 * self._length[element] > self._length[best]
+            is_heading = element.tag in HEADINGS or (self._headlines[element] and self._bonus(best))
+            if weight > _GRAVE and (is_heading or 2 * by_words[words[element]] > total):
+                return True
+            points = self._inner_points[element] * (1 - self._link_density(element))
+            is_placed = weight > _GRAVE or first < element.start <= last
+            return is_placed and points >= _PARAGRAPHS_NEEDED[weight] * total / len(trusted)
+
+        doubted = (each for each in self._elements if self._own_weight[each] < 1)
+        return {element for element in doubted if element is not best and not convinces(element)}
 
     def _widened(self, best: Element) -> Element:
         """The article or outermost section around `best`, or its outermost mere wrapper."""
@@ -355,6 +457,8 @@ class _ScoredPage:
         """
         if self._link_density(sibling) > _MAX_LINK_DENSITY / 2:
             return False
+        if self._weight[sibling] < self._weight[best] and sibling.tag not in ("section", *_PROSE):
+            return False
         if self._headlines[sibling] and not self._headlines[best] and sibling.start < best.start:
             return True
         kind = best.tag, best.attributes.get("class")

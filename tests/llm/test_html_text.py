@@ -1,6 +1,7 @@
 """Main text extraction on made-up pages of several layouts."""
 
 import html
+import random
 import re
 
 import pytest
@@ -70,6 +71,23 @@ LAYOUTS = {
     "menus in lines and tables": f"""<div><table><tr><td><a href="/">Home</a></table>{BODY}
         <p><a href="/a">About</a> | <a href="/c"><b>Con</b>tact</a></p></div>""",
     "class that tells a state": f'<article class="post comments-open">{MINOR_BODY}</article>',
+    "post in a widget": f"""<div class="widget Blog">{BODY.replace("h1", "h3")}</div>
+        <div class="widget Links"><ul>{LINKS}</ul></div><div>All rights are reserved here.</div>""",
+    "name of a series": f'<article class="post newsletter-post">{MINOR_BODY}</article>',
+    "page builder": "<article>"
+    + re.sub("<(h1|p)>.*?</\\1>", r'<div class="builder-widget-container">\g<0></div>', BODY),
+    "body with a script's hook": f"""<article><h1>Flood</h1>
+        <div class="article-body js-share-selection"><p>{ONE}<p>Short.<p>{TWO}</div></article>""",
+    "lead in the header": f"""<article><header><h1>Flood</h1><p>By Ann Miller, on 3 May 2024</p>
+        <p>{ONE}</p></header><p>Short.<p>{TWO}</article>""",
+    "headline in a named header": f"""<div class="site-header"><h1>Site</h1></div><div>
+        <div class="post-header"><h1>Flood</h1><p>By Ann</p></div>
+        <div class="post-body"><p>{ONE}<p>Short.<p>{TWO}</div></div>""",
+    "thread that cites the headline": f"""<article>{BODY}<section class="feedback">
+        <h2>3 thoughts on “Flood”</h2>{f"<p>{CHATTER}" * 3}</section></article>""",
+    "doubted boxes without prose": f"""<article><h1>Flood</h1><p>{ONE}
+        <div class="share-buttons">Tell a friend</div><div class="ad-box">Buy it now, today.</div>
+        <p>Short.<p>{TWO}<div class="comment-area">{f"<p>{CHATTER}" * 40}</div></article>""",
 }
 
 
@@ -84,6 +102,61 @@ def test_dated_parts_of_an_article_are_no_comments():
     assert main_text(f"<article><h1>Flood</h1>{parts}</article>") == expected
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        f'<section id="discussion"><h2>Discussion</h2><p>{TWO}</p></section>',
+        f'<div id="side-effects"><p>{TWO}</p></div>',
+        f'<div class="cookie-recipe"><p>{TWO}</p><p>Add <span class="cookie-name">it</span></div>',
+        f"<section><h2>Responses</h2><p>{TWO}</p></section>",
+        f"<ol><li><p>1998</p><p>{ONE}</p><li><p>3 May 2001</p><p>{TWO}</p></ol>",
+        f'<div class="menu-planning"><p>{ONE}<p>{TWO}</div><p>{ONE}</p>',
+        f'<section id="ad-hoc-repairs"><h2>Ad hoc repairs</h2><p>{TWO}</p></section>',
+    ],
+)
+def test_no_word_in_a_name_or_heading_takes_prose_out_of_an_article(part):
+    words = re.sub("<[^>]*>", " ", part).split()
+    assert main_text(f"<article>{BODY}{part}</article>") == " ".join([ARTICLE, *words])
+
+
+def plain_choice(boxes):
+    """The numbers of the boxes to keep, for unnamed boxes of `(text, is_link)` under the body."""
+
+    def links(paragraphs):
+        lengths = [(len(text), is_link) for text, is_link in paragraphs]
+        return sum(size * is_link for size, is_link in lengths) / sum(size for size, _ in lengths)
+
+    points = [sum(1 + t.count(",") + min(len(t) / 100, 3) for t, _ in box) for box in boxes]
+    scores = [own * (1 - links(box)) for own, box in zip(points, boxes)]
+    if sum(points) / 2 * (1 - links(sum(boxes, []))) > max(scores):
+        return [number for number, box in enumerate(boxes) if links(box) <= 0.5]
+    best = scores.index(max(scores))
+    return [
+        number
+        for number, box in enumerate(boxes)
+        if number == best or (links(box) <= 0.25 and points[number] >= max(10, points[best] / 5))
+    ]
+
+
+def test_unnamed_pages_are_scored_as_by_the_plain_definition():
+    chance = random.Random(0)
+
+    def paragraph():
+        words = chance.choices(["river", "mill,", "overnight"], [9, 1, 9], k=chance.randint(12, 70))
+        return " ".join(words), chance.random() < 0.2
+
+    for _ in range(300):
+        boxes = [[paragraph() for _ in range(chance.randint(2, 6))] for _ in range(3)]
+        marked = ("".join(f"<p>{'<a href=x>' * link}{t}</p>" for t, link in box) for box in boxes)
+        expected = " ".join(text for kept in plain_choice(boxes) for text, _ in boxes[kept])
+        assert main_text("".join(map("<div>{}</div>".format, marked))) == expected
+
+
+def test_of_equal_containers_the_first_wins():
+    page = f"<div class='story'><p>{ONE}</div><div class='entry'><p>{ONE[::-1]}</div>"
+    assert main_text(page) == ONE
+
+
 def test_nested_articles_are_kept_where_they_are_all_there_is():
     entries = f"<article><p>{ONE}</p></article><article><p>{TWO}</p></article>"
     assert main_text(f"<article><h1>Flood</h1>{entries}</article>") == f"Flood {ONE} {TWO}"
