@@ -1,31 +1,29 @@
 """Nearest neighbours by inner product, from a vantage-point tree per shard.
 
-Vectors are dealt to shards by a hash of their id, so no group of copies can crowd one, and the
-queries are dealt to blocks. A task builds one shard's tree and takes one block of queries through
-it. Only its best candidates per query are shuffled and merged.
-
-One more coordinate brings all vectors of a shard to the same length. The largest inner product is
-then the smallest Euclidean distance, for which the triangle inequality holds.
+The trees work in the metric that `regions` describes. Vectors are first split among a few top-level
+vantage points, so that a query can pass over whole shards. Each shard's tree is built once, and
+blocks of queries are taken through it. Only a shard's best candidates per query are shuffled.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivalgauge.llm.arrays import chunks, distinct, place_in_run, run_starts
-from rivalgauge.llm.vectors import as_matrix, is_usable, paired_dots
+from rivalgauge.llm.arrays import chunks
+from rivalgauge.llm.regions import ROUNDING, RegionIndex, Search, distances, lifted
+from rivalgauge.llm.shards import BLOCK_SIZE, SHARD_SIZE, Arrays
+from rivalgauge.llm.vectors import Best, as_matrix, is_usable, paired_dots, without_spare_copies
 from rivalgauge.operators.groups import top_rows
 from rivalgauge.sources.folders import stored
 
 _FOUND = "query_id bigint, id bigint, score double"
-_ROUNDING = 1e-6
+_QUERIES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -34,130 +32,109 @@ class TreeSearch:
 
     A subtree is skipped if `factor` times its least possible distance exceeds that of the worst
     neighbour so far: 1 is exact, and more is faster. `audit_queries` of the queries are also
-    answered by brute force. If the recall on them is below `min_recall`, the search is repeated
-    with factor 1.
+    answered by brute force. If the recall on them is below `min_recall`, the same trees are
+    searched again with factor 1.
     """
 
     factor: float = 1.25
     leaf_size: int = 128
-    shard_size: int = 32_768
-    block_size: int = 8192
+    shard_size: int = SHARD_SIZE
+    block_size: int = BLOCK_SIZE
     audit_queries: int = 256
     min_recall: float = 0.95
 
 
-class _Best:
-    """The best `k` candidates so far of each query, by score and then by smaller id."""
+class _Nearest(Best):
+    """The best candidates so far of queries that have a `vector`."""
 
     def __init__(self, queries: pa.Table, k: int) -> None:
-        self.query_ids, self.vectors = queries["id"].to_numpy(), as_matrix(queries["vector"])
+        super().__init__(queries, k, np.float64(-np.inf))
+        self.vectors = as_matrix(queries["vector"])
         self.lengths = np.linalg.norm(self.vectors, axis=1)
-        self.scores = np.full((len(queries), k), -np.inf)
-        self.ids = np.zeros((len(queries), k), np.int64)
 
-    def offer(self, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Let the queries with these row numbers consider the given candidates."""
-        slack = _ROUNDING * self.lengths[queries] * np.linalg.norm(vectors, axis=1).max()
+    def consider(self, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Let the queries with these row numbers consider all the given candidates."""
+        slack = ROUNDING * self.lengths[queries] * np.linalg.norm(vectors, axis=1).max()
         hopeful = self.vectors[queries] @ vectors.T >= (self.scores[queries, -1] - slack)[:, None]
-        rows, columns = np.nonzero(hopeful & (self.query_ids[queries, None] != ids))
-        rows, k = queries[rows], self.scores.shape[1]
-        touched = distinct(rows)
-        owner = np.append(np.repeat(touched, k), rows)
-        scores = np.append(self.scores[touched], paired_dots(self.vectors, rows, vectors, columns))
-        ids = np.append(self.ids[touched], ids[columns])
-        order = np.lexsort((ids, -scores, owner))
-        order = order[place_in_run(run_starts(owner[order])) < k].reshape(-1, k)
-        self.scores[touched], self.ids[touched] = scores[order], ids[order]
-
-    def found(self) -> pa.Table:
-        rows, places = np.nonzero(self.scores > -np.inf)
-        columns = [self.query_ids[rows], self.ids[rows, places], self.scores[rows, places]]
-        return pa.table(columns, ["query_id", "id", "score"])
-
-
-class _Fork(NamedTuple):
-    """Points within `radius` of `vantage` lie under `inner`. A leaf is an array of row numbers."""
-
-    vantage: np.ndarray
-    radius: float
-    inner: "_Fork | np.ndarray"
-    outer: "_Fork | np.ndarray"
-
-
-def _distances(cosines: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
-
-
-def _build(points: np.ndarray, rows: np.ndarray, leaf_size: int) -> _Fork | np.ndarray:
-    if len(rows) <= leaf_size:
-        return rows
-    own = points[rows]
-    # A point on the rim spreads the distances most.
-    vantage = own[np.argmin(own @ own[0])].copy()
-    distances = _distances(own @ vantage)
-    inner, outer = np.array_split(np.argsort(distances, kind="stable"), 2)
-    halves = (_build(points, rows[half], leaf_size) for half in (inner, outer))
-    return _Fork(vantage, distances[inner[-1]], *halves)
-
-
-def search_shard(
-    shard: pa.Table, queries: pa.Table, k: int, how: TreeSearch
-) -> tuple[pa.Table, int]:
-    """The best `k` of one shard for each query, and the number of candidates that were scored."""
-    shard, best = shard.sort_by("id"), _Best(queries, k)
-    ids, vectors = shard["id"].to_numpy(), as_matrix(shard["vector"])
-    lengths = np.linalg.norm(vectors, axis=1)
-    longest = lengths.max()
-    points = np.column_stack([vectors / longest, np.sqrt(1 - (lengths / longest) ** 2)])
-    probes = np.column_stack([best.vectors / best.lengths[:, None], np.zeros(len(queries))])
-
-    def visit(node: _Fork | np.ndarray, rows: np.ndarray, gaps: np.ndarray, at_home: bool) -> int:
-        """`gaps` bound the distances to the subtree from below; they are -1 on the way home."""
-        if at_home:
-            wanted = gaps < 0
-        else:
-            worst = _distances(best.scores[rows, -1] / (best.lengths[rows] * longest))
-            wanted = how.factor * (gaps - _ROUNDING) <= worst
-        rows, gaps = rows[wanted], gaps[wanted]
-        if not len(rows):
-            return 0
-        if not isinstance(node, _Fork):
-            rows = rows if at_home else rows[gaps >= 0]
-            best.offer(rows, ids[node], vectors[node])
-            return len(rows) * len(node)
-        beyond = _distances(probes[rows] @ node.vantage) - node.radius
-        crossing = np.maximum(gaps, np.abs(beyond))
-        inner = visit(node.inner, rows, np.where(beyond > 0, crossing, gaps), at_home)
-        return inner + visit(node.outer, rows, np.where(beyond > 0, gaps, crossing), at_home)
-
-    tree = _build(points, np.arange(len(ids)), how.leaf_size)
-    everyone, no_gaps = np.arange(len(queries)), np.full(len(queries), -1.0)
-    # Each query's own leaf comes first, which gives the other leaves a distance to beat.
-    scored = visit(tree, everyone, no_gaps, True) + visit(tree, everyone, no_gaps, False)
-    return best.found(), scored
-
-
-def _searched(points: DataFrame, queries: DataFrame, k: int, how: TreeSearch) -> DataFrame:
-    blocks = max(1, math.ceil(queries.count() / how.block_size))
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(points.count() / how.shard_size), math.ceil(cores / blocks))
-
-    def one_of(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def search(tile: pa.Table) -> pa.Table:
-        asked, shard = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
-        return search_shard(shard, asked, k, how)[0] if len(shard) and len(asked) else pa.table({})
-
-    held = points.withColumns({"asks": F.lit(False), "shard": one_of(shards)})
-    asking = queries.withColumns({"asks": F.lit(True), "block": one_of(blocks)})
-    tiles = held.withColumn("block", each_of(blocks)).unionByName(
-        asking.withColumn("shard", each_of(shards))
-    )
-    return _merged(tiles.groupBy("dimensions", "shard", "block").applyInArrow(search, _FOUND), k)
+        rows, columns = np.nonzero(hopeful)
+        rows = queries[rows]
+        self.offer(rows, ids[columns], paired_dots(self.vectors, rows, vectors, columns))
+
+
+class VantageTree(NamedTuple):
+    """A balanced tree over `vectors`, which are in the order of its leaves.
+
+    Node n has the children 2n and 2n + 1. The first half of its vectors lies within `radii[n]` of
+    `vantages[n]`, and the second half no nearer.
+    """
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    longest: float
+    leaf_size: int
+    vantages: np.ndarray
+    radii: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> "VantageTree":
+        """Split at the median distance until a leaf holds at most `leaf_size` vectors."""
+        (points, longest), order = lifted(vectors.astype(np.float64)), np.arange(len(ids))
+        nodes = 2 * len(ids) // leaf_size + 2
+        vantages, radii = np.zeros((nodes, points.shape[1])), np.zeros(nodes)
+        waiting = [(1, order)]
+        for node, rows in waiting:
+            if len(rows) > leaf_size:
+                own, middle = points[rows], len(rows) // 2
+                # A point on the rim spreads the distances most.
+                vantages[node] = own[np.argmin(own @ own[0])]
+                apart = distances(own @ vantages[node])
+                nearest_first = np.argsort(apart, kind="stable")
+                rows[:], radii[node] = rows[nearest_first], apart[nearest_first[middle - 1]]
+                waiting += (2 * node, rows[:middle]), (2 * node + 1, rows[middle:])
+        return cls(ids[order], vectors[order], longest, leaf_size, vantages, radii)
+
+    def search(self, queries: pa.Table, k: int, factor: float) -> tuple[pa.Table, int]:
+        """Each query's best `k`, and the number of candidates that were scored."""
+        best = _Nearest(queries, k)
+        probes = np.column_stack([best.vectors / best.lengths[:, None], np.zeros(len(queries))])
+
+        def visit(node: int, held: range, rows: np.ndarray, gaps: np.ndarray, at_home: bool) -> int:
+            """`gaps` bound the distances to the subtree from below; they are -1 on the way home."""
+            if at_home:
+                wanted = gaps < 0
+            else:
+                worst = distances(best.scores[rows, -1] / (best.lengths[rows] * self.longest))
+                wanted = factor * (gaps - ROUNDING) <= worst
+            rows, gaps = rows[wanted], gaps[wanted]
+            if not len(rows):
+                return 0
+            if len(held) <= self.leaf_size:
+                rows, leaf = rows if at_home else rows[gaps >= 0], slice(held.start, held.stop)
+                best.consider(rows, self.ids[leaf], self.vectors[leaf].astype(np.float64))
+                return len(rows) * len(held)
+            beyond = distances(probes[rows] @ self.vantages[node]) - self.radii[node]
+            crossing, middle = np.maximum(gaps, np.abs(beyond)), len(held) // 2
+            inward, outward = np.where(beyond > 0, [crossing, gaps], [gaps, crossing])
+            inner = visit(2 * node, held[:middle], rows, inward, at_home)
+            return inner + visit(2 * node + 1, held[middle:], rows, outward, at_home)
+
+        root = 1, range(len(self.ids)), np.arange(len(queries)), np.full(len(queries), -1.0)
+        # Each query's own leaf comes first, which gives the other leaves a distance to beat.
+        scored = visit(*root, True) + visit(*root, False)
+        return best.found(), scored
+
+
+def _in_trees(k: int, how: TreeSearch, factor: float) -> Search:
+    def build(shard: pa.Table) -> Arrays:
+        vectors = pc.list_flatten(shard["vector"]).to_numpy().reshape(len(shard), -1)
+        held = without_spare_copies(shard["id"].to_numpy(), vectors, k)
+        return VantageTree.of(*held, how.leaf_size)._asdict()
+
+    def search(index: Arrays, block: pa.Table) -> pa.Table:
+        tree, parts = VantageTree(**index), chunks(len(block), _QUERIES_AT_ONCE)
+        return pa.concat_tables(tree.search(block[part], k, factor)[0] for part in parts)
+
+    return Search(build, search, "double", how.shard_size, how.block_size, factor)
 
 
 def _scanned(points: DataFrame, queries: pa.Table, k: int) -> DataFrame:
@@ -165,7 +142,7 @@ def _scanned(points: DataFrame, queries: pa.Table, k: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_length = {
-            dimensions: _Best(queries.filter(pc.field("dimensions") == dimensions), k)
+            dimensions: _Nearest(queries.filter(pc.field("dimensions") == dimensions), k)
             for dimensions in queries["dimensions"].unique().to_pylist()
         }
         for batch in batches:
@@ -173,15 +150,11 @@ def _scanned(points: DataFrame, queries: pa.Table, k: int) -> DataFrame:
                 rows = batch.filter(pc.equal(batch["dimensions"], dimensions))
                 for part in chunks(len(rows), 256):
                     ids, vectors = rows["id"][part].to_numpy(), as_matrix(rows["vector"][part])
-                    best.offer(np.arange(len(best.query_ids)), ids, vectors)
+                    best.consider(np.arange(len(best.query_ids)), ids, vectors)
         for best in by_length.values():
             yield from best.found().to_batches()
 
-    return _merged(points.mapInArrow(scan, _FOUND), k)
-
-
-def _merged(found: DataFrame, k: int) -> DataFrame:
-    return top_rows(found, ["query_id"], [F.desc("score"), "id"], k)
+    return top_rows(points.mapInArrow(scan, _FOUND), ["query_id"], [F.desc("score"), "id"], k)
 
 
 def _recall(found: DataFrame, truth: DataFrame) -> float:
@@ -218,11 +191,12 @@ def nearest_neighbours(
 
     points, asking = prepared(vectors), prepared(queries)
     sample = asking.orderBy(F.xxhash64("id"), "id").limit(how.audit_queries).toArrow()
-    truth = _scanned(points, sample, k)
-    found = stored(_searched(points, asking, k, how))
+    truth, relaxed = _scanned(points, sample, k), _in_trees(k, how, how.factor)
+    index = RegionIndex(points, relaxed)
+    found = stored(index.best(asking, k, relaxed))
     recall = _recall(found, truth)
     if recall < how.min_recall:
-        found = stored(_searched(points, asking, k, replace(how, factor=1)))
+        found = stored(index.best(asking, k, _in_trees(k, how, factor=1)))
         recall = _recall(found, truth)
     neighbour = F.col("id").alias(id_column)
     return found.select(

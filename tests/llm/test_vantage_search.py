@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rivalgauge.llm import vantage_search
 from rivalgauge.llm.jobs import embedding_neighbours
-from rivalgauge.llm.vantage_search import TreeSearch, nearest_neighbours, search_shard
+from rivalgauge.llm.vantage_search import TreeSearch, VantageTree, nearest_neighbours
 from rivalgauge.llm.vectors import unit_rows
-from tests.llm.corpus import UNUSABLE_VECTORS, embeddings, with_clashing_columns
+from tests.llm.corpus import UNUSABLE_VECTORS, clustered, embeddings, with_clashing_columns
 
 
 def every_candidate(vectors, every, k=20):
@@ -41,12 +42,36 @@ def test_factor_one_is_exact_also_among_copies_and_unequal_lengths(spark, dimens
 def test_a_larger_factor_prunes_more():
     vectors = unit_rows(np.random.default_rng(0).normal(size=(8000, 4)))
     shard = pa.table({"id": np.arange(8000), "vector": list(vectors)})
-    scored = [
-        search_shard(shard, shard[:50], 10, TreeSearch(factor, 16))[1] for factor in (1, 2, 8)
-    ]
+    tree = VantageTree.of(np.arange(8000), vectors, 16)
+    scored = [tree.search(shard[:50], 10, factor)[1] for factor in (1, 2, 8)]
     assert 50 * 8000 / 4 > scored[0] > scored[1] > scored[2]
 
 
+def test_each_tree_is_built_once_and_clustered_queries_pass_over_most(spark, monkeypatch):
+    built, reached = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    in_trees = vantage_search._in_trees
+
+    def counting(*arguments):
+        how = in_trees(*arguments)
+
+        def build(shard):
+            built.add(len(shard))
+            return how.build(shard)
+
+        def search(index, block):
+            reached.add(len(index["ids"]) * len(block))
+            return how.search(index, block)
+
+        return how._replace(build=build, search=search)
+
+    monkeypatch.setattr(vantage_search, "_in_trees", counting)
+    vectors = clustered(3000, 32)
+    rows, how = embeddings(spark, vectors), TreeSearch(factor=1, shard_size=50, block_size=2)
+    found = nearest_neighbours(rows, rows.where("vec_id % 29 = 0"), how=how).collect()
+    assert recall(found, every_candidate(vectors, 29)) == 1
+    assert built.value == 3000 and reached.value < 0.15 * 3000 * 104
+
+
 def test_the_audit_measures_recall_and_falls_back_on_exact_search(spark):
     vectors = np.random.default_rng(0).normal(size=(2000, 16))
     rows, expected = embeddings(spark, vectors), every_candidate(vectors, 50)
