@@ -10,8 +10,9 @@
    its close edges lead. A pair is counted in the later of its two homes only, so links are
    symmetric. Tasks verify them in double precision and pass on counts and a forest, never pairs.
 4. The recall is audited against brute force, and the search is widened until it is high enough.
-   Points are drawn until enough different groups of linked ones are met, or none is left: the
-   rarer links are, the more the audit costs, up to comparing all pairs of a space.
+   Points are drawn until enough different groups of linked ones are met, within a fixed budget. If
+   links are too rare for that, decoys are planted just inside the threshold of some drawn points.
+   They take the same search, but have no `copies`, so they count for nothing and connect nothing.
 
 Points within half the linking angle of a centre are all linked with each other. They have a cell
 of their own, a core, which only others need to search. A huge group of near copies therefore
@@ -43,6 +44,9 @@ _CORE = 1 << 62
 _SEARCH_MARGIN = 1e-3
 # About so many vector components are sent to the tasks for one pass of the audit.
 _COMPONENTS_IN_DRAW = 1 << 22
+# A decoy's cosine lies this share of the way from the threshold to 1.
+_DECOY_MARGIN = 0.05
+_DECOY_MARK = b"decoy"
 
 _POINT = ["point", "space", "id", "copies"]
 _CLUSTER = ["space", "cluster"]
@@ -61,6 +65,8 @@ class GraphIndex:
     The audit draws about `audit_size` points, and then more until it has met `audit_groups` groups
     of linked ones. It takes the mean share of links found separately for points with 1 to 7
     partners, 8 to 63 and so on. The least mean is the recall, so a large group hides no lost pairs.
+    It draws no more than about `audit_budget` points, and then adds `audit_groups` decoys as a
+    class of their own. Without a budget, it may go on until it has compared all pairs.
     """
 
     shard_size: int = 1024
@@ -75,6 +81,7 @@ class GraphIndex:
     audit_size: int = 2048
     min_recall: float = 0.97
     audit_groups: int = 512
+    audit_budget: int | None = 8192
 
     @property
     def width(self) -> int:
@@ -224,7 +231,8 @@ def _search_tile(tile: pa.Table, threshold: float, beam: int) -> pa.Table:
         partners = np.flatnonzero(linked[row, :row])
         links[row] += copies[partners].sum()
         links[partners] += copies[row]
-        merge_classes(labels, np.append(partners, row))
+        if copies[row]:
+            merge_classes(labels, np.append(partners[copies[partners] > 0], row))
     found = pa.table({"point": tile["point"], "id": ids, "links": links, "least": labels})
     return found.filter(pa.array(links > 0))
 
@@ -269,11 +277,15 @@ def _links(points: DataFrame, levels: int, threshold: float, how: GraphIndex) ->
     cells = stored(_memberships(placed).groupBy("space", "cell").agg(parts))
     nodes = stored(_with_edges(placed, cells, threshold, how))
     in_cores = placed.where(F.col("home") >= _CORE)
+    is_real = F.col("copies") > 0
     cores = in_cores.groupBy("space", "home").agg(
-        F.sum("copies").alias("together"), F.min("id").alias("least")
+        F.sum("copies").alias("together"), F.min(F.when(is_real, F.col("id"))).alias("least")
     )
     within_cores = join_summary(in_cores, cores, ["space", "home"]).select(
-        "point", "id", (F.col("together") - F.col("copies")).alias("links"), "least"
+        "point",
+        "id",
+        (F.col("together") - F.col("copies")).alias("links"),
+        F.when(is_real, F.col("least")).alias("least"),
     )
     return _searched(nodes, cells, threshold, how).unionByName(within_cores)
 
@@ -311,18 +323,42 @@ def _true_links(points: DataFrame, sample: pa.Table, threshold: float) -> DataFr
     )
 
 
-def _audit_truth(points: DataFrame, threshold: float, how: GraphIndex) -> DataFrame:
-    """The true links of points from `audit_groups` groups, or of all points if there are fewer."""
+def _decoys(drawn: DataFrame, threshold: float) -> DataFrame:
+    """For each point one more, in a random direction from it and barely within the threshold."""
+    cosine = threshold + _DECOY_MARGIN * (1 - threshold)
+
+    def turned(vector: list[float], point: bytes) -> np.ndarray:
+        own = unit_rows(np.array([vector], float))
+        aside = np.random.default_rng(list(point)).normal(size=own.shape)
+        return (cosine * own + math.sqrt(1 - cosine**2) * unit_rows(aside - aside @ own.T * own))[0]
+
+    @F.arrow_udf("array<float>")
+    def turn(vectors: pa.Array, points: pa.Array) -> pa.Array:
+        both = zip(vectors.to_pylist(), points.to_pylist())
+        return pa.array([turned(*each).astype(np.float32) for each in both], pa.list_(pa.float32()))
+
+    point = F.concat("point", F.lit(_DECOY_MARK))
+    own = {"point": point, "id": F.xxhash64(point), "copies": F.lit(0).cast("bigint")}
+    return drawn.withColumns(own | {"vector": turn("vector", "point")})
+
+
+def _audit(points: DataFrame, threshold: float, how: GraphIndex) -> tuple[DataFrame, DataFrame]:
+    """The true links of some points, and all that is to be searched: the points and any decoys."""
     total, length = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    at_once = max(_COMPONENTS_IN_DRAW // (length or 1), 1)
+    at_once, budget = max(_COMPONENTS_IN_DRAW // (length or 1), 1), how.audit_budget or total
     lot, drawn, draws = F.pmod(F.xxhash64("point"), F.lit(max(total, 1))), 0, []
     while True:
-        size = min(max(how.audit_size, 3 * drawn, 1), at_once)
+        size = max(min(max(how.audit_size, 3 * drawn), at_once, budget - drawn), 1)
         sample = points.where(lot.between(drawn, drawn + size - 1)).toArrow()
         draws.append(stored(_true_links(points, sample, threshold)))
         truth, drawn = reduce(DataFrame.unionByName, draws), drawn + size
         if drawn >= total or truth.select("group").distinct().count() >= max(how.audit_groups, 1):
-            return truth
+            return truth, points
+        if drawn >= budget:
+            first = points.orderBy(lot, "point").limit(max(how.audit_groups, 1))
+            decoys = stored(_decoys(first, threshold))
+            planted = stored(_true_links(points, decoys.toArrow(), threshold))
+            return truth.unionByName(planted), points.unionByName(decoys)
 
 
 def _link_counts(links: DataFrame) -> DataFrame:
@@ -332,7 +368,8 @@ def _link_counts(links: DataFrame) -> DataFrame:
 def _recall(truth: DataFrame, links: DataFrame) -> float | None:
     """The mean share of links found, in the size of group that fares worst; None without links."""
     found = truth.join(_link_counts(links), "point", "left")
-    by_size = found.groupBy(F.floor(F.log(8.0, F.col("partners") + 0.5)))
+    is_decoy = F.endswith("point", F.lit(_DECOY_MARK))
+    by_size = found.groupBy(is_decoy, F.floor(F.log(8.0, F.col("partners") + 0.5)))
     shares = by_size.agg(F.avg(or_zero("links") / F.col("true_links")).alias("share"))
     return shares.agg(F.min("share")).first()[0]
 
@@ -342,7 +379,7 @@ def _audited_links(
 ) -> tuple[DataFrame, float | None]:
     largest = points.groupBy("space").count().agg(or_zero(F.max("count"))).first()[0]
     levels = how.levels(largest)
-    truth = _audit_truth(points, threshold, how)
+    truth, points = _audit(points, threshold, how)
     while True:
         links = stored(_links(points, levels, threshold, how))
         recall = _recall(truth, links)
@@ -365,8 +402,8 @@ def near_duplicate_vectors(
 
     Returns each row's integer id, `n_links` (the other rows it is linked with directly),
     `component_id` (the least id that links lead to), whether it is `kept` as that id, and the
-    search's `audited_recall`, which is null if no two different vectors are linked. Without a
-    `label_column`, all vectors are compared.
+    search's `audited_recall`, which is null if the audit has compared all pairs and met no link.
+    Without a `label_column`, all vectors are compared.
 
     A row links with nothing and is kept if its id or label is null, or its vector is null or zero
     or has a null or non-finite component. Every row gives one row: a repeated one counts as a copy

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from rivalgauge.llm import embedding_dedup
 from rivalgauge.llm.embedding_dedup import GraphIndex, near_duplicate_vectors, place_points
 from rivalgauge.llm.pruned_graph import build_edges, robust_prune
 from rivalgauge.llm.vectors import unit_rows
@@ -95,6 +96,44 @@ def test_no_recall_is_claimed_without_links(spark):
     assert [(row.n_links, row.audited_recall) for row in found] == [(0, None)] * 4
 
 
+def test_the_audit_of_a_table_without_links_keeps_to_its_budget(spark, monkeypatch):
+    sent, true_links = [], embedding_dedup._true_links
+
+    def counting(points, sample, threshold):
+        sent[-1] += len(sample)
+        return true_links(points, sample, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_true_links", counting)
+    how = GraphIndex(audit_size=100, audit_budget=300, audit_groups=100)
+    for count in (1000, 4000):
+        sent.append(0)
+        rows = embeddings(spark, np.random.default_rng(0).normal(size=(count, 32)))
+        found = near_duplicate_vectors(rows, how=how).toPandas()
+        assert len(found) == count and found.kept.all() and not found.n_links.any()
+        assert found.audited_recall[0] >= how.min_recall
+    assert sent == pytest.approx([400, 400], rel=0.1)
+
+
+def test_decoys_widen_a_narrow_search_and_connect_nothing(spark):
+    random = np.random.default_rng(1)
+    vectors = list(unit_rows(random.normal(size=(1500, 32))))
+    vectors += [turned(vectors[n], 0.935, random) for n in range(20)]
+    # On this circle no two points are linked, but a decoy is linked with both its neighbours.
+    circle = [[np.cos(step * np.pi / 7), np.sin(step * np.pi / 7)] for step in range(14)]
+    narrow = GraphIndex(shard_size=128, overlap=1, probes=1, audit_size=4, audit_budget=4)
+    found = near_duplicate_vectors(embeddings(spark, vectors + circle), how=narrow)
+    found = found.orderBy("vec_id").toPandas()
+    links, component = all_pairs(np.array(vectors))
+    assert found.n_links.tolist() == [*links, *[0] * 14]
+    assert found.component_id.tolist() == [*component, *range(1520, 1534)]
+
+
+def test_a_cosine_that_ties_with_the_threshold_is_a_link(spark):
+    rows = embeddings(spark, [[2.0, 0.0, 0.0, 0.0], [1.0] * 4, [0.999, -1.0, -1.0, -1.0]])
+    found = near_duplicate_vectors(rows, threshold=0.5).orderBy("vec_id").collect()
+    assert [row.component_id for row in found] == [0, 0, 2]
+
+
 def test_pruning_drops_a_candidate_behind_a_nearer_one():
     angles = np.array([0, 0.1, -0.15, 0.2])
     circle = np.column_stack([np.cos(angles), np.sin(angles)])
