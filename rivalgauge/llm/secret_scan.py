@@ -29,9 +29,10 @@ MAX_FINDINGS = 20_000
 CONTEXT_CHARS = 48
 
 # Words that announce a credential, a harmless random-looking value, or a value to be filled in.
-_SECRET_WORDS = frozenset(
-    """apikey auth authorization bearer credential credentials key pass passphrase passwd password
-    private pwd secret token""".split()
+_PASSWORD_WORDS = frozenset("pass passphrase passwd password pwd secret".split())
+_SECRET_WORDS = _PASSWORD_WORDS | frozenset(
+    """apikey auth authorization bearer credential credentials key private sig signature
+    token""".split()
 )
 _HARMLESS_WORDS = frozenset(
     """base build cache checksum commit digest etag fingerprint guid hash id image integrity md
@@ -55,18 +56,25 @@ _LONG_TOKEN = re.compile(
     r"""(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{12,}+)*+(?:={1,2}+(?!["']?\w))?""", re.ASCII
 )
 _LOOKS_RANDOM = re.compile(r"[A-Za-z]\d|\d[A-Za-z]|[a-z][A-Z]")
-_ASSIGNED = re.compile(
-    r"""[=:]>?[ \t]*(?!Bearer )(?="([^"\s]{6,})"|'([^'\s]{6,})'|([^\s"',;&=:]{6,}+=*+))"""
-)
-# A value after a telling name: quoted in code, inside an element, or as a flag's or sentence's end.
-_ANNOUNCED = re.compile(
-    r"(?:pass(?:word|wd|phrase)|secret|token|api[_-]?key)(?="
-    r"""["'\]]{0,2}(?:: \w{1,12})? ?(?::?=|[,(]) ?["']([^"'\s]{6,}+)["']"""
-    r"|>([^<>\s]{6,}+)</"
-    r"""|(?: is)? (?P<bare>[^\s"',;.]{6,}+))""",
+_ASSIGNMENT = re.compile(r"[=:]>?[ \t]*+(?![=:\s]|//|Bearer |Basic )")
+# A telling name in code, or before the value of a flag, an element or a sentence.
+_ANNOUNCEMENT = re.compile(
+    r"(?:pass(?:word|wd|phrase)|secret|token|api[_-]?key)(?:"
+    r"""["'\]]{0,2}(?:: \w{1,12})? ?(?::?=|[,(]) ?(?=["'])"""
+    r"|>(?P<element>[^<>\n]{6,}+)</"
+    r"|(?P<spoken>(?: is)? ))",
     re.IGNORECASE | re.ASCII,
 )
-_URL_PASSWORD = re.compile(r"://[^\s/:@]*+:([^\s/@]++)@")
+# A whole quoted value, or a whole unbroken one up to where another name is assigned.
+_VALUE = re.compile(
+    r""""((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'"""
+    r"""|(?!["'])((?:[^\s"',;&.]++|["'](?=\w)|[,;&.]++(?=[^\s"'])(?![A-Za-z_-]++=[^\s=]))++)"""
+)
+_SHORTEST_VALUE = 6
+# What stands before the password of a URL or of a command's user option.
+_LOGIN_AT_END = re.compile(r"""(?:://[^\s/:@]*+|\s(?:-u ?|--user[ =])["']?[\w.@-]++):$""")
+_URL_PASSWORD = re.compile(r"://[^\s/:@]*+:([^\s/]+)@")
+_OPTION_PASSWORD = re.compile(r"""-(?<=\s-)(?:u ?|-user[ =])["']?[\w.@-]++:([^\s"']{6,}+)""")
 _PRIVATE_KEY = re.compile(
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,10}-----"
     r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,40}-----|(?:\s++[\w+/=]{16,}+)++)"
@@ -88,18 +96,34 @@ def _words(text: str) -> list[str]:
     return _WORD_JOINT.sub(" ", " ".join(_WORD.findall(text)).lower()).split()
 
 
+def _is_named_secret(text: str, sign: int) -> bool:
+    name = _NAME_AT_END.search(text, max(0, sign - CONTEXT_CHARS), sign)
+    return bool(name) and not _SECRET_WORDS.isdisjoint(_words(name[0]))
+
+
+def _named_values(text: str) -> Iterator[tuple[int, int]]:
+    """The whole values behind telling names. No part of the text is read twice."""
+    signs = (sign for sign in _ASSIGNMENT.finditer(text) if _is_named_secret(text, sign.start()))
+    starts, reached = [(sign.end(), False) for sign in signs], 0
+    for name in _ANNOUNCEMENT.finditer(text):
+        if name["element"]:
+            yield name.span("element")
+        else:
+            starts.append((name.end(), bool(name["spoken"])))
+    for start, is_spoken in sorted(starts):
+        if start >= reached and (value := _VALUE.match(text, start)):
+            whole, reached = value[value.lastindex], value.end()
+            if len(whole) >= _SHORTEST_VALUE and (not is_spoken or _LOOKS_RANDOM.search(whole)):
+                yield value.span(value.lastindex)
+
+
 def _proposals(text: str) -> Iterator[tuple[int, int]]:
     for match in _LONG_TOKEN.finditer(text):
         if _LOOKS_RANDOM.search(match[0]) or match[0].startswith(KEY_PREFIXES):
             yield match.span()
-    for match in _ASSIGNED.finditer(text):
-        name = _NAME_AT_END.search(text, max(0, match.start() - CONTEXT_CHARS), match.start())
-        if name and not _SECRET_WORDS.isdisjoint(_words(name[0])):
-            yield match.span(match.lastindex)
-    for match in _ANNOUNCED.finditer(text):
-        if not match["bare"] or _LOOKS_RANDOM.search(match["bare"]):
-            yield match.span(match.lastindex)
-    yield from (match.span(1) for match in _URL_PASSWORD.finditer(text))
+    yield from _named_values(text)
+    for login in (_URL_PASSWORD, _OPTION_PASSWORD):
+        yield from (match.span(1) for match in login.finditer(text))
     yield from (match.span() for match in _PRIVATE_KEY.finditer(text))
 
 
@@ -155,7 +179,13 @@ def _features(value: str, before: str, after: str, path: str, dictionary: frozen
         _distance(later, _SECRET_WORDS) < 3,
         _distance(later, _HARMLESS_WORDS) < 3,
         before.rstrip("\"' \t>").endswith(("=", ":")),
-        before.endswith(":") and after.startswith("@"),
+        bool(_LOGIN_AT_END.search(before)),
+        _distance(earlier, _PASSWORD_WORDS) < 2,
+        not _SECRET_WORDS.isdisjoint(_words(value)),
+        # Sentences have short words and start with a capital, unlike most passphrases.
+        value.count(" ") / size,
+        sum(len(word) < 4 and word.isalpha() for word in value.split()),
+        " " in value and value[0].isupper(),
     ]
 
 

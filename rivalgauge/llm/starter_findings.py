@@ -6,6 +6,7 @@ Every value is drawn at random in the shape of a common credential or look-alike
 import random
 from collections.abc import Iterable
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,8 @@ _HARMLESS_NAMES = """
 _FORMS = ('{} = "|"', "{}=|", "{}: |", '"{}": "|",', "{} = '|'", "export {}=|", "?{}=|&")
 _CODE_FORMS = ('set_{}("|")', "define('{}', '|');", "<{0}>|</{0}>", '{}: str = "|"', "--{} |")
 _SPOKEN_FORMS = ("{} |", "the {} is |.")
+_QUOTED_FORMS = tuple(form for form in _FORMS + _CODE_FORMS if '"|"' in form or "'|'" in form)
+_SHORT_WORDS = "a an and be for in is not of or the to".split()
 _PATHS = ("", "", "", "", "web", "src/app.py", "notes.txt")
 _LIVE_PATHS = (".env", "config/production.yml", "deploy/settings.py")
 _SAMPLE_PATHS = ("README.md", "docs/setup.md", "tests/fixtures.py", "package-lock.json")
@@ -56,12 +59,13 @@ class _Inventor:
             [
                 (self._random_value(), self._named(_SECRET_NAMES, _FORMS)),
                 (self._random_value(), self._named(_SECRET_NAMES, _FORMS + _SPOKEN_FORMS)),
-                (self._random_value(), "Authorization: Bearer |"),
+                self._pick([(self._random_value(), "Authorization: Bearer |"), self._signed_url()]),
                 (self._service_key(), "|"),
                 (self._service_key(), self._named([*_SECRET_NAMES, "access_key_id"] * 2, _FORMS)),
                 (self._password(), self._named(_PASSWORD_NAMES, _FORMS)),
                 (self._password(), self._named(_PASSWORD_NAMES, _CODE_FORMS + _SPOKEN_FORMS)),
-                self._pick([(self._password(), self._login()), (key_file, "|")]),
+                self._pick([*[(self._password(), self._login())] * 2, (key_file, "|")]),
+                (self._passphrase(), self._named(_PASSWORD_NAMES, _QUOTED_FORMS)),
             ]
         )
 
@@ -72,6 +76,7 @@ class _Inventor:
                 (self._random_value(), self._named(_HARMLESS_NAMES, _SPOKEN_FORMS)),
                 (self._random_value(), self._named(["public_key", "pubKey"], _FORMS)),
                 (self._placeholder(), self._named(_PASSWORD_NAMES, _CODE_FORMS)),
+                (self._sentence(), self._named(_SECRET_NAMES + _PASSWORD_NAMES * 2, _QUOTED_FORMS)),
                 (self._checksum(), "|"),
                 (self._drawn(digits, 6, 7, 9), self._named(["max_token", "row_key"], _FORMS)),
                 (self._random_value(), self._pick(["image/png;base64,|", "cdn.example/|.js"])),
@@ -99,7 +104,12 @@ class _Inventor:
         return self._pick(forms).format(self._pick(names))
 
     def _login(self) -> str:
-        return f"postgres://{self._pick(self._dictionary)}:|@db.example"
+        forms = "postgres://{}:|@db.example", "curl -u {}:|", "curl --user '{}:|'"
+        return self._pick(forms).format(self._pick(self._dictionary))
+
+    def _signed_url(self) -> tuple[str, str]:
+        value = quote(self._drawn(_ALPHANUMERIC + "+/", 27, 43) + "=", safe="")
+        return value, f"https://files.example/a?expires=1&{self._pick(['sig', 'Signature'])}=|"
 
     def _checksum(self) -> str:
         uuid = "-".join(self._drawn(_HEX, length) for length in (8, 4, 4, 4, 12))
@@ -123,7 +133,20 @@ class _Inventor:
     def _password(self) -> str:
         word = self._pick(self._dictionary)
         chosen = self._pick([word, word.title()]) + self._drawn(digits, 1, 2, 4) + self._pick("!#9")
-        return self._pick([chosen, self._drawn(_ALPHANUMERIC + "!#$%*", 8, 10, 12, 16, 20)])
+        disguised = self._pick(self._dictionary).translate(str.maketrans("aeio", "4310"))
+        drawn = self._drawn(_ALPHANUMERIC + "!#$%*,;&:@", 8, 10, 12, 16, 20)
+        return self._pick([chosen, drawn, disguised + self._pick(",;&.:_-@") + chosen])
+
+    def _passphrase(self) -> str:
+        ending = self._pick(["", " ", " "]) + self._drawn(digits, 0, 1, 2) + self._pick(["", "!"])
+        return (self._pick("  -").join(self._some_words(3, 5)) + ending).strip()
+
+    def _sentence(self) -> str:
+        """A label or a message, as in a file of translations."""
+        words = self._some_words(1, 4) + self._chance.choices(_SHORT_WORDS, k=self._pick([0, 1, 2]))
+        words.append(self._pick(["password", "key", "token", *self._some_words(2, 2)]))
+        self._chance.shuffle(words)
+        return " ".join(words).capitalize() + self._pick(["", ".", "?", ":"])
 
     def _identifier(self) -> str:
         words, number = self._some_words(3, 5), self._drawn(digits, 0, 1, 2, 4)
