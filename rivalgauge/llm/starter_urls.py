@@ -1,51 +1,19 @@
-"""A small table of labelled URLs, for teams that have not yet labelled their own."""
+"""A small table of labelled URLs, for teams that have not yet labelled their own.
 
-import random
-from string import ascii_lowercase
+All were made up, and any that exists does so by chance. The blocked ones stand for gambling,
+pornography, drug sales, scams, piracy and tracking. Many of the others hold the same letters by
+accident, as "Essex" and "alphabet" do, or have names that mean nothing.
+"""
+
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Words that are typical of sites for gambling, pornography, drug sales, scams and tracking.
-_UNWANTED = """
-    bet bets betting bonus casino gamble jackpot lotto poker roulette slots win
-    adult camgirls erotic escort hookup nude porn sex xxx
-    cheap cialis meds pharma pills steroids viagra
-    cash clickbait crack free giveaway keygen payday phish prize replica scam spam torrent warez
-    ads adserver affiliate backlinks banner click linkfarm malware popup track tracker""".split()
-# Words that are typical of reference, news, learning and hobby sites.
-_WANTED = """
-    academy archive art astronomy atlas biology books chemistry city climate code college cooking
-    council courses culture daily dictionary docs economy education energy engineering essex film
-    forum garden gazette geography guide health herald history institute journal language law
-    learn lecture library manual maps math medicine museum music nature news open papers photo
-    physics poetry press project radio recipes research review school science society software
-    sport statistics story studio teacher theatre times travel tutorial university weather wiki
-    windows winter""".split()
-# Parts of URLs that say nothing about a site.
-_SUBDOMAINS = ("", "", "www.", "m.", "blog.", "en.")
-_DOMAINS = ("example", "example.com", "example.net", "example.org", "test")
-_FOLDERS = ("", "", "de/", "en/", "es/", "fr/", "article/", "page/")
-_ENDINGS = ("", "", "/", ".html", ".php")
-
-
-def starter_urls(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
-    """Invented `url`s under reserved domains, of which every third is `blocked`."""
-    chance = random.Random(seed)
-
-    def brand() -> str:
-        """Most sites have a name that means nothing, which is no reason to block them."""
-        return "".join(chance.choices(ascii_lowercase, k=chance.randint(4, 10)))
-
-    def invent(topic: list[str]) -> str:
-        first = brand() if topic is _WANTED and chance.random() < 0.5 else chance.choice(topic)
-        words = [first, chance.choice([chance.choice(topic), brand()])][: chance.randint(1, 2)]
-        chance.shuffle(words)
-        site = chance.choice(["-", "-", ""]).join(words)
-        page = chance.choice([str(chance.randrange(100_000))] * 3 + [chance.choice(topic)])
-        host = f"{chance.choice(_SUBDOMAINS)}{site}.{chance.choice(_DOMAINS)}"
-        return f"https://{host}/{chance.choice(_FOLDERS)}{page}{chance.choice(_ENDINGS)}"
 
-    urls = " ".join(invent(_WANTED if number % 3 else _UNWANTED) for number in range(count))
-    numbered = spark.range(1).select(F.posexplode(F.split(F.lit(urls), " ")).alias("number", "url"))
-    return numbered.select("url", (F.col("number") % 3 == 0).alias("blocked"))
+def starter_urls(spark: SparkSession) -> DataFrame:
+    """Rows of a `url` and whether it is `blocked`."""
+    _, *lines = files(__package__).joinpath("starter_urls.csv").read_text().splitlines()
+    records = F.explode(F.split(F.lit(" ".join(lines)), " ")).alias("record")
+    parsed = F.from_csv("record", "url string, blocked boolean").alias("row")
+    return spark.range(1, numPartitions=1).select(records).select(parsed).select("row.*")

@@ -77,6 +77,8 @@ def url_path(url: Column | str) -> Column:
 
 def _hashed_grams(host: Column, path: Column, buckets: int) -> Column:
     """The different buckets of the n-grams of both parts, which share one space of features."""
+    # A respectable ending such as "org" must not outweigh a name, so it is left out.
+    host = F.regexp_replace(host, r"\.\p{L}+\z", "")
     # Every run of separators reads as one dot, so a word has the same n-grams wherever it stands.
     words = F.lower(F.concat_ws(".", F.lit(""), host, path, F.lit("")))
     words = F.regexp_replace(words, r"[^\p{L}\p{N}]+", ".")

@@ -1,13 +1,15 @@
 """URL parts, rules and the fitted model. All URLs are made up for the tests."""
 
+import math
 import runpy
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from rivalgauge.llm.jobs import URL_RULES, url_verdicts
 from rivalgauge.llm.starter_urls import starter_urls
-from rivalgauge.llm.url_filter import Rule, UrlModel, fit_url_model, judge_urls
+from rivalgauge.llm.url_filter import Rule, UrlModel, fit_url_model, judge_urls, url_host
 from rivalgauge.sources.tables import local_table
 from tests.llm.corpus import with_clashing_columns
 
@@ -48,12 +50,30 @@ def test_of_equally_long_rules_the_blocking_one_wins(spark):
     assert judge_urls(urls(spark, "http://a.org/ab"), BLOCK_ALL, rules).first().rule == "org/ab"
 
 
-def test_the_model_judges_held_out_urls(spark):
-    training = starter_urls(spark)
-    held_out = starter_urls(spark, seed=1).subtract(training)
-    judged = judge_urls(held_out, fit_url_model(training))
-    is_right = (F.col("verdict") == "block") == F.col("blocked")
-    assert judged.agg(F.avg(is_right.cast("int"))).first()[0] > 0.95
+def test_precision_and_recall_on_hosts_that_the_model_has_not_seen(spark):
+    training, path = starter_urls(spark), Path(__file__).parent / "made_up_urls.csv"
+    held_out = spark.read.csv(str(path), training.schema, header=True)
+    assert held_out.select(url_host("url")).intersect(training.select(url_host("url"))).isEmpty()
+    rows = judge_urls(held_out, fit_url_model(training)).collect()
+    flagged = {row.url for row in rows if row.verdict == "block"}
+    unwanted = {row.url for row in rows if row.blocked}
+    # Two in five of the harmless hosts are spelt to resemble an unwanted one.
+    assert len(flagged & unwanted) >= max(0.75 * len(flagged), 0.8 * len(unwanted))
+
+
+def test_the_probability_is_that_of_plain_grams_and_weights(spark):
+    model = UrlModel(tuple(math.sin(bucket) / 4 for bucket in range(97)), -0.3)
+    spelt = {
+        "https://WWW.Tea-Room24.test/a//Menü_7.html?x=1": ".www.tea.room0.test.a.menü.0.html.",
+        "http://aaaaaaa.io": ".aaaaaaa.io.",
+        "no address": ".",
+    }
+    for row in judge_urls(urls(spark, *spelt), model).collect():
+        text = spelt[row.url]
+        grams = [text[at : at + n] for n in (3, 4, 5) for at in range(len(text) - n + 1)]
+        buckets = {hashed % 97 for (hashed,) in urls(spark, *grams).select(F.hash("url")).collect()}
+        margin = model.intercept + sum(model.weights[bucket] for bucket in buckets)
+        assert row.block_probability == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-6)
 
 
 @pytest.mark.parametrize(("labels", "verdict"), [([], "allow"), ([True, True, None], "block")])
