@@ -226,7 +226,9 @@ def encode_and_decode(
 ) -> DataFrame:
     """`encode` and `decode` in one pass: each row's id, its `tokens` and their `decoded` bytes.
 
-    The tokens are little-endian unsigned 32-bit integers, the form that training loaders map.
+    The tokens are little-endian unsigned 32-bit integers, the form that training loaders map. Ties
+    between pairs merge from the left. A null or empty text gives two empty values, and a long one
+    is read whole. Every row gives one row, repeated or not, and other columns are ignored.
     """
     encoder, decoder = _Encoder(ranks), _Decoder(ranks)
 

@@ -7,7 +7,14 @@ import numpy as np
 import pytest
 import tiktoken
 
-from rivalgauge.llm.byte_bpe import SPLIT_PATTERN, decode, encode, read_ranks, tokenizer_file
+from rivalgauge.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    decode,
+    encode,
+    encode_and_decode,
+    read_ranks,
+    tokenizer_file,
+)
 from rivalgauge.llm.jobs import RANK_FILE, token_round_trip
 from rivalgauge.sources.tables import local_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -64,6 +71,15 @@ def test_odd_rows_and_unknown_ids(spark):
     assert [row[0] for row in decoded.collect()] == [b"hi", b"", None, None, None, None]
 
 
+def test_odd_rows_make_the_round_trip_in_one_pass(spark):
+    ranks, texts = read_ranks(tokenizer_file(RANK_FILE)), [*ODD_TEXTS * 2, prose(60_000, 1)]
+    docs = with_clashing_columns(documents(spark, texts, [None] * len(texts)), "tokens", "decoded")
+    ids = (np.array(library_encoder(ranks)(text or ""), "<u4").tobytes() for text in texts)
+    expected = [(None, own, (text or "").encode()) for own, text in zip(ids, texts)]
+    assert encode_and_decode(docs, ranks).collect() == expected
+    assert encode_and_decode(docs.limit(0), ranks).count() == 0
+
+
 def test_digests_of_the_sample(spark, sample):
     expected = library_encoder(read_ranks(tokenizer_file(RANK_FILE)))
 
