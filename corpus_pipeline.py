@@ -22,7 +22,8 @@ from rivalgauge.sources.tables import read_whole_table
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop those in none of them.
 
-    Null texts, texts without a letter and toss-ups go. A null or wrong label drops no document.
+    Null and empty texts, those without a letter and ties between languages go. A null or wrong
+    label drops no document, repeated rows stay, and a text of any length is judged whole.
     """
     return keep_identified(docs, fit_identifier(docs))
 
@@ -30,7 +31,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of exact or near copies, and one of repeated rows.
 
-    Documents without words or without an id are copies of nothing, and stay.
+    Documents with a null or empty text or without an id are copies of nothing, and stay. Texts of
+    any length are compared whole, and a similarity that ties with the threshold makes a copy.
     """
     return drop_near_duplicates(docs)
 
@@ -38,14 +40,19 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in every text and count its `n_chars` anew. All rows stay.
 
-    A null text stays null, and so does its length.
+    A null text stays null, and so does its length; an empty one stays empty. Texts of any length
+    are scanned whole, and a value on which the forest is tied is masked.
     """
     redacted = redact_secrets(docs, secret_scanner(spark, sf_dir), path_column="source")
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every document into pieces of sequences, with their tokens; a null text is empty."""
+    """Cut every row, also a repeated one, into pieces of sequences, with their tokens.
+
+    A null or empty text is only the separator, and a long one runs on through many sequences.
+    Documents that tie on the curve go by id.
+    """
     return pack(docs, tokenizer_file(TOKENIZER_FILE))
 
 
