@@ -75,6 +75,7 @@ _SETTINGS = {
 }
 # Hashes do not repeat, and a row may be a whole slice of texts.
 _PARQUET = {
+    "compression": "snappy",
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
     "parquet.block.size": str(16 << 20),
@@ -135,7 +136,9 @@ def _encode(texts: pa.RecordBatch) -> pa.RecordBatch:
     counts = np.bincount(tokens[np.repeat(~held_out, n_tokens + 1)], minlength=len(keys))
     columns = {"id": texts["id"], "held_out": held_out, "n_tokens": n_tokens}
     lists = {name: as_lists(values, [0, len(values)]) for name, values in columns.items()}
-    arrays = {"keys": keys, "counts": counts.astype("i4"), "tokens": tokens}
+    # Laid out byte by byte, the indices' high bytes are long runs that compress to little.
+    planes = tokens.view("u1").reshape(-1, 4).T
+    arrays = {"keys": keys, "counts": counts.astype("i4"), "tokens": planes}
     return pa.record_batch(lists | {name: [values.tobytes()] for name, values in arrays.items()})
 
 
@@ -163,7 +166,8 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _parts(encoded: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """A few texts of a slice at a time, with their words' keys between marks, and the offsets."""
-    keys, tokens = from_binary(encoded["keys"], "i8")[0], from_binary(encoded["tokens"], "i4")[0]
+    keys, planes = from_binary(encoded["keys"], "i8")[0], from_binary(encoded["tokens"])[0]
+    tokens = np.column_stack(planes.reshape(4, -1)).view("i4").ravel()
     offsets = offsets_of(encoded["n_tokens"].flatten().to_numpy() + 1)
     for texts in weighed_chunks(np.diff(offsets), _PART_TOKENS):
         own = offsets[texts.start : texts.stop + 1]
@@ -260,9 +264,9 @@ def _listed_runs(
     return _reaching(_counted_runs(slices, runs_of, tokens), min_count)
 
 
-def _stored_in(folder: Folder, rows: DataFrame, compression: str = "snappy") -> DataFrame:
+def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
     with default_settings(rows.sparkSession, _SETTINGS):
-        rows.write.options(**_PARQUET).parquet(folder.path, compression=compression)
+        rows.write.options(**_PARQUET).parquet(folder.path)
     return folder.read_table(rows.schema)
 
 
@@ -509,7 +513,7 @@ def score_texts(
         F.coalesce(text_column, F.lit("")).alias("text"),
     )
     with scratch_folder(docs.sparkSession) as scratch:
-        encoded = _stored_in(scratch / "encoded", _encoded(rows), compression="none")
+        encoded = _stored_in(scratch / "encoded", _encoded(rows))
         all_tokens = encoded.select(F.explode("n_tokens")).agg(sum_or_zero("col")).first()[0]
         vocabulary = _stored_in(scratch / "vocabulary", _vocabulary(encoded, all_tokens))
         scored = vocabulary.where(F.col("key") != _BEGIN)
