@@ -10,12 +10,15 @@ One 64-bit hash function orders all shingles, and a text's sketch is its `k` low
 4. A task takes a bounded block of a group. The union of two sketches estimates their similarity,
    the full sets verify it, and the task passes on a spanning forest, never pairs.
 5. A large group is dealt out twice into small blocks, which connects a family of any size in
-   linear time. What stays outside its largest component is then compared with all the rest.
+   linear time.
+6. Where several components are left, the full sets rule out the texts that can link with no other
+   component, such as those that only share a template. Of the rest, what lies outside the group's
+   largest component is compared with all others.
 
 No link is false, and one at exactly the threshold is missed less than once in 100,000 times.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -32,9 +35,10 @@ from rivalgauge.llm.arrays import (
     from_binary,
     merge_classes,
     offsets_of,
+    owners,
     ranges,
 )
-from rivalgauge.llm.texts import map_texts, plain_words
+from rivalgauge.llm.texts import map_texts, plain_words, text_slices
 from rivalgauge.operators.graphs import least_connected
 from rivalgauge.operators.groups import join_summary
 from rivalgauge.sources.folders import stored
@@ -214,6 +218,47 @@ def _first_tiles(groups: DataFrame) -> DataFrame:
     )
 
 
+def _postings(sets: DataFrame) -> DataFrame:
+    """One row per text and shingle `value`, with the text's `id`, `component` and `n_shingles`."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["shingles"], _SLICE_BYTES):
+                values, offsets = from_binary(batch["shingles"][part], "i8")
+                texts = batch[part].select(["id", "component"])
+                texts = texts.append_column("n_shingles", pa.array(np.diff(offsets)))
+                yield texts.take(owners(offsets)).append_column("value", pa.array(values))
+
+    return sets.mapInArrow(unpack, "id bigint, component bigint, n_shingles bigint, value bigint")
+
+
+def _hopeful(members: DataFrame, sets: DataFrame, how: Sketching) -> DataFrame:
+    """The members that may still link with another component. No true link fails this filter.
+
+    It is the prefix filter of Chaudhuri et al. (2006), with shingles ordered by their rarity: two
+    linked texts list the rarest that they share, and their sizes differ by at most one class.
+    """
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    undecided = members.groupBy("leader").agg(is_mixed).where("is_mixed")
+    members = stored(join_summary(members, undecided, ["leader"], "left_semi"))
+    postings = _postings(stored(members.select("id", "component").distinct().join(sets, "id")))
+    lists = postings.groupBy("value").agg(F.count("*").alias("texts"), is_mixed).where("is_mixed")
+    needed = F.ceil(how.threshold * F.col("n_shingles") - 1e-6)
+    listed = F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int")
+    size_class = F.floor(F.log(1.01 / how.threshold, F.col("n_shingles")))
+    prefixes = stored(
+        postings.join(stored(lists), "value")
+        .groupBy("id", "component", "n_shingles")
+        .agg(F.sort_array(F.collect_list(F.struct("texts", "value"))).alias("shared"))
+        .withColumn("value", F.explode(F.slice("shared.value", 1, listed)))
+        .withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
+        .select("id", "component", F.xxhash64("value", "size_class").alias("list"))
+    )
+    meeting = prefixes.groupBy("list").agg(is_mixed).where("is_mixed")
+    ids = join_summary(prefixes, meeting, ["list"], "left_semi").select("id").distinct()
+    return stored(members.join(ids, "id", "left_semi"))
+
+
 def _remaining_tiles(members: DataFrame, how: Sketching) -> DataFrame:
     """Pair each block of strays, who are outside the group's main component, with every block."""
     sizes = members.groupBy("leader", "component").count()
@@ -268,7 +313,7 @@ def _labelled_rows(docs: DataFrame, how: Sketching, id_column: str, text_column:
     labels = _relabelled(labels, components)
     split = groups.where(F.col("blocks") > 1).withColumn("component", F.col("id"))
     if not split.isEmpty():
-        tiles = _remaining_tiles(_relabelled(split, components), how)
+        tiles = _remaining_tiles(_hopeful(_relabelled(split, components), sets, how), how)
         labels = _relabelled(labels, least_connected(_forests(tiles, sets, how)))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return sketches.join(labels, "fingerprint", "left").select(

@@ -73,6 +73,23 @@ def test_a_family_of_near_copies_is_never_expanded_into_pairs(spark, monkeypatch
     assert max(dealt) < 100 and sum(dealt) < 5 * len(texts)
 
 
+def test_texts_that_only_share_a_template_cost_linear_work(spark, monkeypatch):
+    dealt, forests = [], minhash._forests
+
+    def counting(tiles, *rest):
+        dealt[-1] += tiles.count()
+        return forests(tiles, *rest)
+
+    monkeypatch.setattr(minhash, "_forests", counting)
+    for count in (1000, 4000):
+        texts = [f"{prose(140, 0)} {prose(60, seed)}" for seed in range(1, count)]
+        dealt.append(0)
+        docs = documents(spark, [*texts, f"{texts[7]} more"])
+        result = near_duplicates(docs, Sketching(block_texts=128))
+        assert [row[::2] for row in result.where("NOT kept").collect()] == [(count - 1, 7)]
+    assert 1000 < dealt[0] and dealt[1] <= 5 * dealt[0]
+
+
 @pytest.mark.parametrize("broadcast_ids", [0, minhash.BROADCAST_IDS])
 def test_dropping_keeps_whole_rows_and_one_of_repeated_ones(spark, monkeypatch, broadcast_ids):
     monkeypatch.setattr(minhash, "BROADCAST_IDS", broadcast_ids)
