@@ -58,14 +58,14 @@ def test_precision_and_recall_on_hosts_that_the_model_has_not_seen(spark):
     flagged = {row.url for row in rows if row.verdict == "block"}
     unwanted = {row.url for row in rows if row.blocked}
     # Two in five of the harmless hosts are spelt to resemble an unwanted one.
-    assert len(flagged & unwanted) >= max(0.75 * len(flagged), 0.8 * len(unwanted))
+    assert len(flagged & unwanted) >= 0.8 * max(len(flagged), len(unwanted))
 
 
 def test_the_probability_is_that_of_plain_grams_and_weights(spark):
     model = UrlModel(tuple(math.sin(bucket) / 4 for bucket in range(97)), -0.3)
     spelt = {
-        "https://WWW.Tea-Room24.test/a//Menü_7.html?x=1": ".www.tea.room0.test.a.menü.0.html.",
-        "http://aaaaaaa.io": ".aaaaaaa.io.",
+        "https://WWW.Tea-Room24.test/a//Menü_7.html?x=1": ".www.tea.room0.a.menü.0.html.",
+        "http://aaaaaaa.io": ".aaaaaaa.",
         "no address": ".",
     }
     for row in judge_urls(urls(spark, *spelt), model).collect():
