@@ -203,3 +203,23 @@ def test_more_pairs_than_one_pass_takes_are_all_applied_in_order(spark, odd_rows
     in_passes = repointing.replace_identifiers(workbooks, rules, order(), pairs_per_pass=2)
     assert not in_passes.where("rules > 4").isEmpty()
     assert_same_rows(in_passes, repointing.replace_identifiers(workbooks, rules, order()))
+
+
+def test_long_chains_of_pairs_are_followed_to_their_end(spark):
+    lengths = [0, 1, 998, 999, 1000, 1001, 2199, 2200, 3000]
+    workbooks = spark.createDataFrame(
+        [(length, "a.twb", "[p] A", "<0>") for length in lengths],
+        "workspace_id bigint, file_name string, label string, xml string",
+    )
+    step = F.col("step")
+    rules = (
+        workbooks.select("workspace_id", F.explode(F.sequence(F.lit(0), F.lit(3000))).alias("step"))
+        .where(step < F.col("workspace_id"))
+        .withColumns({"project": F.lit("p"), "twb_file": F.lit("a.twb")})
+        .withColumn("old_value", F.format_string("<%d>", step))
+        .withColumn("new_value", F.format_string("<%d>", step + 1))
+    )
+    with session_settings(spark, AS_IF_LARGE):
+        replaced = repointing.replace_identifiers(workbooks, rules, [step])
+        found = replaced.select("workspace_id", "rules", "hits", "idle_rules", "xml")
+        assert_same_rows(found, [(n, n, n, 0, f"<{n}>") for n in lengths])
