@@ -2,6 +2,7 @@
 
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,7 @@ CLEAN_CHECKPOINTS_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 CONCURRENT_ACTIONS = 8
 
 _SETTINGS_LOCK = threading.RLock()
+_SECONDS_BETWEEN_CANCELS = 0.25
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -87,6 +89,37 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
 
 
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Cancel the block's Spark jobs after `seconds`, if given, and raise `TimeoutError` for them.
+
+    The jobs of other threads go on.
+    """
+    if seconds is None:
+        yield
+        return
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    expired, ended = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        # A query may be between two of its jobs when the time is up, so once is not enough.
+        while not ended.wait(_SECONDS_BETWEEN_CANCELS if expired.is_set() else seconds):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    except Exception as error:
+        if expired.is_set():
+            raise TimeoutError(f"not finished after {seconds:g} seconds") from error
+        raise
+    finally:
+        ended.set()
+        context.removeJobTag(tag)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
