@@ -10,7 +10,7 @@ import pytest
 from rivalgauge.plans import fetching, service
 from rivalgauge.plans.service_sql import TRAFFIC_HISTORY_MERGE
 from rivalgauge.sources import traffic_service
-from rivalgauge.sources.traffic_service import http_service
+from rivalgauge.sources.traffic_service import HttpService
 from tests.support import assert_matches_sql, assert_same_rows, at, csv_rows, rows_of, stored
 
 # Made up for the tests.
@@ -135,7 +135,7 @@ def test_each_request_is_sent_once_and_failures_are_kept_without_the_key(
 def test_reports_run_on_the_latest_fetched_answers(spark, tables, tmp_path):
     folder, body = tables(company_domains=[("A", ["a"])]), tmp_path / "a-2025-09.json"
     url = f"file://{tmp_path}/{{domain}}-{{end_month}}.json"
-    from_files = http_service({"visits": url}, ACCESS_KEY)
+    from_files = HttpService({"visits": url}, ACCESS_KEY)
     for figure in (5, 7):
         body.write_text(visits(("2025-08-01", figure)))
         fetching.fetch_traffic(spark, folder, from_files, folder, connections=2)
@@ -158,7 +158,7 @@ def test_only_a_busy_or_silent_service_is_asked_again(monkeypatch, statuses, fin
 
     monkeypatch.setattr(traffic_service, "urlopen", refuse)
     template = "https://traffic.example/{domain}?key={access_key}&from={start_month}"
-    call = http_service({"visits": template}, ACCESS_KEY, pause_seconds=0)
+    call = HttpService({"visits": template}, ACCESS_KEY, pause_seconds=0)
     assert call("a/b", "visits", "2025-07", "2025-09") == (final, "no")
     assert set(urls) == {"https://traffic.example/a%2Fb?key=made%20up%2Fkey&from=2025-07"}
     assert len(urls) == len(statuses)
