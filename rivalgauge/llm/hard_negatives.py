@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivalgauge.llm.arrays import chunks, place_in_run, run_starts
+from rivalgauge.llm.arrays import chunks, offsets_of, owners, place_in_run, ranges, run_starts
 from rivalgauge.llm.shards import (
     BLOCK_SIZE,
     SHARD_SIZE,
@@ -110,25 +110,39 @@ def _positives(count: int, shard: Arrays, block: pa.Table) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def _band_leaders(
+    scores: np.ndarray, allowed: np.ndarray, least: np.ndarray, most: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the `count` highest allowed scores in each band, and how many each band has.
+
+    Only the scores between the bands' outer ends are sorted, and each band is a run of those.
+    Ties go to the left.
+    """
+    hopeful = np.flatnonzero(allowed & (scores >= int(least.min())) & (scores <= int(most.max())))
+    ranked = hopeful[np.argsort(-scores[hopeful], kind="stable")]
+    negated = -scores[ranked]
+    starts = negated.searchsorted(-most, "left")
+    counts = np.minimum(negated.searchsorted(-least, "right") - starts, count)
+    return ranked[ranges(starts, counts)], counts
+
+
 def _negatives(count: int, shard: Arrays, block: pa.Table) -> pa.Table:
+    lists = block["bands"].combine_chunks()
+    bands = pa.Table.from_struct_array(lists.flatten())
+    cuts = np.cumsum(lists.value_lengths())[:-1]
+    bounds = (np.split(bands[name].to_numpy(), cuts) for name in ("least", "most"))
+    rows = (row for _, scores, same in _scored(shard, block) for row in zip(scores, ~same))
     found = []
-    for anchors, scores, same_label in _scored(shard, block):
-        lists = anchors["bands"].combine_chunks()
-        bands = pa.Table.from_struct_array(lists.flatten())
-        owner = lists.value_parent_indices().to_numpy()
-        places = place_in_run(run_starts(owner))
-        for place in range(places.max() + 1):
-            due, own = bands.filter(places == place), scores[owner[places == place]]
-            least, most = (due[name].to_numpy()[:, None] for name in ("least", "most"))
-            allowed = (own >= least) & (own <= most) & ~same_label[owner[places == place]]
-            rows, columns = _leaders(own, allowed, count)
-            found.append(
-                due.drop_columns(["least", "most"])
-                .take(rows)
-                .append_column("negative_id", [shard["id"][columns]])
-                .append_column("negative_score", [own[rows, columns].astype(np.int64)])
-            )
-    return pa.concat_tables(found)
+    for (scores, other_label), least, most in zip(rows, *bounds):
+        chosen, counts = _band_leaders(scores, other_label, least, most, count)
+        found.append((counts, shard["id"][chosen], scores[chosen].astype(np.int64)))
+    counts, ids, scores = map(np.concatenate, zip(*found))
+    return (
+        bands.drop_columns(["least", "most"])
+        .take(owners(offsets_of(counts)))
+        .append_column("negative_id", [ids])
+        .append_column("negative_score", [scores])
+    )
 
 
 def _bands(positives: DataFrame, percents: tuple[int, int]) -> DataFrame:
