@@ -6,12 +6,13 @@ anchor gets a table of the sums of all 256 subsets of its own eight components.
 the inner product with one plane of one group, and shifting and adding gives the whole score.
 
 Candidates are packed once, in shards by label. Anchors first visit the shards of their own label
-for their positives, and then all shards for the negatives that score just below those. Only each
-shard's best few per anchor are shuffled.
+for their positives. The negatives that score just below those can be anywhere, so the packed shards
+are then merged into stacks, and an anchor travels once to each stack instead of to each shard. Only
+each stack's best few per anchor are shuffled.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -26,6 +27,7 @@ from rivalgauge.llm.shards import (
     Arrays,
     even_shard_size,
     index_shards,
+    stack_shards,
     visit_shards,
 )
 from rivalgauge.llm.vectors import SCALE, integer_matrix, integer_vectors, narrowest_integers
@@ -81,6 +83,19 @@ def _pack(shard: pa.Table) -> Arrays:
     return columns | {"planes": bit_planes(integer_matrix(shard["vector"]))}
 
 
+def _merge(shards: Sequence[Arrays]) -> Arrays:
+    """One shard of all these, in the order of ids. Narrower ones repeat their plane of signs."""
+    bits = max(len(shard["planes"]) for shard in shards)
+
+    def widened(planes: np.ndarray) -> np.ndarray:
+        return planes.take(np.arange(len(planes) - bits, len(planes)), axis=0, mode="clip")
+
+    ids, labels = (np.concatenate([shard[name] for shard in shards]) for name in ("id", "label"))
+    planes = np.concatenate([widened(shard["planes"]) for shard in shards], axis=2)
+    order = ids.argsort()
+    return {"id": ids[order], "label": labels[order], "planes": planes.take(order, axis=2)}
+
+
 def _scored(shard: Arrays, block: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """A few anchors at a time, with their scores and whether each candidate has their label."""
     for part in chunks(len(block), _ANCHORS_AT_ONCE):
@@ -198,17 +213,16 @@ def mine_hard_negatives(
     points, asking = prepared(vectors), prepared(anchors)
     count = points.count()
     size = even_shard_size(points, count, shard_size)
-    regions = max(1, count // size)
-    home = F.pmod(F.xxhash64("label"), F.lit(regions)).cast("int")
-    everywhere = F.explode(F.sequence(F.lit(0), F.lit(regions - 1)))
+    home = F.pmod(F.xxhash64("label"), F.lit(max(1, count // size))).cast("int")
     shards = index_shards(points.withColumn("region", home), _pack, size)
 
     visits = asking.withColumn("region", home)
     found = visit_shards(shards, visits, partial(_positives, positives), _POSITIVES, block_size)
     best = top_rows(found, ["anchor_id"], [F.desc("positive_score"), "positive_id"], positives)
     banded = stored(asking.join(_bands(best.drop("rank"), percents), "id"))
-    visits = banded.withColumn("region", everywhere)
-    found = visit_shards(shards, visits, partial(_negatives, negatives), _NEGATIVES, block_size)
+    stacks, regions = stack_shards(shards, _merge)
+    visits = banded.withColumn("region", F.explode(F.sequence(F.lit(0), F.lit(regions - 1))))
+    found = visit_shards(stacks, visits, partial(_negatives, negatives), _NEGATIVES, block_size)
     pair, order = ["anchor_id", "positive_id"], [F.desc("negative_score"), "negative_id"]
     return top_rows(found, pair, order, negatives).select(
         *pair, "rank", "negative_id", "positive_score", "negative_score"

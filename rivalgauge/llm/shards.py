@@ -7,7 +7,7 @@ the index is kept in the shared folder for all blocks and all later searches.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from io import BytesIO
 
 import numpy as np
@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivalgauge.operators.groups import join_summary
+from rivalgauge.operators.groups import join_summary, with_rank
 from rivalgauge.session import checkpoint
 
 SHARD_SIZE = 32_768
 BLOCK_SIZE = 65_536
+STACK_BYTES = 16 << 20
 
 Arrays = Mapping[str, np.ndarray]
 
@@ -68,6 +69,30 @@ def index_shards(
     return checkpoint(by_shard.applyInArrow(index, schema))
 
 
+def stack_shards(
+    shards: DataFrame, merge: Callable[[Sequence[Arrays]], Arrays], stack_bytes: int = STACK_BYTES
+) -> tuple[DataFrame, int]:
+    """Fewer and larger shards for queries that must meet them all, and their number of regions.
+
+    Whatever their region, the shards are dealt out in turn to stacks of about `stack_bytes`, or to
+    one per core if those are more. `merge` makes one index of each stack, in a region of its own.
+    """
+    count, size = shards.agg(F.count("*"), F.sum(F.octet_length("index"))).first()
+    cores = shards.sparkSession.sparkContext.defaultParallelism
+    regions = min(count, max(cores, math.ceil(size / stack_bytes))) if count else 1
+    name, key = [*_REGION, "shard"], [*_REGION, "shard", "shards"]
+
+    def index(stack: pa.Table) -> pa.Table:
+        parts, packed = stack["index"].to_pylist(), BytesIO()
+        np.savez(packed, **merge([dict(np.load(BytesIO(part))) for part in parts]))
+        return stack.select(key)[:1].append_column("index", [[packed.getvalue()]])
+
+    turns = with_rank(shards.select(name), ["dimensions"], ["region", "shard"])
+    place = {"region": F.col("rank") % regions, "shard": F.lit(0), "shards": F.lit(1)}
+    by_stack = shards.join(turns, name).withColumns(place).groupBy(key)
+    return checkpoint(by_stack.applyInArrow(index, shards.schema)), regions
+
+
 def visit_shards(
     shards: DataFrame,
     visits: DataFrame,

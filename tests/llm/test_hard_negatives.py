@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rivalgauge.llm import hard_negatives
 from rivalgauge.llm.hard_negatives import (
     bit_planes,
     looked_up_scores,
@@ -64,6 +65,24 @@ def test_triples_are_exact_with_ties_copies_and_a_hot_label(spark, dimensions, s
     assert len(expected) > 1000 and sorted(rows_of(found)) == expected
 
 
+def test_shards_of_any_widths_are_stacked_so_that_anchors_travel_less(spark, monkeypatch):
+    cores, random = spark.sparkContext.defaultParallelism, np.random.default_rng(0)
+    labels = random.integers(0, 12, 60 * cores)
+    vectors = random.normal(size=(len(labels), 10)) * 2.0 ** (labels[:, None] % 4)
+    visit, met = hard_negatives.visit_shards, []
+
+    def count_shards(shards, *arguments):
+        met.append(shards.count())
+        return visit(shards, *arguments)
+
+    monkeypatch.setattr(hard_negatives, "visit_shards", count_shards)
+    rows = embeddings(spark, vectors, labels=labels.tolist())
+    found = mine_hard_negatives(rows, rows.where("vec_id % 9 = 0"), shard_size=10)
+    expected = plain_triples(vectors, labels, range(0, len(labels), 9), (80, 100))
+    assert len(expected) > 10 * cores and sorted(rows_of(found)) == expected
+    assert met[0] >= 6 * cores and met[1] == cores
+
+
 def test_both_ends_of_the_band_count_and_labels_may_be_text(spark):
     components = [1, 100, -5, 101, 100, 80, 79, -4, -5]
     rows = embeddings(spark, [[value / 256] for value in components], labels=[0] * 3 + [1] * 6)
