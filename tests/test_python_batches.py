@@ -64,6 +64,7 @@ def largest_batch(spark, monkeypatch):
     "name",
     [
         "refresh_verification",
+        "catalog_refresh",
     ],
 )
 def test_files_reach_python_in_small_batches(spark, heavy, largest_batch, name):
