@@ -65,6 +65,7 @@ def largest_batch(spark, monkeypatch):
     [
         "refresh_verification",
         "catalog_refresh",
+        "dashboard_refresh",
     ],
 )
 def test_files_reach_python_in_small_batches(spark, heavy, largest_batch, name):
