@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rivalgauge.session import checkpoint
+from rivalgauge.session import BATCH_BYTES, checkpoint, limit_python_batches
 from rivalgauge.sources.folders import LONGEST_NAME_BYTES, Folder
 from rivalgauge.sources.tables import local_table
 
@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORKBOOK_ENDING, PACKAGE_ENDING = ".twb", ".twbx"
 
-_BATCH_BYTES, _CHUNK_BYTES, _ROW_BYTES = 16 << 20, 1 << 16, 1 << 10
+_CHUNK_BYTES, _ROW_BYTES = 1 << 16, 1 << 10
 _IDLE_SEGMENTS = ("", ".", "..")
 _WRITING_FAULTS = (OSError, ValueError, struct.error)
 _ARCHIVE_FAULTS = (
@@ -53,6 +53,7 @@ Rows = Iterable[dict]
 
 def map_rows(rows: DataFrame, convert: Callable[[Rows], Rows], schema: str) -> DataFrame:
     """Stream each task's rows through `convert`, in batches that their `content` keeps small."""
+    limit_python_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +61,7 @@ def map_rows(rows: DataFrame, convert: Callable[[Rows], Rows], schema: str) -> D
         for row in convert(chain.from_iterable(batch.to_pylist() for batch in batches)):
             pending.append(row)
             size += _ROW_BYTES + len(row.get("content") or b"")
-            if size >= _BATCH_BYTES:
+            if size >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                 pending, size = [], 0
         if pending:

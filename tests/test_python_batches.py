@@ -67,6 +67,7 @@ def largest_batch(spark, monkeypatch):
         "catalog_refresh",
         "dashboard_refresh",
         "workbook_month_roll",
+        "workbook_packages",
     ],
 )
 def test_files_reach_python_in_small_batches(spark, heavy, largest_batch, name):
