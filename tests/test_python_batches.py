@@ -68,6 +68,7 @@ def largest_batch(spark, monkeypatch):
         "dashboard_refresh",
         "workbook_month_roll",
         "workbook_packages",
+        "template_delivery_run",
     ],
 )
 def test_files_reach_python_in_small_batches(spark, heavy, largest_batch, name):
