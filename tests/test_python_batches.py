@@ -69,6 +69,7 @@ def largest_batch(spark, monkeypatch):
         "workbook_month_roll",
         "workbook_packages",
         "template_delivery_run",
+        "workbook_repoint",
     ],
 )
 def test_files_reach_python_in_small_batches(spark, heavy, largest_batch, name):
