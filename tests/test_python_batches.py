@@ -70,6 +70,7 @@ def largest_batch(spark, monkeypatch):
         "workbook_packages",
         "template_delivery_run",
         "workbook_repoint",
+        "update_counts",
     ],
 )
 def test_files_reach_python_in_small_batches(spark, heavy, largest_batch, name):
