@@ -71,6 +71,7 @@ def largest_batch(spark, monkeypatch):
         "template_delivery_run",
         "workbook_repoint",
         "update_counts",
+        "roll_month_members",
     ],
 )
 def test_files_reach_python_in_small_batches(spark, heavy, largest_batch, name):
