@@ -1,5 +1,6 @@
 """Checks that find the figures which would distort a report, before they reach one."""
 
+import math
 import operator
 from collections.abc import Sequence
 from datetime import date
@@ -28,6 +29,9 @@ from rivalgauge.sources.tables import Inputs, read_table
 
 SERIES = ("domain", "country")
 
+# About so many rows are held by a task that looks for repeats.
+ROWS_PER_TASK = 1_000_000
+
 
 def input_quality_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each warehouse table, how many rows are repeated or have a bad name, period or figure."""
@@ -47,7 +51,7 @@ def input_quality_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def _faults(
     table: DataFrame, name: str, company: Column, bad_period: Column, measures: Sequence[str]
 ) -> DataFrame:
-    """One scan: each distinct row is checked once and weighted by its number of copies."""
+    """Each distinct row is checked once and weighted by its number of copies."""
     copies = F.col("count")
     faults = {
         "no_company": company.isNull() | (company == ""),
@@ -56,8 +60,7 @@ def _faults(
         "null_measure": reduce(operator.or_, (F.col(each).isNull() for each in measures)),
         "negative_measure": reduce(operator.or_, (F.col(each) < 0 for each in measures)),
     }
-    distinct_rows = table.groupBy(table.columns).count()
-    return distinct_rows.select(
+    return _distinct_rows(table).select(
         F.lit(name).alias("table_name"),
         sum_or_zero(copies).alias("row_count"),
         sum_or_zero(copies - 1).alias("repeated_rows"),
@@ -65,6 +68,19 @@ def _faults(
     )
 
 
+def _distinct_rows(table: DataFrame) -> DataFrame:
+    """Each different row with its `count`, from a number of tasks that grows with the table.
+
+    Few rows repeat, so grouping before the shuffle would only hold a whole split of the files in
+    memory, unpacked. Copies of one row meet in one task, where they take the room of one.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(table.count() / ROWS_PER_TASK))
+    # Spark groups by normalised floating-point values, and would shuffle again for those.
+    keys = [name for name, kind in table.dtypes if kind not in ("float", "double")]
+    return table.repartition(tasks, *keys).groupBy(table.columns).count()
+
+
 def _monthly_visits(traffic: DataFrame) -> DataFrame:
     return monthly_sums(having(traffic, *SERIES, "month", "visits"), SERIES, "visits")
 

@@ -12,6 +12,7 @@ from rivalgauge.operators import repointing
 from rivalgauge.operators.groups import sorted_by, with_rank, with_total
 from rivalgauge.operators.payloads import tracked_answers
 from rivalgauge.periods import RunCalendar
+from rivalgauge.plans import quality
 from rivalgauge.plans.exports import ordered_ratings
 from rivalgauge.settings import RUN_DATE
 from rivalgauge.sources.tables import read_catalogs, read_table
@@ -223,3 +224,16 @@ def test_long_chains_of_pairs_are_followed_to_their_end(spark):
         replaced = repointing.replace_identifiers(workbooks, rules, [step])
         found = replaced.select("workspace_id", "rules", "hits", "idle_rules", "xml")
         assert_same_rows(found, [(n, n, n, 0, f"<{n}>") for n in lengths])
+
+
+def test_repeats_are_sought_by_tasks_of_bounded_size(spark, tables, final_plan, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    ratings = [{"one": n // 2, "table_suffix": "20250101"} for n in range(30 * cores)]
+    traffic = [{"bounce_rate": rate} for rate in (0.0, -0.0, float("nan"), float("nan"), None, 1.0)]
+    inputs = tables(app_ratings=ratings, app_downloads=[{}], traffic_data=traffic)
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10, raising=False)
+    report = quality.input_quality_report(spark, inputs)
+    tasks = re.findall(r"hashpartitioning\(.*, (\d+)\), ", final_plan(report))
+    assert sorted(map(int, tasks)) == [cores, cores, 3 * cores]
+    repeats = [("app_ratings", 15 * cores), ("app_downloads", 0), ("traffic_data", 2)]
+    assert_same_rows(report.select("table_name", "repeated_rows"), repeats)
