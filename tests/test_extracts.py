@@ -13,8 +13,9 @@ from rivalgauge.operators.extracts import with_extract_types, without_nan
 from rivalgauge.plans import extracts
 from rivalgauge.plans.layout import extract_table
 from rivalgauge.plans.steps.dashboards import match_date_rules
+from rivalgauge.sources.csv_datasets import read_records
 from rivalgauge.sources.folders import Folder
-from rivalgauge.sources.tables import local_table
+from rivalgauge.sources.tables import local_table, read_table
 from tests import brute_force
 from tests.support import assert_same_rows, input_rows, rows_of, stored
 
@@ -157,3 +158,60 @@ def test_columns_are_mapped_by_type_and_mapping_again_changes_nothing(spark):
     assert extract.dtypes == list(zip(rows.columns, types))
     assert rows_of(extract) == [(1, 1.5, None, float("inf"), "[1]", *[date(2025, 1, 31)] * 2)]
     assert rows_of(without_nan(with_extract_types(extract))) == rows_of(extract)
+
+
+def exported(spark, folder, texts):
+    """CSV texts by name as the exported datasets of project `p`."""
+    datasets = {}
+    for name, text in texts.items():
+        (folder / name).mkdir()
+        (folder / name / "part-0.csv").write_text(text)
+        datasets["p", name] = Folder(spark, folder / name), text.partition("\n")[0].split(",")
+    return datasets
+
+
+def test_an_export_whose_opening_shows_its_types_is_read_once(spark, tables, tmp_path, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        rows = 0
+        for batch in batches:
+            rows += batch.num_rows
+            yield batch
+        read.add(rows)
+
+    def tallied(*source):
+        records = read_records(*source)
+        return records.mapInArrow(tally, records.schema)
+
+    text = "day,count,note\n" + "".join(f"2025-01,{n},a{n}\n" for n in range(500_000))
+    rules = read_table(spark, tables(date_rules=[("day", "p", "sales")]), "date_rules")
+    datasets = exported(spark, tmp_path, {"sales": text})
+    monkeypatch.setattr(extracts, "read_records", tallied)
+    columns = extracts.convert_datasets(datasets, rules, Folder(spark, tmp_path / "out"))
+    expected = [(kind, 500_000, 0) for kind in ("date", "bigint", "string")]
+    assert_same_rows(columns.select("column_type", "row_count", "null_count"), expected)
+    assert read.value == 500_000
+
+
+def test_the_last_record_of_an_export_still_decides_its_types(spark, tables, tmp_path):
+    opening = "day,whole,part,flag,late,Day,whole,word\n" + "20250131,1,0.5,true,,x,y,z\n" * 1500
+    texts = {
+        "same": f"{opening}2025-02,-2,nan,FALSE,a,,,1\n",
+        "wider": f"{opening}20250231,nan,1e,1,7,,,\n",
+        "refused": "day\nsoon\n" + "2025-01\n" * 1500 + "never\n",
+        "empty": "day,other\n",
+    }
+    files = [(n, 1, "p", f"{name}.csv", text) for n, (name, text) in enumerate(texts.items())]
+    inputs = tables(csv_files=files, date_rules=[("day", "p", "e")])
+    files, rules = (read_table(spark, inputs, name) for name in ("csv_files", "date_rules"))
+    ours, theirs = Folder(spark, tmp_path / "ours"), Folder(spark, tmp_path / "theirs")
+    columns = extracts.convert_datasets(exported(spark, tmp_path, texts), rules, ours)
+    assert_same_rows(columns, extracts.convert_files(files, rules, theirs))
+    wider = extract_table(ours, "p", "wider").read_table().dtypes
+    assert [kind for _, kind in wider[:5]] == ["bigint", "double", "string", "string", "bigint"]
+    for name in texts:
+        found, expected = (extract_table(each, "p", name).read_table() for each in (ours, theirs))
+        assert found.dtypes == expected.dtypes
+        assert_same_rows(found, expected)
+    assert not list(tmp_path.glob("ours/**/_*/**/*.parquet"))
