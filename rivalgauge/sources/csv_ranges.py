@@ -145,5 +145,6 @@ def read_in_pieces(
     surveyed = checkpoint(map_rows(ranges, survey, surveys))
     unread = having(surveyed, "error").select(*files.columns, "error").distinct()
     cuts = _cuts(surveyed.join(unread, "file", "left_anti")).repartition(tasks, "file", "cut")
-    pieces = f"{columns}, earlier_records bigint, content string"
-    return map_rows(cuts.select(*files.columns, "cut", "end", "before"), read, pieces), unread
+    # Adaptive execution would take the size of that shuffle for the pieces', and broadcast them.
+    cuts = checkpoint(cuts.select(*files.columns, "cut", "end", "before"))
+    return map_rows(cuts, read, f"{columns}, earlier_records bigint, content string"), unread

@@ -26,7 +26,6 @@ from pyspark.sql.types import StructType
 
 from rivalgauge.session import BATCH_BYTES, checkpoint, limit_python_batches
 from rivalgauge.sources.folders import LONGEST_NAME_BYTES, Folder
-from rivalgauge.sources.tables import local_table
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -73,9 +72,16 @@ def map_rows(rows: DataFrame, convert: Callable[[Rows], Rows], schema: str) -> D
 def list_tree(root: Folder) -> DataFrame:
     """Every file below `root`: its relative `path`, `saved_at` and `size`.
 
-    Only the top level is listed here. Tasks list what is below.
+    One task lists the top level, and all share what is below. The listing starts from an RDD,
+    whose size Spark takes as unknown, so that files are not thought to be as small as their names.
     """
-    address, cores = root.uri, root.spark.sparkContext.defaultParallelism
+    if not root.exists():
+        raise FileNotFoundError(f"there is no folder {root.path}")
+    address, context = root.uri, root.spark.sparkContext
+
+    def list_top(uri: str) -> Iterator[tuple[str]]:
+        system, base = FileSystem.from_uri(uri)
+        return ((entry.path,) for entry in system.get_file_info(FileSelector(base)))
 
     def list_below(entries: Rows) -> Rows:
         system, base = FileSystem.from_uri(address)
@@ -87,9 +93,9 @@ def list_tree(root: Folder) -> DataFrame:
                 path = file.path.removeprefix(f"{base}/")
                 yield {"path": path, "saved_at": file.mtime, "size": file.size}
 
-    system, base = FileSystem.from_uri(address)
-    top = [{"path": entry.path} for entry in system.get_file_info(FileSelector(base))]
-    entries = local_table(root.spark, top, "path string").repartition(cores, "path")
+    top = context.parallelize([address], 1).flatMap(list_top)
+    entries = root.spark.createDataFrame(top, "path string")
+    entries = entries.repartition(context.defaultParallelism, "path")
     return map_rows(entries, list_below, "path string, saved_at timestamp_ltz, size bigint")
 
 
