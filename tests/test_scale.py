@@ -11,13 +11,21 @@ from rivalgauge.jobs import all_jobs
 from rivalgauge.operators import repointing
 from rivalgauge.operators.groups import sorted_by, with_rank, with_total
 from rivalgauge.operators.payloads import tracked_answers
+from rivalgauge.operators.ratings import LISTING, STAR_COLUMNS, long_ratings
 from rivalgauge.periods import RunCalendar
 from rivalgauge.plans import quality
 from rivalgauge.plans.exports import ordered_ratings
 from rivalgauge.settings import RUN_DATE
 from rivalgauge.sources.tables import read_catalogs, read_table
 from rivalgauge.streaming.responses import pair_answers
-from tests.support import assert_matches_sql, assert_same_rows, at, session_settings, sql_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    rows_of,
+    session_settings,
+    sql_of,
+)
 
 JOBS = all_jobs()
 CALENDAR = RunCalendar(RUN_DATE)
@@ -108,6 +116,36 @@ def test_the_ratings_export_sorts_one_filtered_and_unpivoted_scan(spark, sample,
     assert "LessThanOrEqual(table_suffix,20250901)" in plan
 
 
+def test_the_ratings_export_shuffles_a_snapshot_as_one_row(spark, tables, capsys):
+    snapshots = [{"brand": str(n // 2), "one": n, "table_suffix": "20250101"} for n in range(2000)]
+    rows = ordered_ratings(spark, tables(app_ratings=snapshots), CALENDAR)
+    assert len(rows.collect()) == 5 * len(snapshots)
+    rows.explain("formatted")
+    [shuffled] = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+    assert float(shuffled) == len(snapshots)
+
+
+@pytest.mark.parametrize("hot_brand", ["50", None])
+def test_a_hot_date_and_brand_is_ordered_by_many_tasks(spark, skewed, monkeypatch, hot_brand):
+    number, key = F.col("id"), F.col("key")
+    columns = {
+        "date": F.when(F.col("figure") > 0, F.date_from_unix_date(F.col("figure") % 3)),
+        "brand": F.when(key == -1, hot_brand).otherwise(key.cast("string")),
+        "table_suffix": F.lit("20250101"),
+        **dict.fromkeys(LISTING, number.cast("string")),
+        **{name: F.when(number % 7 != n, number * 5 + n) for n, name in enumerate(STAR_COLUMNS)},
+    }
+    snapshots = skewed.where(number % 10 < 2).withColumns(columns)
+    monkeypatch.setattr("rivalgauge.operators.ratings.SNAPSHOTS_PER_TASK", 1000, raising=False)
+    with session_settings(spark, AS_IF_LARGE):
+        ordered = ordered_ratings(spark, {"app_ratings": snapshots}, CALENDAR)
+        assert largest_task_share(ordered) < 0.2
+        rows = rows_of(ordered)
+    keys = [[(row[n] is not None, row[n]) for n in (0, 4, 5)] for row in rows]
+    assert keys == sorted(keys)
+    assert_same_rows(rows, long_ratings(snapshots))
+
+
 def test_a_long_run_of_ties_is_sorted_by_many_tasks(spark, skewed):
     with session_settings(spark, AS_IF_LARGE):
         assert largest_task_share(sorted_by(skewed.drop("id"), "key")) < 0.2
