@@ -11,10 +11,12 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from rivalgauge.llm import suffix_tree
 from rivalgauge.llm.jobs import document_scores
 from rivalgauge.llm.suffix_tree import DEPTH, DISCOUNT, MIN_COUNT, MIN_DIVERGENCE, score_texts
+from rivalgauge.sources.folders import Folder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import session_settings
+from tests.support import session_settings, shuffled_rows
 
 BEGIN, END = " begin", " end"
 
@@ -122,6 +124,33 @@ def test_copies_tie_exactly_and_only_the_result_stays_in_the_shared_folder(spark
     assert len(set(shared.iterdir()) - before) == 1
 
 
+def test_scores_are_exactly_the_same_whichever_contexts_are_common(spark, monkeypatch):
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *map(phrases, range(60))]
+    docs = documents(spark, texts, [number % 40 or None for number in range(len(texts))])
+
+    def scores(common_share):
+        monkeypatch.setattr(suffix_tree, "_COMMON_SHARE", common_share)
+        return Counter(score_texts(docs, F.col("doc_id") % 4 == 0).collect())
+
+    assert scores(0.0) == scores(2.0)
+
+
+def test_the_runs_of_a_common_word_are_smoothed_and_tested_without_a_shuffle(spark, tmp_path):
+    word = F.col("id")
+    words = spark.range(2001).select(
+        word.alias("key"),
+        F.when(word == 0, 6000).otherwise(3).alias("count"),
+        F.lit(1e-4).alias("probability"),
+        F.lit(None).cast("bigint").alias("context"),
+    )
+    pair = {"key": -word, "context": word * 0, "suffix": word, "count": F.lit(3)}
+    pairs = spark.range(1, 2001).withColumns(pair).drop("id")
+    level = suffix_tree._level(pairs, words, 100, MIN_DIVERGENCE, Folder(spark, tmp_path))
+    rows = level.collect()
+    assert len(rows) == 2000 and sum(row.is_first for row in rows) == 1
+    assert sum(shuffled_rows(level)) < 100
+
+
 def test_every_state_gives_a_distribution():
     tree = PlainTree(map(phrases, range(100)), MIN_COUNT)
     for context in tree.states:

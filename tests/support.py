@@ -4,11 +4,12 @@ import csv
 import importlib
 import importlib.util
 import math
+import re
 import warnings
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
-from io import BytesIO
+from io import BytesIO, StringIO
 from pathlib import Path
 from zipfile import ZipFile
 
@@ -158,6 +159,13 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+def shuffled_rows(rows):
+    """How many rows each shuffle took when the DataFrame was collected."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return list(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan.getvalue())))
+
+
 def _columns(table):
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
