stream_response_pairs: drop state store bookkeeping that no stream uses

Symptom: Pairing 342,365 stored answers took 80 and 73 s of JVM CPU in two runs, and 0.46 GB of disk.
Evidence: The join took 60 of the 73 s. It writes 1.4 million state rows to 48 RocksDB stores, and every write was preceded by a lookup that served only the row count in progress reports.
Fix: Streams no longer count their state's rows or reserve disk ahead for each store, unless the session asks for it. The state's layout is unchanged, so saved progress stays valid and bursts are spread as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1181 -> 842 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8546 -> 4182 s, shuffle 7.86 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.76 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1309 -> 1109 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -18,6 +18,10 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for progress reports would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join has four stores per partition, and each would reserve disk space ahead of its need.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 

@@ -4,9 +4,19 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from rivalgauge.streaming import catalogs, responses, warehouse
-from tests.support import arrow_table, assert_matches_sql, at, input_rows, rows_of, sql_of, stored
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    at,
+    input_rows,
+    rows_of,
+    session_settings,
+    sql_of,
+    stored,
+)
 
 STREAMS = [
     (warehouse.stream_ratings_export, "app_ratings"),
@@ -56,6 +66,33 @@ def test_order_batches_and_a_replay_change_nothing(spark, odd_rows, tables, outp
         assert set(output.rglob("table/**/*")) == files
 
 
+def test_pairing_counts_its_state_only_on_request_and_resumes_either_way(
+    spark, tables, output, monkeypatch
+):
+    inputs, stop, state_rows = tables(), StreamingQuery.stop, []
+
+    def note_state_rows(query):
+        state_rows.append(sum(state.numRowsTotal for state in query.lastProgress.stateOperators))
+        stop(query)
+
+    def answer(number, domain, endpoint, body=""):
+        return number, domain, endpoint, "2025-07", "2025-09", at(number), 200, body
+
+    def pairs(*answers):
+        deliver(inputs, "api_responses", answers)
+        rows = responses.stream_response_pairs(spark, inputs, output)
+        return sorted(rows_of(rows.select("audience_id", "visits_id")))
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_state_rows)
+    first = answer(1, "a", "audience"), answer(2, "a", "visits"), answer(3, None, "audience")
+    later = answer(4, "a", "visits"), answer(5, None, "visits"), answer(6, "a", "visits", None)
+    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    with session_settings(spark, counting):
+        assert pairs(*first, *first) == [(1, 2)]
+    assert pairs(*first, *later, *later) == [(1, 2), (1, 4)]
+    assert [count > 0 for count in state_rows] == [True, False]
+
+
 def test_an_emptied_catalog_stays_empty_when_an_older_copy_arrives(spark, tables, output):
     inputs = tables()
 
