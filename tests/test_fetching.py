@@ -8,7 +8,8 @@ import pytest
 from rivalgauge.cli import main
 from rivalgauge.periods import MonthRange
 from rivalgauge.plans import fetching
-from tests.support import assert_same_rows, at, csv_rows, stored
+from rivalgauge.sources.folders import Folder
+from tests.support import assert_same_rows, at, csv_rows, stored, write_tables
 from tests.test_service import audience, visits
 
 
@@ -83,6 +84,38 @@ def test_an_old_failure_hides_no_answer_that_the_inputs_have_been_given_since(
     assert asked == {"visits": 1, "audience": 2}
 
 
+def test_given_and_fetched_answers_are_compared_for_the_chosen_months_only(spark, tables, output):
+    def answer(number, domain, body, start="2025-07"):
+        return number, domain, "visits", start, "2025-09", at(number), 200, body
+
+    def standing(*months):
+        merged = fetching.with_fetched_answers(inputs, Folder(spark, output), *months)
+        return sorted(row.response_id for row in merged["api_responses"].collect())
+
+    sound = visits(("2025-08-01", 7))
+    given = [
+        *[answer(1, None, sound)] * 2,
+        answer(2, "revised", sound),
+        answer(3, "broken", sound),
+        answer(4, "broken", None),
+        answer(5, "alone", ""),
+        answer(6, "revised", sound, "2025-01"),
+        answer(7, "revised", sound, None),
+        answer(30, "newer", sound),
+    ]
+    fetched = [
+        answer(11, None, None),
+        *[answer(12, "revised", sound)] * 2,
+        answer(13, "broken", "[]"),
+        answer(14, "newer", sound),
+        answer(15, "alone", sound, "2025-01"),
+    ]
+    inputs = tables(api_responses=given)
+    write_tables(output, api_responses=fetched)
+    assert standing() == [1, 1, 5, 6, 7, 12, 12, 13, 15, 30]
+    assert standing(MonthRange.parse("2025-07..2025-09")) == [1, 1, 5, 12, 12, 13, 30]
+
+
 def test_a_backfill_asks_for_what_is_lacking_and_its_answers_are_the_latest(
     spark, tables, output, service, calls
 ):
