@@ -9,7 +9,15 @@ from rivalgauge.cli import main
 from rivalgauge.periods import MonthRange
 from rivalgauge.plans import fetching
 from rivalgauge.sources.folders import Folder
-from tests.support import assert_same_rows, at, csv_rows, stored, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    csv_rows,
+    session_settings,
+    shuffled_rows,
+    stored,
+    write_tables,
+)
 from tests.test_service import audience, visits
 
 
@@ -116,6 +124,20 @@ def test_given_and_fetched_answers_are_compared_for_the_chosen_months_only(spark
     assert standing(MonthRange.parse("2025-07..2025-09")) == [1, 1, 5, 12, 12, 13, 30]
 
 
+def test_fetched_bodies_are_not_shuffled_to_meet_a_few_rivals(spark, tables, output):
+    def answer(number, minutes, body):
+        return number, f"d{number % 2000}", "visits", "2025-07", "2025-09", at(minutes), 200, body
+
+    sound = visits(("2025-08-01", 7))
+    inputs = tables(api_responses=[answer(2000, 0, None), answer(2001, 2, sound)])
+    write_tables(output, api_responses=[answer(number, 1, sound) for number in range(2000)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        responses = fetching.with_fetched_answers(inputs, Folder(spark, output))["api_responses"]
+        assert sorted(row.response_id for row in responses.collect()) == [0, *range(2, 2000), 2001]
+    # Only the fetched requests travel, to find the given answers that they replace.
+    assert sum(count > 1000 for count in shuffled_rows(responses)) <= 1
+
+
 def test_a_backfill_asks_for_what_is_lacking_and_its_answers_are_the_latest(
     spark, tables, output, service, calls
 ):
