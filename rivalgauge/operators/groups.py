traffic_fetch_run: sum each company's months where its answers lie

Symptom: A backfill over 13 MB of tables wrote 87 MB of shuffle and read 89 MB.
Evidence: 32 MB came from shuffling every month of every answer, once for the monthly sums and again for the growth, in both reports.
Fix: Answers are shuffled once by company before they are split into months, in tasks whose number grows with the input. A company too large for one task keeps the old plan, which spreads it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1137 -> 885 s, shuffle 1.78 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.39 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 474 -> 187 MB; at 6 GB of input CPU 3717 -> 3848 s, shuffle 10.61 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.30 GB, longest task 20 -> 30 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 1076 -> 943 s, shuffle 1.78 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 474 -> 187 MB.

@@ -4,7 +4,7 @@ A window would send each group to a single task. That is fine for a series that
 bounds, but not for all the companies of a country or all the copies of a workspace.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,6 +114,21 @@ def large_groups(
     return bucket.isin([*large]), sum(large.values())
 
 
+def per_group(
+    rows: DataFrame, groups: Sequence[str], step: Callable[[DataFrame], DataFrame], size: int
+) -> DataFrame:
+    """Apply a `step` that treats each group on its own, with about `size` rows to a task.
+
+    Groups are gathered first, so the step's aggregates and windows need no shuffle of their own.
+    Groups of more than `size` rows take the step apart from the others, and stay spread.
+    """
+    row_count = rows.count()
+    is_large, large_rows = large_groups(rows, groups, row_count, size)
+    tasks = max((row_count - large_rows) // size, rows.sparkSession.sparkContext.defaultParallelism)
+    gathered = step(rows.where(~is_large).repartition(tasks, *groups))
+    return gathered.union(step(rows.where(is_large))) if large_rows else gathered
+
+
 def sorted_by(
     rows: DataFrame,
     *order: Column | str,

@@ -4,15 +4,16 @@ A report uses the answers to requests for exactly `months`: by default the three
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivalgauge.functions.dates import DAY_FIRST_FORMAT, MONTH_FORMAT, utc_date
 from rivalgauge.functions.measures import or_zero, whole_number
-from rivalgauge.operators.groups import join_summary
+from rivalgauge.operators.groups import join_summary, per_group
 from rivalgauge.operators.payloads import (
     AUDIENCE,
     ENDPOINTS,
@@ -37,6 +38,8 @@ from rivalgauge.sources.tables import Inputs, read_table
 from rivalgauge.sources.upserts import UpsertTable, quarantine
 
 REPORT_PROJECT = "key_brands"
+# So many figures, one per domain and month, are summed by one task in a few megabytes.
+FIGURES_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,15 @@ class ServiceReport:
         tables = (read_table(spark, inputs, name) for name in ("company_domains", "api_responses"))
         return checkpoint(tracked_answers(*tables, months, self.endpoints))
 
+    def by_company(self, months: MonthRange) -> "ServiceReport":
+        """The same report, built where each company's answers for `months` lie together.
+
+        An answer is then shuffled once, and not each of its months for sums and again for growth.
+        """
+        size = FIGURES_PER_TASK // len(months)
+        build = partial(per_group, groups=["company"], step=self.build, size=size)
+        return replace(self, build=build)
+
     def rows(self, answers: DataFrame, output: Folder, calendar: RunCalendar) -> DataFrame:
         """Write the rejected domains to the report's error table, and give the report."""
         rejected = missing_answers(answers, self.endpoints).where("rejected").drop("rejected")

@@ -8,11 +8,13 @@ import pytest
 from rivalgauge.cli import main
 from rivalgauge.periods import MonthRange
 from rivalgauge.plans import fetching
+from rivalgauge.plans.service import AUDIENCE_AND_VISITS, COMPANY_TRAFFIC
 from rivalgauge.sources.folders import Folder
 from tests.support import (
     assert_same_rows,
     at,
     csv_rows,
+    rows_of,
     session_settings,
     shuffled_rows,
     stored,
@@ -138,6 +140,41 @@ def test_fetched_bodies_are_not_shuffled_to_meet_a_few_rivals(spark, tables, out
     assert sum(count > 1000 for count in shuffled_rows(responses)) <= 1
 
 
+@pytest.mark.parametrize("report", [COMPANY_TRAFFIC, AUDIENCE_AND_VISITS])
+def test_a_backfill_shuffles_answers_once_and_leaves_a_large_company_spread(
+    spark, tables, monkeypatch, report
+):
+    months = MonthRange.parse("2024-01..2024-12")
+    figures = [(day.isoformat(), day.month) for day in months]
+    bodies = {"visits": visits(*figures), "audience": audience(*figures, figures[0])}
+    calls = [(f"d{number}", endpoint) for number in range(40) for endpoint in bodies]
+    responses = [
+        (number, domain, endpoint, "2024-01", "2024-12", at(), 200, bodies[endpoint])
+        for number, (domain, endpoint) in enumerate(calls)
+    ]
+    failed = 99, "d3", "visits", "2024-01", "2024-12", at(1), 200, None
+    small = [(f"c{number}", [f"d{number}", f"d{number}", None]) for number in range(5)]
+    odd = [(None, ["d1", "d2"]), ("empty", []), ("unknown", None), ("unanswered", ["x"])]
+    large = "large", [f"d{number}" for number in range(40)]
+    inputs = tables(
+        api_responses=[*responses, *responses[:4], failed], company_domains=[*small, *odd, large]
+    )
+    answers = report.answers(spark, inputs, months)
+    expected = rows_of(report.build(answers))
+
+    gathered = report.by_company(months).build(answers)
+    assert_same_rows(gathered.collect(), expected)
+    assert len(shuffled_rows(gathered)) == 1
+    assert report.by_company(months).build(answers.limit(0)).collect() == []
+
+    monkeypatch.setattr("rivalgauge.plans.service.FIGURES_PER_TASK", 120)
+    spread = report.by_company(months).build(answers)
+    assert_same_rows(spread.collect(), expected)
+    # The large company's 40 answers stay where they are, and only its monthly sums travel.
+    assert len(shuffled_rows(spread)) == 3
+    assert min(shuffled_rows(spread)) <= 8
+
+
 def test_a_backfill_asks_for_what_is_lacking_and_its_answers_are_the_latest(
     spark, tables, output, service, calls
 ):
